@@ -1,0 +1,222 @@
+"""Batch jobs on the raw change log and on the JSON files that single changes are saved as."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallylake.functions.json_text import complete_object
+from tallylake.functions.money import total
+from tallylake.functions.values import WHOLE, quoted, read_as
+from tallylake.operators.graph import follow_chains
+from tallylake.operators.merge import DELETE, INSERT, OPERATION, OPERATIONS, UPDATE
+from tallylake.operators.skew import lookup
+from tallylake.operators.timeline import Timeline, min_after
+from tallylake.session import together
+from tallylake.sources import changelog
+from tallylake.sources.registry import SourceTable
+from tallylake.storage.datasets import data_columns, write_by_table
+from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import Scratch
+
+
+def field_rows(log: DataFrame) -> DataFrame:
+    """One row per field of each distinct change; a change without fields gives one, numbered 0."""
+    return (
+        changelog.decode(changelog.distinct_lines(log))
+        .select(
+            "line_no",
+            "xid",
+            "source_table",
+            OPERATION,
+            F.size("old_key").alias("old_fields"),
+            F.posexplode_outer(F.concat("old_key", "fields")).alias("index", "field"),
+        )
+        .selectExpr(
+            "line_no",
+            "coalesce(index + 1L, 0L) AS field_no",
+            "xid",
+            "source_table",
+            OPERATION,
+            "coalesce(index < old_fields, false) AS old_key",
+            "field.name AS column_name",
+            "field.type AS column_type",
+            "field.value",
+            "coalesce(field.unchanged, false) AS unchanged",
+        )
+    )
+
+
+def quarantine_malformed(lake: Lake, database: str, log: DataFrame, label: str) -> None:
+    """Add the change lines that cannot be decoded to a database's quarantine, once per ``label``."""
+    quarantine = lake.keyed(f"quarantine.{database}_change_log", changelog.LOG_SCHEMA)
+    quarantine.append(changelog.malformed_lines(log), label)
+
+
+def route(lake: Lake, database: str, log: DataFrame, batch: str) -> dict[str, DataFrame]:
+    """Write a mixed log as one all-text change dataset per source table, named ``batch``.
+
+    A change of key becomes a DELETE of the old key and an INSERT of the new, so that no replica
+    keeps the old row. ``unchanged`` lists the columns whose value the log left out.
+    """
+
+    def change(operation: Column, fields: str) -> Column:
+        return F.struct(operation.alias(OPERATION), F.col(fields).alias("fields"))
+
+    parts = F.when(F.size("old_key") == 0, F.array(change(F.col(OPERATION), "fields"))).otherwise(
+        F.array(change(F.lit(DELETE), "old_key"), change(F.lit(INSERT), "fields"))
+    )
+    rows = (
+        changelog.decode(changelog.distinct_lines(log))
+        .select("source_table", "line_no", "xid", F.inline(parts))
+        .selectExpr(
+            "source_table",
+            "line_no",
+            "xid",
+            "filter(fields, field -> field.unchanged).name AS unchanged",
+            f"array_append(fields.name, '{OPERATION}') AS names",
+            f"array_append(fields.value, {OPERATION}) AS values",
+        )
+    )
+    datasets, _ = together(
+        lake.spark,
+        lambda: write_by_table(rows, lake.folder("raw", database, "cdc"), batch),
+        lambda: quarantine_malformed(lake, database, log, batch),
+    )
+    return datasets
+
+
+def merge_documents(lake: Lake, database: str, documents: DataFrame, batch: str) -> dict[str, DataFrame]:
+    """Write JSON changes (doc_path, source_table, body) as one all-text dataset per source table.
+
+    Files that are not one complete JSON object go to quarantine with their path. ``members`` lists
+    the names that a file has, which tells an absent member from a null one.
+    """
+    is_complete = F.isnotnull(complete_object("body"))
+    rows = (
+        documents.where(is_complete)
+        .select("source_table", "doc_path", F.from_json("body", "map<string,string>").alias("members"))
+        .selectExpr(
+            "source_table",
+            "doc_path",
+            "array_distinct(map_keys(members)) AS members",
+            "map_keys(members) AS names",
+            "map_values(members) AS values",
+        )
+    )
+    quarantine = lake.keyed(f"quarantine.{database}_change_docs", "doc_path string, body string")
+    datasets, _ = together(
+        lake.spark,
+        lambda: write_by_table(rows, lake.folder("raw", database, "cdc"), batch),
+        lambda: quarantine.append(documents.where(~is_complete), batch),
+    )
+    return datasets
+
+
+def document_overview(spark: SparkSession, datasets: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+    """The merged documents of all tables, with the members ``names`` and a count of their others."""
+
+    def overview(table: str, dataset: DataFrame) -> DataFrame:
+        stored = {name: F.col(quoted(column)) for name, column in data_columns(dataset.schema).items()}
+        return dataset.select(
+            "doc_path",
+            F.lit(table).alias("source_table"),
+            *[stored.get(name, F.lit(None).cast("string")).alias(name, metadata={}) for name in names],
+            F.size(F.array_except("members", F.lit(list(names)))).cast("long").alias("other_members"),
+        )
+
+    nothing = {"": spark.sql("SELECT '' AS doc_path, array('') AS members WHERE false")}
+    return reduce(DataFrame.union, [overview(*named) for named in (datasets or nothing).items()])
+
+
+def column_profile(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
+    """For each data column of each dataset: its rows, filled and distinct values, and their length."""
+    cells = [spark.sql("SELECT '' AS source_table, '' AS column_name, '' AS value WHERE false")]
+    for table, dataset in datasets.items():
+        columns = data_columns(dataset.schema)
+        row = F.map_from_arrays(F.lit(list(columns)), F.array([quoted(name) for name in columns.values()]))
+        cells.append(dataset.select(F.lit(table), F.explode(row)))
+    return (
+        reduce(DataFrame.union, cells)
+        .groupBy("source_table", "column_name")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("value").alias("filled"),
+            F.count_distinct("value").alias("distinct_values"),
+            total(F.length("value")).alias("total_length"),
+        )
+    )
+
+
+def transactions(log: DataFrame) -> DataFrame:
+    """Per transaction: its span, whether it committed, and its changes, damaged lines and repeats."""
+    relevant = changelog.starts_with("BEGIN") | changelog.is_commit() | changelog.is_table_line()
+    operation = F.col(OPERATION)
+    lines = (
+        changelog.distinct_lines(log.where(relevant))
+        .withColumn(OPERATION, F.when(changelog.is_well_formed(), changelog.operation()))
+        .withColumn("source_table", F.when(F.isnotnull(operation), changelog.source_table()))
+    )
+    return lines.groupBy("xid").agg(
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.bool_or(changelog.is_commit()).alias("committed"),
+        F.count_if(operation == INSERT).alias("inserts"),
+        F.count_if(operation == UPDATE).alias("updates"),
+        F.count_if(operation == DELETE).alias("deletes"),
+        F.count_if(~operation.isin(*OPERATIONS)).alias("other_changes"),
+        F.count_if(changelog.is_table_line() & F.isnull(operation)).alias("malformed"),
+        F.count_distinct("source_table").alias("tables_touched"),
+        F.sum(F.col("deliveries") - 1).alias("resent_lines"),
+    )
+
+
+def schema_drift(log: DataFrame) -> DataFrame:
+    """Each column and type written in the log: 'original', 'added' later, or 'retyped'."""
+    column = ["source_table", "column_name"]
+    types = (
+        field_rows(log)
+        .where(F.col(OPERATION).isin(INSERT, UPDATE) & F.expr("field_no > 0 AND NOT old_key"))
+        .groupBy(*column, "column_type")
+        .agg(
+            F.min("line_no").alias("first_line"),
+            F.max("line_no").alias("last_line"),
+            F.count("*").alias("fields"),
+            F.count_if(F.expr("value IS NULL AND NOT unchanged")).alias("null_fields"),
+        )
+    )
+    first_line = F.col("first_line")
+    status = (
+        F.when(first_line == F.min(first_line).over(Window.partitionBy("source_table")), "original")
+        .when(first_line == F.min(first_line).over(Window.partitionBy(column)), "added")
+        .otherwise("retyped")
+    )
+    return types.select(
+        *column, "column_type", status.alias("status"), "first_line", "last_line", "fields", "null_fields"
+    )
+
+
+def key_chains(log: DataFrame, table: SourceTable) -> DataFrame:
+    """Each committed change of a table's whole-number key, with the id that its chain of changes ends in."""
+    scratch = Scratch(log.sparkSession)
+    rekeying = log.where(changelog.starts_with(f"table {table.name}: {UPDATE}: old-key: "))
+    committed = log.where(changelog.is_commit()).select("xid").distinct()
+    old_id, new_id = (
+        read_as(changelog.field_of(fields, table.key)["value"], WHOLE) for fields in ("old_key", "fields")
+    )
+    moves = scratch.keep(
+        changelog.decode(lookup(changelog.distinct_lines(rekeying), committed, ["xid"], "left_semi"))
+        .select("line_no", old_id.alias("old_id"), new_id.alias("new_id"))
+    ).where("old_id != new_id")
+
+    # On an id's timeline, a change that arrives at it is followed by the next one that leaves it.
+    visits = moves.selectExpr("*", "stack(2, old_id, true, new_id, false) AS (id, leaves)")
+    successor = min_after(F.when(F.col("leaves"), F.col("line_no")))
+    links = (
+        Timeline.of(visits, ["id"], "line_no")
+        .add(visits, next=successor)
+        .where("NOT leaves")
+        .selectExpr("line_no AS node", "next", "new_id AS value", "old_id", "new_id")
+    )
+    return follow_chains(links, scratch).selectExpr("node AS line_no", "old_id", "new_id", "value AS final_id", "hops")
