@@ -14,8 +14,10 @@ def cents(amount: Column | str) -> Column:
     Null for amounts that are not usable as money: null, NaN, or ``AMOUNT_LIMIT`` and beyond.
     """
     amount = as_column(amount)
+    # trunc(2x) - trunc(x) rounds x in that way, without the BigDecimal that round() makes for each row.
+    rounded = (amount * 200).try_cast("long") - (amount * 100).try_cast("long")
     # Spark orders NaN above every number, so this one test rules it out as well.
-    return F.when(F.abs(amount) < AMOUNT_LIMIT, F.round(amount * 100).cast("long"))
+    return F.when(F.abs(amount) < AMOUNT_LIMIT, rounded)
 
 
 def total(value: Column | str) -> Column:

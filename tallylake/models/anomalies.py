@@ -5,7 +5,7 @@ its logarithm over the days that have it, and the spread comes from the quartile
 being looked for hardly move either. An account with few days leans on the typical account instead.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.money import cents
@@ -44,40 +44,13 @@ def daily_activity(entries: DataFrame) -> DataFrame:
 
 def learn_profiles(days: DataFrame) -> DataFrame:
     """Per account, the usual level and spread of each signal's logarithm, as ``usual_<signal>``."""
-    own = days.groupBy("account_id").agg(
-        *[
-            F.struct(
-                F.count_if(F.col(name) > 0).alias("days"),
-                F.percentile(F.log1p(F.nullifzero(name)), [0.25, 0.5, 0.75]).alias("quartiles"),
-            ).alias(name)
-            for name in _SIGNALS
-        ]
-    )
-    measures = {"level": "{0}.quartiles[1]", "spread": f"({{0}}.quartiles[2] - {{0}}.quartiles[0]) / {_NORMAL_QUARTILE_RANGE}"}
-    typical = own.select(
-        F.struct(
-            *[
-                F.avg(F.expr(measure.format(name))).alias(f"{name}_{part}")
-                for name in _SIGNALS
-                for part, measure in measures.items()
-            ]
-        )
-    ).scalar()
-
-    def blended(name: str, part: str):
-        own_share = f"coalesce({measures[part].format(name)}, 0) * {name}.days"
-        return F.expr(f"({own_share} + typical.{name}_{part} * {_PRIOR_DAYS}) / ({name}.days + {_PRIOR_DAYS})")
-
-    return own.withColumn("typical", typical).select(
-        "account_id",
-        *[
-            F.struct(
-                blended(name, "level").alias("level"),
-                F.greatest(blended(name, "spread"), F.lit(_MIN_SPREAD)).alias("spread"),
-            ).alias(f"usual_{name}")
-            for name in _SIGNALS
-        ],
-    )
+    own = days.groupBy("account_id").agg(*[_own_profile(name).alias(name) for name in _SIGNALS])
+    averages = [
+        F.struct(F.avg(f"{name}.level").alias("level"), F.avg(f"{name}.spread").alias("spread")).alias(name)
+        for name in _SIGNALS
+    ]
+    with_typical = own.withColumn("typical", own.select(F.struct(*averages)).scalar())
+    return with_typical.select("account_id", *[_blended_profile(name).alias(f"usual_{name}") for name in _SIGNALS])
 
 
 def score_days(days: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -112,5 +85,26 @@ def score_accounts(lake: Lake, statements: DataFrame, invoices: DataFrame) -> Da
     Invoice payments are left out: they are large, regular, and repeat what the card rows say.
     """
     bank = statements.where(~F.col("descricao").eqNullSafe(INVOICE_PAYMENT))
-    days = Scratch(lake.spark).keep(daily_activity(bank.unionByName(card_rows(invoices), allowMissingColumns=True)))
+    entries = bank.unionByName(card_rows(invoices), allowMissingColumns=True)
+    days = Scratch(lake.spark).keep(daily_activity(entries))
     return score_days(days, lake.overwrite(PROFILES, learn_profiles(days)))
+
+
+def _own_profile(signal: str) -> Column:
+    """(days, level, spread) of a signal over an account's days. The calendar bounds their number."""
+    quartiles = F.percentile(F.log1p(F.nullifzero(signal)), [0.25, 0.5, 0.75])
+    return F.struct(
+        F.count_if(F.col(signal) > 0).alias("days"),
+        quartiles[1].alias("level"),
+        ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE).alias("spread"),
+    )
+
+
+def _blended_profile(signal: str) -> Column:
+    """(level, spread) between the account's own and the typical account's, by its number of days."""
+    own, typical = F.col(signal), F.col("typical")[signal]
+    level, spread = (
+        (F.zeroifnull(own[part]) * own["days"] + typical[part] * _PRIOR_DAYS) / (own["days"] + _PRIOR_DAYS)
+        for part in ("level", "spread")
+    )
+    return F.struct(level.alias("level"), F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))

@@ -9,16 +9,19 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import moment
+from tallylake.functions.dates import moment, month_of
 from tallylake.functions.text import merchant, name_key
 from tallylake.operators.skew import lookup
 from tallylake.plans.ledger import PAYMENT_RECEIVED
 from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import Scratch
 
 MODEL = "models.merchant_category_weights"
 CATEGORIES = "gold.merchant_categories"
 ACCURACY = "models.merchant_category_accuracy"
 
+UNCATEGORIZED = "(unknown)"
+
 # How much a feature of each kind counts. A word's ends survive most misspellings, but they repeat
 # what the word says and count for less.
 _STRENGTHS = {"name": 1.0, "word": 1.0, "start": 0.35, "end": 0.35}
@@ -38,7 +41,9 @@ def categorize(lake: Lake, labels: DataFrame, invoice_rows: DataFrame, test_from
     names = titles.union(labels.select("merchant")).select(_merchant("title").alias("merchant"))
 
     model = lake.overwrite(MODEL, train(examples.where(~is_test)))
-    categories = lake.overwrite(CATEGORIES, predict(model, names.distinct().where("merchant != ''")))
+    with Scratch(lake.spark) as scratch:
+        merchants = scratch.keep_if_large(names.distinct().where("merchant != ''"))
+        categories = lake.overwrite(CATEGORIES, predict(model, merchants))
     lake.report(ACCURACY, accuracy(categories, examples.where(is_test), model))
     return categories
 
@@ -68,16 +73,12 @@ def predict(model: DataFrame, merchants: DataFrame) -> DataFrame:
         .agg((F.sum("weight") / _UNIT).alias("score"))
     )
     ranking = F.when(F.isnotnull("score"), F.struct(-F.col("score"), "category"))
-    return (
-        scores.groupBy("merchant")
-        # The list has one score per category.
-        .agg(F.min_by("category", ranking).alias("category"), F.sort_array(F.collect_list("score")).alias("scores"))
-        .selectExpr(
-            "merchant",
-            "category",
-            "try_divide(1D, aggregate(scores, 0D, (odds, score) -> odds + exp(score - array_max(scores)))) AS confidence",
-        )
+    # The list has one score per category.
+    best = scores.groupBy("merchant").agg(
+        F.min_by("category", ranking).alias("category"), F.sort_array(F.collect_list("score")).alias("scores")
     )
+    odds = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + F.exp(score - F.array_max("scores")))
+    return best.select("merchant", "category", F.try_divide(F.lit(1.0), odds).alias("confidence"))
 
 
 def accuracy(categories: DataFrame, examples: DataFrame, model: DataFrame) -> DataFrame:
@@ -91,6 +92,21 @@ def accuracy(categories: DataFrame, examples: DataFrame, model: DataFrame) -> Da
     )
 
 
+def spending_by_category(bought: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per account, month and category: the card purchases in ``bought`` and their sum."""
+    group = ["account_id", "month"]
+    by_merchant = Scratch(bought.sparkSession).keep_if_large(
+        bought.withColumns({"month": month_of("date"), "merchant": _merchant("title")})
+        .groupBy(*group, "merchant")
+        .agg(F.count("*").alias("purchases"), F.sum("cents").alias("cents"))
+    )
+    return (
+        lookup(by_merchant, categories, ["merchant"])
+        .groupBy(*group, F.coalesce("category", F.lit(UNCATEGORIZED)).alias("category"))
+        .agg(F.sum("purchases").alias("purchases"), F.sum("cents").alias("cents"))
+    )
+
+
 def _merchant(text: str) -> Column:
     return name_key(merchant(text))
 

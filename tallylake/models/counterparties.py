@@ -11,11 +11,14 @@ from tallylake.functions.text import SEPARATOR
 from tallylake.functions.values import WHOLE, read_as
 from tallylake.operators.skew import lookup
 from tallylake.sources.snapshots import NULL_WORDS
+from tallylake.storage.scratch import Scratch
 
 # The ways in which two names can agree, strictest first, with the confidence that each deserves:
 # as written; apart from case, accents and punctuation; the bank's being the start of the customer's.
 MATCHES = {"exact": 0.95, "normalized": 0.9, "cut": 0.6}
 
+# What is left of the confidence if other customers bore the same name earlier.
+_SHARED_NAME_FACTOR = 0.7
 _ACCENTED, _PLAIN = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
 # A cut name must keep this much after the first name to say anything.
 _MIN_SURNAME_LETTERS = 4
@@ -28,77 +31,79 @@ def resolve_counterparties(statements: DataFrame, customer_snapshots: DataFrame)
     name in the latest snapshot in which it occurs is taken, at a lower confidence. If that leaves
     several, the status is 'ambiguous' and nobody is linked.
     """
-    party = ["account_id", "party", "bank_details"]
-    people = _people(statements)
-    names = people.select("party").distinct()
+    people = Scratch(statements.sparkSession).keep_if_large(_people(statements))
     folded = _fold(F.col("party"))
-    keys = names.select("party", F.posexplode(F.array("party", folded, folded)).alias("strictness", "key"))
     best = (
-        lookup(keys, _customer_keys(customer_snapshots), ["strictness", "key"], "inner")
+        people.select("party")
+        .distinct()
+        .select("party", F.posexplode(F.array("party", folded, folded)).alias("strictness", "key"))
+        .join(_customers_by_key(customer_snapshots), ["strictness", "key"])
         .groupBy("party")
         .agg(F.min(F.struct("strictness", "candidates", "customer")).alias("best"))
         .select("party", "best.*")
     )
     linked = F.isnotnull("customer")
     status = F.when(linked, "linked").when(F.isnotnull("candidates"), "ambiguous").otherwise("unmatched")
-    confidence = F.get(F.lit(list(MATCHES.values())), "strictness") * F.expr("if(candidates = 1, 1, 0.7)")
+    certainty = F.when(F.col("candidates") == 1, 1.0).otherwise(_SHARED_NAME_FACTOR)
     return lookup(people, best, ["party"]).select(
-        *party,
-        "transfers",
+        *people.columns,
         status.alias("status"),
         "customer.*",
         F.get(F.lit(list(MATCHES)), "strictness").alias("match"),
         F.zeroifnull("candidates").alias("candidates"),
-        F.when(linked, confidence).alias("confidence"),
+        F.when(linked, F.get(F.lit(list(MATCHES.values())), "strictness") * certainty).alias("confidence"),
     )
 
 
 def _people(statements: DataFrame) -> DataFrame:
-    """The parties of 'kind - name - bank details' texts. Unlike ``entidade``, a name keeps its hyphens."""
+    """The parties of 'kind - name - bank details' texts. Unlike ``entidade``, a name keeps its hyphens.
+
+    Bank details hold an account number, which tells them from a remark on a purchase.
+    """
     return (
-        statements.select("account_id", F.split("descricao", SEPARATOR, 3).alias("parts"))
+        statements.select("account_id", F.split("descricao", SEPARATOR, 4).alias("parts"))
         .selectExpr("account_id", "trim(get(parts, 1)) AS party", "trim(get(parts, 2)) AS bank_details")
-        .where("party != '' AND bank_details IS NOT NULL")
+        .where("party != '' AND bank_details RLIKE '[0-9]'")
         .groupBy("account_id", "party", "bank_details")
         .agg(F.count("*").alias("transfers"))
     )
 
 
-def _customer_keys(snapshots: DataFrame) -> DataFrame:
+def _customers_by_key(snapshots: DataFrame) -> DataFrame:
     """Per (strictness, key): how many customers have it, and the ``customer`` if one stands out."""
     names = (
         snapshots.where(~F.col("nome").isin(*NULL_WORDS))
-        .groupBy(read_as("cliente_id", WHOLE).alias("cliente_id"), "nome")
+        .groupBy(read_as("cliente_id", WHOLE).alias("cliente_id"), F.col("nome").alias("customer_name"))
         .agg(F.max("taken_at").alias("taken_at"))
         .where("cliente_id IS NOT NULL")
-        .withColumn("folded", _fold(F.col("nome")))
-    )
-    keys = F.expr(
-        f"""concat(
-            array(named_struct('strictness', 0, 'key', trim(nome)), named_struct('strictness', 1, 'key', folded)),
-            transform(
-                filter(
-                    sequence(0, length(folded)),
-                    size -> instr(folded, ' ') > 0 AND size >= instr(folded, ' ') + {_MIN_SURNAME_LETTERS}
-                ),
-                size -> named_struct('strictness', 2, 'key', left(folded, size))
-            )
-        )"""
     )
-    first = F.max(F.struct("taken_at", F.bitwise_not("cliente_id"), "nome", "cliente_id"))
-    last = F.max(F.struct("taken_at", "cliente_id", "nome"))
-    customer = F.struct(last["cliente_id"].alias("cliente_id"), last["nome"].alias("customer_name"))
+    customer = F.struct("cliente_id", "customer_name")
+    # In the latest snapshot that has the key, the greatest and the least id agree if only one has it.
+    greatest = F.max_by(customer, F.struct("taken_at", customer))
+    least_id = F.max_by("cliente_id", F.struct("taken_at", F.bitwise_not("cliente_id")))
     return (
-        names.select("cliente_id", "nome", "taken_at", F.inline(keys))
-        .where("key != ''")
+        _name_keys(names)
         .groupBy("strictness", "key")
         .agg(
             F.count_distinct("cliente_id").alias("candidates"),
-            F.when(first["cliente_id"] == last["cliente_id"], customer).alias("customer"),
+            F.when(greatest["cliente_id"] == least_id, greatest).alias("customer"),
         )
     )
 
 
+def _name_keys(names: DataFrame) -> DataFrame:
+    """``names`` once for each (strictness, key): as written, folded, and each long enough start of that."""
+    folded = names.withColumn("folded", _fold(F.col("customer_name")))
+    whole = folded.select("*", F.posexplode(F.array(F.trim("customer_name"), "folded")).alias("strictness", "key"))
+    shortest, length = F.instr("folded", " ") + _MIN_SURNAME_LETTERS, F.length("folded")
+    starts = (
+        folded.where(F.col("folded").contains(" ") & (shortest < length))
+        .withColumn("size", F.explode(F.sequence(shortest, length - 1)))
+        .select(*folded.columns, F.lit(list(MATCHES).index("cut")), F.left("folded", "size"))
+    )
+    return whole.union(starts).where("key != ''")
+
+
 def _fold(name: Column) -> Column:
     """A name in lower case, without accents and apostrophes, its words parted by single spaces."""
     plain = F.regexp_replace(F.translate(F.lower(name), _ACCENTED, _PLAIN), r"[\p{M}'’]", "")

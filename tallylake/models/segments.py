@@ -27,10 +27,15 @@ class Segmentation:
 
     @classmethod
     def fit(cls, habits: DataFrame, segments: int) -> "Segmentation":
+        """Scale the features of ``habits`` to mean 0 and variance 1, and cluster the accounts."""
+        features = [F.expr(feature) for feature in _FEATURES]
         # A constant feature gets the scale 0, which its rounding noise must not turn into a huge one.
-        means = ", ".join(f"coalesce(avg({feature}), 0)" for feature in _FEATURES)
-        scales = ", ".join(f"if(min({f}) < max({f}), 1 / stddev_pop({f}), 0)" for f in _FEATURES)
-        moments = habits.selectExpr("count(*) AS accounts", f"array({means}) AS means", f"array({scales}) AS scales").first()
+        scales = [F.when(F.min(x) < F.max(x), F.try_divide(F.lit(1), F.stddev_pop(x))) for x in features]
+        moments = habits.agg(
+            F.count("*").alias("accounts"),
+            F.array([F.zeroifnull(F.avg(x)) for x in features]).alias("means"),
+            F.array([F.zeroifnull(scale) for scale in scales]).alias("scales"),
+        ).first()
         scaling = cls(moments.means, moments.scales, [[0.0] * len(_FEATURES)])
         if not moments.accounts:
             return scaling
@@ -40,9 +45,11 @@ class Segmentation:
 
     @classmethod
     def load(cls, lake: Lake) -> "Segmentation":
+        """The segmentation that was saved last."""
         return cls(**lake.read(MODEL).first().asDict())
 
     def save(self, lake: Lake) -> None:
+        """Store the scaling and the centers as the single row of ``MODEL``."""
         columns = [F.lit(value).alias(name) for name, value in asdict(self).items()]
         lake.overwrite(MODEL, lake.spark.range(1, numPartitions=1).select(columns))
 
@@ -50,8 +57,8 @@ class Segmentation:
         """``habits`` with ``segment``, the number of the nearest center, counted from 1."""
         point = self._point()
         distances = F.array([sum((x - c) ** 2 for x, c in zip(point, center)) for center in self.centers])
-        measured = habits.withColumn("distances", distances)
-        return measured.withColumn("segment", F.array_position("distances", F.array_min("distances"))).drop("distances")
+        nearest = F.array_position("distances", F.array_min("distances"))
+        return habits.withColumn("distances", distances).select(*habits.columns, nearest.alias("segment"))
 
     def _point(self) -> list[Column]:
         return [(F.expr(feature) - mean) * scale for feature, mean, scale in zip(_FEATURES, self.means, self.scales)]

@@ -1,11 +1,11 @@
-"""One row per key, and the rows that a stored table does not have yet."""
+"""One row per key."""
 
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import is_small
+from tallylake.functions.values import quoted
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -22,34 +22,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return _one_per_key(rows, key, order, F.min_by)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``identity`` is not in ``stored``. Null equals null.
-
-    Both sides have one row per identity, so there is no skew.
-    """
-    same = F.expr(" AND ".join(f"arrived.{name} <=> stored.{name}" for name in identity))
-    arrived, known = rows.alias("arrived"), stored.select(*identity).alias("stored")
-    if is_small(rows) and not is_small(stored):
-        # An anti-join cannot broadcast its left side. Finding the few matches first spares the
-        # stored table a shuffle.
-        known = known.join(F.broadcast(arrived), same, "left_semi")
-    return arrived.join(known, same, "left_anti")
-
-
-def within_span(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """``stored`` without (some of) its rows whose ``column`` no row of ``rows`` can equal.
-
-    Where ``column`` grows with time, Parquet statistics let the scan skip all older files.
-    """
-    if is_small(stored):
-        return stored
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
-    return stored.where(F.col(column).between(least, greatest) | F.isnull(column))
-
-
 def _one_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in key]
+    others = [quoted(name) for name in rows.columns if name not in key]
     picked = rows.groupBy(*key).agg(pick(F.struct(*others), F.struct(*order)).alias("_picked"))
-    return picked.select([name if name in key else f"_picked.{name}" for name in rows.columns])
+    return picked.select([name if name in key else f"_picked.{quoted(name)}" for name in rows.columns])

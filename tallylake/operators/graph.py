@@ -96,12 +96,12 @@ def _merge_neighbours(edges: DataFrame, seed: int, scratch: Scratch) -> DataFram
     )
     chosen = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
     pointers = offers.groupBy("node").agg(chosen)
-    jumped = lookup(pointers, pointers.toDF("component", "_further"), ["component"])
+    jumped = lookup(pointers, pointers.toDF("component", "_further"), ["component"], like=offers)
     return scratch.keep(jumped.selectExpr("node", "_further AS component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges between different merged nodes."""
     half = lookup(edges, merged.toDF("a", "_a"), ["a"])
-    both = lookup(half, merged.toDF("b", "_b"), ["b"]).where("_a != _b")
+    both = lookup(half, merged.toDF("b", "_b"), ["b"], like=edges).where("_a != _b")
     return both.selectExpr("least(_a, _b) AS a", "greatest(_a, _b) AS b").distinct()

@@ -1,4 +1,8 @@
-"""SQL's NOT IN, within groups and at any size."""
+"""SQL's NOT IN, within groups and at any size.
+
+Spark runs NOT IN by broadcasting the list, however large it is. Two equi-joins decide the same: one
+with the values of each group's list, one with the groups whose list holds a null.
+"""
 
 from collections.abc import Sequence
 
@@ -12,26 +16,39 @@ NULL_VALUE = "null_value"
 NULL_IN_LIST = "null_in_list"
 
 
-def why_not_absent(rows: DataFrame, listed: DataFrame, column: str, scope: Sequence[str]) -> DataFrame:
-    """``rows`` with ``doubt``: why their ``column`` may be among those ``listed`` in their scope.
-
-    It is ``LISTED``, ``NULL_VALUE`` (the row's value is unknown and the list is not empty) or
-    ``NULL_IN_LIST``, whichever applies first, and null for a value that is certainly absent.
+def not_in(
+    rows: DataFrame, listed: DataFrame, column: str, scope: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """The ``rows`` whose ``column`` is certainly not among those ``listed`` in their ``scope``.
 
-    Spark runs NOT IN by broadcasting the list whatever its size. Two equi-joins decide the same:
-    one with a summary of each scope's list, one with its values.
+    ``like`` is a cheaper frame with about the same keys as ``rows``, in which to look for hot ones.
     """
-    values = listed.select(*scope, column).distinct()
-    lists = values.groupBy(*scope).agg(F.bool_or(F.isnull(column)).alias("_has_null"))
-    marked = lookup(rows, values.withColumn("_listed", F.lit(True)), [*scope, column])
-    doubt = (
-        F.when(F.col("_listed"), LISTED)
-        .when(F.isnull(column) & F.isnotnull("_has_null"), NULL_VALUE)
-        .when(F.col("_has_null"), NULL_IN_LIST)
-    )
-    return lookup(marked, lists, scope).select(*rows.columns, doubt.alias("doubt"))
+    like = rows if like is None else like
+    values, blocked = _doubtful(listed, column, scope)
+    unlisted = lookup(rows, values, [*scope, column], "left_anti", like=like, nulls_match=True)
+    return lookup(unlisted, blocked, scope, "left_anti", like=like, nulls_match=True)
 
 
-def not_in(rows: DataFrame, listed: DataFrame, column: str, scope: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``column`` is certainly not among those ``listed`` in their scope."""
-    return why_not_absent(rows, listed, column, scope).where(F.isnull("doubt")).drop("doubt")
+def possibly_in(
+    rows: DataFrame, listed: DataFrame, column: str, scope: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
+    """The ``rows`` that ``not_in`` leaves out, with the first ``doubt`` that applies to each.
+
+    That is ``LISTED``, ``NULL_VALUE`` (its value is unknown and the list is not empty) or ``NULL_IN_LIST``.
+    """
+    like = rows if like is None else like
+    values, blocked = _doubtful(listed, column, scope)
+    own_doubt = F.when(F.isnull(column), NULL_VALUE).otherwise(LISTED)
+    marked = lookup(rows, values.withColumn("_own", own_doubt), [*scope, column], like=like, nulls_match=True)
+    marked = lookup(marked, blocked.withColumn("_shared", F.lit(NULL_IN_LIST)), scope, like=like, nulls_match=True)
+    return marked.select(*rows.columns, F.coalesce("_own", "_shared").alias("doubt")).where("doubt IS NOT NULL")
+
+
+def _doubtful(listed: DataFrame, column: str, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The values that may be in each scope's list, null among them; and the scopes that list a null."""
+    entries = (
+        listed.select(*scope, F.isnull(column).alias("_is_null"), F.explode(F.array(column, F.lit(None))).alias(column))
+        .groupBy(*scope, column)
+        .agg(F.bool_or("_is_null").alias("_is_null"))
+    )
+    return entries.drop("_is_null"), entries.where("_is_null").select(*scope)

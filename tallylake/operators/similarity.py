@@ -1,39 +1,25 @@
 """Linking texts that are one typing error apart, without comparing pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import lookup
 
+def one_edit_links(texts: DataFrame, node: str, column: str) -> DataFrame:
+    """Edges (a, b) of ``node`` ids that connect the distinct texts one insertion, deletion or replacement apart.
 
-def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
-    """Edges (a, b) that connect the distinct texts one insertion, deletion or replacement apart.
+    Each text gives its variants: itself, and itself without each code point in turn. Two texts are one
+    edit apart exactly if one is a variant of the other, or if they have the same variant for the same
+    place. Such texts are all linked to one of them, which connects them with a linear number of edges.
 
-    Each text gives its patterns: itself with a wildcard in place of a code point, or put between
-    two. Two texts share a pattern exactly when they are one edit apart. All texts with a pattern
-    are linked to the least of them, which connects them with a linear number of edges.
-
-    Nodes are ``text_id`` values, and patterns are digests too, so a long text costs the shuffle
-    one small row per pattern.
+    Variants travel as 128-bit hashes, so a long text costs the shuffle one small row per code point.
+    The alphabet and a variant's length bound the number of texts that share it, so none is hot.
     """
-    text = F.col(column)
-    length = F.length(text)
-    # An even place is the gap before a code point, an odd place is the code point itself.
-    places = texts.select(
-        text_id(text).alias("b"), text, F.explode(F.sequence(F.lit(0), 2 * length)).alias("place")
-    )
-    kept = F.shiftright("place", 1)
-    resumes = F.shiftright(F.col("place") + 1, 1) + 1
-    pattern = F.concat_ws(":", kept.cast("string"), F.left(text, kept), F.substr(text, resumes))
-    patterns = places.select(text_id(pattern).alias("pattern"), "b")
-    shared = (
-        patterns.groupBy("pattern")
-        .agg(F.min("b").alias("a"), F.count("*").alias("texts"))
-        .where("texts > 1")
-    )
-    return lookup(patterns, shared, ["pattern"], "inner").where("a != b").select("a", "b").distinct()
-
-
-def text_id(text: Column | str) -> Column:
-    """A digest that stands for a text."""
-    return F.unhex(F.sha2(text, 256))
+    text, place = F.col(column), F.col("place")
+    variant = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
+    digest = {f"hash_{seed}": F.xxhash64(F.lit(seed), variant) for seed in (1, 2)}
+    variants = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumns(digest)
+
+    whole_text = F.min(F.when(place == 0, F.col(node))).over(Window.partitionBy(*digest))
+    same_place = F.min(node).over(Window.partitionBy(*digest, "place"))
+    links = variants.select(F.coalesce(whole_text, same_place).alias("a"), F.col(node).alias("b"))
+    return links.where("a != b").distinct()

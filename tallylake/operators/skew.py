@@ -1,76 +1,123 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-HOT_KEY_SETTING = "spark.tallylake.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 100_000
-MIN_SPREAD = 1024
+from tallylake.functions.values import quoted
+from tallylake.operators.sizes import fits_broadcast, is_small, rows_per_task
 
-_KEY_HASH = "_key_hash"
-_PARTS = "_parts"
+# Any further key has under a thousandth of the rows, and is left to adaptive execution.
+MAX_HOT_KEYS = 1000
+
+# A key that just fills a task shows this often in the sample, enough to tell its size within 10%.
+_SAMPLED_PER_TASK = 200
+# Parts are hashed to tasks, so there must be several to a task for the load to even out.
+_PARTS_PER_TASK = 8
+_MIN_PARTS_LIMIT = 1024
 _SALT = "_salt"
+_FIXED_WIDTH = (T.NumericType, T.DateType, T.TimestampNTZType, T.TimestampType)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether every input of ``rows`` is within the session's broadcast threshold.
+@dataclass(frozen=True)
+class HotKeys:
+    """The ``hashes`` of the values of ``key`` that are too frequent for one task.
 
-    Data that Spark would hand whole to each task has no skew worth handling. Inputs of unknown
-    size count as large.
+    ``parts`` is the number of pieces to cut their rows into. Both are estimates that only decide how
+    work is spread; no result depends on them.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(at).stats().sizeInBytes() <= threshold for at in range(inputs.size()))
-
-
-def widest_spread(rows: DataFrame) -> int:
-    """The most parts worth splitting a key into: enough to reach every shuffle partition."""
-    partitions = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    return max(MIN_SPREAD, int(partitions) if partitions.isdigit() else 0)
-
 
-def hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The hashes of the keys too large for one task, with the number of parts each needs.
-
-    There are at most ``widest_spread`` of them, 16 bytes each, whatever the size of the data. Any
-    further key has fewer rows than an average shuffle partition and needs no splitting.
+    key: tuple[str, ...]
+    hashes: tuple[int, ...] = ()
+    parts: int = 1
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
+        """Find the hot keys by counting in a sample of ``rows``. Small ``rows`` have none."""
+        if is_small(rows):
+            return cls(tuple(key))
+        spark = rows.sparkSession
+        per_task = min(_SAMPLED_PER_TASK, rows_per_task(spark))
+        counts = key_sample(rows).groupBy(F.xxhash64(*key)).count().where(F.col("count") > per_task)
+        hottest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+        parts = math.ceil(sum(hottest.values()) / per_task) * _PARTS_PER_TASK
+        return cls(tuple(key), tuple(hottest), max(1, min(parts, _parts_limit(spark))))
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+    def holds(self) -> Column:
+        """Whether a row has a hot key."""
+        return F.expr(f"xxhash64({', '.join(map(quoted, self.key))}) IN ({', '.join(map(str, self.hashes))})")
+
+
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Just enough of ``rows`` to see which keys would overfill a task."""
+    return rows.sample(min(1.0, _SAMPLED_PER_TASK / rows_per_task(rows.sparkSession)), seed=0)
+
+
+def lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    *,
+    like: DataFrame | None = None,
+    nulls_match: bool = False,
+    where: str = "true",
+) -> DataFrame:
+    """``join_on`` for ``rows`` that may have hot keys and ``facts`` that have few rows per key.
+
+    ``facts`` are broadcast if they are small enough. Otherwise the rows of each hot key, null
+    included, are salted into parts, and only that key's facts are copied to every part. Hot keys are
+    looked for in ``like``, if given: a frame with about the same keys that is cheaper to scan.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    spread = widest_spread(rows)
-    size = F.col("count")
-    return (
-        rows.groupBy(F.xxhash64(*key).alias(_KEY_HASH))
-        .count()
-        .where(size > limit)
-        .orderBy(size.desc(), _KEY_HASH)
-        .limit(spread)
-        .select(_KEY_HASH, F.least(F.ceil(size / limit), F.lit(spread)).alias(_PARTS))
-    )
-
-
-def lookup(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to ``facts``, which has few rows per key.
-
-    ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'. Small ``facts`` are broadcast. Beyond
-    that, the rows of each hot key (null included) are salted into parts, and only that key's facts
-    are copied to every part. The salt is a hash of the row, so a retried task repeats it.
+    if not is_small(rows):
+        if fits_broadcast(facts):
+            facts = F.broadcast(facts)
+        elif hot := HotKeys.of(rows if like is None else like, key):
+            rows, facts = _salted(rows, facts, hot)
+            key = [*key, _SALT]
+    return join_on(rows, facts, key, how, nulls_match=nulls_match, where=where).drop(_SALT)
+
+
+def join_on(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str, *, nulls_match: bool = False, where: str = "true"
+) -> DataFrame:
+    """An equi-join that gives the columns of ``rows``, followed by the other columns of ``facts``.
+
+    Args:
+        how: 'left', 'inner', 'left_semi' or 'left_anti'.
+        nulls_match: let a null in the key equal a null.
+        where: a further join condition, in SQL.
     """
-    key = list(key)
-    if is_small(facts):
-        return rows.join(F.broadcast(facts), key, how)
-    if is_small(rows):
-        return rows.join(facts, key, how)
+    renamed = {name: f"_fact_{name}" for name in key}
+    equals = "<=>" if nulls_match else "="
+    conditions = [f"{quoted(name)} {equals} {quoted(other)}" for name, other in renamed.items()]
+    joined = rows.join(facts.withColumnsRenamed(renamed), F.expr(" AND ".join([*conditions, f"({where})"])), how)
+    return joined.drop(*renamed.values())
 
-    hot = F.broadcast(hot_keys(rows, key))
-    key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
-    parts = F.coalesce(_PARTS, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn(_KEY_HASH, key_hash).join(hot, _KEY_HASH, "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _PARTS)
+def _salted(rows: DataFrame, facts: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row one part, and each hot fact all parts.
 
-    one_part = F.pmod(F.xxhash64(*rows.columns), parts)
+    A row's part follows from its numbers and dates and from the partition it is read in. That spreads
+    exact copies too, and a retried task picks the same parts again.
+    """
+    cheap = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _FIXED_WIDTH)]
+    parts = F.when(hot.holds(), hot.parts).otherwise(1)
+    one_part = F.pmod(F.hash(F.spark_partition_id(), *cheap), parts)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return salted(rows, one_part).join(salted(facts, every_part), [*key, _SALT], how).drop(_SALT)
+    # Equal keys hash alike only if their types are the same.
+    facts = facts.withColumns({name: F.col(quoted(name)).cast(rows.schema[name].dataType) for name in hot.key})
+    return rows.withColumn(_SALT, one_part), facts.withColumn(_SALT, every_part)
+
+
+def _parts_limit(spark: SparkSession) -> int:
+    """More parts than it takes to reach every shuffle partition would gain nothing."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(_MIN_PARTS_LIMIT, int(partitions) if partitions.isdigit() else 0)

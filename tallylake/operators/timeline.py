@@ -1,8 +1,8 @@
 """Running aggregates over a key's ordered rows, without one task taking a hot key whole.
 
-The previous row, the next row, an as-of join and a rank are all a maximum or a sum over the rows
-before or after. Such aggregates can be taken slice by slice and then combined, which lets the
-history of a hot key be cut into ranges that different tasks work on.
+The previous row, the next row, an as-of join and a rank are all a maximum, a minimum or a sum over
+the rows before or after. Such aggregates can be taken slice by slice and then combined, which lets
+the history of a hot key be cut into ranges that different tasks work on.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import hot_keys, is_small, widest_spread
+from tallylake.operators.skew import HotKeys, key_sample
 
 _SLICE = "_slice"
 
@@ -21,42 +21,46 @@ class Running:
     """An aggregate of ``value`` over the rows strictly before, or strictly after, each row."""
 
     value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    aggregate: Callable[[str], Column]
     looks_back: bool
 
-    def over(self, value: Column, partition: Sequence[str], order: str) -> Column:
+    def over(self, column: str, partition: Sequence[str], order: str) -> Column:
         # Looking ahead is looking back in reverse order, which Spark does in one pass.
-        window = Window.partitionBy(*partition).orderBy(order if self.looks_back else F.desc(order))
-        return self.aggregate(value).over(window.rangeBetween(Window.unboundedPreceding, -1))
+        ordering = F.asc_nulls_first(order) if self.looks_back else F.desc_nulls_first(order)
+        window = Window.partitionBy(*partition).orderBy(ordering).rangeBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(column).over(window)
 
 
 def max_before(value: Column) -> Running:
     """The greatest earlier value; for a struct that starts with the order, the previous row."""
-    return Running(value, F.max, F.greatest, looks_back=True)
+    return Running(value, F.max, looks_back=True)
 
 
 def min_after(value: Column) -> Running:
     """The least later value; for a struct that starts with the order, the next row."""
-    return Running(value, F.min, F.least, looks_back=False)
+    return Running(value, F.min, looks_back=False)
 
 
 def sum_before(value: Column) -> Running:
     """The sum of the earlier values, null without any."""
-    return Running(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), looks_back=True)
+    return Running(value, F.sum, looks_back=True)
+
+
+def sum_after(value: Column) -> Running:
+    """The sum of the later values, null without any."""
+    return Running(value, F.sum, looks_back=False)
 
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``key`` and ordered by ``order``, a non-null bigint.
+    """Rows grouped by a key and ordered by ``order``, a non-null bigint.
 
-    ``hot`` holds the hashes of the keys to slice, and ``cuts`` the order values to slice them at.
-    They decide only how work is spread: any choice gives the same results.
+    The rows of ``hot`` keys are sliced at the order values in ``cuts``. Any choice of the two gives
+    the same results.
     """
 
-    key: tuple[str, ...]
+    hot: HotKeys
     order: str
-    hot: tuple[int, ...] = ()
     cuts: tuple[int, ...] = ()
 
     @classmethod
@@ -65,47 +69,34 @@ class Timeline:
 
         ``rows`` may be a cheaper frame than the one given to ``add``, such as its unfiltered input.
         """
-        parts = {} if is_small(rows) else dict(hot_keys(rows, key).collect())
-        if not parts:
-            return cls(tuple(key), order)
-        slices = min(sum(parts.values()), widest_spread(rows))
-        shares = [at / slices for at in range(1, slices)]
-        hot_rows = rows.where(F.xxhash64(*key).isin(*parts))
-        cuts = {int(cut) for cut in hot_rows.approxQuantile(order, shares, 0.25 / slices)}
-        return cls(tuple(key), order, tuple(parts), tuple(sorted(cuts)))
+        hot = HotKeys.of(rows, key)
+        if not hot:
+            return cls(hot, order)
+        shares = [part / hot.parts for part in range(1, hot.parts)]
+        cuts = key_sample(rows).where(hot.holds()).approxQuantile(order, shares, 0.25 / hot.parts)
+        return cls(hot, order, tuple(sorted({int(cut) for cut in cuts})))
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """``rows`` with one more column for each named running aggregate."""
-        if not self.hot:
-            return rows.withColumns(
-                {name: run.over(run.value, self.key, self.order) for name, run in columns.items()}
-            )
-
-        is_hot = F.xxhash64(*self.key).isin(*self.hot)
-        sliced = rows.withColumn(_SLICE, F.when(is_hot, self._slice_number()).otherwise(0))
-        part = [*self.key, _SLICE]
-        # One row for each slice of a hot key: what the key's other slices contribute to it.
-        carried = (
-            sliced.where(is_hot)
-            .groupBy(part)
-            .agg(*[run.aggregate(run.value).alias(name) for name, run in columns.items()])
-            .withColumns({name: run.over(F.col(name), self.key, _SLICE) for name, run in columns.items()})
-        )
-        within = sliced.withColumns(
-            {name: run.over(run.value, part, self.order) for name, run in columns.items()}
-        )
-        same_slice = [F.col(f"own.{name}").eqNullSafe(F.col(f"carried.{name}")) for name in part]
-        return (
-            within.alias("own")
-            .join(carried.alias("carried"), same_slice, "left")
-            .select(
-                *[f"own.{name}" for name in rows.columns],
-                *[
-                    run.combine(F.col(f"own.{name}"), F.col(f"carried.{name}")).alias(name)
-                    for name, run in columns.items()
-                ],
-            )
+
+        def running(frame: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
+            return frame.withColumns({name: run.over(name, partition, order) for name, run in columns.items()})
+
+        key = self.hot.key
+        values = rows.withColumns({name: run.value for name, run in columns.items()})
+        if not self.cuts:
+            return running(values, key, self.order)
+
+        sliced = values.withColumn(_SLICE, F.when(self.hot.holds(), self._slice_number()).otherwise(0))
+        slice_totals = (
+            sliced.where(self.hot.holds())
+            .groupBy(*key, _SLICE)
+            .agg(*[run.aggregate(name).alias(name) for name, run in columns.items()])
         )
+        # Each slice gets one more row, which stands for the key's other slices. It has no order, so it
+        # comes first in either direction.
+        opened = sliced.unionByName(running(slice_totals, key, _SLICE), allowMissingColumns=True)
+        return running(opened, [*key, _SLICE], self.order).where(F.isnotnull(self.order)).drop(_SLICE)
 
     def _slice_number(self) -> Column:
         """How many cuts lie below a row's order value, found by binary search."""

@@ -41,7 +41,7 @@ def reconcile_invoices(statements: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per account and month: what the invoices billed against what the bank account paid."""
     size = -cents("valor")
     charges = card_rows(invoices).select("account_id", month_of("data_pgto").alias("month"), size.alias("billed"))
-    payments = invoice_payments(statements).select("account_id", month_of("data").alias("month"), size.alias("paid"))
+    payments = invoice_payments(statements).select("account_id", "month", size.alias("paid"))
     billed, paid = F.sum("billed"), F.sum("paid")
     status = (
         F.when(F.isnull(billed), "no_invoice")
@@ -79,14 +79,15 @@ def debt_by_month(invoices: DataFrame) -> DataFrame:
 
 def installment_plans(invoices: DataFrame) -> DataFrame:
     """Installments gathered into plans by the month of their first bill, with what is still to come."""
-    installments = invoices.select(
+    candidates = invoices.where(F.col("descricao").contains("/"))
+    installments = candidates.select(
         "account_id",
         "data_pgto",
         F.regexp_extract("descricao", _INSTALLMENT, 1).alias("merchant"),
         F.regexp_extract("descricao", _INSTALLMENT, 2).try_cast("int").alias("number"),
         F.regexp_extract("descricao", _INSTALLMENT, 3).try_cast("long").alias("installments"),
         (-cents("valor")).alias("cents"),
-    ).where("contains(descricao, '/') AND data_pgto IS NOT NULL AND cents > 0 AND number BETWEEN 1 AND installments")
+    ).where("data_pgto IS NOT NULL AND cents > 0 AND number BETWEEN 1 AND installments")
     plan = ["account_id", "merchant", "installments", "first_month"]
     last = F.max("number").cast("long")
     return (
@@ -103,6 +104,24 @@ def installment_plans(invoices: DataFrame) -> DataFrame:
     )
 
 
+def installment_schedule(invoices: DataFrame) -> DataFrame:
+    """Per account and month after its latest invoice: the installments that its open plans will bill."""
+    latest = invoices.groupBy("account_id").agg(F.max("data_pgto").alias("latest_due"))
+    return (
+        installment_plans(invoices)
+        .where("last_number < installments")
+        .withColumn("number", F.explode(F.sequence(F.col("last_number") + 1, "installments")))
+        .groupBy("account_id", F.add_months("first_month", (F.col("number") - 1).cast("int")).alias("month"))
+        .agg(
+            F.count("*").alias("plans"),
+            F.sum(F.expr("remaining_cents div (installments - last_number)")).alias("due_cents"),
+        )
+        .join(latest, "account_id")
+        .where("month > latest_due")
+        .drop("latest_due")
+    )
+
+
 def recurring_charges(bought: DataFrame, min_months: int = 3) -> DataFrame:
     """Unbroken runs of months in which an account pays the same price under the same plain title."""
     charge = ["account_id", "title", "cents"]
@@ -127,9 +146,9 @@ def recurring_charges(bought: DataFrame, min_months: int = 3) -> DataFrame:
     )
 
 
-def unusual_purchases(bought: DataFrame, days: int = 90, min_history: int = 10, times: int = 5) -> DataFrame:
+def unusual_purchases(bronze: DataFrame, days: int = 90, min_history: int = 10, times: int = 5) -> DataFrame:
     """Purchases above ``times`` the mean of the account's purchases in the ``days`` before."""
-    day = ["account_id", "date"]
+    bought, day = purchases(bronze), ["account_id", "date"]
     earlier = Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
     # A whole number exceeds a quotient exactly when it exceeds the quotient's floor.
     is_unusual = F.expr(f"cents > (CAST(history_cents AS decimal(20,0)) * {times}) div history_purchases")
@@ -142,7 +161,7 @@ def unusual_purchases(bought: DataFrame, days: int = 90, min_history: int = 10,
         .where((F.col("history_purchases") >= min_history) & is_unusual)
         .select(*day, "history_purchases", "history_cents")
     )
-    return lookup(bought, unusual_days, day, "inner").where(is_unusual)
+    return lookup(bought, unusual_days, day, "inner", like=bronze).where(is_unusual)
 
 
 def match_refunds(bronze: DataFrame, days: int = 60) -> DataFrame:

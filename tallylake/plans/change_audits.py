@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tallylake.functions.dates import epoch_micros, seconds_between
+from tallylake.functions.money import total
 from tallylake.functions.values import AMOUNT, DATE, TIME, WHOLE, read_as
 from tallylake.operators.merge import DELETE, INSERT, OPERATION, OPERATIONS
 from tallylake.operators.skew import lookup
-from tallylake.operators.timeline import Timeline, max_before
+from tallylake.operators.timeline import Timeline, max_before, sum_after, sum_before
 from tallylake.plans.changes import SOURCE_ORDER, first_deliveries, is_valid
+from tallylake.storage.scratch import Scratch
 
 # The columns that are not free text in the source, with their types there.
 CUSTOMER_TYPES = {"cliente_id": WHOLE, "modificado_em": TIME}
@@ -19,6 +21,8 @@ MOVEMENT_TYPES = {"id": WHOLE, "data_movimento": DATE, "valor": AMOUNT, **CUSTOM
 
 CAPTURE_INTERVAL_SECONDS = 600
 
+_BEFORE_ALL_CHANGES = -(2**62)
+
 
 def value_quality(changes: DataFrame, source: str, key: str, types: Mapping[str, DataType]) -> DataFrame:
     """Per day of arrival and column: the values checked, missing and unreadable.
@@ -46,71 +50,76 @@ def value_quality(changes: DataFrame, source: str, key: str, types: Mapping[str,
 
 
 def risky_deliveries(changes: DataFrame, key: str) -> DataFrame:
-    """The deliveries that are 'resent', or 'overtaken' by a newer change of their key."""
+    """The deliveries that are 'resent', or 'overtaken' by a newer change of their key.
+
+    Both faults are first found among aggregates, per ``seq`` and per key and arrival. Only the few
+    aggregates that show one are joined back to the deliveries.
+    """
     timed = changes.select(*SOURCE_ORDER, key, OPERATION, epoch_micros("landed_at").alias("arrival"))
-    deliveries = timed.distinct()
     resent = (
         changes.groupBy("seq")
         .agg(F.min("landed_at").alias("first_landed_at"), F.max("landed_at").alias("last_landed_at"))
         .where("first_landed_at < last_landed_at")
     )
-    arrivals = timed.where(F.isnotnull(key)).groupBy(key, "arrival").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
-    overtaken = (
-        Timeline.of(timed, [key], "arrival")
-        .add(arrivals, known_seq=max_before(F.col("high")))
-        .where("known_seq > low")
+    arrivals = (
+        timed.where(F.isnotnull(key)).groupBy(key, "arrival").agg(F.min("seq").alias("low"), F.max("seq").alias("high"))
     )
+    timeline = Timeline.of(timed, [key], "arrival")
+    overtaken = timeline.add(arrivals, known_seq=max_before(F.col("high"))).where("known_seq > low")
+
     newer_seq = F.when(F.col("known_seq") > F.col("seq"), F.col("known_seq"))
     problem = F.when(F.col("landed_at") > F.col("first_landed_at"), "resent").when(F.isnotnull(newer_seq), "overtaken")
     return (
-        lookup(lookup(deliveries, resent, ["seq"]), overtaken, [key, "arrival"])
+        lookup(lookup(timed, resent, ["seq"]), overtaken, [key, "arrival"], like=timed)
         .select(*SOURCE_ORDER, key, OPERATION, problem.alias("problem"), newer_seq.alias("newer_seq"))
         .where("problem IS NOT NULL")
+        .distinct()
     )
 
 
 def sequence_faults(changes: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
     """The changes that cannot follow their key's previous one, or that come first for an unknown key."""
     valid = first_deliveries(changes.select(*SOURCE_ORDER, key, OPERATION)).where(is_valid(key))
-    followed = Timeline.of(changes, [key], "seq").add(valid, previous=max_before(F.struct("seq", OPERATION)))
+    # A sighting in a snapshot goes on the key's timeline as an entry without an operation.
+    sightings = snapshots.select(key, F.lit(_BEFORE_ALL_CHANGES).alias("seq"))
+    entries = valid.unionByName(sightings, allowMissingColumns=True)
+    followed = Timeline.of(changes, [key], "seq").add(entries, previous=max_before(F.struct("seq", OPERATION)))
+
     inserts, was_deleted = F.col(OPERATION) == INSERT, F.col("previous")[OPERATION] == DELETE
     fault = (
         F.when(inserts & ~was_deleted, "insert_of_live_row")
         .when(~inserts & was_deleted, "change_of_deleted_row")
         .when(~inserts & F.isnull("previous"), "unknown_row")
     )
-    suspects = followed.select(
-        "seq", key, OPERATION, F.col("previous.seq").alias("previous_seq"), fault.alias("fault")
-    ).where("fault IS NOT NULL")
-    excused = snapshots.select(key, F.lit("unknown_row").alias("fault")).distinct()
-    return lookup(suspects, excused, [key, "fault"], "left_anti").select(suspects.columns)
+    judged = followed.select("seq", key, OPERATION, F.col("previous.seq").alias("previous_seq"), fault.alias("fault"))
+    return judged.where("fault IS NOT NULL")
 
 
 def daily_lag(changes: DataFrame, source: str) -> DataFrame:
     """Per day of arrival: exact figures for the seconds that changes took to reach the lake.
 
-    Percentiles come from a count per whole second, so a day's window holds its distinct lags and
-    not its changes.
+    Percentiles come from a count per whole second, so a day's distinct lags are ranked and not its changes.
     """
     lag = F.floor(seconds_between(read_as("modificado_em", TIME), "landed_at")).cast("long")
-    histogram = (
-        first_deliveries(changes.select(*SOURCE_ORDER, "modificado_em"))
-        .groupBy(_arrival_day(), lag.alias("lag"))
-        .count()
+    histogram = Scratch(changes.sparkSession).keep_if_large(
+        first_deliveries(changes.select(*SOURCE_ORDER, lag.alias("lag")))
         .where("lag IS NOT NULL")
+        .groupBy(_arrival_day(), "lag")
+        .count()
     )
-    day = Window.partitionBy("day")
-    ranked = histogram.withColumns({"rank": F.sum("count").over(day.orderBy("lag")), "all": F.sum("count").over(day)})
+    count = F.col("count")
+    ranked = Timeline.of(histogram, ["day"], "lag").add(histogram, below=sum_before(count), above=sum_after(count))
+    rank = F.zeroifnull("below") + count
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when(F.col("rank") * 100 >= F.col("all") * percent, F.col("lag")))
+        return F.min(F.when(rank * 100 >= (rank + F.zeroifnull("above")) * percent, F.col("lag")))
 
     return ranked.groupBy(F.lit(source).alias("source"), "day").agg(
-        F.sum("count").alias("changes"),
+        F.sum(count).alias("changes"),
         percentile(50).alias("median_seconds"),
         percentile(99).alias("p99_seconds"),
         F.max("lag").alias("max_seconds"),
-        F.sum(F.expr(f"if(lag > {CAPTURE_INTERVAL_SECONDS}, count, 0)")).alias("overdue"),
+        total(F.when(F.col("lag") > CAPTURE_INTERVAL_SECONDS, count)).alias("overdue"),
     )
 
 

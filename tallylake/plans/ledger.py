@@ -3,6 +3,9 @@
 A card purchase shows on its invoice and again, as part of a sum, in the bank payment of that
 invoice. Where an account has an invoice on file for a month, the ledger keeps the purchases and
 drops that month's invoice payments.
+
+Where silver statements are computed on the fly rather than stored, pass their bronze rows as
+``like``. Hot accounts and ids are then found without cleaning the statements once more.
 """
 
 from pyspark.sql import DataFrame
@@ -17,11 +20,12 @@ INVOICE_PAYMENT = "Pagamento de fatura"
 PAYMENT_RECEIVED = "Pagamento recebido"
 
 LEDGER_SCHEMA = (
-    "account_id bigint, data date, data_pgto date, debitocredito string, entidade string, "
-    "tipo string, valor double"
+    "account_id bigint, data date, data_pgto date, debitocredito string, entidade string, tipo string, valor double"
 )
-_LEDGER_COLUMNS = [column.split()[0] for column in LEDGER_SCHEMA.split(",")]
+LEDGER_COLUMNS = [column.split()[0] for column in LEDGER_SCHEMA.split(",")]
 
+_ACCOUNT_MONTH = ["account_id", "month"]
+_TRANSACTION = ["account_id", "identificador"]
 _EXCLUSION_REASONS = {
     membership.LISTED: "shares_payment_id",
     membership.NULL_VALUE: "no_id",
@@ -35,55 +39,70 @@ def card_rows(invoices: DataFrame) -> DataFrame:
 
 
 def invoice_payments(statements: DataFrame) -> DataFrame:
-    return statements.where(F.col("descricao") == INVOICE_PAYMENT)
+    """The silver statement rows that pay a card invoice, with their ``month``."""
+    return statements.where(F.col("descricao") == INVOICE_PAYMENT).withColumn("month", month_of("data"))
+
+
+def invoice_months(invoices: DataFrame) -> DataFrame:
+    """The (account_id, month) in which card rows fall due."""
+    return card_rows(invoices).select("account_id", month_of("data_pgto").alias("month")).distinct()
 
 
 def matched_payments(statements: DataFrame, invoices: DataFrame) -> DataFrame:
     """The invoice payments made in a ``month`` in which the same account has card rows due."""
-    payments = invoice_payments(statements).withColumn("month", month_of("data"))
-    return lookup(payments, _invoice_months(invoices), ["account_id", "month"], "left_semi")
+    return lookup(invoice_payments(statements), invoice_months(invoices), _ACCOUNT_MONTH, "left_semi")
+
+
+def without_matches(statements: DataFrame, matched: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The bank rows whose id is certainly not that of one of the account's ``matched`` payments.
+
+    As with SQL's NOT IN, one matched payment without an id removes all bank rows of its account.
+    """
+    return membership.not_in(statements, matched, "identificador", ["account_id"], like)
 
 
-def unify(statements: DataFrame, invoices: DataFrame, null_safe: bool = False) -> DataFrame:
-    """The ledger of silver statements and invoices.
+def bank_rows(
+    statements: DataFrame, invoices: DataFrame, null_safe: bool = False, like: DataFrame | None = None
+) -> DataFrame:
+    """The silver statement rows that enter the ledger.
 
-    By default a bank row stays only if its id is certainly not that of a matched payment, as with
-    SQL's NOT IN: one matched payment without an id removes all bank rows of its account. With
-    ``null_safe``, only the matched payments and the rows that share their ids are removed.
+    These are the rows of ``without_matches``. With ``null_safe``, only the matched payments themselves
+    and the rows that share their ids are left out.
     """
     matched = matched_payments(statements, invoices)
-    if null_safe:
-        # A payment without an id is recognised by its month instead.
-        is_unnamed_payment = F.isnull("identificador") & (F.col("descricao") == INVOICE_PAYMENT)
-        handle = F.struct("identificador", F.when(is_unnamed_payment, month_of("data")).alias("month"))
-        dropped = matched.select("account_id", handle.alias("handle")).distinct()
-        bank = lookup(statements.withColumn("handle", handle), dropped, dropped.columns, "left_anti")
-    else:
-        bank = membership.not_in(statements, matched, "identificador", scope=["account_id"])
-    return bank.select(_LEDGER_COLUMNS).union(card_rows(invoices).select(_LEDGER_COLUMNS))
-
-
-def exclusions(statements: DataFrame, invoices: DataFrame) -> DataFrame:
+    if not null_safe:
+        return without_matches(statements, matched, like)
+    like = statements if like is None else like
+    ids = matched.select(_TRANSACTION).distinct()
+    return lookup(_unmatched(statements, invoices), ids, _TRANSACTION, "left_anti", like=like)
+
+
+def unify(
+    statements: DataFrame, invoices: DataFrame, null_safe: bool = False, like: DataFrame | None = None
+) -> DataFrame:
+    """The ledger: the ``bank_rows`` and the ``card_rows`` of silver statements and invoices."""
+    bank = bank_rows(statements, invoices, null_safe, like)
+    return bank.select(LEDGER_COLUMNS).union(card_rows(invoices).select(LEDGER_COLUMNS))
+
+
+def exclusions(statements: DataFrame, invoices: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Every silver row that the default ledger leaves out, with the ``reason``."""
+    like = statements if like is None else like
     matched = matched_payments(statements, invoices)
-    doubted = membership.why_not_absent(statements, matched, "identificador", scope=["account_id"])
-    dropped = doubted.where(F.isnotnull("doubt")).replace(_EXCLUSION_REASONS, subset="doubt")
-    bank = lookup(
-        dropped.withColumn("month", month_of("data")),
-        _invoice_months(invoices).withColumn("invoiced", F.lit(True)),
-        ["account_id", "month"],
-    )
-    is_matched = F.col("invoiced") & (F.col("descricao") == INVOICE_PAYMENT)
-    bank = bank.withColumn("reason", F.when(is_matched, "matched_payment").otherwise(F.col("doubt")))
-
+    doubted = membership.possibly_in(_unmatched(statements, invoices), matched, "identificador", ["account_id"], like)
     undescribed = F.isnull("descricao")
-    card = invoices.where(undescribed | (F.col("descricao") == PAYMENT_RECEIVED)).withColumn(
-        "reason", F.when(undescribed, "no_description").otherwise("payment_received")
-    )
-    return bank.unionByName(card, allowMissingColumns=True).select(
-        "account_id", "debitocredito", "identificador", "data", "data_pgto", "descricao", "valor", "reason"
+    not_charges = invoices.where(undescribed | (F.col("descricao") == PAYMENT_RECEIVED))
+
+    columns = ["account_id", "debitocredito", "identificador", "data", "data_pgto", "descricao", "valor"]
+    card_reason = F.when(undescribed, "no_description").otherwise("payment_received")
+    return (
+        matched.select(*columns, F.lit("matched_payment").alias("reason"))
+        .union(doubted.replace(_EXCLUSION_REASONS, subset="doubt").select(*columns, "doubt"))
+        .union(not_charges.withColumn("identificador", F.lit(None)).select(*columns, card_reason))
     )
 
 
-def _invoice_months(invoices: DataFrame) -> DataFrame:
-    return card_rows(invoices).select("account_id", month_of("data_pgto").alias("month")).distinct()
+def _unmatched(statements: DataFrame, invoices: DataFrame) -> DataFrame:
+    """The statement rows other than matched payments. Only the payments go through a join."""
+    payments = lookup(invoice_payments(statements), invoice_months(invoices), _ACCOUNT_MONTH, "left_anti")
+    return statements.where(~F.col("descricao").eqNullSafe(INVOICE_PAYMENT)).union(payments.drop("month"))

@@ -1,11 +1,11 @@
-"""A stored ledger that takes new rows without being rebuilt."""
+"""Bronze, silver and gold tables that take new exports without being rebuilt."""
 
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tallylake.operators.dedupe import unseen, within_span
+from tallylake.operators.incremental import unseen, within_span
 from tallylake.operators.skew import lookup
 from tallylake.plans import ledger, silver
 from tallylake.plans.medallion import GOLD_LEDGER, SILVER_INVOICES, SILVER_STATEMENTS
@@ -13,90 +13,109 @@ from tallylake.session import together
 from tallylake.sources.feeds import INVOICES, REJECT_SCHEMA, STATEMENTS, Feed, check_lines, export_lines
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import Scratch
 
-# Tables that grow batch by batch carry this suffix, to keep them apart from those rebuilt whole.
+# The suffix of the tables that ``refresh`` keeps, which sets them apart from those rebuilt whole.
 LIVE = "_live"
 
+_HISTORY = "history"
 
-class LiveLedger:
-    """The silver tables, which only grow, and the gold table, which is replaced account by account."""
 
-    def __init__(self, lake: Lake, null_safe: bool = False):
-        self.statements = lake.keyed(SILVER_STATEMENTS + LIVE, silver.STATEMENT_SCHEMA)
-        self.invoices = lake.keyed(SILVER_INVOICES + LIVE, silver.INVOICE_SCHEMA)
-        self.gold = lake.keyed(GOLD_LEDGER + LIVE, ledger.LEDGER_SCHEMA, key=["account_id"])
-        self._null_safe = null_safe
+class GrowingBronze:
+    """A feed's bronze and quarantine tables, which are only ever appended to."""
 
-    def absorb(self, statement_rows: DataFrame, invoice_rows: DataFrame, label: str) -> None:
-        """Take in new bronze rows, and recompute the accounts to which they add something.
+    def __init__(self, lake: Lake, feed: Feed, suffix: str):
+        self.feed = feed
+        self.rows = lake.keyed(feed.table_in("bronze") + suffix, feed.landed_schema)
+        self.rejects = lake.keyed(feed.table_in("quarantine") + suffix, REJECT_SCHEMA)
 
-        An account's ledger depends on its own rows alone, so this also withdraws the old bank
-        payments that a late invoice explains. Gold is written last, and a repeat with the same
-        ``label`` only does what the first attempt left undone.
-        """
+    def absorb(self, lines: DataFrame, label: str) -> DataFrame:
+        """Check and append the numbered ``lines`` of newly arrived files, and return the new rows."""
+        rows, rejects = check_lines(lines, self.feed)
+        together(self.rows.spark, lambda: self.rows.append(rows, label), lambda: self.rejects.append(rejects, label))
+        return self.rows.written(label)
+
+
+class GrowingSilver:
+    """The silver statements and invoices, which are only ever appended to."""
+
+    def __init__(self, lake: Lake, suffix: str):
+        self.statements = lake.keyed(SILVER_STATEMENTS + suffix, silver.STATEMENT_SCHEMA)
+        self.invoices = lake.keyed(SILVER_INVOICES + suffix, silver.INVOICE_SCHEMA)
+
+    def absorb(self, statement_rows: DataFrame, invoice_rows: DataFrame, label: str) -> list[DataFrame]:
+        """Clean new bronze rows, and return the statements and the invoices that silver did not have yet."""
         statements, invoices = silver.clean_statements(statement_rows), silver.clean_invoices(invoice_rows)
-        together(
-            self.gold.spark,
+        return together(
+            self.statements.spark,
             lambda: append_unseen(self.statements, statements, silver.STATEMENT_IDENTITY, label),
             lambda: append_unseen(self.invoices, invoices, silver.INVOICE_IDENTITY, label),
         )
-        bank, card = (table.written(label).select("account_id") for table in (self.statements, self.invoices))
-        accounts = bank.union(card).distinct()
-        statements, invoices = (
-            lookup(table.read(), accounts, ["account_id"], "left_semi")
-            for table in (self.statements, self.invoices)
-        )
-        self.gold.replace(accounts, ledger.unify(statements, invoices, self._null_safe), label)
 
 
-def append_unseen(table: KeyedTable, rows: DataFrame, identity: tuple[str, ...], label: str) -> None:
-    """Append the silver ``rows`` of which ``table`` has no copy, however old."""
+def append_unseen(table: KeyedTable, rows: DataFrame, identity: tuple[str, ...], label: str) -> DataFrame:
+    """Append the silver ``rows`` of which ``table`` has no copy, however old, and return them."""
     table.append(unseen(rows, within_span(table.read(), rows, "data"), identity), label)
+    return table.written(label)
 
 
-def live_bronze(lake: Lake, feed: Feed) -> KeyedTable:
-    return lake.keyed(feed.table_in("bronze") + LIVE, feed.landed_schema)
-
-
-def append_lines(lake: Lake, feed: Feed, lines: DataFrame, label: str) -> DataFrame:
-    """Append newly arrived lines to a feed's bronze and quarantine tables; return the new rows."""
-    rows, rejects = check_lines(lines, feed)
-    bronze = live_bronze(lake, feed)
-    quarantine = lake.keyed(feed.table_in("quarantine") + LIVE, REJECT_SCHEMA)
-    together(lake.spark, lambda: bronze.append(rows, label), lambda: quarantine.append(rejects, label))
-    return bronze.written(label)
-
-
-def load_history(lake: Lake, statement_rows: DataFrame, invoice_rows: DataFrame) -> KeyedTable:
+def load_history(lake: Lake, statement_rows: DataFrame, invoice_rows: DataFrame, null_safe: bool = False) -> KeyedTable:
     """Start the live bronze, silver and gold tables from rows that were landed before."""
-    live, label = LiveLedger(lake), "history"
     together(
         lake.spark,
-        lambda: live_bronze(lake, STATEMENTS).append(statement_rows, label),
-        lambda: live_bronze(lake, INVOICES).append(invoice_rows, label),
-        lambda: live.absorb(statement_rows, invoice_rows, label),
+        lambda: GrowingBronze(lake, STATEMENTS, LIVE).rows.append(statement_rows, _HISTORY),
+        lambda: GrowingBronze(lake, INVOICES, LIVE).rows.append(invoice_rows, _HISTORY),
+        lambda: _recompute_accounts(lake, statement_rows, invoice_rows, _HISTORY, null_safe),
     )
-    return lake.publish(live.gold)
+    return lake.publish(_gold(lake))
 
 
-def refresh(lake: Lake, exports: DataFrame) -> KeyedTable:
+def refresh(lake: Lake, exports: DataFrame, null_safe: bool = False) -> KeyedTable:
     """Land the files of ``exports`` that were not landed before, and bring the ledger up to date.
 
     A load first records which files it takes. If it stops later on, the next refresh finishes it
     with exactly those files, so none is lost or landed twice.
     """
-    live = LiveLedger(lake)
     landed = lake.keyed("state.landed_files", "file_path string")
     new_files = unseen(exports.select("file_path"), landed.read(), ["file_path"])
     if not new_files.isEmpty():
         landed.append(new_files, f"load-{uuid4().hex}")
 
-    finished = set(live.gold.labels())
+    finished = set(_gold(lake).labels())
     for label in [label for label in landed.labels() if label not in finished]:
         files = exports.join(landed.written(label), "file_path", "left_semi")
         landings = [
-            partial(append_lines, lake, feed, export_lines(files, feed), label)
+            partial(GrowingBronze(lake, feed, LIVE).absorb, export_lines(files, feed), label)
             for feed in (STATEMENTS, INVOICES)
         ]
-        live.absorb(*together(lake.spark, *landings), label)
-    return lake.publish(live.gold)
+        statement_rows, invoice_rows = together(lake.spark, *landings)
+        _recompute_accounts(lake, statement_rows, invoice_rows, label, null_safe)
+    return lake.publish(_gold(lake))
+
+
+def _gold(lake: Lake) -> KeyedTable:
+    return lake.keyed(GOLD_LEDGER + LIVE, ledger.LEDGER_SCHEMA, key=["account_id"])
+
+
+def _recompute_accounts(
+    lake: Lake, statement_rows: DataFrame, invoice_rows: DataFrame, label: str, null_safe: bool
+) -> None:
+    """Take in new bronze rows, and replace the ledger of each account to which they add something.
+
+    An account's ledger depends on its own rows alone, so this also withdraws the old bank payments
+    that a late invoice explains. Gold is written last, and a repeat with the same ``label`` only does
+    what the first attempt left undone.
+    """
+    cleaned, gold = GrowingSilver(lake, LIVE), _gold(lake)
+    new_statements, new_invoices = cleaned.absorb(statement_rows, invoice_rows, label)
+    if not gold.exists():
+        gold.overwrite(ledger.unify(cleaned.statements.read(), cleaned.invoices.read(), null_safe), label)
+        return
+    with Scratch(lake.spark) as scratch:
+        touched = new_statements.select("account_id").union(new_invoices.select("account_id"))
+        accounts = scratch.keep_if_large(touched.distinct())
+        statements, invoices = (
+            scratch.keep_if_large(lookup(table.read(), accounts, ["account_id"], "left_semi"))
+            for table in (cleaned.statements, cleaned.invoices)
+        )
+        gold.replace(accounts, ledger.unify(statements, invoices, null_safe), label)

@@ -1,132 +1,149 @@
 """The rows that result from applying decoded log changes in order, computed without a loop over them.
 
-Each change is split into cells (key, column, line_no, value), and a key's row is its last cell of
-every column. A value that the log marks as unchanged simply gives no cell. Only where the key changes
-in the same line must the value be fetched from another key, perhaps through many such changes.
+A change sets some of a row's columns: all but those that the log marks as unchanged. So a key's row
+is the value last set for each column, which is an aggregate. Only where the key changes in the same
+line must an unchanged value be fetched from another key, perhaps through many such changes.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallylake.functions.values import read_as
-from tallylake.operators.conform import as_text, conform
+from tallylake.functions.values import quoted, read_as, write_as_text
+from tallylake.operators.conform import conform
 from tallylake.operators.graph import follow_chains
 from tallylake.operators.merge import DELETE, OPERATION, OPERATIONS
+from tallylake.operators.skew import lookup
 from tallylake.operators.timeline import Timeline, max_before
 from tallylake.sources.changelog import field_of
-from tallylake.storage.keyed_table import DELETED, KeyedTable
+from tallylake.storage.keyed_table import DELETED
 from tallylake.storage.scratch import Scratch
 
-# The line number of cells that were stored before the first change.
-_BEFORE_ALL = -(2**62)
-
-
-def row_changes(decoded: DataFrame, table: KeyedTable) -> DataFrame:
-    """The changes that act on a row: line_no, key, old_key, deletes, values, unchanged and inherits.
-
-    ``old_key`` is null unless it differs from ``key``. ``values`` and ``unchanged`` are arrays over
-    the table's other columns; ``inherits`` tells whether any value is to come from the old key.
-    """
-    (key,) = table.key
-    new_key, old_key = (
-        read_as(field_of(fields, key)["value"], table.schema[key].dataType) for fields in ("fields", "old_key")
-    )
-    return (
-        decoded.where(F.col(OPERATION).isin(*OPERATIONS))
-        .select(
-            "line_no",
-            new_key.alias("key"),
-            old_key.alias("old_key"),
-            (F.col(OPERATION) == DELETE).alias("deletes"),
-            F.array([field_of("fields", name) for name in _value_columns(table)]).alias("row"),
+# The column that holds the number of the last line that touched a row.
+LAST_LINE = "last_line_no"
+
+
+class LogReplay:
+    """Applies log changes to rows of ``schema``, whose key is the column ``key``."""
+
+    def __init__(self, schema: StructType, key: str):
+        self.schema = schema
+        self.key = schema[key]
+        self.values = [field for field in schema if field.name != key]
+
+    @property
+    def change_schema(self) -> str:
+        """The columns that ``row_changes`` adds."""
+        kind = self.key.dataType.simpleString()
+        return f"key {kind}, old_key {kind}, deletes boolean, row array<struct<value: string, unchanged: boolean>>"
+
+    def row_changes(self, decoded: DataFrame) -> DataFrame:
+        """The ``decoded`` inserts, updates and deletes, with the columns of ``change_schema``.
+
+        ``key`` is null if it cannot be read, and ``old_key`` is null unless it differs from ``key``.
+        ``row`` has an element for each of the table's other columns.
+        """
+        key, old_key = (
+            read_as(field_of(fields, self.key.name)["value"], self.key.dataType) for fields in ("fields", "old_key")
+        )
+        row = F.transform(
+            F.array([field_of("fields", field.name) for field in self.values]),
+            lambda field: F.struct(field["value"], field["unchanged"].eqNullSafe(True)),
         )
-        .selectExpr(
-            "line_no",
-            "key",
-            "if(old_key != key, old_key, null) AS old_key",
-            "deletes",
-            "row.value AS values",
-            "transform(row, field -> NOT deletes AND field.unchanged <=> true) AS unchanged",
+        return (
+            decoded.where(F.col(OPERATION).isin(*OPERATIONS))
+            .withColumns({"key": key, "old_key": old_key, "deletes": F.col(OPERATION) == DELETE, "row": row})
+            .withColumn("old_key", F.expr("if(old_key != key, old_key, null)"))
         )
-        .selectExpr("*", "old_key IS NOT NULL AND array_contains(unchanged, true) AS inherits")
-    )
 
+    def final_rows(self, changes: DataFrame, stored: DataFrame | None, scratch: Scratch) -> DataFrame:
+        """The row of each key after ``changes``, starting from its ``stored`` row, if it has one.
+
+        Keys left without a row are flagged ``DELETED``.
+        """
+        writes = self._writes(changes)
+        if stored is not None:
+            writes = writes.unionByName(self._stored_writes(stored), allowMissingColumns=True)
+        handovers = changes.where(inherits())
+        if not handovers.isEmpty():
+            writes = writes.unionByName(self._inherited_writes(writes, handovers, scratch), allowMissingColumns=True)
+
+        def last_set(place: int) -> Column:
+            return F.expr(f"max_by(cells[{place}].value, if(NOT cells[{place}].inherited, line_no, null))")
+
+        rows = writes.groupBy(F.col("key").alias(self.key.name)).agg(
+            *[last_set(place).alias(field.name) for place, field in enumerate(self.values)],
+            F.max("line_no").alias(LAST_LINE),
+            F.max_by("deletes", "line_no").alias(DELETED),
+        )
+        return conform(rows, self.schema)
+
+    def _writes(self, changes: DataFrame) -> DataFrame:
+        """(key, line_no, deletes, cells) for the key that a change writes, and for the one it vacates.
+
+        A cell is (value, inherited), or null where the column stays as it is. Removing a row sets all
+        its columns to null.
+        """
+        cleared = F.expr("transform(row, field -> struct(string(null) AS value, false AS inherited))")
+        cells = F.expr(
+            "transform(row, field -> if(field.unchanged AND old_key IS NULL, null, "
+            "struct(field.value AS value, field.unchanged AS inherited)))"
+        )
+        written = F.struct("key", "deletes", F.when(F.col("deletes"), cleared).otherwise(cells).alias("cells"))
+        vacated = F.struct(F.col("old_key").alias("key"), F.lit(True).alias("deletes"), cleared.alias("cells"))
+        return changes.select("line_no", F.inline(F.array(written, vacated))).where("key IS NOT NULL")
+
+    def _stored_writes(self, stored: DataFrame) -> DataFrame:
+        cells = [_cell(write_as_text(F.col(quoted(field.name)), field.dataType)) for field in self.values]
+        return stored.select(
+            F.col(quoted(self.key.name)).alias("key"),
+            F.col(LAST_LINE).alias("line_no"),
+            F.col(DELETED).alias("deletes"),
+            F.array(cells).alias("cells"),
+        )
 
-def touched_keys(changes: DataFrame) -> DataFrame:
-    """The distinct keys that ``changes`` write or vacate."""
-    return changes.select(F.explode(F.array("key", "old_key")).alias("key")).dropna().distinct()
-
-
-def final_rows(changes: DataFrame, stored: DataFrame, table: KeyedTable, scratch: Scratch) -> DataFrame:
-    """The row of each touched key after ``changes``, starting from its ``stored`` row, if any.
-
-    Keys left without a row are flagged ``DELETED``.
-    """
-    (key,) = table.key
-    names = _value_columns(table)
-    cells = _cells(changes.where("key IS NOT NULL"), stored, key, names)
-    if not changes.where("inherits").isEmpty():
-        cells = cells.where("NOT inherited").unionByName(_inherited_cells(cells, scratch), allowMissingColumns=True)
-
-    def last(place: int) -> Column:
-        return F.max_by("value", F.when(F.col("place") == place, F.col("line_no")))
-
-    rows = cells.groupBy(F.col("key").alias(key)).agg(
-        *[last(place).alias(name) for place, name in enumerate(names)],
-        F.max_by("deletes", "line_no").alias(DELETED),
-    )
-    return conform(rows, table.schema)
-
-
-def _cells(changes: DataFrame, stored: DataFrame, key: str, names: list[str]) -> DataFrame:
-    """(key, line_no, deletes, heir, place, value, inherited), one per column that a write sets.
-
-    Removing a row sets all its columns to null; ``heir`` is the key that the row moves to. Every
-    write has one more cell past the last column, so that it counts even if it sets nothing.
-    """
-    writes = changes.selectExpr(
-        "key", "line_no", "deletes", "null AS heir", "if(deletes, null, values) AS values", "unchanged", "inherits"
-    )
-    vacated = changes.where("old_key IS NOT NULL").selectExpr("old_key", "line_no", "true", "key", "null", "null", "false")
-    text = [F.col(name) for name in names]
-    earlier = as_text(stored).select(F.col(key).cast(stored.schema[key].dataType), F.array(text).alias("values"))
-    earlier = earlier.selectExpr(key, f"{_BEFORE_ALL}L", "false", "null", "values", "null", "false")
-    return (
-        writes.union(vacated)
-        .union(earlier)
-        .withColumn("place", F.explode(F.lit(list(range(len(names) + 1)))))
-        .selectExpr(
-            "key",
-            "line_no",
-            "deletes",
-            "heir",
-            "place",
-            "get(values, place) AS value",
-            "get(unchanged, place) <=> true AS inherited",
-            "inherits",
+    def _inherited_writes(self, writes: DataFrame, handovers: DataFrame, scratch: Scratch) -> DataFrame:
+        """One write for each cell whose value comes from the old key, with that value filled in."""
+        places = range(len(self.values))
+        givers = handovers.select(F.col("old_key").alias("key")).distinct()
+        of_givers = scratch.keep_if_large(lookup(writes, givers, ["key"], "left_semi"))
+        last_cells = {
+            f"last_{place}": max_before(
+                F.expr(f"if(cells[{place}] IS NULL, null, struct(line_no, cells[{place}] AS cell))")
+            )
+            for place in places
+        }
+        left_behind = (
+            Timeline.of(of_givers, ["key"], "line_no")
+            .add(of_givers, **last_cells)
+            .select(F.col("key").alias("old_key"), "line_no", F.array(*last_cells).alias("last"))
+        )
+        # A cell that was itself inherited points on to the line that inherited it.
+        links = (
+            handovers.join(left_behind, ["old_key", "line_no"])
+            .select("key", "line_no", "row", F.posexplode("last").alias("place", "source"))
+            .where("row[place].unchanged")
+            .selectExpr(
+                "struct(line_no, place) AS node",
+                "if(source.cell.inherited, struct(source.line_no, place), null) AS next",
+                "source.cell.value",
+                "key",
+            )
         )
-        .where("inherits OR NOT inherited")
-        .drop("inherits")
-    )
-
-
-def _inherited_cells(cells: DataFrame, scratch: Scratch) -> DataFrame:
-    """The cells whose value comes from the old key, with that value filled in."""
-    previous = max_before(F.struct("line_no", "value", "inherited"))
-    left_behind = (
-        Timeline.of(cells, ["key", "place"], "line_no")
-        .add(cells, previous=previous)
-        .where("heir IS NOT NULL")
-        .join(cells.where("inherited").select("line_no", "place"), ["line_no", "place"], "left_semi")
-    )
-    links = left_behind.selectExpr(
-        "struct(line_no, place) AS node",
-        "if(previous.inherited, struct(previous.line_no, place), null) AS next",
-        "previous.value",
-        "heir",
-    )
-    return follow_chains(links, scratch).selectExpr("heir AS key", "node.*", "false AS deletes", "value")
-
-
-def _value_columns(table: KeyedTable) -> list[str]:
-    return [name for name in table.schema.names if name not in table.key]
+        cells = F.array([F.when(F.col("node.place") == place, _cell(F.col("value"))) for place in places])
+        resolved = follow_chains(links, scratch)
+        return resolved.select("key", "node.line_no", F.lit(False).alias("deletes"), cells.alias("cells"))
+
+
+def inherits() -> Column:
+    """Whether a change takes a value over from its old key."""
+    return F.expr("old_key IS NOT NULL AND NOT deletes AND array_contains(row.unchanged, true)")
+
+
+def touched_keys(changes: DataFrame) -> DataFrame:
+    """(key, line_no) for each key that a change writes or vacates."""
+    return changes.select(F.explode(F.array("key", "old_key")).alias("key"), "line_no").where("key IS NOT NULL")
+
+
+def _cell(value: Column) -> Column:
+    return F.struct(value.alias("value"), F.lit(False).alias("inherited"))

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import merchant, name_key
-from tallylake.operators.dedupe import unseen, within_span
 from tallylake.operators.graph import connected_components
-from tallylake.operators.similarity import one_edit_links, text_id
+from tallylake.operators.incremental import narrow, unseen, within_span
+from tallylake.operators.similarity import one_edit_links
 from tallylake.operators.skew import lookup
 from tallylake.plans.cards import purchases
 from tallylake.plans.ledger import PAYMENT_RECEIVED
@@ -34,7 +34,7 @@ def update_directory(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
     arrived = purchases(bronze)
     counted.append(unseen(arrived, within_span(counted.read(), arrived, "date"), arrived.columns), label)
     touched = _with_merchant(counted.written(label)).select("merchant").distinct()
-    figures = _figures(lookup(_with_merchant(counted.read()), touched, ["merchant"], "left_semi"))
+    figures = _figures(narrow(_with_merchant(counted.read()), touched)).join(touched, "merchant")
 
     known = directory.read().select("merchant", "merchant_id")
     highest_id = F.coalesce(known.select(F.max("merchant_id")).scalar(), F.lit(0))
@@ -53,12 +53,13 @@ def name_clusters(bronze: DataFrame, min_length: int = 8) -> DataFrame:
         .groupBy(name_key(merchant("title")).alias("name"))
         .agg(F.count("*").alias("row_count"))
         .where("name != ''")
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    links = one_edit_links(names.where(F.length("name") >= min_length), "name")
-    members = (
-        names.withColumn("node", text_id("name"))
-        .join(connected_components(links, scratch), "node", "left")
-        .select("name", "row_count", F.coalesce("component", "node").alias("cluster"))
+    links = one_edit_links(names.where(F.length("name") >= min_length), "node", "name")
+    members = scratch.keep_if_large(
+        names.join(connected_components(links, scratch), "node", "left").select(
+            "name", "row_count", F.coalesce("component", "node").alias("cluster")
+        )
     )
     clusters = members.groupBy("cluster").agg(
         _commonest("name", "row_count").alias("preferred_name"), F.count("*").alias("cluster_size")

@@ -12,7 +12,7 @@ from tallylake.functions.values import AMOUNT, DATE, TIME, WHOLE, read_as
 from tallylake.operators.conform import conform
 from tallylake.operators.diff import diff
 from tallylake.operators.merge import DELETE, INSERT, OPERATION, UPDATE, overlay
-from tallylake.operators.skew import is_small, lookup
+from tallylake.operators.skew import lookup
 from tallylake.operators.timeline import Timeline, max_before, sum_before
 from tallylake.plans.changes import SOURCE_ORDER, first_deliveries, is_delete, is_valid, latest_in_source_order
 from tallylake.sources.snapshots import newest_snapshot, oldest_snapshot
@@ -89,21 +89,16 @@ def restatements(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def with_customers(movements: DataFrame, customers: DataFrame) -> DataFrame:
-    """Typed movements with ``has_customer`` and their customer's name and city."""
-    people = customers.select("cliente_id", F.lit(True).alias("found"), "nome", "cidade")
-    return lookup(movements, people, ["cliente_id"]).selectExpr(
-        "id", "data_movimento", "valor", "cliente_id", "found IS NOT NULL AS has_customer", "nome", "cidade"
-    )
+    """``movements`` with ``has_customer`` and their customer's name and city."""
+    people = customers.select("cliente_id", F.lit(True).alias("has_customer"), "nome", "cidade")
+    return lookup(movements, people, ["cliente_id"]).fillna(False, "has_customer")
 
 
 def clean_movements(movements: DataFrame, customers: DataFrame) -> DataFrame:
     """Silver movements from the two bronze tables. The customer is 'found', 'unknown' or 'none'."""
+    typed = conform(movements.drop("modificado_em"), TYPED_MOVEMENT)
     status = F.when(F.col("has_customer"), "found").when(F.isnull("cliente_id"), "none").otherwise("unknown")
-    return (
-        with_customers(conform(movements, TYPED_MOVEMENT), customers)
-        .withColumn("has_customer", status)
-        .withColumnRenamed("has_customer", "customer_status")
-    )
+    return with_customers(typed, customers).select(*typed.columns, status.alias("customer_status"), "nome", "cidade")
 
 
 def city_totals(silver_movements: DataFrame) -> DataFrame:
@@ -118,8 +113,7 @@ def city_totals(silver_movements: DataFrame) -> DataFrame:
         )
         .withColumn("descending", -F.col("total_cents"))
     )
-    if not is_small(totals):
-        totals = Scratch(totals.sparkSession).keep(totals)
+    totals = Scratch(totals.sparkSession).keep_if_large(totals)
     ranked = Timeline.of(totals, ["month"], "descending").add(totals, ahead=sum_before(F.lit(1)))
     return ranked.withColumn("place", F.zeroifnull("ahead") + 1).drop("descending", "ahead")
 
@@ -153,7 +147,7 @@ def city_when_written(movement_changes: DataFrame, customer_changes: DataFrame,
         .where("change IS NULL")
     )
     initial = customers.selectExpr("cliente_id", "'snapshot' AS initial_state", "cidade AS initial_city")
-    return lookup(written, initial, ["cliente_id"]).selectExpr(
+    return lookup(written, initial, ["cliente_id"], like=both_feeds).selectExpr(
         "seq",
         "id",
         "cliente_id",

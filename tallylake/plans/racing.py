@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.values import WHOLE, read_as
 from tallylake.operators.dedupe import last_per_key
-from tallylake.sources.api_pages import PAGE_SIZE, parse_pages, unreadable_pages
+from tallylake.sources.api_pages import PAGE_SIZE, parse_pages
 from tallylake.storage.lake import Lake
 
 BRONZE_PAGES = "bronze.corridas_pages"
@@ -20,11 +20,17 @@ _LAP_TIME = r"\A([0-9]{1,3}):([0-5][0-9])\.([0-9]{3})\z"
 _STOP_TIME = r"\A(?:([0-9]{1,3}):)?([0-5]?[0-9])\.([0-9]{3})\z"
 
 
+def raw_folder(lake: Lake) -> str:
+    """Where the responses arrive, each in a folder named after its endpoint."""
+    return lake.folder("raw", "corridas")
+
+
 def land_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Overwrite the bronze table of API pages, and copy the unreadable ones to quarantine."""
     # An empty partition value reads back as null.
     landed = lake.overwrite(BRONZE_PAGES, parse_pages(pages), "endpoint").fillna("", "endpoint")
-    lake.overwrite(UNREADABLE_PAGES, unreadable_pages(pages, landed))
+    unreadable = landed.where("NOT readable").withColumnRenamed("unreadable_body", "body")
+    lake.overwrite(UNREADABLE_PAGES, unreadable.select("page_path", "endpoint", "fetched_at", "body"))
     return landed
 
 

@@ -4,13 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallylake.functions.values import WHOLE, read_as
 from tallylake.operators.conform import conform
 from tallylake.operators.diff import diff
 from tallylake.operators.membership import not_in
-from tallylake.operators.merge import OPERATION
 from tallylake.session import together
 from tallylake.sources.registry import SourceTable
 from tallylake.sources.snapshots import clean_snapshot, snapshot_paths
@@ -19,13 +17,13 @@ from tallylake.storage.lake import Lake
 
 
 def full_load_folder(lake: Lake, table: SourceTable) -> str:
+    """Where the full snapshots of a table are kept."""
     return lake.folder("raw", table.database, "full_load", table.name)
 
 
 def replica_of(lake: Lake, table: SourceTable) -> KeyedTable:
-    """The bronze replica of a source table: its registered columns, without the operation."""
-    columns = StructType([field for field in table.schema() if field.name != OPERATION])
-    return lake.keyed(f"bronze.{table.lake_name}", columns, [table.key])
+    """The bronze replica of a source table."""
+    return lake.keyed(f"bronze.{table.lake_name}", table.row_schema(), [table.key])
 
 
 def read_snapshots(lake: Lake, table: SourceTable, newest_only: bool, file_format: str = "parquet") -> DataFrame:
@@ -53,7 +51,8 @@ def load_newest_snapshot(lake: Lake, table: SourceTable, file_format: str = "par
 def load_all_snapshots(lake: Lake, table: SourceTable, file_format: str = "parquet") -> KeyedTable:
     """Overwrite a table's bronze table with every row of every snapshot, typed but not cleaned."""
     bronze = replica_of(lake, table)
-    bronze.overwrite(conform(read_snapshots(lake, table, newest_only=False, file_format=file_format), bronze.schema))
+    snapshots = read_snapshots(lake, table, newest_only=False, file_format=file_format)
+    bronze.overwrite(conform(snapshots, bronze.schema))
     return lake.publish(bronze)
 
 

@@ -98,9 +98,9 @@ def upsert_corrections(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
     quarantine = lake.keyed(STATEMENTS.table_in("quarantine") + "_without_id", STATEMENTS.landed_schema)
 
     arrived = bronze.where("identificador IS NOT NULL").selectExpr(
-        "*", "landed_at AS first_landed_at", "false AS amended"
+        "*", "landed_at AS first_landed_at", "false AS amended", "true AS arrived"
     )
-    stored = current.read(arrived.select(_TRANSACTION).distinct())
+    stored = current.read(near=arrived.select(_TRANSACTION)).withColumn("arrived", F.lit(False))
     content = F.struct("data", "valor", "descricao")
     merged = (
         stored.unionByName(arrived.select(stored.columns))
@@ -109,7 +109,9 @@ def upsert_corrections(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
             F.max(F.struct("landed_at", "arquivo_origem", "data", "valor", "descricao")).alias("latest"),
             F.min("first_landed_at").alias("first_landed_at"),
             (F.bool_or("amended") | (F.min(content) < F.max(content))).alias("amended"),
+            F.bool_or("arrived").alias("arrived"),
         )
+        .where("arrived")
         .select(*_TRANSACTION, "latest.*", "first_landed_at", "amended")
     )
     together(

@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.functions.dates import month_of
 from tallylake.functions.money import cents, total
 from tallylake.functions.values import day_first_date
 from tallylake.operators.graph import connected_components, earliest_arrivals
 from tallylake.operators.skew import lookup
+from tallylake.plans import ledger
+from tallylake.plans.silver import clean_statements
 from tallylake.storage.scratch import Scratch
 
 
@@ -53,7 +56,7 @@ def account_groups(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
             F.sum("cents").alias("cents")
         )
     )
-    members = (
+    members = scratch.keep_if_large(
         accounts.selectExpr("account_id AS node", "0L AS cents")
         .union(flows.select("a", "cents"))
         .groupBy("node")
@@ -69,6 +72,34 @@ def account_groups(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     return lookup(members, groups, ["component"]).drop("component", "sent_cents")
 
 
+def group_cash_flow(bronze: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Per group of accounts and month of payment: the ledger's money in and out, without internal transfers.
+
+    What the group's accounts sent to each other is summed apart, as ``internal_cents``. ``bronze`` has
+    the statement rows, and ``invoices`` the silver invoice rows.
+    """
+    transfers = Scratch(bronze.sparkSession).keep(pair_transfers(bronze))
+    bank = ledger.bank_rows(clean_statements(bronze), invoices, like=bronze)
+    marked = lookup(bank, transfers.selectExpr("identificador", "true AS internal"), ["identificador"], like=bronze)
+    entries = (
+        marked.unionByName(ledger.card_rows(invoices), allowMissingColumns=True)
+        .select("account_id", month_of("data_pgto").alias("month"), cents("valor").alias("cents"), "internal")
+        .where("month IS NOT NULL AND cents IS NOT NULL")
+    )
+    sums = {
+        "in_cents": "if(internal, 0, greatest(cents, 0))",
+        "out_cents": "if(internal, 0, greatest(-cents, 0))",
+        "internal_cents": "if(internal, greatest(-cents, 0), 0)",
+    }
+    return (
+        entries.groupBy("account_id", "month")
+        .agg(*[F.sum(F.expr(amount)).alias(name) for name, amount in sums.items()])
+        .join(account_groups(bronze, transfers).select("account_id", "group_id"), "account_id")
+        .groupBy("group_id", "month")
+        .agg(F.count("*").alias("accounts"), *[F.sum(name).alias(name) for name in sums])
+    )
+
+
 def trace(transfers: DataFrame, start: date, origin: int | None = None) -> DataFrame:
     """The accounts that money could reach from ``origin``, each transfer leaving after the last arrived.
 

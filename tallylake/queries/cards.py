@@ -5,16 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans import cards, merchants
-from tallylake.queries.ledger import cleaned_invoices, cleaned_statements
+from tallylake.queries.tables import card_purchases, cleaned_invoices, cleaned_statements
 from tallylake.sources.inputs import read_input
 from tallylake.sources.replay import loads_cut_at
 from tallylake.storage.lake import Lake
 
 
-def card_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cards.purchases(read_input(spark, data_dir, "invoice_rows"))
-
-
 def collapsed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated purchases that silver counts once, and the money lost to that."""
     return cards.collapsed_purchases(read_input(spark, data_dir, "invoice_rows"))
@@ -35,6 +31,11 @@ def installment_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.installment_plans(cleaned_invoices(spark, data_dir))
 
 
+def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What open installment plans will add to each account's coming invoices."""
+    return cards.installment_schedule(cleaned_invoices(spark, data_dir))
+
+
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscriptions: charges that repeat for three months or more."""
     return cards.recurring_charges(card_purchases(spark, data_dir))
@@ -42,7 +43,7 @@ def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unusual_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases above five times the account's mean of the 90 days before."""
-    return cards.unusual_purchases(card_purchases(spark, data_dir))
+    return cards.unusual_purchases(read_input(spark, data_dir, "invoice_rows"))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:

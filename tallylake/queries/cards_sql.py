@@ -74,6 +74,16 @@ FROM (
 GROUP BY 1, 2, 3, 4, 5
 """
 
+INSTALLMENT_SCHEDULE = f"""
+SELECT account_id, month, count(*) AS plans, sum(remaining_cents // (installments - last_number))::BIGINT AS due_cents
+FROM (
+    SELECT *, (first_month + to_months(unnest(range(last_number, installments))::INT))::DATE AS month
+    FROM ({INSTALLMENT_PLANS})
+) AS coming
+WHERE month > (SELECT max(due_date) FROM {_ROWS} AS billed WHERE billed.account_id = coming.account_id)
+GROUP BY 1, 2
+"""
+
 RECURRING_CHARGES = f"""
 SELECT account_id, title, cents, min(date) AS first_date, max(date) AS last_date,
     count(DISTINCT month) AS months, count(*) AS charges

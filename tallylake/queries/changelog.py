@@ -2,46 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans import changelog
+from tallylake.plans import log_reports, routing
 from tallylake.sources.inputs import read_input
-from tallylake.sources.registry import BRANCH_CUSTOMERS, CUSTOMERS
+from tallylake.sources.registry import BRANCH_CUSTOMERS, BRANCH_MOVEMENTS, CUSTOMERS
 from tallylake.storage.lake import Lake
 
-_BATCH = "archive"
+_LABEL = "archive"
 _KNOWN_MEMBERS = ("operacao", "id", "cliente_id", "nome", "cidade", "data_movimento", "valor", "modificado_em")
 
 
 def changelog_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every change in the log. Lines that cannot be decoded are quarantined."""
     log = read_input(spark, data_dir, "change_log")
-    changelog.quarantine_malformed(Lake.fresh(spark), BRANCH_CUSTOMERS.database, log, _BATCH)
-    return changelog.field_rows(log)
+    routing.quarantine_malformed(Lake.fresh(spark), BRANCH_CUSTOMERS.database, log, _LABEL)
+    return log_reports.field_rows(log)
 
 
 def changelog_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each column of the per-table datasets that the log is routed to."""
     log = read_input(spark, data_dir, "change_log")
-    datasets = changelog.route(Lake.fresh(spark), BRANCH_CUSTOMERS.database, log, _BATCH)
-    return changelog.column_profile(spark, datasets)
+    datasets = routing.route(Lake.fresh(spark), BRANCH_CUSTOMERS.database, log, _LABEL)
+    return routing.column_profile(spark, datasets)
 
 
 def change_docs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intact JSON changes, from the per-table datasets that they are merged into."""
     documents = read_input(spark, data_dir, "change_docs")
-    datasets = changelog.merge_documents(Lake.fresh(spark), CUSTOMERS.database, documents, _BATCH)
-    return changelog.document_overview(spark, datasets, _KNOWN_MEMBERS)
+    datasets = routing.merge_documents(Lake.fresh(spark), CUSTOMERS.database, documents, _LABEL)
+    return routing.document_overview(spark, datasets, _KNOWN_MEMBERS)
 
 
 def changelog_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A summary of each transaction in the log."""
-    return changelog.transactions(read_input(spark, data_dir, "change_log"))
+    return log_reports.transactions(read_input(spark, data_dir, "change_log"))
 
 
 def changelog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each column and type first and last shows in the log."""
-    return changelog.schema_drift(read_input(spark, data_dir, "change_log"))
+    return log_reports.schema_drift(read_input(spark, data_dir, "change_log"))
 
 
 def key_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of a customer's id, with the id that the customer ended up with."""
-    return changelog.key_chains(read_input(spark, data_dir, "change_log"), BRANCH_CUSTOMERS)
+    return log_reports.key_chains(read_input(spark, data_dir, "change_log"), BRANCH_CUSTOMERS)
+
+
+def stale_customer_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movements in the log whose customer was renumbered after they were written, with the new id."""
+    return log_reports.stale_references(read_input(spark, data_dir, "change_log"), BRANCH_MOVEMENTS, BRANCH_CUSTOMERS)

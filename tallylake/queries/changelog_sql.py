@@ -127,3 +127,24 @@ WITH RECURSIVE moves AS MATERIALIZED (
 )
 SELECT * EXCLUDE (successor) FROM walk WHERE successor IS NULL
 """
+
+STALE_CUSTOMER_REFERENCES = f"""
+WITH fields AS (
+    SELECT *, {whole("value")} AS number FROM ({CHANGELOG_DECODE})
+    WHERE source_table = 'financeiro.movimentos_financeiros' AND operacao IN ('INSERT', 'UPDATE', 'DELETE')
+        AND {COMMITTED}
+    QUALIFY row_number() OVER (PARTITION BY line_no, old_key, column_name ORDER BY field_no DESC) = 1
+), writes AS MATERIALIZED (
+    SELECT line_no, operacao, max(number) FILTER (column_name = 'id' AND NOT old_key) AS id,
+        max(number) FILTER (column_name = 'id' AND old_key) AS former_id,
+        max(number) FILTER (column_name = 'cliente_id' AND NOT old_key) AS written_id
+    FROM fields GROUP BY 1, 2
+), live AS (
+    SELECT * FROM writes AS w WHERE id IS NOT NULL AND operacao <> 'DELETE'
+        AND NOT EXISTS (SELECT 1 FROM writes AS later WHERE later.id = w.id AND later.line_no > w.line_no)
+        AND NOT EXISTS (SELECT 1 FROM writes AS later WHERE later.former_id = w.id AND later.line_no > w.line_no)
+)
+SELECT id, live.line_no, written_id, final_id AS current_id
+FROM live ASOF JOIN ({KEY_CHANGE_CHAINS}) AS move ON move.old_id = written_id AND live.line_no < move.line_no
+WHERE final_id <> written_id
+"""

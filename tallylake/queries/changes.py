@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.operators.conform import conform, text_schema
 from tallylake.operators.merge import preview_merge
 from tallylake.plans import change_audits, changes, movements
-from tallylake.queries.snapshots import current_rows
+from tallylake.queries.tables import archived_changes, archived_snapshots, current_rows
 from tallylake.sources.inputs import read_input
 from tallylake.sources.registry import CUSTOMERS, MOVEMENTS
 from tallylake.sources.snapshots import clean_snapshot, newest_snapshot, oldest_snapshot
@@ -23,7 +23,7 @@ def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's change with the latest write time."""
-    latest = changes.latest_by_time(_customer_changes(spark, data_dir), CUSTOMERS)
+    latest = changes.latest_by_time(archived_changes(spark, data_dir, CUSTOMERS), CUSTOMERS)
     return latest.select(*CUSTOMERS.schema().names, "seq")
 
 
@@ -35,83 +35,73 @@ def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history table of customers' names and cities."""
-    versions = changes.customer_versions(_customer_changes(spark, data_dir))
+    versions = changes.customer_versions(archived_changes(spark, data_dir, CUSTOMERS))
     return Lake.fresh(spark).overwrite(f"silver.{CUSTOMERS.lake_name}_history", versions)
 
 
 def change_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movement change with the values that it replaced."""
-    return changes.before_and_after(_movement_changes(spark, data_dir))
+    return changes.before_and_after(archived_changes(spark, data_dir, MOVEMENTS))
 
 
 def change_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One net change per movement, as written to a new folder."""
     folder = Lake.fresh(spark).folder("raw", MOVEMENTS.database, "compacted", MOVEMENTS.name)
-    return changes.compact(_movement_changes(spark, data_dir), MOVEMENTS.key, folder)
+    return changes.compact(archived_changes(spark, data_dir, MOVEMENTS), MOVEMENTS.key, folder)
 
 
 def change_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unreadable values per feed, day and column."""
     of_customers = change_audits.value_quality(
-        _customer_changes(spark, data_dir), "customers", CUSTOMERS.key, change_audits.CUSTOMER_TYPES
+        archived_changes(spark, data_dir, CUSTOMERS), "customers", CUSTOMERS.key, change_audits.CUSTOMER_TYPES
     )
     of_movements = change_audits.value_quality(
-        _movement_changes(spark, data_dir), "movements", MOVEMENTS.key, change_audits.MOVEMENT_TYPES
+        archived_changes(spark, data_dir, MOVEMENTS), "movements", MOVEMENTS.key, change_audits.MOVEMENT_TYPES
     )
     return of_customers.union(of_movements)
 
 
 def late_and_resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement deliveries that would set a replica back if applied as they come."""
-    return change_audits.risky_deliveries(_movement_changes(spark, data_dir), MOVEMENTS.key)
+    return change_audits.risky_deliveries(archived_changes(spark, data_dir, MOVEMENTS), MOVEMENTS.key)
 
 
 def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement changes before which the capture must have lost one."""
     return change_audits.sequence_faults(
-        _movement_changes(spark, data_dir), _movement_snapshots(spark, data_dir), MOVEMENTS.key
+        archived_changes(spark, data_dir, MOVEMENTS), archived_snapshots(spark, data_dir, MOVEMENTS), MOVEMENTS.key
     )
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long changes took to reach the lake, per feed and day."""
-    of_customers = change_audits.daily_lag(_customer_changes(spark, data_dir), "customers")
-    return of_customers.union(change_audits.daily_lag(_movement_changes(spark, data_dir), "movements"))
+    of_customers = change_audits.daily_lag(archived_changes(spark, data_dir, CUSTOMERS), "customers")
+    return of_customers.union(change_audits.daily_lag(archived_changes(spark, data_dir, MOVEMENTS), "movements"))
 
 
 def movements_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2025, 3, 8)) -> DataFrame:
     """The movement table as the lake knew it at ``time``."""
-    return movements.as_known_at(_movement_snapshots(spark, data_dir), _movement_changes(spark, data_dir), time)
+    snapshots = archived_snapshots(spark, data_dir, MOVEMENTS)
+    return movements.as_known_at(snapshots, archived_changes(spark, data_dir, MOVEMENTS), time)
 
 
 def replica_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movements on which the change feed and the newest snapshot disagree."""
-    return movements.reconcile(_movement_snapshots(spark, data_dir), _movement_changes(spark, data_dir))
+    snapshots = archived_snapshots(spark, data_dir, MOVEMENTS)
+    return movements.reconcile(snapshots, archived_changes(spark, data_dir, MOVEMENTS))
 
 
 def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the changes have altered each month's total since the newest snapshot."""
-    snapshot = newest_snapshot(_movement_snapshots(spark, data_dir))
-    return movements.restatements(snapshot, _movement_changes(spark, data_dir))
+    snapshot = newest_snapshot(archived_snapshots(spark, data_dir, MOVEMENTS))
+    return movements.restatements(snapshot, archived_changes(spark, data_dir, MOVEMENTS))
 
 
 def movement_city_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new movement with the city that its customer had at that moment."""
-    first_known = oldest_snapshot(read_input(spark, data_dir, "customer_snapshots"))
+    first_known = oldest_snapshot(archived_snapshots(spark, data_dir, CUSTOMERS))
     return movements.city_when_written(
-        _movement_changes(spark, data_dir),
-        _customer_changes(spark, data_dir),
+        archived_changes(spark, data_dir, MOVEMENTS),
+        archived_changes(spark, data_dir, CUSTOMERS),
         clean_snapshot(first_known, CUSTOMERS.schema(), CUSTOMERS.key),
     )
-
-
-def _customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "customer_changes")
-
-
-def _movement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "movement_changes")
-
-
-def _movement_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "movement_snapshots")

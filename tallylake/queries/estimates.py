@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallylake.functions.values import WHOLE, read_as
 from tallylake.models import anomalies, categories, counterparties, forecast, segments
 from tallylake.plans import sketches
-from tallylake.queries.cards import card_purchases
-from tallylake.queries.ledger import cleaned_invoices, cleaned_statements
+from tallylake.queries.tables import card_purchases, cleaned_invoices, cleaned_statements
 from tallylake.sources.inputs import read_input
 from tallylake.storage.lake import Lake
 
@@ -39,6 +38,11 @@ def merchant_category_model(
     return categories.categorize(Lake.fresh(spark), labels, invoice_rows, test_from)
 
 
+def category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's monthly card spending by the learned categories of its merchants."""
+    return categories.spending_by_category(card_purchases(spark, data_dir), merchant_category_model(spark, data_dir))
+
+
 def spend_forecast(spark: SparkSession, data_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:
     """Each account's bank outflow in ``month``, as forecast from the months before."""
     return forecast.publish_forecast(Lake.fresh(spark), cleaned_statements(spark, data_dir), month)

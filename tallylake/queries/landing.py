@@ -39,7 +39,7 @@ def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The paging envelope of each API response, from the bronze table that also holds its records."""
     pages = read_input(spark, data_dir, "api_pages")
-    return racing.land_pages(Lake.fresh(spark), pages).drop("fetched_at", "records")
+    return racing.land_pages(Lake.fresh(spark), pages).drop("fetched_at", "records", "unreadable_body")
 
 
 def api_paging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

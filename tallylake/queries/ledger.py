@@ -3,31 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans import ledger, ledger_reports, live_ledger, medallion, silver
-from tallylake.sources.inputs import SCHEMAS, input_path, read_input
+from tallylake.queries.tables import cleaned_invoices, cleaned_statements, lake_with_bronze, unified_ledger
+from tallylake.sources.inputs import read_input
 from tallylake.storage.lake import Lake
 
 
-def cleaned_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.clean_statements(read_input(spark, data_dir, "statement_rows"))
-
-
-def cleaned_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver.clean_invoices(read_input(spark, data_dir, "invoice_rows"))
-
-
 def silver_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of bank transactions."""
-    return medallion.build_silver_statements(_lake_with_bronze(spark, data_dir))
+    return medallion.build_silver_statements(lake_with_bronze(spark, data_dir))
 
 
 def silver_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of card charges."""
-    return medallion.build_silver_invoices(_lake_with_bronze(spark, data_dir))
+    return medallion.build_silver_invoices(lake_with_bronze(spark, data_dir))
 
 
 def gold_ledger(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
     """The gold table of bank and card rows, in which no card spending is counted twice."""
-    lake = _lake_with_bronze(spark, data_dir)
+    lake = lake_with_bronze(spark, data_dir)
     medallion.build_silver(lake)
     return medallion.build_gold(lake, null_safe)
 
@@ -59,46 +52,34 @@ def invoice_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver rows that are not in the ledger, each with the reason."""
-    return ledger.exclusions(cleaned_statements(spark, data_dir), cleaned_invoices(spark, data_dir))
+    bronze = read_input(spark, data_dir, "statement_rows")
+    return ledger.exclusions(silver.clean_statements(bronze), cleaned_invoices(spark, data_dir), like=bronze)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and accounts at each stage from bronze to gold."""
-    statements, invoices = cleaned_statements(spark, data_dir), cleaned_invoices(spark, data_dir)
     return medallion.row_counts(
         {
             "bronze_statement": read_input(spark, data_dir, "statement_rows"),
             "bronze_invoice": read_input(spark, data_dir, "invoice_rows"),
-            "silver_statement": statements,
-            "silver_invoice": invoices,
-            "gold_ledger": ledger.unify(statements, invoices),
+            "silver_statement": cleaned_statements(spark, data_dir),
+            "silver_invoice": cleaned_invoices(spark, data_dir),
+            "gold_ledger": unified_ledger(spark, data_dir),
         }
     )
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in and out per account and month."""
-    return ledger_reports.monthly_cash_flow(_ledger(spark, data_dir))
+    return ledger_reports.monthly_cash_flow(unified_ledger(spark, data_dir))
 
 
 def ledger_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold summary table for dashboards."""
-    summary = ledger_reports.subtotals(_ledger(spark, data_dir))
+    summary = ledger_reports.subtotals(unified_ledger(spark, data_dir))
     return Lake.fresh(spark).overwrite(ledger_reports.LEDGER_SUMMARY, summary)
 
 
 def top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest payees of each account and year."""
-    return ledger_reports.top_payees(_ledger(spark, data_dir))
-
-
-def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.unify(cleaned_statements(spark, data_dir), cleaned_invoices(spark, data_dir))
-
-
-def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
-    """A fresh lake whose bronze tables are the landed rows of ``data_dir``."""
-    lake = Lake.fresh(spark)
-    for table, name in ((medallion.BRONZE_STATEMENTS, "statement_rows"), (medallion.BRONZE_INVOICES, "invoice_rows")):
-        lake.attach(table, input_path(data_dir, name), SCHEMAS[name])
-    return lake
+    return ledger_reports.top_payees(unified_ledger(spark, data_dir))

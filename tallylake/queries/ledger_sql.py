@@ -53,6 +53,10 @@ SILVER_INVOICE = _cleaned_invoices("invoice_rows")
 
 GOLD_LEDGER = _ledger()
 
+LEDGER_WITH_IDS = f"""{_with_silver()}
+SELECT {_COLUMNS}, identificador FROM bank WHERE {_KEPT} UNION ALL SELECT {_COLUMNS}, NULL FROM card
+"""
+
 GOLD_LEDGER_NULL_SAFE = _ledger(kept=f"NOT is_matched AND ({_KEPT}) IS NOT FALSE")
 
 EXPORTS_TO_LEDGER = _ledger(f"({LAND_STATEMENTS})", f"({LAND_INVOICES})")

@@ -4,26 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.operators.conform import text_schema
 from tallylake.plans import movements, snapshots
+from tallylake.queries.tables import current_rows, lake_with_snapshots
 from tallylake.sources.inputs import read_input
-from tallylake.sources.registry import CUSTOMERS, MOVEMENTS, SourceTable
-from tallylake.sources.replay import restore_snapshots
-from tallylake.sources.snapshots import clean_snapshot, export_snapshot, newest_snapshot
+from tallylake.sources.registry import CUSTOMERS, MOVEMENTS
+from tallylake.sources.snapshots import export_snapshot
 from tallylake.storage.lake import Lake
 
-_ARCHIVES = {CUSTOMERS: "customer_snapshots", MOVEMENTS: "movement_snapshots"}
-
-
-def lake_with_snapshots(spark: SparkSession, data_dir: str, table: SourceTable) -> Lake:
-    """A fresh lake with the archived snapshots of ``table`` in its full-load folder."""
-    lake = Lake.fresh(spark)
-    restore_snapshots(read_input(spark, data_dir, _ARCHIVES[table]), snapshots.full_load_folder(lake, table))
-    return lake
-
-
-def current_rows(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
-    """The cleaned rows of the newest archived snapshot of ``table``."""
-    return clean_snapshot(newest_snapshot(read_input(spark, data_dir, _ARCHIVES[table])), table.schema(), table.key)
-
 
 def snapshot_export(spark: SparkSession, data_dir: str, table: str = "orders") -> DataFrame:
     """A source table as written to a new all-text snapshot."""

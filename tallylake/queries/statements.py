@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans import statements, transfers
-from tallylake.queries.ledger import cleaned_statements
+from tallylake.queries.tables import cleaned_invoices, cleaned_statements
 from tallylake.sources.inputs import read_input
 from tallylake.sources.replay import loads_cut_at
 from tallylake.storage.lake import Lake
@@ -21,9 +21,7 @@ def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.coverage_gaps(read_input(spark, data_dir, "statement_rows"))
 
 
-def statement_corrections_upsert(
-    spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 7, 1)
-) -> DataFrame:
+def statement_corrections_upsert(spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 7, 1)) -> DataFrame:
     """The latest version of each transaction, after loading the rows landed before ``cut`` and then the rest."""
     lake = Lake.fresh(spark)
     for label, load in loads_cut_at(read_input(spark, data_dir, "statement_rows"), cut).items():
@@ -47,6 +45,11 @@ def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfers.account_groups(rows, transfers.pair_transfers(rows))
 
 
+def household_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money in and out per group of accounts and month, with the transfers inside the group set apart."""
+    return transfers.group_cash_flow(read_input(spark, data_dir, "statement_rows"), cleaned_invoices(spark, data_dir))
+
+
 def transfer_trace(
     spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1), origin: int | None = None
 ) -> DataFrame:

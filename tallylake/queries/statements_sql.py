@@ -1,6 +1,6 @@
 """The results of ``queries.statements`` as DuckDB SQL."""
 
-from tallylake.queries.ledger_sql import SILVER_STATEMENT
+from tallylake.queries.ledger_sql import LEDGER_WITH_IDS, SILVER_STATEMENT
 from tallylake.queries.values_sql import cents, month, statement_date
 
 _DATED = f"(SELECT *, {statement_date('data')} AS day, {cents('valor')} AS cents FROM statement_rows)"
@@ -87,6 +87,19 @@ SELECT account_id, min(other) AS group_id, count(DISTINCT other) AS group_size,
 FROM reach LEFT JOIN transfers ON from_account = other GROUP BY account_id
 """
 
+HOUSEHOLD_CASH_FLOW = f"""
+SELECT group_id, {month("data_pgto")} AS month, count(DISTINCT account_id) AS accounts,
+    coalesce(sum(cents) FILTER (cents > 0 AND NOT internal), 0)::BIGINT AS in_cents,
+    coalesce(-sum(cents) FILTER (cents < 0 AND NOT internal), 0)::BIGINT AS out_cents,
+    coalesce(-sum(cents) FILTER (cents < 0 AND internal), 0)::BIGINT AS internal_cents
+FROM (
+    SELECT account_id, data_pgto, {cents("valor")} AS cents,
+        (identificador IN (SELECT identificador FROM ({INTERNAL_TRANSFERS}))) IS TRUE AS internal
+    FROM ({LEDGER_WITH_IDS})
+) JOIN ({TRANSFER_GROUPS}) USING (account_id)
+WHERE data_pgto IS NOT NULL AND cents IS NOT NULL GROUP BY 1, 2
+"""
+
 TRANSFER_TRACE = f"""
 WITH RECURSIVE transfers AS MATERIALIZED ({INTERNAL_TRANSFERS}),
 routes (account_id, arrival, hops) AS (

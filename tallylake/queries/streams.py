@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.dates import moment
+from tallylake.plans.log_replay import LAST_LINE
 from tallylake.plans.snapshots import replica_of
-from tallylake.queries.snapshots import lake_with_snapshots
+from tallylake.queries.tables import archived_changes, lake_with_snapshots
+from tallylake.session import together
 from tallylake.sources.feeds import STATEMENTS
 from tallylake.sources.inputs import read_input
 from tallylake.sources.registry import BRANCH_CUSTOMERS, CUSTOMERS, MOVEMENTS, SourceTable
 from tallylake.sources.replay import deliveries, even_deliveries
 from tallylake.storage.lake import Lake
-from tallylake.streaming import ledger, ordered, rates, replica
+from tallylake.streaming import customers, ledger, ordered, rates, replica
+from tallylake.streaming.capture import log_folder
 from tallylake.streaming.files import file_stream
-from tallylake.streaming.log_replica import LogReplica, log_folder
+from tallylake.streaming.log_replica import LogReplica
 
-_ARCHIVES = {CUSTOMERS: "customer_changes", MOVEMENTS: "movement_changes"}
 _MID_MARCH = datetime(2025, 3, 15)
 
 
@@ -27,8 +29,7 @@ def cdc_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The movement table built from change files alone, which arrive a calendar week at a time."""
     lake = Lake.fresh(spark)
     week = F.unix_date(F.trunc(F.col("landed_at").cast("date"), "week"))
-    changes = read_input(spark, data_dir, "movement_changes")
-    for _ in deliveries(changes, week, replica.change_folder(lake, MOVEMENTS)):
+    for _ in deliveries(archived_changes(spark, data_dir, MOVEMENTS), week, replica.change_folder(lake, MOVEMENTS)):
         table = replica.upsert_changes(lake, MOVEMENTS)
     return table.read()
 
@@ -57,23 +58,28 @@ def changelog_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_input(spark, data_dir, "change_log")
     for _ in even_deliveries(log, "line_no", log_folder(lake, BRANCH_CUSTOMERS.database)):
         table = LogReplica(lake, BRANCH_CUSTOMERS).run()
-    return table.read()
+    return table.read().drop(LAST_LINE)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's number, total and last date of live movements."""
     lake = Lake.fresh(spark)
     for _ in _changes_arriving(lake, data_dir, MOVEMENTS):
-        table = ordered.update_customer_totals(lake)
-    return table.read()
+        table = customers.update_customer_totals(lake)
+    return table.read().drop("days")
 
 
 def stream_movements_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live movements with their customers' current names and cities."""
     lake = Lake.fresh(spark)
-    for _ in zip_longest(*[_changes_arriving(lake, data_dir, source) for source in (MOVEMENTS, CUSTOMERS)]):
-        table = ordered.update_movements_with_customers(lake)
-    return table.read()
+    arrivals = together(
+        spark,
+        lambda: _changes_arriving(lake, data_dir, MOVEMENTS),
+        lambda: _changes_arriving(lake, data_dir, CUSTOMERS),
+    )
+    for _ in zip_longest(*arrivals):
+        table = customers.update_movements_with_customers(lake)
+    return table.read().drop(*ordered.POSITION)
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +93,8 @@ def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_land_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze statement table, appended to file by file."""
     lake = Lake.fresh(spark)
-    arrivals, exports = _replayed(lake, data_dir, "export_files")
+    files = read_input(spark, data_dir, "export_files").where(F.col("feed") == STATEMENTS.table)
+    arrivals, exports = _replayed(lake, files, "exports")
     for _ in arrivals:
         table = ledger.land_arriving(lake, STATEMENTS, exports)
     return table.read()
@@ -96,7 +103,7 @@ def stream_land_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver statement table, with the time at which each transaction first arrived."""
     lake = Lake.fresh(spark)
-    arrivals, rows = _replayed(lake, data_dir, "statement_rows")
+    arrivals, rows = _replayed(lake, read_input(spark, data_dir, "statement_rows"), "statements")
     for _ in arrivals:
         table = ledger.clean_arriving_statements(lake, rows)
     return table.read()
@@ -105,29 +112,31 @@ def stream_silver_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger kept current from the streams of statement and invoice rows."""
     lake = Lake.fresh(spark)
-    statement_arrivals, statements = _replayed(lake, data_dir, "statement_rows")
-    invoice_arrivals, invoices = _replayed(lake, data_dir, "invoice_rows")
+    (statement_arrivals, statements), (invoice_arrivals, invoices) = together(
+        spark,
+        lambda: _replayed(lake, read_input(spark, data_dir, "statement_rows"), "statements"),
+        lambda: _replayed(lake, read_input(spark, data_dir, "invoice_rows"), "invoices"),
+    )
     for _ in zip_longest(statement_arrivals, invoice_arrivals):
-        table = ledger.follow_ledger(lake, statements, invoices)
-    return table.read()
+        table = ledger.StreamedLedger(lake).run(statements, invoices)
+    return table.read().drop(ledger.WITHDRAWAL_KEY)
 
 
 def _replicate(spark: SparkSession, data_dir: str, table: SourceTable, cut: datetime) -> DataFrame:
     lake = lake_with_snapshots(spark, data_dir, table)
     replica.replicate(lake, table)
-    changes = read_input(spark, data_dir, _ARCHIVES[table])
     after_cut = (F.col("landed_at") >= moment(cut)).cast("int")
-    for _ in deliveries(changes, after_cut, replica.change_folder(lake, table)):
+    for _ in deliveries(archived_changes(spark, data_dir, table), after_cut, replica.change_folder(lake, table)):
         replica.replicate(lake, table)
     return replica_of(lake, table).read()
 
 
 def _changes_arriving(lake: Lake, data_dir: str, table: SourceTable) -> Iterator[None]:
-    changes = read_input(lake.spark, data_dir, _ARCHIVES[table])
+    changes = archived_changes(lake.spark, data_dir, table)
     return even_deliveries(changes, "landed_at", replica.change_folder(lake, table))
 
 
-def _replayed(lake: Lake, data_dir: str, name: str) -> tuple[Iterator[None], DataFrame]:
-    """The deliveries of an input table, and the stream that they arrive in."""
-    rows, folder = read_input(lake.spark, data_dir, name), lake.folder("raw", name)
+def _replayed(lake: Lake, rows: DataFrame, name: str) -> tuple[Iterator[None], DataFrame]:
+    """The deliveries of ``rows`` to the raw folder ``name``, and the stream that they arrive in."""
+    folder = lake.folder("raw", name)
     return even_deliveries(rows, "landed_at", folder), file_stream(lake.spark, folder, rows.schema)

@@ -1,10 +1,12 @@
 """Responses of the paged racing API: a paging envelope around nested records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallylake.functions.json_text import complete_object
 from tallylake.functions.text import file_name
+from tallylake.operators.sizes import spread
+from tallylake.sources.files import folder_of, whole_files
 
 PAGE_SIZE = 1000
 
@@ -30,13 +32,27 @@ _RESPONSE = """
 _PAGING = "MRData: struct<offset: variant, total: variant>"
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """(page_path, endpoint, fetched_at, body) for the JSON files below ``folder``.
+
+    A file's own folder names its endpoint.
+    """
+    return whole_files(spark.read, folder).select(
+        F.col("file_path").alias("page_path"),
+        folder_of("file_path").alias("endpoint"),
+        F.col("landed_at").alias("fetched_at"),
+        F.col("content").alias("body"),
+    )
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """One row per response (page_path, endpoint, fetched_at, body), with its nested ``records``.
 
     A page is ``readable`` if it is one complete JSON object with an offset and a total. Nothing is
-    taken from any other page, since a cut response would pass for a short one.
+    taken from any other page, since a cut response would pass for a short one; its text is kept in
+    ``unreadable_body``.
     """
-    paging = pages.withColumn("paging", complete_object("body", _PAGING)["MRData"])
+    paging = spread(pages, "page_path").withColumn("paging", complete_object("body", _PAGING)["MRData"])
     counted = paging.withColumns({"offset": _count("paging.offset"), "total": _count("paging.total")})
     readable = F.isnotnull("offset") & F.isnotnull("total")
     parsed = counted.withColumn("page", F.from_json(F.when(readable, F.col("body")), _RESPONSE))
@@ -54,13 +70,9 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.array_size(f"{table}.Races").cast("long").alias("races"),
         "fetched_at",
         F.col(f"{table}.Races").alias("records"),
+        F.when(~readable, F.col("body")).alias("unreadable_body"),
     )
 
 
-def unreadable_pages(pages: DataFrame, parsed: DataFrame) -> DataFrame:
-    """The raw ``pages`` that ``parse_pages`` could not read."""
-    return pages.join(parsed.where("NOT readable").select("page_path"), "page_path", "left_semi")
-
-
 def _count(member: str) -> Column:
     return F.regexp_extract(F.to_json(member), r'\A"([0-9]{1,9})"\z', 1).try_cast("long")

@@ -6,8 +6,8 @@
     table shop.items: TRUNCATE: (no-flags)
     COMMIT 701
 
-One pattern takes a field's name, type and value together. So nulls and negative numbers cannot
-shift later values, and nothing inside quotes is taken for structure.
+A line is first checked as a whole and then cut into names, types and values in one pass. So nulls and
+negative numbers cannot shift later values, and nothing inside quotes is taken for structure.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,11 +18,10 @@ LOG_SCHEMA = "line_no bigint, lsn string, xid bigint, data string"
 LINE_IDENTITY = ("lsn", "xid", "data")
 
 # Possessive quantifiers keep matching linear, and off the stack, for values of any length.
-_NAME = r'[A-Za-z0-9_]++|"(?:[^"]++|"")*+"'
-_TYPE = r"[^\[\]]*+(?:\[\])?"
-_VALUE = r"""'(?:[^']++|'')*+'|[^\s'"]++"""
-_FIELD = rf"({_NAME})\[({_TYPE})\]:({_VALUE})"
-_FIELDS = rf"{_FIELD}(?: {_FIELD})*+"
+_NAME = r'(?:[A-Za-z0-9_]++|"(?:[^"]++|"")*+")'
+_TYPE = r"\[[^\[\]]*+(?:\[\])?\]"
+_VALUE = r""":(?:'(?:[^']++|'')*+'|[^\s'"]++)"""
+_FIELDS = rf"{_NAME}{_TYPE}{_VALUE}(?: {_NAME}{_TYPE}{_VALUE})*+"
 _HEAD = r"\Atable (\S+): ([A-Z]+): "
 _OLD_KEY = rf"old-key: ({_FIELDS}) new-tuple: "
 _CHANGE = rf"(?s){_HEAD}(?:(?:{_OLD_KEY})?{_FIELDS}|\(.*\))\z"
@@ -32,10 +31,12 @@ _UNCHANGED = "unchanged-toast-datum"
 
 
 def starts_with(prefix: str) -> Column:
+    """Whether a line's text starts with ``prefix``."""
     return F.startswith("data", F.lit(prefix))
 
 
 def is_commit() -> Column:
+    """Whether a line ends its transaction."""
     return starts_with("COMMIT")
 
 
@@ -45,14 +46,17 @@ def is_table_line(table: str | None = None) -> Column:
 
 
 def is_well_formed() -> Column:
+    """Whether a line is, from start to end, a change that can be decoded."""
     return F.rlike("data", F.lit(_CHANGE))
 
 
 def source_table() -> Column:
+    """The table that a change line names."""
     return F.regexp_extract("data", _HEAD, 1)
 
 
 def operation() -> Column:
+    """The operation that a change line names."""
     return F.regexp_extract("data", _HEAD, 2)
 
 
@@ -61,27 +65,32 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     return log.groupBy(*LINE_IDENTITY).agg(F.min("line_no").alias("line_no"), F.count("*").alias("deliveries"))
 
 
+def committed_transactions(log: DataFrame) -> DataFrame:
+    """The distinct ``xid`` that have a COMMIT line."""
+    return log.where(is_commit()).select("xid").distinct()
+
+
 def malformed_lines(log: DataFrame) -> DataFrame:
     """The deliveries of change lines that cannot be decoded, such as cut ones."""
     return log.where(is_table_line() & ~is_well_formed()).select("line_no", *LINE_IDENTITY)
 
 
 def decode(lines: DataFrame) -> DataFrame:
-    """One row per well-formed change: line_no, xid, source_table, operacao, old_key and fields.
+    """The well-formed changes among ``lines``, with source_table, operacao, old_key and fields.
 
     The last two are arrays of (name, type, value, unchanged). ``old_key`` is empty unless the key
     changed, and both are empty if the body is only a note.
     """
-    after_head = F.regexp_replace("data", rf"(?s){_HEAD}(?:{_OLD_KEY}|\(.*)?", "")
-    parts = lines.where(is_well_formed()).select(
-        "line_no",
-        "xid",
-        source_table().alias("source_table"),
-        operation().alias("operacao"),
-        F.regexp_extract("data", _HEAD + _OLD_KEY, 3).alias("old_key"),
-        after_head.alias("fields"),
-    )
-    return parts.withColumns({"old_key": _fields("old_key"), "fields": _fields("fields")})
+    old_key = F.regexp_extract("data", _HEAD + _OLD_KEY, 3)
+    new_row = F.regexp_replace("data", rf"(?s){_HEAD}(?:{_OLD_KEY}|\(.*)?", "")
+    parts = {
+        "source_table": source_table(),
+        "operacao": operation(),
+        "old_key": _tokens(old_key),
+        "fields": _tokens(new_row),
+    }
+    tokenized = lines.where(is_well_formed()).withColumns(parts)
+    return tokenized.withColumns({"old_key": _fields("old_key"), "fields": _fields("fields")})
 
 
 def field_of(fields: str, name: str) -> Column:
@@ -89,21 +98,28 @@ def field_of(fields: str, name: str) -> Column:
     return F.try_element_at(F.filter(fields, lambda field: field["name"] == name), F.lit(-1))
 
 
-def _fields(text: str) -> Column:
-    names, types, values = (F.regexp_extract_all(text, F.lit(_FIELD), group) for group in (1, 2, 3))
+def _tokens(fields: Column) -> Column:
+    """'name', '[type]' and ':value' of each field in turn."""
+    return F.regexp_extract_all(fields, F.lit(f"{_NAME}|{_TYPE}|{_VALUE}"), 0)
+
 
-    def unquote(field: Column) -> Column:
-        written = field["written"]
+def _fields(tokens: str) -> Column:
+    def field(_: Column, place: Column) -> Column:
+        name, kind, value = (F.get(tokens, 3 * place + offset) for offset in range(3))
+        is_given = ~value.isin(f":{_NULL}", f":{_UNCHANGED}")
         return F.struct(
-            _unquoted(field["name"], '"').alias("name"),
-            field["type"].alias("type"),
-            F.when(~written.isin(_NULL, _UNCHANGED), _unquoted(written, "'")).alias("value"),
-            (written == _UNCHANGED).alias("unchanged"),
+            _unquoted(name, '"').alias("name"),
+            _inside(kind).alias("type"),
+            F.when(is_given, _unquoted(F.substr(value, F.lit(2)), "'")).alias("value"),
+            (value == f":{_UNCHANGED}").alias("unchanged"),
         )
 
-    return F.transform(F.arrays_zip(names.alias("name"), types.alias("type"), values.alias("written")), unquote)
+    return F.transform(F.array_repeat(F.lit(0), (F.size(tokens) / 3).cast("int")), field)
 
 
 def _unquoted(text: Column, quote: str) -> Column:
-    inner = F.substr(text, F.lit(2), F.length(text) - 2)
-    return F.when(text.startswith(quote), F.replace(inner, F.lit(quote * 2), F.lit(quote))).otherwise(text)
+    return F.when(text.startswith(quote), F.replace(_inside(text), F.lit(quote * 2), F.lit(quote))).otherwise(text)
+
+
+def _inside(text: Column) -> Column:
+    return F.substr(text, F.lit(2), F.length(text) - 2)

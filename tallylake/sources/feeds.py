@@ -10,13 +10,13 @@ from tallylake.functions.json_text import complete_object
 from tallylake.functions.text import file_name
 from tallylake.functions.values import PLAIN_NUMBER, WHOLE, parse, quoted
 from tallylake.operators.conform import text_schema
-from tallylake.sources.files import split_lines
+from tallylake.sources.files import folder_of, split_lines
 
 LINE_FORMATS = ("csv", "json")
 IN_REFUSED_FILE = "in_refused_file"
 REJECT_SCHEMA = "file_path string, line_no bigint, reason string, raw_line string"
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _CSV_MAX_COLUMNS = 20_000
 
 
@@ -35,6 +35,7 @@ class Feed:
     partition_by: str | None = None
 
     def table_in(self, layer: str) -> str:
+        """The name of the feed's table in a layer of the lake."""
         return f"{layer}.{self.project}_{self.table}"
 
     @property
@@ -54,8 +55,7 @@ def export_lines(exports: DataFrame, feed: Feed) -> DataFrame:
 
 def with_account(files: DataFrame) -> DataFrame:
     """Add ``account_id``: the number that names a file's folder, or 0 if no number does."""
-    folder = F.try_element_at(F.split("file_path", "/"), F.lit(-2))
-    return files.withColumn("account_id", F.coalesce(parse(folder, WHOLE), F.lit(0)))
+    return files.withColumn("account_id", F.zeroifnull(parse(folder_of("file_path"), WHOLE)))
 
 
 def with_lineage(rows: DataFrame, values: list) -> DataFrame:

@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tallylake.operators.skew import lookup
-
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _LINE_END = r"\r?\n"
@@ -28,6 +26,12 @@ def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     return files.select(*file_columns(), F.col("value").alias("content"))
 
 
+def folder_of(path: str) -> Column:
+    """The name of the folder that the file at the URL ``path`` lies in."""
+    name = F.try_element_at(F.split(path, "/"), F.lit(-2))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """The numbered lines of whole ``files``. An empty file gives one null line with number 0."""
     about = [name for name in files.columns if name != "content"]
@@ -73,6 +77,6 @@ def _number_lines(text: DataFrame) -> DataFrame:
         )
     )
     numbered = lines.withColumn("place", F.row_number().over(Window.partitionBy(block).orderBy("place")))
-    return lookup(numbered, blocks, block).selectExpr(
+    return numbered.join(blocks, block).selectExpr(
         "file_path", "landed_at", "first_line", "lines_before + place AS line_no", "line"
     )

@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql.types import StructType
 
+from tallylake.operators.merge import OPERATION
+
 
 @dataclass(frozen=True)
 class SourceTable:
@@ -33,8 +35,13 @@ class SourceTable:
         text = (registry / layer / f"{self.lake_name}.json").read_text(encoding="utf-8")
         return StructType.fromJson(json.loads(text))
 
+    def row_schema(self) -> StructType:
+        """The registered bronze columns that a stored row has: all but the operation of a change."""
+        return StructType([field for field in self.schema() if field.name != OPERATION])
+
 
 CUSTOMERS = SourceTable("core", "financeiro.clientes", key="cliente_id")
 MOVEMENTS = SourceTable("core", "financeiro.movimentos_financeiros", key="id")
-# The customers of a second database, which delivers its raw log rather than change files.
+# The same tables in a second database, which delivers its raw log rather than change files.
 BRANCH_CUSTOMERS = SourceTable("branch", "financeiro.clientes", key="cliente_id")
+BRANCH_MOVEMENTS = SourceTable("branch", "financeiro.movimentos_financeiros", key="id")

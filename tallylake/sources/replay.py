@@ -38,13 +38,17 @@ def deliveries(rows: DataFrame, number: Column, folder: str) -> Iterator[None]:
     once, so that the job still runs.
     """
     staged = _stage(rows.withColumn(_DELIVERY, number), folder)
-    waiting = sorted(staged.names(), key=lambda name: int(name.split("=")[1]))
-    for name in waiting:
-        (staged / name).move_to(Folder(rows.sparkSession, folder) / f"{_DELIVERY}-{uuid4().hex}")
-        yield
-    if not waiting:
-        yield
-    staged.remove()
+
+    def arrive() -> Iterator[None]:
+        waiting = sorted(staged.names(), key=lambda name: int(name.split("=")[1]))
+        for name in waiting:
+            (staged / name).move_to(Folder(rows.sparkSession, folder) / f"{_DELIVERY}-{uuid4().hex}")
+            yield
+        if not waiting:
+            yield
+        staged.remove()
+
+    return arrive()
 
 
 def even_deliveries(rows: DataFrame, order: str, folder: str, parts: int = 3) -> Iterator[None]:

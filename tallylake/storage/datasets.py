@@ -3,12 +3,14 @@
 from collections.abc import Iterable
 from functools import partial
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallylake.session import together
+from tallylake.storage.folders import Folder
 from tallylake.storage.scratch import Scratch
 
 SOURCE_NAME = "source_name"
@@ -22,6 +24,9 @@ def write_by_table(rows: DataFrame, root: str, batch: str) -> dict[str, DataFram
     A row has its ``source_table``, arrays of ``names`` and ``values`` (the last of a repeated name
     counts), and any bookkeeping columns, which are kept. The rows are computed once and staged by
     table, so that each dataset's write reads only its own. A table without rows gets no folder.
+
+    A dataset appears whole or not at all, and one that is already there is left as it is, so a stream
+    can follow the folders while an interrupted batch is run again.
     """
     spark = rows.sparkSession
     bookkeeping = [name for name in rows.columns if name not in ("source_table", "names", "values")]
@@ -37,9 +42,12 @@ def write_by_table(rows: DataFrame, root: str, batch: str) -> dict[str, DataFram
             for name, stored in _storable_names(names, bookkeeping).items()
         ]
         dataset = staged.where(F.col(_TABLE) == digest).select(*bookkeeping, *columns)
-        path = f"{root}/{folder_name(table)}/{batch}"
-        dataset.write.parquet(path)
-        return spark.read.schema(dataset.schema).parquet(path)
+        folder = Folder(spark, root) / folder_name(table)
+        if not folder.has(batch):
+            hidden = folder / f"_{uuid4().hex}"
+            dataset.write.parquet(hidden.path)
+            hidden.move_to(folder / batch)
+        return spark.read.schema(dataset.schema).parquet((folder / batch).path)
 
     with Scratch(spark) as scratch:
         staged = scratch.keep(last_first, partition_by=_TABLE)

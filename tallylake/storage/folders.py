@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system layer, so they work wherever Spark can write."""
 
+from typing import Any
+
 from pyspark.sql import SparkSession
 
 
@@ -9,12 +11,16 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def url(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -26,9 +32,13 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the entries that Spark would see, so none starting with '_' or '.'."""
-        if not self.exists():
+        entries = self._files.listStatus(self._location) if self.exists() else []
+        if not len(entries):
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Fetching all paths as one text, '{<parent>/a,<parent>/b}', saves three calls into the JVM for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def size(self) -> int:
@@ -46,6 +56,9 @@ class Folder:
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, class_name)
+
 
 class OwnFolder(Folder):
     """A folder that this object creates, and which it therefore may remove again."""

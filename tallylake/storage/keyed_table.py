@@ -1,6 +1,6 @@
 """A Parquet table that takes appends, upserts and deletes, each all or nothing.
 
-Plain Parquet has no MERGE, and rewriting a table for every batch costs as much as the table. Here a
+Plain Parquet has no MERGE, and rewriting a table for every batch costs as much as the table. So a
 write goes to a new folder that holds only the rows it changes, and it counts from the moment its
 marker file appears in ``_commits``. Reading is one anti-join, which hides the rows whose key a later
 write replaced. Small folders are folded together from time to time.
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
 from tallylake.functions.values import quoted
-from tallylake.operators.skew import lookup
+from tallylake.operators.incremental import narrow
+from tallylake.operators.skew import join_on, lookup
 from tallylake.storage.folders import Folder
 
 DELETED = "_deleted"
@@ -50,9 +51,7 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """The table ``name`` in the folder ``path``. Without a ``key`` it takes no upserts or deletes."""
 
-    def __init__(
-        self, spark: SparkSession, name: str, path: str, schema: StructType | str, key: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self.spark = spark
         self.name = name
         self.path = path
@@ -67,27 +66,26 @@ class KeyedTable:
         """The labels of all committed writes, oldest first."""
         return list(dict.fromkeys(commit.label for commit in self._history()))
 
-    def read(
-        self, keys: DataFrame | None = None, *, before: str | None = None, deleted: bool = False
-    ) -> DataFrame:
+    def read(self, *, near: DataFrame | None = None, before: str | None = None, deleted: bool = False) -> DataFrame:
         """The current rows, none for a table that was never written.
 
         Args:
-            keys: read only the rows of these distinct keys.
+            near: only the rows that equal one of these in its columns are wanted. Most others are
+                dropped as the files are scanned, and the caller's join drops the rest.
             before: read the table as it was before the write with this label, if there is one.
             deleted: also read the last known rows of deleted keys, flagged in ``DELETED``.
         """
         history = self._history()
         labels = [commit.label for commit in history]
-        live = _live(history[: labels.index(before)] if before in labels else history)
-        rows = self._unreplaced(live, keys)
+        rows = self._unreplaced(_live(history[: labels.index(before)] if before in labels else history), near)
         columns = [quoted(name) for name in self.schema.names]
         return rows.select(*columns, DELETED) if deleted else rows.where(f"NOT {DELETED}").select(columns)
 
     def written(self, label: str) -> DataFrame:
-        """The rows of the write with this label, deletes flagged in ``DELETED``."""
+        """The rows of the write with this label. If the table has a key, deletes are flagged in ``DELETED``."""
         commit = next(commit for commit in self._history() if commit.label == label)
-        return self._scan([commit]).drop(_REPLACES, _VERSION)
+        rows = self._scan([commit]).drop(_REPLACES, _VERSION)
+        return rows if self.key else rows.drop(DELETED)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace everything in the table."""
@@ -104,17 +102,21 @@ class KeyedTable:
     def replace(self, keys: DataFrame, rows: DataFrame, label: str) -> None:
         """Drop all stored rows of the distinct ``keys`` and add ``rows``, any number to a key."""
         drops = keys.select(*self.key, F.lit(True).alias(DELETED))
-        both = self._flagged(drops, replaces=True).union(self._flagged(rows, replaces=False))
-        self._commit(both, label)
+        self._commit(self._flagged(drops, replaces=True).union(self._flagged(rows, replaces=False)), label)
 
     def as_sql(self) -> str:
         """A query for the rows committed so far, to define a view with."""
+
+        def files(commits: list[_Commit]) -> str:
+            return "parquet." + quoted(f"{self.path}/{{{','.join(commit.name for commit in commits)}}}")
+
         live = _live(self._history())
-        source = f"{self._files_sql(live)} AS stored"
+        source = f"{files(live)} AS stored"
         if patches := self._patches(live):
-            source += f" LEFT ANTI JOIN {self._files_sql(patches)} AS later ON {self._replaced_sql()}"
-        columns = ", ".join(quoted(name) for name in self.schema.names)
-        return f"SELECT {columns} FROM {source} WHERE NOT {DELETED}"
+            same_key = [f"later.{quoted(name)} = stored.{quoted(name)}" for name in self.key]
+            replaced = " AND ".join([*same_key, f"later.{_REPLACES}", f"later.{_VERSION} > stored.{_VERSION}"])
+            source += f" LEFT ANTI JOIN {files(patches)} AS later ON {replaced}"
+        return f"SELECT {', '.join(map(quoted, self.schema.names))} FROM {source} WHERE NOT {DELETED}"
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a new read nor a repeat of the last write needs.
@@ -133,27 +135,23 @@ class KeyedTable:
         """The commits that can replace rows of others."""
         return commits[1:] if self.key else []
 
-    def _scan(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
         stored = StructType(list(self.schema.fields))
         stored.add(DELETED, BooleanType()).add(_REPLACES, BooleanType()).add(_VERSION, LongType())
-        rows = self.spark.read.schema(stored).parquet(*[f"{self.path}/{c.name}" for c in commits])
-        if not commits:
-            return rows.limit(0)
-        return rows if keys is None else lookup(rows, keys.select(self.key), self.key, "left_semi")
-
-    def _unreplaced(self, commits: list[_Commit], keys: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commits, keys)
-        if patches := self._patches(commits):
-            later = self._scan(patches, keys).alias("later")
-            rows = rows.alias("stored").join(later, F.expr(self._replaced_sql()), "left_anti")
-        return rows
-
-    def _replaced_sql(self) -> str:
-        same_key = [f"later.{quoted(name)} = stored.{quoted(name)}" for name in self.key]
-        return " AND ".join([*same_key, f"later.{_REPLACES}", f"later.{_VERSION} > stored.{_VERSION}"])
-
-    def _files_sql(self, commits: list[_Commit]) -> str:
-        return "parquet." + quoted(f"{self.path}/{{{','.join(commit.name for commit in commits)}}}")
+        rows = self.spark.read.schema(stored).parquet(*[f"{self.path}/{commit.name}" for commit in commits])
+        # The limit lets the optimizer drop every join with a table that has no files yet.
+        return rows if commits else rows.limit(0)
+
+    def _unreplaced(self, commits: list[_Commit], near: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(commits) if near is None else narrow(self._scan(commits), near)
+        if not self._patches(commits):
+            return rows
+        later = self._scan(self._patches(commits)).where(_REPLACES).select(*self.key, F.col(_VERSION).alias("_later"))
+        is_later = f"_later > {_VERSION}"
+        if near is None:
+            return lookup(rows, later, self.key, "left_anti", where=is_later)
+        keys = near if set(near.columns) <= set(self.key) else rows.select(self.key)
+        return join_on(rows, narrow(later, keys), self.key, "left_anti", where=is_later)
 
     def _flagged(self, rows: DataFrame, replaces: bool) -> DataFrame:
         """``rows`` in the stored layout. Columns that they lack are null."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallylake.functions.values import quoted
+from tallylake.operators.sizes import is_small, spread
 from tallylake.storage.folders import Folder
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.scratch import shared_folder
@@ -27,16 +28,23 @@ class Lake:
     root: str
     prefix: str = ""
 
+    @classmethod
+    def at(cls, spark: SparkSession, root: str, prefix: str = "") -> "Lake":
+        """The lake in the folder ``root``, which may be given relative to the working folder."""
+        return cls(spark, Folder(spark, root).url(), prefix)
+
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared checkpoint folder, apart from all others."""
         name = f"lake_{uuid4().hex[:12]}"
-        return cls(spark, f"{shared_folder(spark)}/{name}", f"{name}_")
+        return cls.at(spark, f"{shared_folder(spark)}/{name}", f"{name}_")
 
     def folder(self, *parts: str) -> str:
+        """A folder below the root."""
         return "/".join([self.root.rstrip("/"), *parts])
 
     def path(self, name: str) -> str:
+        """The folder of a table."""
         return self.folder(*name.split(".", 1))
 
     def catalog_name(self, name: str) -> str:
@@ -61,12 +69,13 @@ class Lake:
     def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table, all its partitions included, and return it as written."""
         self._create_layer(name)
-        # Rebalancing gives each partition few files, yet splits a large one among many tasks.
-        arranged = rows.hint("rebalance", partition_by) if partition_by else rows
-        arranged.write.saveAsTable(
-            self.catalog_name(name), "parquet", "overwrite", partition_by, path=self.path(name)
-        )
-        return self.spark.table(self.catalog_name(name)).select([quoted(c) for c in rows.columns])
+        arranged = rows
+        if partition_by:
+            # Either way a partition gets few files. Rebalancing also splits a large one among many tasks.
+            arranged = spread(rows, partition_by) if is_small(rows) else rows.hint("rebalance", partition_by)
+        writer = arranged.write.options(path=self.path(name), partitionOverwriteMode="static")
+        writer.saveAsTable(self.catalog_name(name), "parquet", "overwrite", partition_by)
+        return self.spark.table(self.catalog_name(name)).select([quoted(column) for column in rows.columns])
 
     def report(self, name: str, figures: DataFrame) -> None:
         """Store a single row of figures about a run, and write it to the log."""
@@ -75,9 +84,7 @@ class Lake:
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make Parquet files that lie elsewhere readable as a table, without copying them."""
         self._create_layer(name)
-        self.spark.catalog.createTable(
-            self.catalog_name(name), path, "parquet", StructType.fromDDL(schema)
-        )
+        self.spark.catalog.createTable(self.catalog_name(name), path, "parquet", StructType.fromDDL(schema))
 
     def keyed(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> KeyedTable:
         """A table that is changed batch by batch rather than overwritten."""
@@ -93,6 +100,4 @@ class Lake:
     def _create_layer(self, name: str) -> None:
         layer = name.split(".", 1)[0]
         location = self.folder(layer).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION '{location}'"
-        )
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION '{location}'")

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tallylake.operators.sizes import is_small
 from tallylake.storage.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -51,6 +52,10 @@ class Scratch:
         rows.write.parquet(path, partitionBy=partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def keep_if_large(self, rows: DataFrame) -> DataFrame:
+        """``rows`` made cheap to read several times. Small ones are cheaper to compute again."""
+        return rows if is_small(rows) else self.keep(rows)
+
     def keep_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
         """Like ``keep``, and count the rows (that satisfy ``where``) in the same pass."""
         seen = Observation()

@@ -8,18 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tallylake.sources.files import whole_files
 from tallylake.storage.folders import Folder
 
 # By default Spark passes over files that are a week older than the newest. No file is too late here.
 _ANY_AGE = "36500d"
 
 
-def file_reader(spark: SparkSession, max_batch_bytes: int | None = None) -> DataStreamReader:
-    """A stream reader for all files below a folder; ``max_batch_bytes`` cuts a backlog into batches."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
-    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
-
-
 def file_stream(
     spark: SparkSession,
     folder: str,
@@ -27,9 +22,13 @@ def file_stream(
     file_format: str = "parquet",
     max_batch_bytes: int | None = None,
 ) -> DataFrame:
-    """The rows of the files that arrive below ``folder``, which is created if nothing has arrived yet."""
-    Folder(spark, folder).create()
-    return file_reader(spark, max_batch_bytes).load(folder, file_format, schema, header=True)
+    """The rows of the files that arrive below ``folder``. ``max_batch_bytes`` cuts a backlog into batches."""
+    return _reader(spark, folder, max_batch_bytes).load(folder, file_format, schema, header=True)
+
+
+def whole_file_stream(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
+    """(file_path, landed_at, content) for each text file that arrives below ``folder``."""
+    return whole_files(_reader(spark, folder, max_batch_bytes), folder)
 
 
 def drain(checkpoint: str, apply: Callable[..., None], *streams: DataFrame) -> None:
@@ -53,6 +52,13 @@ def drain(checkpoint: str, apply: Callable[..., None], *streams: DataFrame) -> N
     writer.start(checkpointLocation=checkpoint).awaitTermination()
 
 
+def _reader(spark: SparkSession, folder: str, max_batch_bytes: int | None) -> DataStreamReader:
+    """A reader for all files below a folder, which is created if nothing has arrived yet."""
+    Folder(spark, folder).create()
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
 def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.unionByName(right, allowMissingColumns=True)
 

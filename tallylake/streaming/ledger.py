@@ -1,32 +1,40 @@
 """The way from exports to the ledger, as streams that handle only what is new."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallylake.plans import silver
+from tallylake.operators.incremental import narrow
+from tallylake.operators.skew import join_on, lookup
+from tallylake.plans import ledger, silver
 from tallylake.plans.landing import raw_folder
-from tallylake.plans.live_ledger import LiveLedger, append_lines, append_unseen, live_bronze
-from tallylake.plans.medallion import SILVER_STATEMENTS
+from tallylake.plans.live_ledger import GrowingBronze, GrowingSilver, append_unseen
+from tallylake.plans.medallion import GOLD_LEDGER, SILVER_STATEMENTS
 from tallylake.sources.feeds import Feed, export_lines, with_account
-from tallylake.sources.files import split_lines, whole_files
+from tallylake.sources.files import split_lines
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
-from tallylake.streaming.files import drain, file_reader
+from tallylake.streaming.files import drain, whole_file_stream
+
+# The suffix of the tables that these streams keep.
+STREAMED = "_streamed"
+# The column by which bank rows are withdrawn from the streamed ledger: '#<id>', or '' without an id.
+WITHDRAWAL_KEY = "withdrawal_key"
+
+_ACCOUNT_MONTH = ["account_id", "month"]
 
 
 def land_arriving(lake: Lake, feed: Feed, exports: DataFrame | None = None) -> KeyedTable:
-    """Append each file that has arrived since the last run to the feed's live bronze table.
+    """Append each file that has arrived since the last run to the feed's streamed bronze table.
 
     Files come from ``exports``, a stream of archive rows, or else from the feed's raw folder.
     """
     if exports is None:
-        lines = split_lines(with_account(whole_files(file_reader(lake.spark), raw_folder(lake, feed))))
+        lines = split_lines(with_account(whole_file_stream(lake.spark, raw_folder(lake, feed))))
     else:
         lines = export_lines(exports, feed)
-    bronze = live_bronze(lake, feed)
-    drain(lake.folder("checkpoints", bronze.name), partial(append_lines, lake, feed), lines)
-    return lake.publish(bronze)
+    bronze = GrowingBronze(lake, feed, STREAMED)
+    drain(lake.folder("checkpoints", bronze.rows.name), bronze.absorb, lines)
+    return lake.publish(bronze.rows)
 
 
 def clean_arriving_statements(lake: Lake, statement_rows: DataFrame) -> KeyedTable:
@@ -45,8 +53,56 @@ def clean_arriving_statements(lake: Lake, statement_rows: DataFrame) -> KeyedTab
     return lake.publish(table)
 
 
-def follow_ledger(lake: Lake, statement_rows: DataFrame, invoice_rows: DataFrame, null_safe: bool = False) -> KeyedTable:
-    """Bring the live ledger up to date with two streams of bronze rows. Either may run ahead."""
-    live = LiveLedger(lake, null_safe)
-    drain(lake.folder("checkpoints", live.gold.name), live.absorb, statement_rows, invoice_rows)
-    return lake.publish(live.gold)
+class StreamedLedger:
+    """The ledger of two streams of bronze rows, either of which may run ahead.
+
+    Matched payments only ever grow in number, so a bank row that is left out never comes back. A
+    batch therefore writes just its own rows and the keys of those it withdraws, however long the
+    history of its accounts is.
+    """
+
+    def __init__(self, lake: Lake):
+        self.lake = lake
+        self.silver = GrowingSilver(lake, STREAMED)
+        self.matches = lake.keyed("state.matched_payments", "account_id bigint, identificador string")
+        self.gold = lake.keyed(
+            GOLD_LEDGER + STREAMED, f"{ledger.LEDGER_SCHEMA}, {WITHDRAWAL_KEY} string", ["account_id", WITHDRAWAL_KEY]
+        )
+
+    def run(self, statement_rows: DataFrame, invoice_rows: DataFrame) -> KeyedTable:
+        """Take in everything that waits in the two streams."""
+        drain(self.lake.folder("checkpoints", self.gold.name), self.apply, statement_rows, invoice_rows)
+        return self.lake.publish(self.gold)
+
+    def apply(self, statement_rows: DataFrame, invoice_rows: DataFrame, label: str) -> None:
+        """Take in one batch. Gold is written last, and a repeat with the same ``label`` changes nothing."""
+        statements, invoices = self.silver.absorb(statement_rows, invoice_rows, label)
+        self.matches.append(self._new_matches(statements, invoices), label)
+
+        kept = ledger.without_matches(statements, self.matches.read(near=statements.select("account_id")))
+        added = _with_withdrawal_key(kept).unionByName(ledger.card_rows(invoices), allowMissingColumns=True)
+        self.gold.replace(self._withdrawn(label), added, label)
+
+    def _new_matches(self, statements: DataFrame, invoices: DataFrame) -> DataFrame:
+        """The matched payments not known yet. They lie in months to which the batch adds a payment or card row."""
+        months = ledger.invoice_payments(statements).select(_ACCOUNT_MONTH).union(ledger.invoice_months(invoices))
+        accounts = months.select("account_id")
+        payments = ledger.invoice_payments(self.silver.statements.read())
+        invoiced = ledger.invoice_months(self.silver.invoices.read(near=accounts))
+        matched = lookup(narrow(payments, months), invoiced, _ACCOUNT_MONTH, "left_semi", like=payments)
+        known = self.matches.read(near=accounts)
+        return join_on(matched.select(known.columns).distinct(), known, known.columns, "left_anti", nulls_match=True)
+
+    def _withdrawn(self, label: str) -> DataFrame:
+        """The keys of the earlier bank rows that the batch's matched payments rule out."""
+        matches = self.matches.written(label)
+        without_id = matches.withColumn("identificador", F.lit(None))
+        # A matched payment that has no id takes all bank rows of its account with it.
+        blocked = matches.where("identificador IS NULL").select("account_id")
+        earlier = self.silver.statements.read(near=blocked, before=label).select(matches.columns)
+        ruled_out = matches.union(without_id).union(lookup(earlier, blocked, ["account_id"], "left_semi"))
+        return _with_withdrawal_key(ruled_out).select(self.gold.key).distinct()
+
+
+def _with_withdrawal_key(bank_rows: DataFrame) -> DataFrame:
+    return bank_rows.withColumn(WITHDRAWAL_KEY, F.expr("coalesce('#' || identificador, '')"))

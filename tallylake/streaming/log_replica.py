@@ -2,93 +2,88 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallylake.operators.dedupe import unseen, within_span
+from tallylake.functions.values import WHOLE
+from tallylake.operators.incremental import narrow, unseen, within_span
 from tallylake.operators.skew import lookup
-from tallylake.plans.changelog import quarantine_malformed
-from tallylake.plans.log_replay import final_rows, row_changes, touched_keys
-from tallylake.plans.snapshots import replica_of
+from tallylake.plans.log_replay import LAST_LINE, LogReplay, inherits, touched_keys
+from tallylake.plans.routing import quarantine_malformed
 from tallylake.session import together
 from tallylake.sources import changelog
-from tallylake.sources.changelog import LINE_IDENTITY, LOG_SCHEMA
 from tallylake.sources.registry import SourceTable
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
-from tallylake.streaming.files import drain, file_stream
+from tallylake.streaming.capture import log_stream
+from tallylake.streaming.files import drain
 
-
-def log_folder(lake: Lake, database: str) -> str:
-    return lake.folder("raw", database, "log")
+_LINE = "line_no bigint, lsn string, xid bigint, digest binary"
 
 
 class LogReplica:
-    """One table of a database whose log lines arrive, in line order, in ``log_folder``.
+    """One table of a database whose log lines arrive, in line order, in its log folder.
 
-    Lines wait in ``pending`` until their transaction's COMMIT arrives. Then they move to
-    ``journal``, against which lines sent again are recognised, and are applied to ``replica``.
+    Each change is decoded once into ``journal``, against which lines sent again are recognised. It is
+    applied to ``replica`` by the first batch after which its transaction is in ``commits``.
     """
 
     def __init__(self, lake: Lake, table: SourceTable):
         self.lake = lake
         self.table = table
-        self.replica = replica_of(lake, table)
-        self.pending = lake.keyed(f"state.{table.lake_name}_pending", LOG_SCHEMA)
-        self.journal = lake.keyed(f"state.{table.lake_name}_journal", LOG_SCHEMA)
+        self.replay = LogReplay(table.row_schema(), table.key)
+        stored = StructType(list(table.row_schema())).add(LAST_LINE, WHOLE)
+        self.replica = lake.keyed(f"bronze.{table.lake_name}_logged", stored, [table.key])
+        self.journal = lake.keyed(f"state.{table.lake_name}_journal", f"{_LINE}, {self.replay.change_schema}")
+        self.commits = lake.keyed(f"state.{table.lake_name}_commits", "xid bigint")
 
     def run(self, max_batch_bytes: int | None = None) -> KeyedTable:
         """Apply the log files that have arrived since the last run."""
-        folder = log_folder(self.lake, self.table.database)
-        log = file_stream(self.lake.spark, folder, LOG_SCHEMA, max_batch_bytes=max_batch_bytes)
-        drain(self.lake.folder("checkpoints", f"{self.table.lake_name}_log"), self.apply, log)
+        log = log_stream(self.lake, self.table.database, max_batch_bytes)
+        drain(self.lake.folder("checkpoints", self.replica.name), self.apply, log)
         return self.lake.publish(self.replica)
 
     def apply(self, log: DataFrame, label: str) -> None:
         """Take in one batch of log lines. A repeat with the same ``label`` changes nothing."""
-        committed, waiting = self._sort_lines(log, label)
+        journal, commits = (within_span(table.read(before=label), log, "xid") for table in (self.journal, self.commits))
         together(
             self.lake.spark,
-            lambda: self._apply_committed(committed, label),
-            lambda: self.pending.overwrite(waiting, label),
+            lambda: self.journal.append(self._new_changes(log, journal), label),
+            lambda: self.commits.append(unseen(changelog.committed_transactions(log), commits, ["xid"]), label),
             lambda: quarantine_malformed(self.lake, self.table.lake_name, log, label),
         )
+        new_changes, new_commits = self.journal.written(label), self.commits.written(label)
+        held_back = _committed(narrow(journal, new_commits), new_commits)
+        due = _committed(new_changes, new_commits.union(commits)).union(held_back)
+        with Scratch(self.lake.spark) as scratch:
+            self.replica.upsert(self._rows_after(scratch.keep(due), scratch), label)
 
-    def _sort_lines(self, log: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-        """The pending and new lines of the table, as those with a COMMIT and those still without."""
-        arrived = log.where(changelog.is_commit() | changelog.is_table_line(self.table.name))
-        journal = within_span(self.journal.read(before=label), arrived, "xid")
-        lines = changelog.distinct_lines(arrived.unionByName(self.pending.read(before=label)))
-        commits = arrived.unionByName(journal).where(changelog.is_commit())
-        marked = lookup(
-            unseen(lines, journal, LINE_IDENTITY), commits.selectExpr("xid", "true AS committed").distinct(), ["xid"]
-        )
-        return marked.where("committed"), marked.where("committed IS NULL")
+    def _new_changes(self, log: DataFrame, journal: DataFrame) -> DataFrame:
+        lines = changelog.distinct_lines(log.where(changelog.is_table_line(self.table.name)))
+        digested = lines.withColumn("digest", F.unhex(F.sha2("data", 256)))
+        return unseen(self.replay.row_changes(changelog.decode(digested)), journal, ["lsn", "xid", "digest"])
 
-    def _apply_committed(self, lines: DataFrame, label: str) -> None:
-        self.journal.append(lines, label)
-        with Scratch(self.lake.spark) as scratch:
-            changes = scratch.keep(self._changes(self.journal.written(label)))
-            keys = touched_keys(changes).toDF(self.table.key)
-            applied = self.journal.read(before=label).where(~changelog.is_commit())
-            overtaking = applied.where(F.col("line_no") > changes.select(F.min("line_no")).scalar())
-            if overtaking.isEmpty():
-                rows = final_rows(changes, self.replica.read(keys), self.replica, scratch)
-            else:
-                rows = self._replayed(changes.union(self._changes(overtaking)), scratch)
-            self.replica.upsert(rows, label)
+    def _rows_after(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
+        key = self.table.key
+        touched = touched_keys(changes).groupBy(F.col("key").alias(key)).agg(F.min("line_no").alias("_first_line"))
+        stored = self.replica.read(near=touched.select(key), deleted=True).join(touched, key)
+        stored, overtaken = scratch.keep_and_count(stored, F.col(LAST_LINE) > F.col("_first_line"))
+        return self._replayed(changes, scratch) if overtaken else self.replay.final_rows(changes, stored, scratch)
 
-    def _replayed(self, disordered: DataFrame, scratch: Scratch) -> DataFrame:
-        """The rows of the keys in ``disordered``, worked out again from the start of the journal.
+    def _replayed(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
+        """The rows of the keys that ``changes`` can affect, worked out again from the start of the journal.
 
-        This is needed when a transaction commits after later lines were applied. A key's row depends
-        on its own changes and on those of keys that hand values over, so only these are replayed.
+        This is needed when a transaction commits after later changes of its keys were applied. A key's
+        row depends only on its own changes and on those of keys that hand values over.
         """
-        history = self._changes(self.journal.read())
-        keys = scratch.keep(touched_keys(disordered.union(history.where("inherits"))))
-        either = history.selectExpr("explode(array(key, old_key)) AS touched", "*")
-        relevant = lookup(either, keys.toDF("touched"), ["touched"], "left_semi").drop("touched").distinct()
-        rows = final_rows(scratch.keep(relevant), self.replica.read().limit(0), self.replica, scratch)
+        journal, commits = self.journal.read(), self.commits.read()
+        keys = scratch.keep(touched_keys(changes.union(journal.where(inherits()))).select("key").distinct())
+        writing = lookup(journal, keys, ["key"], "left_semi")
+        vacating = lookup(journal.where("old_key IS NOT NULL"), keys.toDF("old_key"), ["old_key"], "left_semi")
+        history = _committed(scratch.keep_if_large(writing.union(vacating).distinct()), commits)
+        rows = self.replay.final_rows(scratch.keep(history), None, scratch)
         return rows.join(keys.toDF(self.table.key), self.table.key, "left_semi")
 
-    def _changes(self, lines: DataFrame) -> DataFrame:
-        return row_changes(changelog.decode(lines), self.replica)
+
+def _committed(changes: DataFrame, commits: DataFrame) -> DataFrame:
+    return lookup(changes, commits, ["xid"], "left_semi")

@@ -1,4 +1,4 @@
-"""Tables kept in the source's commit order, and tables derived from them.
+"""Replicas kept in the source's commit order.
 
 Every stored row remembers the change that decided it, and a deleted key stays as a tombstone. A
 change applies only if it is newer, so late, repeated and reordered files do no harm.
@@ -8,114 +8,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.money import cents, total
 from tallylake.functions.values import TIME, WHOLE
 from tallylake.operators.conform import conform
-from tallylake.operators.skew import lookup
 from tallylake.plans.changes import is_delete, is_valid, latest_in_source_order
-from tallylake.plans.movements import TYPED_MOVEMENT, with_customers
+from tallylake.plans.movements import TYPED_MOVEMENT
 from tallylake.plans.snapshots import read_snapshots
 from tallylake.session import together
-from tallylake.sources.registry import CUSTOMERS, MOVEMENTS
+from tallylake.sources.registry import MOVEMENTS
 from tallylake.storage.keyed_table import DELETED, KeyedTable
 from tallylake.storage.lake import Lake
 from tallylake.streaming.files import drain
 from tallylake.streaming.replica import ChangeFiles, change_stream
 
-_CUSTOMER = StructType().add("cliente_id", WHOLE).add("nome", "string").add("cidade", "string")
-_TOTALS = "cliente_id bigint, movements bigint, total_cents bigint, last_date date"
-_WITH_CUSTOMERS = (
-    "id string, data_movimento date, valor decimal(10,2), cliente_id bigint, "
-    "has_customer boolean, nome string, cidade string"
-)
+# The columns that tell which change decided a row; null for a row of the snapshot.
+POSITION = ("last_seq", "last_landed_at")
 
 
-def ordered_table(lake: Lake, name: str, schema: StructType) -> KeyedTable:
-    """A table keyed by the first column of ``schema``, with the position of each row's last change."""
-    stored = StructType(list(schema)).add("last_seq", WHOLE).add("last_landed_at", TIME)
-    return lake.keyed(name, stored, key=schema.names[:1])
+def ordered_table(lake: Lake, name: str, schema: StructType | str) -> KeyedTable:
+    """A table keyed by the first column of ``schema``, with the ``POSITION`` of each row."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    stored = StructType(list(columns)).add("last_seq", WHOLE).add("last_landed_at", TIME)
+    return lake.keyed(name, stored, key=columns.names[:1])
 
 
-def apply_newer(table: KeyedTable, changes: DataFrame, label: str) -> DataFrame:
-    """Store each key's last valid change unless a later one is stored, and return what was written."""
+def newer_rows(table: KeyedTable, changes: DataFrame) -> DataFrame:
+    """Each key's last valid change as a row to upsert, unless ``table`` holds a later one.
+
+    ``stored`` is the row or tombstone that it replaces, null for a new key.
+    """
     (key,) = table.key
-    deciding = latest_in_source_order(conform(changes, table.schema), key).withColumnsRenamed(
-        {"seq": "last_seq", "landed_at": "last_landed_at"}
+    typed = conform(changes, table.schema)
+    deciding = latest_in_source_order(typed, key).withColumnsRenamed({"seq": "last_seq", "landed_at": "last_landed_at"})
+    stored = table.read(near=typed.select(key), deleted=True)
+    position, stored_position = F.struct(*POSITION), F.struct(*[f"stored.{name}" for name in POSITION])
+    return (
+        deciding.join(stored.select(key, F.struct("*").alias("stored")), key, "left")
+        .where(position > stored_position)
+        .withColumn(DELETED, is_delete())
     )
-    position = F.struct("last_seq", "last_landed_at")
-    stored = table.read(deciding, deleted=True).select(key, position.alias("stored"))
-    newer = deciding.join(stored, key, "left").where(F.isnull("stored") | (position > F.col("stored")))
-    table.upsert(newer.withColumn(DELETED, is_delete()), label)
-    return table.written(label)
 
 
 def replicate_movements(lake: Lake, files: ChangeFiles = ChangeFiles()) -> KeyedTable:
     """Bring the typed movement replica up to date, starting it from the newest snapshot if need be."""
     replica = ordered_table(lake, f"silver.{MOVEMENTS.lake_name}_ordered", TYPED_MOVEMENT)
     if not replica.exists():
-        replica.overwrite(conform(read_snapshots(lake, MOVEMENTS, newest_only=True), TYPED_MOVEMENT))
+        snapshot = read_snapshots(lake, MOVEMENTS, newest_only=True, file_format=files.format)
+        replica.overwrite(conform(snapshot, TYPED_MOVEMENT))
 
     def apply(changes: DataFrame, label: str) -> None:
         quarantine = lake.keyed(f"quarantine.{MOVEMENTS.lake_name}_ordered", changes.schema)
         together(
             lake.spark,
-            lambda: apply_newer(replica, changes, label),
-            lambda: quarantine.append(changes.where(~is_valid("id")), label),
+            lambda: replica.upsert(newer_rows(replica, changes), label),
+            lambda: quarantine.append(changes.where(~is_valid(MOVEMENTS.key)), label),
         )
 
     drain(lake.folder("checkpoints", replica.name), apply, change_stream(lake, MOVEMENTS, files))
     return lake.publish(replica)
-
-
-def update_customer_totals(lake: Lake, files: ChangeFiles = ChangeFiles()) -> KeyedTable:
-    """Bring each customer's count, total and last date of live movements up to date.
-
-    A last date cannot be undone by subtracting, so the customers that a batch takes movements from
-    or gives movements to are summed again. All others are left as stored.
-    """
-    movements = ordered_table(lake, "state.customer_totals_movements", TYPED_MOVEMENT)
-    totals = lake.keyed("gold.customer_totals", _TOTALS, key=["cliente_id"])
-
-    def apply(changes: DataFrame, label: str) -> None:
-        written = apply_newer(movements, changes, label)
-        replaced = movements.read(written, before=label)
-        touched = written.select("cliente_id").union(replaced.select("cliente_id")).dropna().distinct()
-        sums = (
-            lookup(movements.read(), touched, ["cliente_id"], "left_semi")
-            .unionByName(touched, allowMissingColumns=True)
-            .groupBy("cliente_id")
-            .agg(
-                F.count("id").alias("movements"),
-                total(cents("valor")).alias("total_cents"),
-                F.max("data_movimento").alias("last_date"),
-            )
-        )
-        totals.upsert(sums.withColumn(DELETED, F.expr("movements = 0")), label)
-
-    drain(lake.folder("checkpoints", totals.name), apply, change_stream(lake, MOVEMENTS, files))
-    return lake.publish(totals)
-
-
-def update_movements_with_customers(lake: Lake, files: ChangeFiles = ChangeFiles()) -> KeyedTable:
-    """Bring the table of movements with their customer's current name and city up to date.
-
-    A batch rewrites its own movements and those of the customers it changes.
-    """
-    movements = ordered_table(lake, "state.joined_movements", TYPED_MOVEMENT)
-    customers = ordered_table(lake, "state.joined_customers", _CUSTOMER)
-    joined = lake.keyed("gold.movements_with_customers", _WITH_CUSTOMERS, key=["id"])
-
-    def apply(movement_changes: DataFrame, customer_changes: DataFrame, label: str) -> None:
-        moved, renamed = together(
-            lake.spark,
-            lambda: apply_newer(movements, movement_changes, label),
-            lambda: apply_newer(customers, customer_changes, label),
-        )
-        of_renamed = lookup(movements.read(), renamed.select("cliente_id"), ["cliente_id"], "left_semi")
-        live = moved.where(f"NOT {DELETED}").drop(DELETED).union(of_renamed.join(moved, "id", "left_anti").select(movements.schema.names))
-        deleted = moved.where(DELETED).select("id", DELETED)
-        joined.upsert(with_customers(live, customers.read()).unionByName(deleted, allowMissingColumns=True), label)
-
-    streams = [change_stream(lake, table, files) for table in (MOVEMENTS, CUSTOMERS)]
-    drain(lake.folder("checkpoints", joined.name), apply, *streams)
-    return lake.publish(joined)

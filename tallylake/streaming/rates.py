@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import seconds_between
 from tallylake.functions.values import TIME, read_as
-from tallylake.operators.dedupe import unseen, within_span
+from tallylake.operators.incremental import unseen, within_span
 from tallylake.operators.merge import INSERT, OPERATION, UPDATE
 from tallylake.plans.changes import first_deliveries
 from tallylake.sources.registry import SourceTable
@@ -35,7 +35,8 @@ def update_change_rates(lake: Lake, table: SourceTable, files: ChangeFiles = Cha
         arrived = first_deliveries(timed.select(counted.schema.names))
         counted.append(unseen(arrived, within_span(counted.read(), changes, "seq"), ["seq"]), label)
         added = _count(counted.written(label))
-        both = rates.read(added).unionByName(added)
+        so_far = rates.read().join(added, "interval_start", "left_semi")
+        both = so_far.unionByName(added)
         rates.upsert(both.groupBy("interval_start").agg(*[F.sum(name).alias(name) for name in _COUNTS]), label)
 
     drain(lake.folder("checkpoints", rates.name), apply, change_stream(lake, table, files))

@@ -11,6 +11,7 @@ from tallylake.functions.values import TIME, WHOLE, read_as
 from tallylake.operators.conform import text_schema
 from tallylake.operators.merge import effective_changes
 from tallylake.plans.changes import latest_by_time
+from tallylake.plans.routing import change_root
 from tallylake.plans.snapshots import load_newest_snapshot, replica_of
 from tallylake.session import together
 from tallylake.sources.registry import SourceTable
@@ -35,7 +36,8 @@ class ChangeFiles:
 
 
 def change_folder(lake: Lake, table: SourceTable) -> str:
-    return lake.folder("raw", table.database, "cdc", folder_name(table.name))
+    """Where the change files of a table arrive."""
+    return f"{change_root(lake, table.database)}/{folder_name(table.name)}"
 
 
 def change_stream(lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFiles()) -> DataFrame:
@@ -55,7 +57,7 @@ def merge_batch(lake: Lake, table: SourceTable, batch: DataFrame, label: str, in
     quarantine = lake.keyed(f"quarantine.{table.lake_name}_changes", batch.schema)
     key = read_as(table.key, replica.schema[table.key].dataType)
 
-    stored = replica.read(batch.select(key.alias(table.key)).distinct())
+    stored = replica.read(near=batch.select(key.alias(table.key)))
     changes = effective_changes(stored, latest_by_time(batch, table), [table.key], insert_replaces)
     together(
         lake.spark,
