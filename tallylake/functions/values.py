@@ -18,6 +18,7 @@ PLAIN_NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _DAY_AND_TIME = _DAY + r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 
+_NESTED = (T.ArrayType, T.MapType, T.StructType)
 # The written form that text must have to be read as each kind of type.
 _FORMS = (
     (T.IntegralType, r"[+-]?[0-9]+"),
@@ -40,6 +41,10 @@ def read_as(text: Column | str, data_type: T.DataType) -> Column:
     """Database text as ``data_type``. Spaces around a value are dropped; text stays as it is."""
     if isinstance(data_type, T.StringType):
         return as_column(text)
+    if isinstance(data_type, T.BinaryType):
+        return F.unhex(text)
+    if isinstance(data_type, _NESTED):
+        return F.from_json(text, data_type)
     return parse(F.trim(text), data_type)
 
 
@@ -61,9 +66,10 @@ def write_as_text(value: Column, data_type: T.DataType) -> Column:
         return F.date_format(value, "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX")
     if isinstance(data_type, T.BinaryType):
         return F.hex(value)
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
+    if isinstance(data_type, _NESTED):
         return F.to_json(value)
-    return value.cast("string")
+    # Unlike cast, try_cast never writes a decimal with an exponent.
+    return value.try_cast("string")
 
 
 def as_column(column: Column | str) -> Column:

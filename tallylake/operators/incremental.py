@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.values import quoted
 from tallylake.operators.sizes import is_small
-from tallylake.operators.skew import join_on
 
 # The Bloom filter has at most this many rows of two longs, whatever the size of the batch. It lets
 # through about 1% of the other rows for a batch of five million keys, and 20% for twenty million.
@@ -49,9 +48,19 @@ def within_span(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
 
 
 def unseen(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose ``identity`` is not in ``stored``. Null equals null.
+    """One row for each ``identity`` that is in ``rows`` and not in ``stored``. Null equals null.
 
-    Both sides have one row per identity, so there is no skew.
+    Of several rows with one identity, the least by the other columns, in their order, is taken. One
+    aggregate both drops the copies and compares, so there is a single shuffle and no hot group in it.
     """
-    known = narrow(stored.select(*identity), rows.select(*identity))
-    return join_on(rows, known, identity, "left_anti", nulls_match=True)
+    others = [name for name in rows.columns if name not in identity]
+    known = narrow(stored.select(*identity), rows.select(*identity)).withColumn("_known", F.lit(True))
+    # Spark can hash-aggregate a single number or time, but has to sort for a struct.
+    least = [(F.min(F.struct(others))[name] if len(others) > 1 else F.min(name)).alias(name) for name in others]
+    return (
+        rows.unionByName(known, allowMissingColumns=True)
+        .groupBy(*identity)
+        .agg(F.bool_or("_known").alias("_known"), *least)
+        .where("_known IS NULL")
+        .select(rows.columns)
+    )

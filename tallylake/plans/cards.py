@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallylake.functions.dates import month_number, month_of
 from tallylake.functions.money import cents, total
 from tallylake.functions.text import SEPARATOR, due_date, merchant
+from tallylake.operators.incremental import unseen, within_span
 from tallylake.operators.skew import lookup
 from tallylake.plans.ledger import PAYMENT_RECEIVED, card_rows, invoice_payments
 
@@ -17,9 +18,10 @@ from tallylake.plans.ledger import PAYMENT_RECEIVED, card_rows, invoice_payments
 _INSTALLMENT = rf"(?s)\A(.*){SEPARATOR}([0-9]{{1,2}})/([0-9]{{1,2}})\z"
 
 
-def purchases(bronze: DataFrame) -> DataFrame:
-    """The distinct (account_id, date, title, cents) on which money was spent."""
-    return _spending(bronze).select("account_id", "date", "title", "cents").distinct()
+def purchases(bronze: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The distinct (account_id, date, title, cents) on which money was spent, other than those ``known``."""
+    spent = _spending(bronze).select("account_id", "date", "title", "cents")
+    return spent.distinct() if known is None else unseen(spent, within_span(known, spent, "date"), spent.columns)
 
 
 def collapsed_purchases(bronze: DataFrame) -> DataFrame:

@@ -43,20 +43,15 @@ class GrowingSilver:
         self.statements = lake.keyed(SILVER_STATEMENTS + suffix, silver.STATEMENT_SCHEMA)
         self.invoices = lake.keyed(SILVER_INVOICES + suffix, silver.INVOICE_SCHEMA)
 
-    def absorb(self, statement_rows: DataFrame, invoice_rows: DataFrame, label: str) -> list[DataFrame]:
+    def absorb(self, statement_rows: DataFrame, invoice_rows: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
         """Clean new bronze rows, and return the statements and the invoices that silver did not have yet."""
-        statements, invoices = silver.clean_statements(statement_rows), silver.clean_invoices(invoice_rows)
-        return together(
-            self.statements.spark,
-            lambda: append_unseen(self.statements, statements, silver.STATEMENT_IDENTITY, label),
-            lambda: append_unseen(self.invoices, invoices, silver.INVOICE_IDENTITY, label),
+        statements, invoices = self.statements, self.invoices
+        together(
+            statements.spark,
+            lambda: statements.append(silver.clean_statements(statement_rows, known=statements.read()), label),
+            lambda: invoices.append(silver.clean_invoices(invoice_rows, known=invoices.read()), label),
         )
-
-
-def append_unseen(table: KeyedTable, rows: DataFrame, identity: tuple[str, ...], label: str) -> DataFrame:
-    """Append the silver ``rows`` of which ``table`` has no copy, however old, and return them."""
-    table.append(unseen(rows, within_span(table.read(), rows, "data"), identity), label)
-    return table.written(label)
+        return statements.written(label), invoices.written(label)
 
 
 def load_history(lake: Lake, statement_rows: DataFrame, invoice_rows: DataFrame, null_safe: bool = False) -> KeyedTable:

@@ -15,7 +15,7 @@ from tallylake.operators.graph import follow_chains
 from tallylake.operators.merge import DELETE, OPERATION, OPERATIONS
 from tallylake.operators.skew import lookup
 from tallylake.operators.timeline import Timeline, max_before
-from tallylake.sources.changelog import field_of
+from tallylake.sources.changelog import OLD_KEY, ROW, is_unchanged, value_of
 from tallylake.storage.keyed_table import DELETED
 from tallylake.storage.scratch import Scratch
 
@@ -43,15 +43,18 @@ class LogReplay:
         ``key`` is null if it cannot be read, and ``old_key`` is null unless it differs from ``key``.
         ``row`` has an element for each of the table's other columns.
         """
-        key, old_key = (
-            read_as(field_of(fields, self.key.name)["value"], self.key.dataType) for fields in ("fields", "old_key")
-        )
+        tokens = {
+            "key": ROW.token_of(self.key.name),
+            "old_key": OLD_KEY.token_of(self.key.name),
+            "row": F.array([ROW.token_of(field.name) for field in self.values]),
+        }
+        key, old_key = (read_as(value_of(F.col(name)), self.key.dataType) for name in ("key", "old_key"))
         row = F.transform(
-            F.array([field_of("fields", field.name) for field in self.values]),
-            lambda field: F.struct(field["value"], field["unchanged"].eqNullSafe(True)),
+            "row", lambda token: F.struct(value_of(token).alias("value"), is_unchanged(token).alias("unchanged"))
         )
         return (
             decoded.where(F.col(OPERATION).isin(*OPERATIONS))
+            .withColumns(tokens)
             .withColumns({"key": key, "old_key": old_key, "deletes": F.col(OPERATION) == DELETE, "row": row})
             .withColumn("old_key", F.expr("if(old_key != key, old_key, null)"))
         )

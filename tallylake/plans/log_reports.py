@@ -1,6 +1,6 @@
 """What the raw change log says: its fields, transactions, schema changes and changes of key."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.values import WHOLE, read_as
@@ -10,34 +10,29 @@ from tallylake.operators.merge import DELETE, INSERT, OPERATION, OPERATIONS, UPD
 from tallylake.operators.skew import lookup
 from tallylake.operators.timeline import Timeline, min_after
 from tallylake.sources import changelog
-from tallylake.sources.changelog import field_of
+from tallylake.sources.changelog import OLD_KEY, ROW, Fields
 from tallylake.sources.registry import SourceTable
 from tallylake.storage.scratch import Scratch
 
 
 def field_rows(log: DataFrame) -> DataFrame:
     """One row per field of each distinct change; a change without fields gives one, numbered 0."""
+    fields, place = Fields("tokens"), F.col("place")
     return (
         changelog.decode(changelog.distinct_lines(log))
+        .withColumns({fields.column: F.concat(OLD_KEY.column, ROW.column), "row_start": F.size(OLD_KEY.column)})
+        .withColumn("place", F.explode_outer(fields.places()))
         .select(
             "line_no",
+            F.zeroifnull(fields.number(place)).alias("field_no"),
             "xid",
             "source_table",
             OPERATION,
-            F.size("old_key").alias("old_fields"),
-            F.posexplode_outer(F.concat("old_key", "fields")).alias("index", "field"),
-        )
-        .selectExpr(
-            "line_no",
-            "coalesce(index + 1L, 0L) AS field_no",
-            "xid",
-            "source_table",
-            OPERATION,
-            "coalesce(index < old_fields, false) AS old_key",
-            "field.name AS column_name",
-            "field.type AS column_type",
-            "field.value",
-            "coalesce(field.unchanged, false) AS unchanged",
+            F.expr("coalesce(place < row_start, false)").alias("old_key"),
+            fields.name(place).alias("column_name"),
+            fields.type(place).alias("column_type"),
+            changelog.value_of(fields.token(place)).alias("value"),
+            changelog.is_unchanged(fields.token(place)).alias("unchanged"),
         )
     )
 
@@ -93,9 +88,8 @@ def schema_drift(log: DataFrame) -> DataFrame:
 def key_chains(log: DataFrame, table: SourceTable) -> DataFrame:
     """Each committed change of a table's whole-number key, with the id that its chain of changes ends in."""
     scratch = Scratch(log.sparkSession)
-    old_id, new_id = (read_as(field_of(fields, table.key)["value"], WHOLE) for fields in ("old_key", "fields"))
     rekeyings = _committed_changes(log, f"table {table.name}: {UPDATE}: old-key: ")
-    moves = scratch.keep(rekeyings.select("line_no", old_id.alias("old_id"), new_id.alias("new_id")))
+    moves = scratch.keep(_ids(rekeyings, old_id=OLD_KEY.token_of(table.key), new_id=ROW.token_of(table.key)))
 
     # On an id's timeline, a change that arrives at it is followed by the next one that leaves it.
     visits = moves.where("old_id != new_id").selectExpr("*", "stack(2, old_id, true, new_id, false) AS (id, leaves)")
@@ -116,16 +110,14 @@ def stale_references(log: DataFrame, child: SourceTable, parent: SourceTable) ->
     id that was taken over by another parent before the write is not stale.
     """
     scratch = Scratch(log.sparkSession)
-    key, old_key, reference = (
-        read_as(field_of(fields, name)["value"], WHOLE)
-        for fields, name in (("fields", child.key), ("old_key", child.key), ("fields", parent.key))
-    )
-    writes = (
-        _committed_changes(log, f"table {child.name}: ")
-        .where(F.col(OPERATION).isin(*OPERATIONS))
-        .withColumns({"key": key, "old_key": old_key, "id": F.when(F.col(OPERATION) != DELETE, reference)})
-        .selectExpr("line_no", "stack(2, key, id, if(old_key != key, old_key, null), null) AS (key, id)")
+    changes = _ids(
+        _committed_changes(log, f"table {child.name}: ").where(F.col(OPERATION).isin(*OPERATIONS)),
+        key=ROW.token_of(child.key),
+        old_key=OLD_KEY.token_of(child.key),
+        id=F.when(F.col(OPERATION) != DELETE, ROW.token_of(parent.key)),
     )
+    # A deleted row refers to nothing, and neither does the key that a renumbered row leaves behind.
+    writes = changes.selectExpr("line_no", "stack(2, key, id, if(old_key != key, old_key, null), null) AS (key, id)")
     references = last_per_key(writes.where("key IS NOT NULL"), ["key"], ["line_no"]).where("id IS NOT NULL")
     departures = key_chains(log, parent).selectExpr("line_no", "old_id AS id", "struct(line_no, final_id) AS move")
     entries = scratch.keep_if_large(references.unionByName(departures, allowMissingColumns=True))
@@ -142,3 +134,9 @@ def _committed_changes(log: DataFrame, prefix: str) -> DataFrame:
     chosen = log.where(changelog.starts_with(prefix))
     committed = changelog.committed_transactions(log)
     return changelog.decode(lookup(changelog.distinct_lines(chosen), committed, ["xid"], "left_semi", like=chosen))
+
+
+def _ids(changes: DataFrame, **tokens: Column) -> DataFrame:
+    """``line_no``, and each named value token read as a whole number."""
+    numbers = [read_as(changelog.value_of(F.col(name)), WHOLE).alias(name) for name in tokens]
+    return changes.withColumns(tokens).select("line_no", *numbers)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.text import merchant, name_key
 from tallylake.operators.graph import connected_components
-from tallylake.operators.incremental import narrow, unseen, within_span
+from tallylake.operators.incremental import narrow
 from tallylake.operators.similarity import one_edit_links
 from tallylake.operators.skew import lookup
 from tallylake.plans.cards import purchases
@@ -31,8 +31,7 @@ def update_directory(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
     counted = lake.keyed("silver.card_purchases", _PURCHASE_SCHEMA)
     directory = lake.keyed("gold.merchants", _DIRECTORY_SCHEMA, key=["merchant"])
 
-    arrived = purchases(bronze)
-    counted.append(unseen(arrived, within_span(counted.read(), arrived, "date"), arrived.columns), label)
+    counted.append(purchases(bronze, known=counted.read()), label)
     touched = _with_merchant(counted.written(label)).select("merchant").distinct()
     figures = _figures(narrow(_with_merchant(counted.read()), touched)).join(touched, "merchant")
 

@@ -1,6 +1,6 @@
 """Turning what a capture process delivers, a mixed log or single JSON files, into change files per table."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from tallylake.functions.values import WHOLE, quoted
 from tallylake.operators.merge import DELETE, INSERT, OPERATION
 from tallylake.session import together
 from tallylake.sources import changelog
+from tallylake.sources.changelog import OLD_KEY, ROW, Fields
 from tallylake.storage.datasets import data_columns, write_by_table
 from tallylake.storage.lake import Lake
 
@@ -34,22 +35,28 @@ def route(lake: Lake, database: str, log: DataFrame, label: str) -> dict[str, Da
     keeps the old row. ``unchanged`` lists the columns whose value the log left out.
     """
 
-    def change(operation: Column, fields: str) -> Column:
-        return F.struct(operation.alias(OPERATION), F.col(fields).alias("fields"))
+    def change(operation: Column, fields: Fields) -> Column:
+        return F.struct(operation.alias(OPERATION), F.col(fields.column).alias("tokens"))
 
-    parts = F.when(F.size("old_key") == 0, F.array(change(F.col(OPERATION), "fields"))).otherwise(
-        F.array(change(F.lit(DELETE), "old_key"), change(F.lit(INSERT), "fields"))
+    def of_each_field(part: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.transform(routed.places(), part), F.array())
+
+    routed = Fields("tokens")
+    changes = F.when(F.size(OLD_KEY.column) == 0, F.array(change(F.col(OPERATION), ROW))).otherwise(
+        F.array(change(F.lit(DELETE), OLD_KEY), change(F.lit(INSERT), ROW))
     )
+    values = of_each_field(lambda place: changelog.value_of(routed.token(place)))
+    unchanged = of_each_field(lambda place: F.when(changelog.is_unchanged(routed.token(place)), routed.name(place)))
     rows = (
         changelog.decode(changelog.distinct_lines(log))
-        .select("source_table", "line_no", "xid", F.inline(parts))
-        .selectExpr(
+        .select("source_table", "line_no", "xid", F.inline(changes))
+        .select(
             "source_table",
             "line_no",
             "xid",
-            "filter(fields, field -> field.unchanged).name AS unchanged",
-            f"array_append(fields.name, '{OPERATION}') AS names",
-            f"array_append(fields.value, {OPERATION}) AS values",
+            F.array_compact(unchanged).alias("unchanged"),
+            F.array_append(of_each_field(routed.name), OPERATION).alias("names"),
+            F.array_append(values, F.col(OPERATION)).alias("values"),
         )
     )
     datasets, _ = together(

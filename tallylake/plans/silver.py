@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.text import due_date, merchant, other_party
 from tallylake.functions.values import day_first_date
+from tallylake.operators.incremental import unseen, within_span
 
 # The labels of the ledger, for the source of a row and for its direction.
 BANK, CARD = "Debito", "Credito"
@@ -27,16 +28,15 @@ STATEMENT_SCHEMA = f"account_id bigint, identificador string, {_SHARED}"
 INVOICE_SCHEMA = f"account_id bigint, {_SHARED}"
 
 
-def clean_statements(bronze: DataFrame, with_first_landing: bool = False) -> DataFrame:
+def clean_statements(bronze: DataFrame, known: DataFrame | None = None, with_first_landing: bool = False) -> DataFrame:
     """One silver row per bank transaction, however many exports repeat it.
 
-    ``with_first_landing`` adds ``first_landed_at``, the arrival of its earliest copy.
+    Transactions among the silver rows ``known`` are left out. ``with_first_landing`` adds
+    ``first_landed_at``, the arrival of a transaction's earliest copy.
     """
-    dated = bronze.withColumn("data", day_first_date("data"))
-    if with_first_landing:
-        unique = dated.groupBy(*STATEMENT_IDENTITY).agg(F.min("landed_at").alias("first_landed_at"))
-    else:
-        unique = dated.select(*STATEMENT_IDENTITY).distinct()
+    landing = [F.col("landed_at").alias("first_landed_at")] if with_first_landing else []
+    dated = bronze.withColumn("data", day_first_date("data")).select(*STATEMENT_IDENTITY, *landing)
+    unique = _without_copies(dated, known, STATEMENT_IDENTITY)
     return unique.select(
         "account_id",
         "identificador",
@@ -51,19 +51,21 @@ def clean_statements(bronze: DataFrame, with_first_landing: bool = False) -> Dat
     )
 
 
-def clean_invoices(bronze: DataFrame) -> DataFrame:
+def clean_invoices(bronze: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One silver row per distinct charge of an invoice, with the sign of the ledger.
 
-    Invoices have no transaction ids, so two equal purchases on one day become one row.
+    Invoices have no transaction ids, so two equal purchases on one day become one row. Charges among the
+    silver rows ``known`` are left out.
     """
-    unique = bronze.select(
+    charges = bronze.select(
         "account_id",
         F.col("date").alias("data"),
         due_date("arquivo_origem").alias("data_pgto"),
         F.col("title").alias("descricao"),
         # Subtracting, unlike negating, leaves no negative zero.
         (0.0 - F.col("amount")).alias("valor"),
-    ).distinct()
+    )
+    unique = _without_copies(charges, known, INVOICE_IDENTITY)
     return unique.select(
         "account_id",
         "data",
@@ -74,3 +76,11 @@ def clean_invoices(bronze: DataFrame) -> DataFrame:
         "valor",
         merchant("descricao").alias("entidade"),
     )
+
+
+def _without_copies(rows: DataFrame, known: DataFrame | None, identity: tuple[str, ...]) -> DataFrame:
+    """One row per ``identity`` that is not ``known``, with the least value of any other column."""
+    if known is not None:
+        return unseen(rows, within_span(known, rows, "data"), identity)
+    least = [F.min(name).alias(name) for name in rows.columns if name not in identity]
+    return rows.groupBy(*identity).agg(*least) if least else rows.distinct()

@@ -138,9 +138,9 @@ WITH fields AS (
     SELECT line_no, operacao, max(number) FILTER (column_name = 'id' AND NOT old_key) AS id,
         max(number) FILTER (column_name = 'id' AND old_key) AS former_id,
         max(number) FILTER (column_name = 'cliente_id' AND NOT old_key) AS written_id
-    FROM fields GROUP BY 1, 2
+    FROM fields GROUP BY 1, 2 HAVING id IS NOT NULL
 ), live AS (
-    SELECT * FROM writes AS w WHERE id IS NOT NULL AND operacao <> 'DELETE'
+    SELECT * FROM writes AS w WHERE operacao <> 'DELETE'
         AND NOT EXISTS (SELECT 1 FROM writes AS later WHERE later.id = w.id AND later.line_no > w.line_no)
         AND NOT EXISTS (SELECT 1 FROM writes AS later WHERE later.former_id = w.id AND later.line_no > w.line_no)
 )

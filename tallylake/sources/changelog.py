@@ -10,6 +10,8 @@ A line is first checked as a whole and then cut into names, types and values in
 negative numbers cannot shift later values, and nothing inside quotes is taken for structure.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,60 @@ LOG_SCHEMA = "line_no bigint, lsn string, xid bigint, data string"
 # What makes two deliveries the same line.
 LINE_IDENTITY = ("lsn", "xid", "data")
 
-# Possessive quantifiers keep matching linear, and off the stack, for values of any length.
-_NAME = r'(?:[A-Za-z0-9_]++|"(?:[^"]++|"")*+")'
-_TYPE = r"\[[^\[\]]*+(?:\[\])?\]"
-_VALUE = r""":(?:'(?:[^']++|'')*+'|[^\s'"]++)"""
+# Atomic groups keep matching linear, and off the stack, for values of any length. Quoted text with
+# doubled quotes in it is matched as several quoted pieces side by side.
+_NAME = r'(?>\w+|(?>"[^"]*")++)'
+_TYPE = r"\[(?>[^\[\]]*)(?:\[\])?\]"
+_VALUE = r""":(?>(?>'[^']*')++|[^\s'"]+)"""
 _FIELDS = rf"{_NAME}{_TYPE}{_VALUE}(?: {_NAME}{_TYPE}{_VALUE})*+"
 _HEAD = r"\Atable (\S+): ([A-Z]+): "
 _OLD_KEY = rf"old-key: ({_FIELDS}) new-tuple: "
 _CHANGE = rf"(?s){_HEAD}(?:(?:{_OLD_KEY})?{_FIELDS}|\(.*\))\z"
 
-_NULL = "null"
-_UNCHANGED = "unchanged-toast-datum"
+_TOKENS_PER_FIELD = 3
+# The value tokens that stand for no value, and for a large value that the change left as it was.
+_NULL, _UNCHANGED = ":null", ":unchanged-toast-datum"
+
+
+@dataclass(frozen=True)
+class Fields:
+    """The fields of a change, held in ``column`` as an array of tokens: 'name', '[type]', ':value', 'name', ...
+
+    A field's place is the index of its name. Tokens are only unquoted when they are asked for.
+    """
+
+    column: str
+
+    def places(self) -> Column:
+        """The places of all fields, or null if there are none."""
+        size = F.size(self.column)
+        return F.when(size > 0, F.sequence(F.lit(0), size - 1, F.lit(_TOKENS_PER_FIELD)))
+
+    def number(self, place: Column) -> Column:
+        """Which field of the change the one at ``place`` is, counted from 1."""
+        return F.floor(place / _TOKENS_PER_FIELD) + 1
+
+    def name(self, place: Column) -> Column:
+        """The column name of the field at ``place``."""
+        return _unquoted(F.get(self.column, place), '"')
+
+    def type(self, place: Column) -> Column:
+        """The database type of the field at ``place``."""
+        return _inside(F.get(self.column, place + 1))
+
+    def token(self, place: Column) -> Column:
+        """The value token of the field at ``place``."""
+        return F.get(self.column, place + 2)
+
+    def token_of(self, name: str) -> Column:
+        """The value token of the last field called ``name``, or null."""
+        spellings = [name, '"' + name.replace('"', '""') + '"']
+        from_end = F.least(*[F.nullifzero(F.array_position(F.reverse(self.column), text)) for text in spellings])
+        return self.token(F.size(self.column) - from_end.cast("int"))
+
+
+# The two arrays that ``decode`` adds: the key that a row had before, if it changed, and the row's fields.
+OLD_KEY, ROW = Fields("old_key_tokens"), Fields("row_tokens")
 
 
 def starts_with(prefix: str) -> Column:
@@ -76,45 +121,31 @@ def malformed_lines(log: DataFrame) -> DataFrame:
 
 
 def decode(lines: DataFrame) -> DataFrame:
-    """The well-formed changes among ``lines``, with source_table, operacao, old_key and fields.
+    """The well-formed changes among ``lines``, with source_table, operacao, ``OLD_KEY`` and ``ROW``.
 
-    The last two are arrays of (name, type, value, unchanged). ``old_key`` is empty unless the key
-    changed, and both are empty if the body is only a note.
+    Both arrays are empty if the body is only a note.
     """
     old_key = F.regexp_extract("data", _HEAD + _OLD_KEY, 3)
-    new_row = F.regexp_replace("data", rf"(?s){_HEAD}(?:{_OLD_KEY}|\(.*)?", "")
-    parts = {
-        "source_table": source_table(),
-        "operacao": operation(),
-        "old_key": _tokens(old_key),
-        "fields": _tokens(new_row),
-    }
-    tokenized = lines.where(is_well_formed()).withColumns(parts)
-    return tokenized.withColumns({"old_key": _fields("old_key"), "fields": _fields("fields")})
-
-
-def field_of(fields: str, name: str) -> Column:
-    """The last field called ``name`` in an array of fields, or null."""
-    return F.try_element_at(F.filter(fields, lambda field: field["name"] == name), F.lit(-1))
-
-
-def _tokens(fields: Column) -> Column:
-    """'name', '[type]' and ':value' of each field in turn."""
-    return F.regexp_extract_all(fields, F.lit(f"{_NAME}|{_TYPE}|{_VALUE}"), 0)
-
-
-def _fields(tokens: str) -> Column:
-    def field(_: Column, place: Column) -> Column:
-        name, kind, value = (F.get(tokens, 3 * place + offset) for offset in range(3))
-        is_given = ~value.isin(f":{_NULL}", f":{_UNCHANGED}")
-        return F.struct(
-            _unquoted(name, '"').alias("name"),
-            _inside(kind).alias("type"),
-            F.when(is_given, _unquoted(F.substr(value, F.lit(2)), "'")).alias("value"),
-            (value == f":{_UNCHANGED}").alias("unchanged"),
-        )
-
-    return F.transform(F.array_repeat(F.lit(0), (F.size(tokens) / 3).cast("int")), field)
+    row = F.regexp_replace("data", rf"(?s){_HEAD}(?:{_OLD_KEY}|\(.*)?", "")
+    token = F.lit(f"{_NAME}|{_TYPE}|{_VALUE}")
+    return lines.where(is_well_formed()).withColumns(
+        {
+            "source_table": source_table(),
+            "operacao": operation(),
+            OLD_KEY.column: F.regexp_extract_all(old_key, token, 0),
+            ROW.column: F.regexp_extract_all(row, token, 0),
+        }
+    )
+
+
+def value_of(token: Column) -> Column:
+    """The text that a value token holds; null for a null, an unchanged and an absent value."""
+    return F.when(~token.isin(_NULL, _UNCHANGED), _unquoted(F.substr(token, F.lit(2)), "'"))
+
+
+def is_unchanged(token: Column) -> Column:
+    """Whether a value token says that the row keeps its old value. Never null."""
+    return token.eqNullSafe(_UNCHANGED)
 
 
 def _unquoted(text: Column, quote: str) -> Column:

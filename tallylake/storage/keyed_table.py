@@ -12,6 +12,7 @@ again after a crash takes effect once. A table has one writer at a time and any
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,7 +60,19 @@ class KeyedTable:
         self.key = list(key)
         self._markers = Folder(spark, f"{path}/_commits")
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, name: str, path: str) -> "KeyedTable | None":
+        """The table that lies in ``path``, with the columns and key it was written with, if there is one."""
+        commits = Folder(spark, f"{path}/_commits").names()
+        if not commits:
+            return None
+        stored = spark.read.parquet(f"{path}/{commits[-1]}").schema
+        schema = StructType([field for field in stored if field.name not in (DELETED, _REPLACES, _VERSION)])
+        key = [unquote(entry.removeprefix("column=")) for entry in Folder(spark, f"{path}/_key").names()]
+        return cls(spark, name, path, schema, key)
+
     def exists(self) -> bool:
+        """Whether anything was ever committed."""
         return bool(self._history())
 
     def labels(self) -> list[str]:
@@ -171,6 +184,9 @@ class KeyedTable:
         history = self._history()
         if any(commit.label == label for commit in history):
             return
+        if not history:
+            for name in self.key:
+                Folder(self.spark, f"{self.path}/_key/column={quote(name, safe='')}").create()
         version = len(history)
         commit = _Commit(version, 0 if whole else version, label, uuid4().hex[:8])
         self._write(rows.withColumn(_VERSION, F.expr(f"{version}L")), commit)

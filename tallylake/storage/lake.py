@@ -58,13 +58,15 @@ class Lake:
         A table that another application wrote, and that this catalog has not heard of, is read
         from its folder.
         """
+        if keyed := KeyedTable.found_at(self.spark, name, self.path(name)):
+            return keyed.read()
         table = self.catalog_name(name)
-        if not self.spark.catalog.tableExists(table):
-            if not Folder(self.spark, self.path(name)).has("_SUCCESS"):
-                raise LookupError(f"the lake at {self.root} has no table {name}")
+        if self.spark.catalog.tableExists(table):
+            self.spark.catalog.refreshTable(table)
+            return self.spark.table(table)
+        if Folder(self.spark, self.path(name)).has("_SUCCESS"):
             return self.spark.read.parquet(self.path(name))
-        self.spark.catalog.refreshTable(table)
-        return self.spark.table(table)
+        raise LookupError(f"the lake at {self.root} has no table {name}")
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table, all its partitions included, and return it as written."""
@@ -91,7 +93,7 @@ class Lake:
         return KeyedTable(self.spark, name, self.path(name), schema, key)
 
     def publish(self, table: KeyedTable) -> KeyedTable:
-        """Let SQL and ``read`` see a keyed table by its name, as it is committed now."""
+        """Let SQL see a keyed table by its name, as a view of what is committed now."""
         if table.exists():
             self._create_layer(table.name)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(table.name)} AS {table.as_sql()}")

@@ -7,7 +7,7 @@ from tallylake.operators.incremental import narrow
 from tallylake.operators.skew import join_on, lookup
 from tallylake.plans import ledger, silver
 from tallylake.plans.landing import raw_folder
-from tallylake.plans.live_ledger import GrowingBronze, GrowingSilver, append_unseen
+from tallylake.plans.live_ledger import GrowingBronze, GrowingSilver
 from tallylake.plans.medallion import GOLD_LEDGER, SILVER_STATEMENTS
 from tallylake.sources.feeds import Feed, export_lines, with_account
 from tallylake.sources.files import split_lines
@@ -46,8 +46,7 @@ def clean_arriving_statements(lake: Lake, statement_rows: DataFrame) -> KeyedTab
     table = lake.keyed(f"{SILVER_STATEMENTS}_arrivals", f"{silver.STATEMENT_SCHEMA}, first_landed_at timestamp_ntz")
 
     def apply(batch: DataFrame, label: str) -> None:
-        cleaned = silver.clean_statements(batch, with_first_landing=True)
-        append_unseen(table, cleaned, silver.STATEMENT_IDENTITY, label)
+        table.append(silver.clean_statements(batch, known=table.read(), with_first_landing=True), label)
 
     drain(lake.folder("checkpoints", table.name), apply, statement_rows)
     return lake.publish(table)

@@ -59,9 +59,9 @@ class LogReplica:
             self.replica.upsert(self._rows_after(scratch.keep(due), scratch), label)
 
     def _new_changes(self, log: DataFrame, journal: DataFrame) -> DataFrame:
-        lines = changelog.distinct_lines(log.where(changelog.is_table_line(self.table.name)))
-        digested = lines.withColumn("digest", F.unhex(F.sha2("data", 256)))
-        return unseen(self.replay.row_changes(changelog.decode(digested)), journal, ["lsn", "xid", "digest"])
+        lines = log.where(changelog.is_table_line(self.table.name))
+        digested = lines.select("lsn", "xid", F.unhex(F.sha2("data", 256)).alias("digest"), "line_no", "data")
+        return self.replay.row_changes(changelog.decode(unseen(digested, journal, ["lsn", "xid", "digest"])))
 
     def _rows_after(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
         key = self.table.key

@@ -7,7 +7,6 @@ from tallylake.functions.dates import seconds_between
 from tallylake.functions.values import TIME, read_as
 from tallylake.operators.incremental import unseen, within_span
 from tallylake.operators.merge import INSERT, OPERATION, UPDATE
-from tallylake.plans.changes import first_deliveries
 from tallylake.sources.registry import SourceTable
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
@@ -31,8 +30,7 @@ def update_change_rates(lake: Lake, table: SourceTable, files: ChangeFiles = Cha
     rates = lake.keyed(f"gold.{table.lake_name}_rates", _RATES, key=["interval_start"])
 
     def apply(changes: DataFrame, label: str) -> None:
-        timed = changes.withColumn("written_at", read_as(table.time_column, TIME))
-        arrived = first_deliveries(timed.select(counted.schema.names))
+        arrived = changes.select("seq", "landed_at", read_as(table.time_column, TIME).alias("written_at"), OPERATION)
         counted.append(unseen(arrived, within_span(counted.read(), changes, "seq"), ["seq"]), label)
         added = _count(counted.written(label))
         so_far = rates.read().join(added, "interval_start", "left_semi")

@@ -76,7 +76,10 @@ def tables(seed: int) -> dict[str, list[tuple]]:
             (pick(ACCOUNTS), pick(MERCHANTS), pick(["food", "food", "rides", None]), _landing(random))
             for _ in range(40)
         ],
-        "customer_snapshots": _snapshots(random, WHOLES, customer),
+        # Only the newest extract has unreadable ids, so that the others can show who is certainly missing.
+        "customer_snapshots": [
+            row for row in _snapshots(random, WHOLES, customer) if row[0] not in WHOLES[-5:] or row[-1] == EXTRACTS[-1]
+        ],
         "movement_snapshots": _snapshots(random, ids, movement),
         "customer_changes": _changes(random, WHOLES, customer, 90),
         "movement_changes": _changes(random, ids, movement, 200),

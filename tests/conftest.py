@@ -23,7 +23,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
-        # Tiny inputs never repay the optimizing compiler's work.
+        # Tiny inputs never repay generating and optimizing code for them.
+        "spark.sql.codegen.wholeStage": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("local[*]", settings)

@@ -11,13 +11,9 @@ from tests.compare import assert_matches_sql, connect
 from tests.support import AS_IF_LARGE, session_with
 
 SETTINGS = {
-    "tiny": {},
-    "awkward": {
-        **AS_IF_LARGE,
-        "spark.sql.session.timeZone": "America/New_York",
-        "spark.sql.codegen.wholeStage": "false",
-    },
-    "empty": {"spark.sql.codegen.wholeStage": "false"},
+    "tiny": {"spark.sql.codegen.wholeStage": "true"},
+    "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty": {},
 }
 
 
