@@ -9,6 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.incremental import narrow
 from tallylake.operators.skew import lookup
 from tallylake.storage.scratch import Scratch
 
@@ -38,22 +39,24 @@ def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For each node of ``links`` (node, next, value): the ``value`` at the end of its chain.
 
     ``next`` is another node, or null at the end; there are no cycles. ``hops`` counts the nodes on
-    the way, and further columns pass through. Each pass makes every node jump to where its next
-    node has got, so the number of passes is logarithmic in the longest chain.
+    the way, and further columns pass through. In each pass the unfinished nodes jump to where their
+    next nodes have got, so the number of passes is logarithmic in the longest chain.
     """
     under_way = F.isnotnull("next")
-    reached, remaining = scratch.keep_and_count(links.withColumn("hops", F.expr("1L")), under_way)
+    jump = {
+        "next": F.col("_ahead.next"),
+        "value": F.when(under_way, F.col("_ahead.value")).otherwise(F.col("value")),
+        "hops": F.col("hops") + F.zeroifnull("_ahead.hops"),
+    }
+    latest, remaining = scratch.keep_and_count(links.withColumn("hops", F.expr("1L")), under_way)
+    finished = latest.where(~under_way)
     while remaining:
-        ahead = reached.selectExpr("node AS next", "struct(next, value, hops) AS _ahead")
-        jumped = lookup(reached, ahead, ["next"]).withColumns(
-            {
-                "next": F.col("_ahead.next"),
-                "value": F.when(under_way, F.col("_ahead.value")).otherwise(F.col("value")),
-                "hops": F.col("hops") + F.coalesce("_ahead.hops", F.lit(0)),
-            }
-        )
-        reached, remaining = scratch.keep_and_count(jumped.drop("_ahead"), under_way)
-    return reached.drop("next")
+        unfinished = latest.where(under_way)
+        ahead = finished.union(unfinished).selectExpr("node AS next", "struct(next, value, hops) AS _ahead")
+        jumped = lookup(unfinished, ahead, ["next"]).withColumns(jump).drop("_ahead")
+        latest, remaining = scratch.keep_and_count(jumped, under_way)
+        finished = finished.union(latest.where(~under_way))
+    return finished.drop("next")
 
 
 def earliest_arrivals(edges: DataFrame, origins: DataFrame, scratch: Scratch) -> DataFrame:
@@ -69,8 +72,9 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, scratch: Scratch) ->
     for hops in count(1):
         if not remaining:
             return reached.drop("improved")
+        frontier = reached.where(improved).select("node", "arrival")
         steps = (
-            lookup(edges, reached.where(improved).select("node", "arrival"), ["node"], "inner")
+            lookup(narrow(edges, frontier.select("node")), frontier, ["node"], "inner", like=edges)
             .where("departs >= arrival")
             .selectExpr("target AS node", "arrives AS arrival", f"{hops}L AS hops")
         )

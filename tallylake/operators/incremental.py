@@ -12,10 +12,6 @@ from tallylake.operators.sizes import is_small
 # through about 1% of the other rows for a batch of five million keys, and 20% for twenty million.
 FILTER_WORDS = 2**20
 
-# A hash picks one word of the filter, and three bits in it.
-_WORD = f"pmod(shiftright(_hash, 18), {FILTER_WORDS})"
-_BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (0, 6, 12))
-
 
 def narrow(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``stored`` that equal a row of ``wanted`` in its columns, and a few others.
@@ -25,14 +21,17 @@ def narrow(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     if is_small(stored):
         return stored
-    digest = F.xxhash64(*[F.col(quoted(name)).cast(stored.schema[name].dataType) for name in wanted.columns])
+    digest = f"xxhash64({', '.join(map(quoted, wanted.columns))})"
+    # A row's hash picks one word of the filter, and three bits in it.
+    word = f"pmod(shiftright({digest}, 18), {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12))
     words = (
-        wanted.select(digest.alias("_hash"))
-        .groupBy(F.expr(_WORD).alias("_word"))
-        .agg(F.bit_or(F.expr(_BITS)).alias("_bits"))
+        wanted.withColumns({name: F.col(quoted(name)).cast(stored.schema[name].dataType) for name in wanted.columns})
+        .groupBy(F.expr(word).alias("_word"))
+        .agg(F.bit_or(F.expr(bits)).alias("_bits"))
     )
-    is_listed = F.expr(f"_word = {_WORD} AND (~_bits & ({_BITS})) = 0")
-    return stored.withColumn("_hash", digest).join(F.broadcast(words), is_listed).drop("_hash", "_word", "_bits")
+    # Were this an inner join, Spark would move a later semi or anti join, and its shuffle, ahead of it.
+    return stored.join(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), "left_semi")
 
 
 def within_span(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:

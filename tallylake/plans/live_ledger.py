@@ -5,7 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from tallylake.operators.incremental import unseen, within_span
+from tallylake.operators.incremental import narrow, unseen
 from tallylake.operators.skew import lookup
 from tallylake.plans import ledger, silver
 from tallylake.plans.medallion import GOLD_LEDGER, SILVER_INVOICES, SILVER_STATEMENTS
@@ -78,7 +78,8 @@ def refresh(lake: Lake, exports: DataFrame, null_safe: bool = False) -> KeyedTab
 
     finished = set(_gold(lake).labels())
     for label in [label for label in landed.labels() if label not in finished]:
-        files = exports.join(landed.written(label), "file_path", "left_semi")
+        paths = landed.written(label)
+        files = narrow(exports, paths).join(paths, "file_path", "left_semi")
         landings = [
             partial(GrowingBronze(lake, feed, LIVE).absorb, export_lines(files, feed), label)
             for feed in (STATEMENTS, INVOICES)
@@ -110,7 +111,7 @@ def _recompute_accounts(
         touched = new_statements.select("account_id").union(new_invoices.select("account_id"))
         accounts = scratch.keep_if_large(touched.distinct())
         statements, invoices = (
-            scratch.keep_if_large(lookup(table.read(), accounts, ["account_id"], "left_semi"))
+            scratch.keep_if_large(lookup(table.read(near=accounts), accounts, ["account_id"], "left_semi"))
             for table in (cleaned.statements, cleaned.invoices)
         )
         gold.replace(accounts, ledger.unify(statements, invoices, null_safe), label)

@@ -85,11 +85,10 @@ class StreamedLedger:
     def _new_matches(self, statements: DataFrame, invoices: DataFrame) -> DataFrame:
         """The matched payments not known yet. They lie in months to which the batch adds a payment or card row."""
         months = ledger.invoice_payments(statements).select(_ACCOUNT_MONTH).union(ledger.invoice_months(invoices))
-        accounts = months.select("account_id")
         payments = ledger.invoice_payments(self.silver.statements.read())
-        invoiced = ledger.invoice_months(self.silver.invoices.read(near=accounts))
+        invoiced = narrow(ledger.invoice_months(self.silver.invoices.read()), months)
         matched = lookup(narrow(payments, months), invoiced, _ACCOUNT_MONTH, "left_semi", like=payments)
-        known = self.matches.read(near=accounts)
+        known = self.matches.read(near=months.select("account_id"))
         return join_on(matched.select(known.columns).distinct(), known, known.columns, "left_anti", nulls_match=True)
 
     def _withdrawn(self, label: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.incremental import narrow
 from tallylake.operators.sizes import BROADCAST_SETTING, TASK_SIZE_SETTING, fits_broadcast, is_small
 from tallylake.operators.skew import HotKeys, lookup
 from tallylake.operators.timeline import Timeline, sum_before
@@ -69,6 +70,13 @@ def test_only_a_side_within_the_threshold_is_broadcast(spark):
     assert "Broadcast" not in plan_of(lookup(many, many, ["id"]))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti", "inner"])
+def test_a_stored_table_is_narrowed_before_it_is_shuffled(cluster, how):
+    narrowed = narrow(cluster.range(ROWS), cluster.range(10))
+    joins = re.findall(r"(\w+)Join", plan_of(narrowed.join(cluster.range(ROWS), "id", how)))
+    assert joins == ["SortMerge", "BroadcastHash"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
