@@ -5,6 +5,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -15,16 +16,23 @@ from tallylake.sources import jdbc
 from tallylake.sources.api_pages import read_pages
 from tallylake.sources.feeds import INVOICES, STATEMENTS, Feed
 from tallylake.sources.inputs import SCHEMAS
-from tallylake.sources.registry import SourceTable
+from tallylake.sources.registry import MOVEMENTS, SourceTable
 from tallylake.sources.snapshots import export_snapshot
 from tallylake.storage.lake import Lake
-from tallylake.streaming import capture, replica
-from tallylake.streaming.ledger import land_arriving
+from tallylake.streaming import capture, customers, ordered, rates, replica
+from tallylake.streaming.ledger import follow_exports, land_arriving
 from tallylake.streaming.log_replica import LogReplica
 
 # The environment variables that hold the login to a source database, which keeps it out of process lists.
 _LOGIN_VARIABLES = {"user": "TALLYLAKE_JDBC_USER", "password": "TALLYLAKE_JDBC_PASSWORD"}
 
+_FOLLOWED = {
+    "ledger": follow_exports,
+    "customer-totals": customers.update_customer_totals,
+    "movements-with-customers": customers.update_movements_with_customers,
+    "change-rates": partial(rates.update_change_rates, table=MOVEMENTS),
+}
+
 Arguments = argparse.Namespace
 
 
@@ -94,7 +102,10 @@ def replicate(arguments: Arguments) -> None:
     """Load a table's newest snapshot if it has no replica yet, else merge its waiting change files."""
     files = replica.ChangeFiles(arguments.format, not arguments.typed, arguments.max_batch_bytes)
     table = replace(_source_table(arguments), time_column=arguments.time_column)
-    replica.replicate(_lake(arguments), table, files, arguments.insert_replaces)
+    if arguments.in_source_order:
+        ordered.replicate_in_order(_lake(arguments), table, files)
+    else:
+        replica.replicate(_lake(arguments), table, files, arguments.insert_replaces)
 
 
 def replicate_log(arguments: Arguments) -> None:
@@ -109,6 +120,11 @@ def route(arguments: Arguments) -> None:
     capture.merge_arriving_documents(lake, arguments.database, arguments.max_batch_bytes)
 
 
+def follow(arguments: Arguments) -> None:
+    """Bring a gold table up to date with the files that have arrived since the last run."""
+    _FOLLOWED[arguments.table](_lake(arguments))
+
+
 def query(arguments: Arguments) -> None:
     """Run a query over a folder of input tables, and show or write its result."""
     result = QUERIES[arguments.name](_session(), arguments.data_dir)
@@ -180,10 +196,13 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--time-column", default=SourceTable.time_column, help="the time of a row's last write")
     options.add_argument("--format", default="parquet", help="the format of snapshots and change files")
     options.add_argument("--typed", action="store_true", help="change files have the registered types, not text")
-    options.add_argument("--insert-replaces", action="store_true", help="let an INSERT overwrite a stored row")
+    rules = options.add_mutually_exclusive_group()
+    rules.add_argument("--insert-replaces", action="store_true", help="let an INSERT overwrite a stored row")
+    rules.add_argument("--in-source-order", action="store_true", help="keep <table>_ordered, safe from late files")
 
     add(replicate_log, in_lake, of_database, of_table, batched)
     add(route, in_lake, of_database, batched)
+    add(follow, in_lake).add_argument("table", choices=_FOLLOWED)
 
     options = add(query)
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of those that list-queries shows")

@@ -82,6 +82,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """``text`` as an SQL literal, for the places where a statement takes no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _form_of(data_type: T.DataType) -> str:
     for kind, form in _FORMS:
         if isinstance(data_type, kind):

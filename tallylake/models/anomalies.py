@@ -1,110 +1,118 @@
 """Days on which an account departs from its usual behavior.
 
-A day is described by a few signals. For each account and signal, the usual level is the median of
-its logarithm over the days that have it, and the spread comes from the quartiles, so the very days
-being looked for hardly move either. An account with few days leans on the typical account instead.
+A day is described by signals: its number of entries, its money in and out by bank and by card, and its
+bank money by kind of transaction, since a sum that is usual as a salary may be unheard of as a transfer.
+For each account and signal, the usual level is the median of its logarithm over the days that have it,
+and the spread comes from the quartiles, so the very days being looked for hardly move either. An account
+with few such days leans on the typical account instead.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.money import cents
+from tallylake.functions.money import cents, total
+from tallylake.functions.text import SEPARATOR
+from tallylake.operators.skew import lookup
 from tallylake.plans.ledger import INVOICE_PAYMENT, card_rows
-from tallylake.plans.silver import BANK, CARD
+from tallylake.plans.silver import BANK
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
 
 PROFILES = "models.account_profiles"
 
-REVIEW_SCORE = 3.5
-# The typical account counts as much as this many days of an account's own.
-_PRIOR_DAYS = 5
+FLAG_SCORE = 3.5
+# The typical account counts as this many of an account's own days. Accounts differ more in level than in spread.
+_PRIOR_DAYS = {"level": 1, "spread": 10}
+# Fewer days than this say too little about a spread to count towards the typical one.
+_MIN_DAYS_FOR_SPREAD = 5
 # Without a floor, the least departure from a constant signal would score without bound.
 _MIN_SPREAD = 0.3
 # The distance between the quartiles of a standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
+_SHOWN_SIGNALS = ("entries", "bank_in_cents", "bank_out_cents", "card_out_cents")
 
-_SIGNALS = {
-    "bank_out_cents": f"sum(if(debitocredito = '{BANK}' AND cents < 0, -cents, 0))",
-    "bank_in_cents": f"sum(if(debitocredito = '{BANK}' AND cents > 0, cents, 0))",
-    "card_out_cents": f"sum(if(debitocredito = '{CARD}' AND cents < 0, -cents, 0))",
-    "entries": "count(*)",
-}
+
+def score_accounts(lake: Lake, statements: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Learn and store the profiles from silver rows, and score every active day against them.
+
+    Invoice payments are left out: they are large, regular, and repeat what the card rows say.
+    """
+    scratch = Scratch(lake.spark)
+    bank = statements.where(~F.col("descricao").eqNullSafe(INVOICE_PAYMENT))
+    signals = scratch.keep(daily_signals(bank.unionByName(card_rows(invoices), allowMissingColumns=True)))
+    return score_days(signals, lake.overwrite(PROFILES, learn_profiles(signals, scratch)))
 
 
-def daily_activity(entries: DataFrame) -> DataFrame:
-    """The signals of each account and day that has ``entries`` (account_id, data, debitocredito, valor)."""
+def daily_signals(entries: DataFrame) -> DataFrame:
+    """(account_id, day, signal, value) for each signal that the silver ``entries`` of a day give."""
+    amount, is_bank = F.col("cents"), F.col("debitocredito") == BANK
+    source, direction = F.when(is_bank, "bank").otherwise("card"), F.when(amount < 0, "out").otherwise("in")
+    flow = F.concat_ws("_", source, direction, F.lit("cents"))
+    flow_of_kind = F.when(is_bank, F.concat(flow, F.lit(": "), F.substring_index("descricao", SEPARATOR, 1)))
+    signals = F.stack(F.lit(3), F.lit("entries"), F.expr("1L"), flow, F.abs(amount), flow_of_kind, F.abs(amount))
     return (
-        entries.select("account_id", F.col("data").alias("day"), "debitocredito", cents("valor").alias("cents"))
-        .dropna()
-        .groupBy("account_id", "day")
-        .agg(*[F.expr(measure).alias(name) for name, measure in _SIGNALS.items()])
+        entries.withColumn("cents", cents("valor"))
+        .where("data IS NOT NULL AND cents != 0")
+        .select("account_id", F.col("data").alias("day"), signals.alias("signal", "value"))
+        .where("signal IS NOT NULL")
+        .groupBy("account_id", "day", "signal")
+        .agg(F.sum("value").alias("value"))
     )
 
 
-def learn_profiles(days: DataFrame) -> DataFrame:
-    """Per account, the usual level and spread of each signal's logarithm, as ``usual_<signal>``."""
-    own = days.groupBy("account_id").agg(*[_own_profile(name).alias(name) for name in _SIGNALS])
-    averages = [
-        F.struct(F.avg(f"{name}.level").alias("level"), F.avg(f"{name}.spread").alias("spread")).alias(name)
-        for name in _SIGNALS
-    ]
-    with_typical = own.withColumn("typical", own.select(F.struct(*averages)).scalar())
-    return with_typical.select("account_id", *[_blended_profile(name).alias(f"usual_{name}") for name in _SIGNALS])
+def learn_profiles(signals: DataFrame, scratch: Scratch) -> DataFrame:
+    """(account_id, signal, days, level, spread): what is usual for the logarithm of each signal."""
+    # A group has one value per day, so the calendar bounds it.
+    quartiles = F.percentile(F.log1p("value"), [0.25, 0.5, 0.75])
+    own = scratch.keep_if_large(
+        signals.groupBy("account_id", "signal").agg(
+            F.count("*").alias("days"),
+            quartiles[1].alias("level"),
+            ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE).alias("spread"),
+        )
+    )
+    typical = own.groupBy("signal").agg(
+        F.avg("level").alias("typical_level"),
+        F.avg(F.when(F.col("days") >= _MIN_DAYS_FOR_SPREAD, F.col("spread"))).alias("typical_spread"),
+    )
+    return lookup(own, typical.fillna(1.0, "typical_spread"), ["signal"]).select(
+        "account_id",
+        "signal",
+        "days",
+        _blended("level").alias("level"),
+        F.greatest(_blended("spread"), F.lit(_MIN_SPREAD)).alias("spread"),
+    )
 
 
-def score_days(days: DataFrame, profiles: DataFrame) -> DataFrame:
+def score_days(signals: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each day with its ``score``: by how many spreads its most unusual signal exceeds the usual level.
 
-    ``reason`` names that signal and ``usual`` is its usual value; both are null for a score of 0.
+    ``reason`` names that signal, with its ``observed`` and ``usual`` value; they are null for a score of 0.
     """
-    departures = [
-        F.struct(
-            F.expr(f"round((log1p({name}) - usual_{name}.level) / usual_{name}.spread, 6)").alias("score"),
-            F.lit(name).alias("reason"),
-            F.expr(f"bigint(round(expm1(usual_{name}.level)))").alias("usual"),
-        )
-        for name in _SIGNALS
-    ]
+    score = F.round((F.log1p("value") - F.col("level")) / F.col("spread"), 3)
+    usual = F.rint(F.expm1("level")).cast("long")
+    departure = F.struct(
+        score.alias("score"), F.col("signal").alias("reason"), F.col("value").alias("observed"), usual.alias("usual")
+    )
     return (
-        days.join(profiles, "account_id")
-        .withColumn("worst", F.greatest(*departures))
+        signals.join(profiles, ["account_id", "signal"])
+        .groupBy("account_id", "day")
+        .agg(
+            *[total(F.when(F.col("signal") == name, F.col("value"))).alias(name) for name in _SHOWN_SIGNALS],
+            F.max(departure).alias("worst"),
+        )
         .selectExpr(
-            *days.columns,
+            "account_id",
+            "day",
+            *_SHOWN_SIGNALS,
             "greatest(worst.score, 0D) AS score",
-            "if(worst.score > 0, worst.reason, null) AS reason",
-            "if(worst.score > 0, worst.usual, null) AS usual",
-            f"worst.score >= {REVIEW_SCORE} AS flagged",
+            *[f"if(worst.score > 0, worst.{name}, null) AS {name}" for name in ("reason", "observed", "usual")],
+            f"worst.score >= {FLAG_SCORE} AS flagged",
         )
     )
 
 
-def score_accounts(lake: Lake, statements: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Learn and store the profiles from silver rows, and score every active day against them.
-
-    Invoice payments are left out: they are large, regular, and repeat what the card rows say.
-    """
-    bank = statements.where(~F.col("descricao").eqNullSafe(INVOICE_PAYMENT))
-    entries = bank.unionByName(card_rows(invoices), allowMissingColumns=True)
-    days = Scratch(lake.spark).keep(daily_activity(entries))
-    return score_days(days, lake.overwrite(PROFILES, learn_profiles(days)))
-
-
-def _own_profile(signal: str) -> Column:
-    """(days, level, spread) of a signal over an account's days. The calendar bounds their number."""
-    quartiles = F.percentile(F.log1p(F.nullifzero(signal)), [0.25, 0.5, 0.75])
-    return F.struct(
-        F.count_if(F.col(signal) > 0).alias("days"),
-        quartiles[1].alias("level"),
-        ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE).alias("spread"),
-    )
-
-
-def _blended_profile(signal: str) -> Column:
-    """(level, spread) between the account's own and the typical account's, by its number of days."""
-    own, typical = F.col(signal), F.col("typical")[signal]
-    level, spread = (
-        (F.zeroifnull(own[part]) * own["days"] + typical[part] * _PRIOR_DAYS) / (own["days"] + _PRIOR_DAYS)
-        for part in ("level", "spread")
-    )
-    return F.struct(level.alias("level"), F.greatest(spread, F.lit(_MIN_SPREAD)).alias("spread"))
+def _blended(measure: str) -> Column:
+    """A measure between the account's own and the typical account's, by the account's number of days."""
+    days, prior_days = F.col("days"), _PRIOR_DAYS[measure]
+    return (F.col(measure) * days + F.col(f"typical_{measure}") * prior_days) / (days + prior_days)

@@ -84,8 +84,8 @@ def predict(model: DataFrame, merchants: DataFrame) -> DataFrame:
 def accuracy(categories: DataFrame, examples: DataFrame, model: DataFrame) -> DataFrame:
     """The share of ``examples`` predicted right, beside that of always guessing the commonest category."""
     commonest = model.where(F.col("kind") == _PRIOR).select(F.max(F.struct("weight", "category"))).scalar()
-    judged = lookup(examples.selectExpr("merchant", "category AS label"), categories, ["merchant"])
-    return judged.withColumn("commonest", commonest["category"]).selectExpr(
+    scored = lookup(examples.selectExpr("merchant", "category AS label"), categories, ["merchant"])
+    return scored.withColumn("commonest", commonest["category"]).selectExpr(
         "count(*) AS test_labels",
         "avg(int(label <=> category)) AS accuracy",
         "avg(int(label <=> commonest)) AS baseline_accuracy",

@@ -42,7 +42,9 @@ def within_span(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """
     if is_small(stored):
         return stored
-    least, greatest = rows.agg(F.min(column), F.max(column)).first()
+    # The ends travel as text, since Python cannot hold every date that Spark can.
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    least, greatest = (F.lit(end).cast(stored.schema[column].dataType) for end in ends)
     return stored.where(F.col(column).between(least, greatest) | F.isnull(column))
 
 

@@ -105,12 +105,15 @@ def join_on(
 def _salted(rows: DataFrame, facts: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Give each hot row one part, and each hot fact all parts.
 
-    A row's part follows from its numbers and dates and from the partition it is read in. That spreads
-    exact copies too, and a retried task picks the same parts again.
+    A row's part follows from its other values and from the partition it is read in. That spreads exact
+    copies too, and a retried task picks the same parts again. Text is only hashed if there is nothing
+    cheaper, so that unused text columns can still be pruned.
     """
-    cheap = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, _FIXED_WIDTH)]
+    others = {quoted(field.name): field.dataType for field in rows.schema if field.name not in hot.key}
+    cheap = [name for name, kind in others.items() if isinstance(kind, _FIXED_WIDTH)]
+    texts = [name for name, kind in others.items() if isinstance(kind, T.StringType)]
     parts = F.when(hot.holds(), hot.parts).otherwise(1)
-    one_part = F.pmod(F.hash(F.spark_partition_id(), *cheap), parts)
+    one_part = F.pmod(F.hash(F.spark_partition_id(), *(cheap or texts)), parts)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     # Equal keys hash alike only if their types are the same.
     facts = facts.withColumns({name: F.col(quoted(name)).cast(rows.schema[name].dataType) for name in hot.key})

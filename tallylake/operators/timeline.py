@@ -25,6 +25,7 @@ class Running:
     looks_back: bool
 
     def over(self, column: str, partition: Sequence[str], order: str) -> Column:
+        """The running aggregate of ``column``, as a window expression."""
         # Looking ahead is looking back in reverse order, which Spark does in one pass.
         ordering = F.asc_nulls_first(order) if self.looks_back else F.desc_nulls_first(order)
         window = Window.partitionBy(*partition).orderBy(ordering).rangeBetween(Window.unboundedPreceding, -1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -91,8 +91,8 @@ def sequence_faults(changes: DataFrame, snapshots: DataFrame, key: str) -> DataF
         .when(~inserts & was_deleted, "change_of_deleted_row")
         .when(~inserts & F.isnull("previous"), "unknown_row")
     )
-    judged = followed.select("seq", key, OPERATION, F.col("previous.seq").alias("previous_seq"), fault.alias("fault"))
-    return judged.where("fault IS NOT NULL")
+    checked = followed.select("seq", key, OPERATION, F.col("previous.seq").alias("previous_seq"), fault.alias("fault"))
+    return checked.where("fault IS NOT NULL")
 
 
 def daily_lag(changes: DataFrame, source: str) -> DataFrame:

@@ -18,12 +18,13 @@ from tallylake.sources.registry import CUSTOMERS, SourceTable
 SOURCE_ORDER = ("seq", "landed_at")
 
 
-def is_valid(key: str) -> Column:
+def is_valid(key: Column | str) -> Column:
     """Whether a change has a key and one of the three operations. Never null."""
     return F.isnotnull(key) & F.isnotnull(OPERATION) & F.col(OPERATION).isin(*OPERATIONS)
 
 
 def is_delete() -> Column:
+    """Whether a change removes its row."""
     return F.col(OPERATION) == DELETE
 
 

@@ -72,7 +72,8 @@ class LogReplay:
             writes = writes.unionByName(self._inherited_writes(writes, handovers, scratch), allowMissingColumns=True)
 
         def last_set(place: int) -> Column:
-            return F.expr(f"max_by(cells[{place}].value, if(NOT cells[{place}].inherited, line_no, null))")
+            cell = F.get("cells", place)
+            return F.max_by(cell["value"], F.when(~cell["inherited"], F.col("line_no")))
 
         rows = writes.groupBy(F.col("key").alias(self.key.name)).agg(
             *[last_set(place).alias(field.name) for place, field in enumerate(self.values)],
@@ -110,12 +111,7 @@ class LogReplay:
         places = range(len(self.values))
         givers = handovers.select(F.col("old_key").alias("key")).distinct()
         of_givers = scratch.keep_if_large(lookup(writes, givers, ["key"], "left_semi"))
-        last_cells = {
-            f"last_{place}": max_before(
-                F.expr(f"if(cells[{place}] IS NULL, null, struct(line_no, cells[{place}] AS cell))")
-            )
-            for place in places
-        }
+        last_cells = {f"last_{place}": max_before(_with_line(F.get("cells", place))) for place in places}
         left_behind = (
             Timeline.of(of_givers, ["key"], "line_no")
             .add(of_givers, **last_cells)
@@ -125,7 +121,7 @@ class LogReplay:
         links = (
             handovers.join(left_behind, ["old_key", "line_no"])
             .select("key", "line_no", "row", F.posexplode("last").alias("place", "source"))
-            .where("row[place].unchanged")
+            .where("get(row, place).unchanged")
             .selectExpr(
                 "struct(line_no, place) AS node",
                 "if(source.cell.inherited, struct(source.line_no, place), null) AS next",
@@ -150,3 +146,7 @@ def touched_keys(changes: DataFrame) -> DataFrame:
 
 def _cell(value: Column) -> Column:
     return F.struct(value.alias("value"), F.lit(False).alias("inherited"))
+
+
+def _with_line(cell: Column) -> Column:
+    return F.when(F.isnotnull(cell), F.struct("line_no", cell.alias("cell")))

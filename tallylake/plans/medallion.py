@@ -19,10 +19,12 @@ GOLD_LEDGER = "gold.banco_ledger"
 
 
 def build_silver_statements(lake: Lake) -> DataFrame:
+    """Overwrite the silver statements from their bronze table as it is now."""
     return lake.overwrite(SILVER_STATEMENTS, silver.clean_statements(lake.read(BRONZE_STATEMENTS)))
 
 
 def build_silver_invoices(lake: Lake) -> DataFrame:
+    """Overwrite the silver invoices from their bronze table as it is now."""
     return lake.overwrite(SILVER_INVOICES, silver.clean_invoices(lake.read(BRONZE_INVOICES)))
 
 

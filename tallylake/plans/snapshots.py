@@ -35,10 +35,15 @@ def read_snapshots(lake: Lake, table: SourceTable, newest_only: bool, file_forma
     return lake.spark.read.load(paths[-1:] if newest_only else paths, file_format, header=True)
 
 
-def load_newest_snapshot(lake: Lake, table: SourceTable, file_format: str = "parquet") -> KeyedTable:
-    """Overwrite a table's replica with its newest snapshot. Rows without a readable key are quarantined."""
+def load_newest_snapshot(
+    lake: Lake, table: SourceTable, file_format: str = "parquet", into: KeyedTable | None = None
+) -> KeyedTable:
+    """Overwrite a table's replica, or the table ``into``, with its newest snapshot.
+
+    Rows without a readable key are quarantined.
+    """
     snapshot = read_snapshots(lake, table, newest_only=True, file_format=file_format)
-    replica = replica_of(lake, table)
+    replica = into or replica_of(lake, table)
     typed_key = read_as(table.key, replica.schema[table.key].dataType)
     together(
         lake.spark,

@@ -20,10 +20,12 @@ CUSTOMER_CHANGES = f"""(
 
 
 def first_deliveries(changes: str) -> str:
+    """Each change as it first arrived."""
     return f"(SELECT * FROM {changes} QUALIFY row_number() OVER (PARTITION BY seq ORDER BY landed_at) = 1)"
 
 
 def deciding(changes: str, key: str) -> str:
+    """Each key's last valid change in commit order."""
     return f"""(
         SELECT * FROM {changes} WHERE {key} IS NOT NULL AND {_KNOWN}
         QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY seq DESC, landed_at DESC) = 1
@@ -31,6 +33,7 @@ def deciding(changes: str, key: str) -> str:
 
 
 def movements_after(snapshot: str, changes: str) -> str:
+    """The typed movements of a snapshot after the changes."""
     return f"""
     WITH latest AS {deciding(changes, "id")}
     SELECT id, {_TYPED}, seq AS last_seq FROM latest WHERE operacao <> 'DELETE'

@@ -11,6 +11,7 @@ _KEPT = f"identificador NOT IN {_PAYMENT_IDS}"
 
 
 def cleaned_statements(bronze: str, also: str = "") -> str:
+    """The silver rows of ``bronze``; ``also`` adds aggregates over each row's copies."""
     return f"""
     SELECT account_id, identificador, day AS data, day AS data_pgto, descricao, 'Debito' AS debitocredito,
         CASE WHEN valor < 0 THEN 'PAGO' ELSE 'RECEBIDO' END AS tipo, valor,

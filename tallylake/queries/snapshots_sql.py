@@ -11,11 +11,13 @@ def extract(archive: str, which: str) -> str:
 
 
 def differing_columns(one: str, other: str) -> str:
+    """The names of the values in which two movements differ, joined by commas."""
     names = [f"CASE WHEN {one}.{name} IS DISTINCT FROM {other}.{name} THEN '{name}' END" for name in MOVEMENT_VALUES]
     return f"concat_ws(',', {', '.join(names)})"
 
 
 def loaded_customers(which: str) -> str:
+    """The cleaned customers of the extract with the 'min' or 'max' time."""
     return f"""
     SELECT id AS cliente_id, {_without_null_words("nome")}, {_without_null_words("cidade")},
         {time("modificado_em")} AS modificado_em

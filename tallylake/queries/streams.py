@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.dates import moment
 from tallylake.plans.log_replay import LAST_LINE
+from tallylake.plans.movements import TYPED_MOVEMENT
 from tallylake.plans.snapshots import replica_of
 from tallylake.queries.tables import archived_changes, lake_with_snapshots
 from tallylake.session import together
@@ -48,7 +49,7 @@ def replicate_in_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed movement replica in which commit order, not arrival, decides."""
     lake = lake_with_snapshots(spark, data_dir, MOVEMENTS)
     for _ in _changes_arriving(lake, data_dir, MOVEMENTS):
-        table = ordered.replicate_movements(lake)
+        table = ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT)
     return table.read().drop("last_landed_at")
 
 

@@ -6,51 +6,63 @@ NUMBER = "[+-]?[0-9]+([.][0-9]+)?"
 
 
 def typed(text: str, form: str, sql_type: str) -> str:
+    """``text`` cast to a type if all of it has ``form``, else null."""
     return f"(CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({text} AS {sql_type}) END)"
 
 
 def trimmed(text: str) -> str:
+    """Text without spaces at its ends."""
     return f"trim({text}, ' ')"
 
 
 def whole(text: str) -> str:
+    """Database text as a whole number."""
     return typed(trimmed(text), "[+-]?[0-9]+", "BIGINT")
 
 
 def amount(text: str) -> str:
+    """Database text as an amount, rounded to cents."""
     rounded = f"round({typed(trimmed(text), NUMBER, 'DECIMAL(38,20)')}, 2)"
     return f"TRY_CAST({rounded} AS DECIMAL(10,2))"
 
 
 def exact_date(text: str) -> str:
+    """A yyyy-MM-dd date with nothing around it."""
     return f"(CASE WHEN {text} NOT LIKE '0000%' THEN {typed(text, _DAY, 'DATE')} END)"
 
 
 def date(text: str) -> str:
+    """Database text as a date."""
     return exact_date(trimmed(text))
 
 
 def time(text: str) -> str:
+    """Database text as a time."""
     value = typed(trimmed(text), f"{_DAY} {_CLOCK}", "TIMESTAMP")
     return f"(CASE WHEN {trimmed(text)} NOT LIKE '0000%' THEN {value} END)"
 
 
 def statement_date(text: str) -> str:
+    """A zero-padded dd/MM/yyyy date."""
     return f"""(CASE WHEN regexp_full_match({text}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
         AND {text} NOT LIKE '%0000' THEN try_strptime({text}, '%d/%m/%Y')::DATE END)"""
 
 
 def cents(value: str) -> str:
+    """The whole cents of a usable amount."""
     return f"(CASE WHEN abs({value}) < 100000000 THEN TRY_CAST(round({value} * 100) AS BIGINT) END)"
 
 
 def month(day: str) -> str:
+    """The first day of a date's month."""
     return f"date_trunc('month', {day})::DATE"
 
 
 def merchant(title: str) -> str:
+    """A card title up to its first separator."""
     return f"string_split({title}, ' - ')[1]"
 
 
 def file_name(path: str) -> str:
+    """The last part of a path, with spaces written as in a URL."""
     return f"replace(string_split({path}, '/')[-1], ' ', '%20')"

@@ -14,10 +14,14 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _LINE_END = r"\r?\n"
 
 
+def file_arrival() -> Column:
+    """When the file that a row is read from was last written, in UTC."""
+    return F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
+
+
 def file_columns() -> list[Column]:
-    """The path of the file that a row is read from, and its time of arrival in UTC."""
-    arrival = F.convert_timezone(None, F.lit("UTC"), "_metadata.file_modification_time")
-    return [F.col("_metadata.file_path"), arrival.alias("landed_at")]
+    """``file_path`` and ``landed_at`` of the file that a row is read from."""
+    return [F.col("_metadata.file_path"), file_arrival().alias("landed_at")]
 
 
 def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

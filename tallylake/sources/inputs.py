@@ -30,6 +30,7 @@ SCHEMAS = {
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of an input table."""
     return f"{data_dir}/{name}.parquet"
 
 

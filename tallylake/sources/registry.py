@@ -32,8 +32,13 @@ class SourceTable:
     def schema(self, layer: str = "bronze") -> StructType:
         """The columns and types registered for the table in a layer."""
         registry = Path(self.schema_dir) if self.schema_dir else files(__package__) / "schemas"
-        text = (registry / layer / f"{self.lake_name}.json").read_text(encoding="utf-8")
-        return StructType.fromJson(json.loads(text))
+        schema_file = registry / layer / f"{self.lake_name}.json"
+        if not schema_file.is_file():
+            raise LookupError(f"{self.name} of {self.database} is not registered: there is no {schema_file}")
+        schema = StructType.fromJson(json.loads(schema_file.read_text(encoding="utf-8")))
+        if self.key not in schema.names:
+            raise LookupError(f"the key {self.key} is not among the columns of {self.name}: {schema.names}")
+        return schema
 
     def row_schema(self) -> StructType:
         """The registered bronze columns that a stored row has: all but the operation of a change."""

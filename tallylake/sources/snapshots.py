@@ -37,10 +37,12 @@ def snapshot_paths(spark: SparkSession, folder: str) -> list[str]:
 
 
 def newest_snapshot(archive: DataFrame) -> DataFrame:
+    """The rows of an archive's latest extract."""
     return archive.where(F.col("taken_at") == archive.select(F.max("taken_at")).scalar()).drop("taken_at")
 
 
 def oldest_snapshot(archive: DataFrame) -> DataFrame:
+    """The rows of an archive's earliest extract."""
     return archive.where(F.col("taken_at") == archive.select(F.min("taken_at")).scalar()).drop("taken_at")
 
 

@@ -22,12 +22,15 @@ class Folder:
         return self._files.makeQualified(self._location).toString()
 
     def exists(self) -> bool:
+        """Whether there is a folder or a file at the path."""
         return self._files.exists(self._location)
 
     def is_file(self) -> bool:
+        """Whether the path is a single file."""
         return self._files.isFile(self._location)
 
     def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
         return (self / name).exists()
 
     def names(self) -> list[str]:
@@ -46,6 +49,7 @@ class Folder:
         return self._files.getContentSummary(self._location).getLength()
 
     def create(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
 
     def mark(self, name: str) -> None:
@@ -53,6 +57,7 @@ class Folder:
         self._files.create((self / name)._location, False).close()
 
     def move_to(self, target: "Folder") -> None:
+        """Rename the folder to ``target``, which must not exist."""
         if target.exists() or not self._files.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
@@ -69,4 +74,5 @@ class OwnFolder(Folder):
             raise FileExistsError(path)
 
     def remove(self) -> None:
+        """Delete the folder with everything in it."""
         self._files.delete(self._location, True)

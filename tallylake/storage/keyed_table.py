@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
-from tallylake.functions.values import quoted
+from tallylake.functions.values import quoted, text_literal
 from tallylake.operators.incremental import narrow
 from tallylake.operators.skew import join_on, lookup
 from tallylake.storage.folders import Folder
@@ -41,10 +41,12 @@ class _Commit(NamedTuple):
 
     @property
     def name(self) -> str:
+        """The name of the folder, and of its marker."""
         return f"{self.version:010d}.{self.covers_from}.{self.label}.{self.attempt}"
 
     @classmethod
     def named(cls, name: str) -> "_Commit":
+        """The commit that a marker's name describes."""
         version, covers_from, label, attempt = name.split(".")
         return cls(int(version), int(covers_from), label, attempt)
 
@@ -68,8 +70,7 @@ class KeyedTable:
             return None
         stored = spark.read.parquet(f"{path}/{commits[-1]}").schema
         schema = StructType([field for field in stored if field.name not in (DELETED, _REPLACES, _VERSION)])
-        key = [unquote(entry.removeprefix("column=")) for entry in Folder(spark, f"{path}/_key").names()]
-        return cls(spark, name, path, schema, key)
+        return cls(spark, name, path, schema, _recorded_key(spark, path))
 
     def exists(self) -> bool:
         """Whether anything was ever committed."""
@@ -117,19 +118,30 @@ class KeyedTable:
         drops = keys.select(*self.key, F.lit(True).alias(DELETED))
         self._commit(self._flagged(drops, replaces=True).union(self._flagged(rows, replaces=False)), label)
 
-    def as_sql(self) -> str:
-        """A query for the rows committed so far, to define a view with."""
+    def create_view(self, view: str, files_table: str) -> None:
+        """Define ``view`` in the catalog as the rows committed so far.
 
-        def files(commits: list[_Commit]) -> str:
-            return "parquet." + quoted(f"{self.path}/{{{','.join(commit.name for commit in commits)}}}")
+        It reads the external table ``files_table``, which has each committed folder as a partition.
+        """
+
+        def rows_of(commits: list[_Commit]) -> str:
+            return f"(SELECT * FROM {files_table} WHERE _commit IN ({', '.join(str(c.version) for c in commits)}))"
 
         live = _live(self._history())
-        source = f"{files(live)} AS stored"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {files_table} ({self._stored_schema().toDDL()}, _commit bigint) "
+            f"USING parquet PARTITIONED BY (_commit) LOCATION {text_literal(self.path)}"
+        )
+        partitions = [f"PARTITION (_commit = {c.version}) LOCATION {text_literal(self._folder(c))}" for c in live]
+        self.spark.sql(f"ALTER TABLE {files_table} ADD IF NOT EXISTS {' '.join(partitions)}")
+
+        source = f"{rows_of(live)} AS stored"
         if patches := self._patches(live):
             same_key = [f"later.{quoted(name)} = stored.{quoted(name)}" for name in self.key]
             replaced = " AND ".join([*same_key, f"later.{_REPLACES}", f"later.{_VERSION} > stored.{_VERSION}"])
-            source += f" LEFT ANTI JOIN {files(patches)} AS later ON {replaced}"
-        return f"SELECT {', '.join(map(quoted, self.schema.names))} FROM {source} WHERE NOT {DELETED}"
+            source += f" LEFT ANTI JOIN {rows_of(patches)} AS later ON {replaced}"
+        columns = ", ".join(map(quoted, self.schema.names))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source} WHERE NOT {DELETED}")
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a new read nor a repeat of the last write needs.
@@ -139,7 +151,7 @@ class KeyedTable:
         history = self._history()
         earlier = [commit for commit in history if commit.label != history[-1].label]
         needed = set(_live(earlier))
-        return [f"{self.path}/{commit.name}" for commit in earlier if commit not in needed]
+        return [self._folder(commit) for commit in earlier if commit not in needed]
 
     def _history(self) -> list[_Commit]:
         return [_Commit.named(name) for name in self._markers.names()]
@@ -148,10 +160,15 @@ class KeyedTable:
         """The commits that can replace rows of others."""
         return commits[1:] if self.key else []
 
+    def _folder(self, commit: _Commit) -> str:
+        return f"{self.path}/{commit.name}"
+
+    def _stored_schema(self) -> StructType:
+        flagged = StructType(list(self.schema)).add(DELETED, BooleanType()).add(_REPLACES, BooleanType())
+        return flagged.add(_VERSION, LongType()).toNullable()
+
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        stored = StructType(list(self.schema.fields))
-        stored.add(DELETED, BooleanType()).add(_REPLACES, BooleanType()).add(_VERSION, LongType())
-        rows = self.spark.read.schema(stored).parquet(*[f"{self.path}/{commit.name}" for commit in commits])
+        rows = self.spark.read.schema(self._stored_schema()).parquet(*map(self._folder, commits))
         # The limit lets the optimizer drop every join with a table that has no files yet.
         return rows if commits else rows.limit(0)
 
@@ -187,6 +204,8 @@ class KeyedTable:
         if not history:
             for name in self.key:
                 Folder(self.spark, f"{self.path}/_key/column={quote(name, safe='')}").create()
+        elif set(recorded := _recorded_key(self.spark, self.path)) != set(self.key):
+            raise ValueError(f"{self.name} is keyed by {recorded}, not by {self.key}")
         version = len(history)
         commit = _Commit(version, 0 if whole else version, label, uuid4().hex[:8])
         self._write(rows.withColumn(_VERSION, F.expr(f"{version}L")), commit)
@@ -195,7 +214,7 @@ class KeyedTable:
             self._fold(live)
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        rows.write.parquet(f"{self.path}/{commit.name}")
+        rows.write.parquet(self._folder(commit))
         if len(self._history()) != commit.version:
             raise RuntimeError(f"another writer changed {self.name}; this write was not committed")
         self._markers.mark(commit.name)
@@ -206,7 +225,7 @@ class KeyedTable:
         A folder takes part once the later ones together are as large as it, so a row is rewritten
         a logarithmic number of times and a large old folder is left alone.
         """
-        sizes = [Folder(self.spark, f"{self.path}/{commit.name}").size() for commit in live]
+        sizes = [Folder(self.spark, self._folder(commit)).size() for commit in live]
         outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
         folded = live[next(outgrown, len(live) - 2) :]
         newest = folded[-1]
@@ -214,6 +233,11 @@ class KeyedTable:
         self._write(self._unreplaced(folded).hint("rebalance"), commit)
 
 
+def _recorded_key(spark: SparkSession, path: str) -> list[str]:
+    """The key columns that the first write of the table in ``path`` noted."""
+    return [unquote(entry.removeprefix("column=")) for entry in Folder(spark, f"{path}/_key").names()]
+
+
 def _live(history: list[_Commit]) -> list[_Commit]:
     """The commits that no later commit stands for, oldest first."""
     live: list[_Commit] = []

@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallylake.functions.values import quoted
+from tallylake.functions.values import quoted, text_literal
 from tallylake.operators.sizes import is_small, spread
 from tallylake.storage.folders import Folder
 from tallylake.storage.keyed_table import KeyedTable
@@ -96,10 +97,12 @@ class Lake:
         """Let SQL see a keyed table by its name, as a view of what is committed now."""
         if table.exists():
             self._create_layer(table.name)
-            self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(table.name)} AS {table.as_sql()}")
+            # A new column must not go unseen, so each layout of the table has its own table of files.
+            layout = sha256(table.schema.simpleString().encode()).hexdigest()[:8]
+            table.create_view(self.catalog_name(table.name), self.catalog_name(f"{table.name}_files_{layout}"))
         return table
 
     def _create_layer(self, name: str) -> None:
         layer = name.split(".", 1)[0]
-        location = self.folder(layer).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION '{location}'")
+        location = text_literal(self.folder(layer))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.prefix + layer)} LOCATION {location}")

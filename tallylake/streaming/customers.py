@@ -18,6 +18,8 @@ from tallylake.streaming.replica import ChangeFiles, change_stream
 _MOVEMENT_VALUES = ("data_movimento", "valor", "cliente_id")
 _MOVEMENT = "id string, data_movimento date, valor decimal(10,2), cliente_id bigint"
 _REPLACED = "replaced struct<data_movimento: date, valor: decimal(10,2), cliente_id: bigint>"
+_CUSTOMER = "cliente_id bigint, nome string, cidade string, differs boolean"
+_JOINED = f"{_MOVEMENT}, has_customer boolean, nome string, cidade string"
 _TOTALS = (
     "cliente_id bigint, movements bigint, total_cents bigint, last_date date, "
     "days array<struct<day: date, movements: bigint, cents: bigint>>"
@@ -31,7 +33,7 @@ def update_customer_totals(lake: Lake, files: ChangeFiles = ChangeFiles()) -> Ke
     is summed again. A last date cannot be subtracted, which is why ``days`` keeps the sums by day;
     the calendar bounds that list, however many movements a customer has.
     """
-    movements = ordered_table(lake, "state.customer_totals_movements", f"{_MOVEMENT}, {_REPLACED}")
+    movements = ordered_table(lake, "state.customer_totals_movements", f"{_MOVEMENT}, {_REPLACED}", "id")
     totals = lake.keyed("gold.customer_totals", _TOTALS, key=["cliente_id"])
 
     def apply(changes: DataFrame, label: str) -> None:
@@ -52,12 +54,8 @@ def update_movements_with_customers(lake: Lake, files: ChangeFiles = ChangeFiles
     A batch rewrites its own movements, and those of the customers who come, go, or get another name
     or city in it.
     """
-    customers = ordered_table(
-        lake, "state.joined_customers", "cliente_id bigint, nome string, cidade string, differs boolean"
-    )
-    joined = ordered_table(
-        lake, "gold.movements_with_customers", f"{_MOVEMENT}, has_customer boolean, nome string, cidade string"
-    )
+    customers = ordered_table(lake, "state.joined_customers", _CUSTOMER, "cliente_id")
+    joined = ordered_table(lake, "gold.movements_with_customers", _JOINED, "id")
     own_columns = ["id", *_MOVEMENT_VALUES, *POSITION, DELETED]
 
     def apply(movement_changes: DataFrame, customer_changes: DataFrame, label: str) -> None:

@@ -9,7 +9,7 @@ from tallylake.plans import ledger, silver
 from tallylake.plans.landing import raw_folder
 from tallylake.plans.live_ledger import GrowingBronze, GrowingSilver
 from tallylake.plans.medallion import GOLD_LEDGER, SILVER_STATEMENTS
-from tallylake.sources.feeds import Feed, export_lines, with_account
+from tallylake.sources.feeds import INVOICES, STATEMENTS, Feed, export_lines, with_account
 from tallylake.sources.files import split_lines
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
@@ -26,7 +26,8 @@ _ACCOUNT_MONTH = ["account_id", "month"]
 def land_arriving(lake: Lake, feed: Feed, exports: DataFrame | None = None) -> KeyedTable:
     """Append each file that has arrived since the last run to the feed's streamed bronze table.
 
-    Files come from ``exports``, a stream of archive rows, or else from the feed's raw folder.
+    Files come from ``exports``, a stream of archive rows, or else from the feed's raw folder. Each is
+    read whole, so files of gigabytes belong to the batch job ``plans.landing.land``, which splits them.
     """
     if exports is None:
         lines = split_lines(with_account(whole_file_stream(lake.spark, raw_folder(lake, feed))))
@@ -92,15 +93,27 @@ class StreamedLedger:
         return join_on(matched.select(known.columns).distinct(), known, known.columns, "left_anti", nulls_match=True)
 
     def _withdrawn(self, label: str) -> DataFrame:
-        """The keys of the earlier bank rows that the batch's matched payments rule out."""
+        """The keys of the bank rows that the batch's matched payments rule out."""
         matches = self.matches.written(label)
         without_id = matches.withColumn("identificador", F.lit(None))
         # A matched payment that has no id takes all bank rows of its account with it.
         blocked = matches.where("identificador IS NULL").select("account_id")
-        earlier = self.silver.statements.read(near=blocked, before=label).select(matches.columns)
-        ruled_out = matches.union(without_id).union(lookup(earlier, blocked, ["account_id"], "left_semi"))
+        bank = self.silver.statements.read(near=blocked).select(matches.columns)
+        ruled_out = matches.union(without_id).union(lookup(bank, blocked, ["account_id"], "left_semi"))
         return _with_withdrawal_key(ruled_out).select(self.gold.key).distinct()
 
 
+def follow_exports(lake: Lake) -> KeyedTable:
+    """Land the new files of both feeds' raw folders, and take their rows into the streamed ledger."""
+    streamed = StreamedLedger(lake)
+    statements, invoices = land_arriving(lake, STATEMENTS), land_arriving(lake, INVOICES)
+    taken = set(streamed.gold.labels())
+    for label in [label for label in invoices.labels() if label not in taken]:
+        streamed.apply(statements.read().limit(0), invoices.written(label), label)
+    for label in [label for label in statements.labels() if label not in taken]:
+        streamed.apply(statements.written(label), invoices.read().limit(0), label)
+    return lake.publish(streamed.gold)
+
+
 def _with_withdrawal_key(bank_rows: DataFrame) -> DataFrame:
     return bank_rows.withColumn(WITHDRAWAL_KEY, F.expr("coalesce('#' || identificador, '')"))

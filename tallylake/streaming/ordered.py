@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.values import TIME, WHOLE
+from tallylake.functions.values import TIME, WHOLE, read_as
 from tallylake.operators.conform import conform
 from tallylake.plans.changes import is_delete, is_valid, latest_in_source_order
-from tallylake.plans.movements import TYPED_MOVEMENT
-from tallylake.plans.snapshots import read_snapshots
+from tallylake.plans.snapshots import load_newest_snapshot
 from tallylake.session import together
-from tallylake.sources.registry import MOVEMENTS
+from tallylake.sources.registry import SourceTable
 from tallylake.storage.keyed_table import DELETED, KeyedTable
 from tallylake.storage.lake import Lake
 from tallylake.streaming.files import drain
@@ -24,11 +23,10 @@ from tallylake.streaming.replica import ChangeFiles, change_stream
 POSITION = ("last_seq", "last_landed_at")
 
 
-def ordered_table(lake: Lake, name: str, schema: StructType | str) -> KeyedTable:
-    """A table keyed by the first column of ``schema``, with the ``POSITION`` of each row."""
+def ordered_table(lake: Lake, name: str, schema: StructType | str, key: str) -> KeyedTable:
+    """A table with the columns of ``schema`` and the ``POSITION`` of each row."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    stored = StructType(list(columns)).add("last_seq", WHOLE).add("last_landed_at", TIME)
-    return lake.keyed(name, stored, key=columns.names[:1])
+    return lake.keyed(name, StructType(list(columns)).add("last_seq", WHOLE).add("last_landed_at", TIME), [key])
 
 
 def newer_rows(table: KeyedTable, changes: DataFrame) -> DataFrame:
@@ -37,7 +35,7 @@ def newer_rows(table: KeyedTable, changes: DataFrame) -> DataFrame:
     ``stored`` is the row or tombstone that it replaces, null for a new key.
     """
     (key,) = table.key
-    typed = conform(changes, table.schema)
+    typed = conform(changes.where("seq IS NOT NULL"), table.schema)
     deciding = latest_in_source_order(typed, key).withColumnsRenamed({"seq": "last_seq", "landed_at": "last_landed_at"})
     stored = table.read(near=typed.select(key), deleted=True)
     position, stored_position = F.struct(*POSITION), F.struct(*[f"stored.{name}" for name in POSITION])
@@ -48,20 +46,26 @@ def newer_rows(table: KeyedTable, changes: DataFrame) -> DataFrame:
     )
 
 
-def replicate_movements(lake: Lake, files: ChangeFiles = ChangeFiles()) -> KeyedTable:
-    """Bring the typed movement replica up to date, starting it from the newest snapshot if need be."""
-    replica = ordered_table(lake, f"silver.{MOVEMENTS.lake_name}_ordered", TYPED_MOVEMENT)
+def replicate_in_order(
+    lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFiles(), schema: StructType | None = None
+) -> KeyedTable:
+    """Bring a table's ordered replica up to date, starting it from the newest snapshot if need be.
+
+    Changes without a key, a known operation or a ``seq`` go to quarantine. ``schema`` gives the replica
+    other column types than the registered ones.
+    """
+    replica = ordered_table(lake, f"bronze.{table.lake_name}_ordered", schema or table.row_schema(), table.key)
     if not replica.exists():
-        snapshot = read_snapshots(lake, MOVEMENTS, newest_only=True, file_format=files.format)
-        replica.overwrite(conform(snapshot, TYPED_MOVEMENT))
+        load_newest_snapshot(lake, table, files.format, into=replica)
 
     def apply(changes: DataFrame, label: str) -> None:
-        quarantine = lake.keyed(f"quarantine.{MOVEMENTS.lake_name}_ordered", changes.schema)
+        quarantine = lake.keyed(f"quarantine.{table.lake_name}_ordered", changes.schema)
+        key = read_as(table.key, replica.schema[table.key].dataType)
         together(
             lake.spark,
             lambda: replica.upsert(newer_rows(replica, changes), label),
-            lambda: quarantine.append(changes.where(~is_valid(MOVEMENTS.key)), label),
+            lambda: quarantine.append(changes.where(~is_valid(key) | F.isnull("seq")), label),
         )
 
-    drain(lake.folder("checkpoints", replica.name), apply, change_stream(lake, MOVEMENTS, files))
+    drain(lake.folder("checkpoints", replica.name), apply, change_stream(lake, table, files))
     return lake.publish(replica)

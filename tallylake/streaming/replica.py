@@ -5,15 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallylake.functions.values import TIME, WHOLE, read_as
 from tallylake.operators.conform import text_schema
-from tallylake.operators.merge import effective_changes
+from tallylake.operators.merge import OPERATION, effective_changes
 from tallylake.plans.changes import latest_by_time
 from tallylake.plans.routing import change_root
 from tallylake.plans.snapshots import load_newest_snapshot, replica_of
 from tallylake.session import together
+from tallylake.sources.files import file_arrival
 from tallylake.sources.registry import SourceTable
 from tallylake.storage.datasets import folder_name
 from tallylake.storage.keyed_table import DELETED, KeyedTable
@@ -41,14 +41,16 @@ def change_folder(lake: Lake, table: SourceTable) -> str:
 
 
 def change_stream(lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFiles()) -> DataFrame:
-    """The changes that arrive for a table: its registered columns, ``seq`` and ``landed_at``.
+    """The changes that arrive for a table: its registered columns, the operation, ``seq`` and ``landed_at``.
 
-    Files routed from the change log have a ``line_no``, which serves as their ``seq``.
+    Files routed from the change log have a ``line_no``, which serves as their ``seq``. Where a file does
+    not say when it landed, its modification time does.
     """
-    registered = text_schema(table.schema()) if files.as_text else table.schema()
-    schema = StructType(registered.fields).add("seq", WHOLE).add("line_no", WHOLE).add("landed_at", TIME)
+    columns = text_schema(table.row_schema()) if files.as_text else table.row_schema()
+    schema = columns.add(OPERATION, "string").add("seq", WHOLE).add("line_no", WHOLE).add("landed_at", TIME)
     changes = file_stream(lake.spark, change_folder(lake, table), schema, files.format, files.max_batch_bytes)
-    return changes.withColumn("seq", F.coalesce("seq", "line_no")).drop("line_no")
+    filled = {"seq": F.coalesce("seq", "line_no"), "landed_at": F.coalesce("landed_at", file_arrival())}
+    return changes.withColumns(filled).drop("line_no")
 
 
 def merge_batch(lake: Lake, table: SourceTable, batch: DataFrame, label: str, insert_replaces: bool = False) -> None:

@@ -29,6 +29,16 @@ def test_from_exports_to_the_ledger(lake, run):
     assert_same_rows(lake.read("gold.banco_ledger").select("entidade", "valor"), [("Loja", -30.0), ("Ana ", 8.0)])
 
 
+def test_the_ledger_follows_arriving_exports(lake, run):
+    statement = "Data,Valor,Identificador,Descricao\n12/05/2024,-31,a,Pagamento de fatura"
+    put(lake.folder("raw/banco"), "extrato/1/s.csv", statement)
+    run("follow", "ledger")
+    assert_same_rows(lake.read("gold.banco_ledger_streamed").select("valor"), [(-31.0,)])
+    put(lake.folder("raw/banco"), "fatura/1/Fatura_2024-05-12.csv", "date,title,amount\n2024-04-20,Loja,30")
+    run("follow", "ledger")
+    assert_same_rows(lake.read("gold.banco_ledger_streamed").select("valor"), [(-30.0,)])
+
+
 def test_an_unknown_feed_needs_a_schema(lake, run):
     put(lake.folder("raw/shop/items"), "a.csv", "1")
     with pytest.raises(SystemExit, match="--schema"):
@@ -37,8 +47,8 @@ def test_an_unknown_feed_needs_a_schema(lake, run):
     assert lake.read("bronze.shop_items_streamed").first().id == 1
 
 
-def test_a_table_of_ones_own_is_replicated_both_ways(lake, run, tmp_path):
-    types = {"sku": "long", "price": "decimal(6,2)", "written": "timestamp_ntz", "operacao": "string"}
+def test_a_table_of_ones_own_is_replicated_in_all_three_ways(lake, run, tmp_path):
+    types = {"sku": "long", "price": "decimal(6,2)", "written": "timestamp_ntz"}
     fields = [{"name": name, "type": kind} for name, kind in types.items()]
     put(str(tmp_path), "bronze/erp_shop_items.json", json.dumps({"type": "struct", "fields": fields}))
     deliver(f"{tmp_path}/source", "sku bigint, price double, written timestamp_ntz", [(1, 1.5, None), (2, 2.5, None)])
@@ -50,8 +60,10 @@ def test_a_table_of_ones_own_is_replicated_both_ways(lake, run, tmp_path):
     run("route", "erp")
     for _ in range(2):
         run("replicate", *table, "--time-column", "written")
+    run("replicate", *table, "--in-source-order")
     run("replicate-log", *table)
-    assert_same_rows(lake.read("bronze.erp_shop_items").select("sku", "price"), [(1, 1.5), (2, 3)])
+    for name in ("bronze.erp_shop_items", "bronze.erp_shop_items_ordered"):
+        assert_same_rows(lake.read(name).select("sku", "price"), [(1, 1.5), (2, 3)])
     assert_same_rows(lake.read("bronze.erp_shop_items_logged").select("sku", "price"), [(2, 3)])
 
 

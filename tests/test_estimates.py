@@ -161,7 +161,7 @@ def test_recased_and_cut_names_of_real_customers_are_recovered(spark, sample_dir
     assert precision > 0.97 and recall > 0.9
 
 
-def test_a_day_is_judged_by_its_own_account(spark, lake):
+def test_a_day_is_measured_against_its_own_account(spark, lake):
     random = Random(15)
     days = [date(2024, 1, 1) + timedelta(number) for number in range(80)]
     rows = [
@@ -175,7 +175,18 @@ def test_a_day_is_judged_by_its_own_account(spark, lake):
     statements = clean_statements(frame(spark, SCHEMAS["statement_rows"], rows))
     scores = anomalies.score_accounts(lake, statements, clean_invoices(frame(spark, SCHEMAS["invoice_rows"], [])))
     flagged = scores.where("flagged").select("account_id", "day", "reason")
-    assert_same_rows(flagged, [(1, date(2024, 6, 1), "bank_out_cents")])
+    assert_same_rows(flagged, [(1, date(2024, 6, 1), "bank_out_cents: Compra")])
+
+
+def test_a_transfer_the_size_of_a_salary_is_flagged_but_the_salary_is_not(spark, lake):
+    usual = [("05", 5000.0, "Salário - Firma"), ("09", 4.0, "Juros"), ("20", 60.0, "Pix - Ana - 1")]
+    entries = [(f"{day}/{month:02}/2024", amount, text) for month in range(1, 13) for day, amount, text in usual]
+    entries.append(("15/06/2024", 5000.0, "Pix - Rui - 2"))
+    rows = [(1, day, amount, None, text, "s.csv", LANDED) for day, amount, text in entries]
+    statements = clean_statements(frame(spark, SCHEMAS["statement_rows"], rows))
+    scores = anomalies.score_accounts(lake, statements, clean_invoices(frame(spark, SCHEMAS["invoice_rows"], [])))
+    flagged = scores.where("flagged").select("day", "reason", "observed", "usual")
+    assert_same_rows(flagged, [(date(2024, 6, 15), "bank_in_cents: Pix", 500_000, 6000)])
 
 
 def test_planted_card_sprees_are_flagged_and_few_real_days_are(spark, lake, sample_dir):

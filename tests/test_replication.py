@@ -1,5 +1,6 @@
 """Snapshots, and the replicas and totals that follow change files."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from random import Random
 from unittest import mock
@@ -8,6 +9,7 @@ import pytest
 
 from tallylake.operators.conform import conform
 from tallylake.plans import snapshots
+from tallylake.plans.movements import TYPED_MOVEMENT
 from tallylake.queries import streams_sql
 from tallylake.queries.snapshots import snapshot_export
 from tallylake.queries.tables import archived_changes, lake_with_snapshots
@@ -25,7 +27,7 @@ CUSTOMER_CHANGE, MOVEMENT_CHANGE = SCHEMAS["customer_changes"], SCHEMAS["movemen
 LANDED = datetime(2025, 3, 1, 12)
 
 
-def customer_change(seq: int, operation: str, key: str | None, name: str | None = None, hour: int = 10) -> tuple:
+def customer_change(seq: int | None, operation: str, key: str | None, name: str | None = None, hour: int = 10) -> tuple:
     return seq, key, name, None, None if operation == "DELETE" else f"2025-03-01 {hour:02}:00:00", operation, LANDED
 
 
@@ -98,7 +100,7 @@ def test_commit_order_decides_whatever_order_the_files_come_in(spark, awkward_di
     for part in (slice(40, None), slice(None, 60)):
         deliver(change_folder(lake, MOVEMENTS), MOVEMENT_CHANGE, feeds[MOVEMENTS][part])
         deliver(change_folder(lake, CUSTOMERS), CUSTOMER_CHANGE, feeds[CUSTOMERS][part])
-        replica = ordered.replicate_movements(lake).read().drop("last_landed_at")
+        replica = ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT).read().drop("last_landed_at")
         totals = customers.update_customer_totals(lake).read().drop("days")
         joined = customers.update_movements_with_customers(lake).read().drop(*ordered.POSITION)
 
@@ -107,6 +109,21 @@ def test_commit_order_decides_whatever_order_the_files_come_in(spark, awkward_di
     assert_matches_sql(joined, connect(awkward_dir), streams_sql.STREAM_MOVEMENTS_WITH_CUSTOMERS)
 
 
+def test_a_change_that_has_no_place_in_the_commit_order_is_quarantined(spark, lake):
+    export_snapshot(frame(spark, CUSTOMER, []), snapshots.full_load_folder(lake, CUSTOMERS))
+    changes = [customer_change(seq, "INSERT", key, "Ana") for seq, key in ((1, "1"), (None, "2"), (3, "x"))]
+    deliver(change_folder(lake, CUSTOMERS), CUSTOMER_CHANGE, changes)
+    assert_same_rows(ordered.replicate_in_order(lake, CUSTOMERS).read().select("cliente_id"), [(1,)])
+    assert_same_rows(lake.read("quarantine.core_financeiro_clientes_ordered").select("cliente_id"), [("2",), ("x",)])
+
+
+def test_an_unknown_table_or_key_is_refused_before_anything_is_written(lake):
+    with pytest.raises(LookupError, match="not registered"):
+        replicate(lake, replace(CUSTOMERS, name="financeiro.nothing"))
+    with pytest.raises(LookupError, match="not among the columns"):
+        replicate(lake, replace(CUSTOMERS, key="nothing"))
+
+
 def test_totals_undo_moved_and_deleted_movements_once_across_a_crash(lake):
     folder = change_folder(lake, MOVEMENTS)
     inserts = [movement_change(day, "INSERT", key, day, owner) for day, key, owner in zip((1, 2, 3), "abc", "112")]

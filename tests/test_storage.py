@@ -83,6 +83,17 @@ def test_misuse_of_a_keyed_table_is_refused(spark, lake, table):
         table.append(rows, "../elsewhere")
     with pytest.raises(ValueError, match="no key"):
         lake.keyed("bronze.appended", ROW).upsert(rows, "first")
+    table.upsert(rows, "first")
+    with pytest.raises(ValueError, match="keyed by"):
+        lake.keyed(table.name, ROW, ["value"]).upsert(rows, "second")
+
+
+def test_a_column_added_later_is_null_in_older_rows(spark, lake, table):
+    table.upsert(frame(spark, ROW, [(1, 1)]), "first")
+    lake.publish(table)
+    wider = lake.keyed(table.name, f"{ROW}, note string", ["key"])
+    wider.upsert(frame(spark, f"{ROW}, note string", [(2, 2, "new")]), "second")
+    assert_same_rows(spark.table(lake.catalog_name(lake.publish(wider).name)), [(1, 1, None), (2, 2, "new")])
 
 
 def test_overwriting_leaves_no_partition_of_an_earlier_application(spark):
