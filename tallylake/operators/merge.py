@@ -1,64 +1,67 @@
-"""Merging a batch of INSERT, UPDATE and DELETE changes into keyed rows."""
+"""Merging a batch of INSERT, UPDATE and DELETE changes, one per key, into keyed rows.
+
+An UPDATE sets its key's row and a DELETE removes it, whether or not the key has one. An INSERT adds a
+row only if the key has none; with ``insert_replaces`` it acts like an UPDATE, so that a key deleted and
+inserted again within one batch gets the new row. Any other operation does nothing.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.skew import join_on
+
 OPERATION = "operacao"
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 OPERATIONS = (INSERT, UPDATE, DELETE)
 
 
-def outcome(stored: Column, insert_replaces: bool = False) -> Column:
-    """What a change does to its key: 'inserted', 'updated', 'deleted' or 'ignored'.
-
-    ``stored`` tells whether the key has a row. An INSERT of a stored key is ignored unless
-    ``insert_replaces``; with it, a key deleted and inserted again within one batch gets the new row.
-    """
-    operation = F.col(OPERATION)
-    replacing = [UPDATE, INSERT] if insert_replaces else [UPDATE]
-    if_stored = F.when(operation == DELETE, "deleted").when(operation.isin(replacing), "updated")
-    if_absent = F.when(operation.isin(INSERT, UPDATE), "inserted")
-    return F.coalesce(F.when(stored, if_stored).otherwise(if_absent), F.lit("ignored"))
+def merge(target: DataFrame, changes: DataFrame, key: Sequence[str], insert_replaces: bool = False) -> DataFrame:
+    """The rows of ``target`` after ``changes``."""
+    return overlay(target, effective_changes(target, changes, key, insert_replaces), key)
 
 
 def effective_changes(
     target: DataFrame, changes: DataFrame, key: Sequence[str], insert_replaces: bool = False
 ) -> DataFrame:
-    """The ``changes`` (one per key) that alter ``target``, with their ``outcome``.
+    """The ``changes`` that decide their key's row. Of ``target``, only the keys of INSERTs matter."""
+    known = changes.where(F.col(OPERATION).isin(*OPERATIONS))
+    if insert_replaces:
+        return known
+    return join_on(known, target.select(*key), key, "left_anti", where=f"{OPERATION} = '{INSERT}'")
 
-    Only the key columns of ``target`` are read.
-    """
-    stored = target.select(*key, F.lit(True).alias("_stored"))
-    return (
-        changes.join(stored, list(key), "left")
-        .withColumn("outcome", outcome(F.isnotnull("_stored"), insert_replaces))
-        .where("outcome != 'ignored'")
-        .drop("_stored")
-    )
+
+def overlay(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``target`` after ``changes`` that each decide their key's row, whatever was stored."""
+    untouched = join_on(target, changes.select(*key), key, "left_anti")
+    return changes.where(F.col(OPERATION) != DELETE).select(target.columns).union(untouched)
 
 
 def preview_merge(
     target: DataFrame, changes: DataFrame, key: Sequence[str], insert_replaces: bool = False
 ) -> DataFrame:
-    """For every key on either side: whether it is on both, its outcome and its row afterwards."""
+    """For every key on either side: whether it is on both, its outcome and its row afterwards.
+
+    The outcome is 'inserted', 'updated', 'deleted', 'ignored' or, without a change, 'untouched'.
+    """
     values = [name for name in target.columns if name not in key]
     old = target.select(*key, F.struct(*values).alias("_old"))
     new = changes.select(*key, OPERATION, F.struct(*values).alias("_new"))
     stored, changed = F.isnotnull("_old"), F.isnotnull("_new")
-    result = F.col("outcome")
-    after = F.when(result.isin("inserted", "updated"), F.col("_new")).when(result != "deleted", F.col("_old"))
+    outcome = F.col("outcome")
+    after = F.when(outcome.isin("inserted", "updated"), F.col("_new")).when(outcome != "deleted", F.col("_old"))
     return (
         old.join(new, list(key), "full")
-        .withColumn("outcome", F.when(changed, outcome(stored, insert_replaces)).otherwise("untouched"))
+        .withColumn("outcome", F.when(changed, _outcome(stored, insert_replaces)).otherwise("untouched"))
         .select(*key, (stored & changed).alias("matched"), "outcome", after.alias("_after"))
         .select(*key, "matched", "outcome", "_after.*")
     )
 
 
-def overlay(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``target`` after ``changes`` (one per key), where a change wins whatever was stored."""
-    untouched = target.join(changes, list(key), "left_anti")
-    written = changes.where(F.col(OPERATION) != DELETE).select(target.columns)
-    return written.unionByName(untouched)
+def _outcome(stored: Column, insert_replaces: bool) -> Column:
+    operation = F.col(OPERATION)
+    replacing = [UPDATE, INSERT] if insert_replaces else [UPDATE]
+    if_stored = F.when(operation == DELETE, "deleted").when(operation.isin(replacing), "updated")
+    if_absent = F.when(operation.isin(INSERT, UPDATE), "inserted")
+    return F.coalesce(F.when(stored, if_stored).otherwise(if_absent), F.lit("ignored"))

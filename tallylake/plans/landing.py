@@ -13,7 +13,7 @@ from tallylake.sources import feeds, files
 from tallylake.sources.feeds import Feed
 from tallylake.storage.lake import Lake
 
-EXPORT_REJECTS = "quarantine.export_rejects"
+EXPORT_REJECTS = "export_rejects"
 
 
 def raw_folder(lake: Lake, feed: Feed) -> str:
@@ -39,7 +39,7 @@ def land(lake: Lake, feed: Feed, exports: DataFrame | None = None) -> DataFrame:
     landed, _ = together(
         lake.spark,
         lambda: lake.overwrite(bronze, rows, feed.partition_by),
-        lambda: lake.overwrite(feed.table_in("quarantine"), rejects),
+        lambda: lake.quarantine(feed.name, rejects),
     )
     return landed
 
@@ -48,7 +48,8 @@ def validate_exports(lake: Lake, exports: DataFrame, *checked: Feed) -> DataFram
     """Write one quarantine row for each refused file and malformed line, without landing anything."""
     rejects = [feeds.check_lines(feeds.export_lines(exports, feed), feed)[1] for feed in checked]
     findings = reduce(DataFrame.union, rejects).where(F.col("reason") != feeds.IN_REFUSED_FILE)
-    return lake.overwrite(EXPORT_REJECTS, findings)
+    lake.quarantine(EXPORT_REJECTS, findings)
+    return lake.read(f"quarantine.{EXPORT_REJECTS}")
 
 
 def partition_report(landed: DataFrame, partition: str, amount: str) -> DataFrame:

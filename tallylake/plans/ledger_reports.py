@@ -7,6 +7,7 @@ from tallylake.functions.dates import month_number, month_of
 from tallylake.functions.money import cents, total
 from tallylake.functions.text import name_key
 from tallylake.plans.silver import CARD
+from tallylake.storage.scratch import Scratch
 
 LEDGER_SUMMARY = "gold.banco_ledger_summary"
 
@@ -64,8 +65,8 @@ def top_payees(ledger: DataFrame, places: int = 5) -> DataFrame:
         (-cents("valor")).alias("cents"),
     ).where("year IS NOT NULL AND payee != '' AND cents > 0")
     group = ["account_id", "year"]
-    payees = payments.groupBy(*group, "payee").agg(
-        F.sum("cents").alias("paid_cents"), F.count("*").alias("payments")
+    payees = Scratch(ledger.sparkSession).keep_if_large(
+        payments.groupBy(*group, "payee").agg(F.sum("cents").alias("paid_cents"), F.count("*").alias("payments"))
     )
     # Spark applies the limit on the rank in every task before the shuffle. The year's sum is taken
     # apart, since a window for it would bring all payees of a large account to one task.

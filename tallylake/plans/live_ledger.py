@@ -10,7 +10,7 @@ from tallylake.operators.skew import lookup
 from tallylake.plans import ledger, silver
 from tallylake.plans.medallion import GOLD_LEDGER, SILVER_INVOICES, SILVER_STATEMENTS
 from tallylake.session import together
-from tallylake.sources.feeds import INVOICES, REJECT_SCHEMA, STATEMENTS, Feed, check_lines, export_lines
+from tallylake.sources.feeds import INVOICES, STATEMENTS, Feed, check_lines, export_lines
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
@@ -22,17 +22,22 @@ _HISTORY = "history"
 
 
 class GrowingBronze:
-    """A feed's bronze and quarantine tables, which are only ever appended to."""
+    """A feed's bronze table, which is only ever appended to."""
 
     def __init__(self, lake: Lake, feed: Feed, suffix: str):
+        self.lake = lake
         self.feed = feed
-        self.rows = lake.keyed(feed.table_in("bronze") + suffix, feed.landed_schema)
-        self.rejects = lake.keyed(feed.table_in("quarantine") + suffix, REJECT_SCHEMA)
+        self.name = feed.name + suffix
+        self.rows = lake.keyed(f"bronze.{self.name}", feed.landed_schema)
 
     def absorb(self, lines: DataFrame, label: str) -> DataFrame:
-        """Check and append the numbered ``lines`` of newly arrived files, and return the new rows."""
+        """Append the numbered ``lines`` of newly arrived files, quarantine their rejects, and return the new rows."""
         rows, rejects = check_lines(lines, self.feed)
-        together(self.rows.spark, lambda: self.rows.append(rows, label), lambda: self.rejects.append(rejects, label))
+        together(
+            self.lake.spark,
+            lambda: self.rows.append(rows, label),
+            lambda: self.lake.quarantine(self.name, rejects, label),
+        )
         return self.rows.written(label)
 
 

@@ -24,8 +24,7 @@ def change_root(lake: Lake, database: str) -> str:
 
 def quarantine_malformed(lake: Lake, owner: str, log: DataFrame, label: str) -> None:
     """Add the change lines that cannot be decoded to the quarantine of a database or table, once per ``label``."""
-    quarantine = lake.keyed(f"quarantine.{owner}_change_log", changelog.LOG_SCHEMA)
-    quarantine.append(changelog.malformed_lines(log), label)
+    lake.quarantine(f"{owner}_change_log", changelog.malformed_lines(log), label)
 
 
 def route(lake: Lake, database: str, log: DataFrame, label: str) -> dict[str, DataFrame]:
@@ -88,11 +87,10 @@ def merge_documents(lake: Lake, database: str, documents: DataFrame, label: str)
             "map_values(document) AS values",
         )
     )
-    quarantine = lake.keyed(f"quarantine.{database}_change_docs", "doc_path string, body string")
     datasets, _ = together(
         lake.spark,
         lambda: write_by_table(rows, change_root(lake, database), label),
-        lambda: quarantine.append(documents.where(~is_complete), label),
+        lambda: lake.quarantine(f"{database}_change_docs", documents.where(~is_complete), label),
     )
     return datasets
 

@@ -48,7 +48,7 @@ def load_newest_snapshot(
     together(
         lake.spark,
         lambda: replica.overwrite(clean_snapshot(snapshot, replica.schema, table.key)),
-        lambda: lake.overwrite(f"quarantine.{table.lake_name}_snapshot", snapshot.where(F.isnull(typed_key))),
+        lambda: lake.quarantine(f"{table.lake_name}_snapshot", snapshot.where(F.isnull(typed_key))),
     )
     return lake.publish(replica)
 

@@ -95,8 +95,6 @@ def upsert_corrections(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
     transaction, so the order of loads, and repeating one, make no difference.
     """
     current = lake.keyed(STATEMENTS.table_in("silver") + "_current", _CURRENT_SCHEMA, _TRANSACTION)
-    quarantine = lake.keyed(STATEMENTS.table_in("quarantine") + "_without_id", STATEMENTS.landed_schema)
-
     arrived = bronze.where("identificador IS NOT NULL").selectExpr(
         "*", "landed_at AS first_landed_at", "false AS amended", "true AS arrived"
     )
@@ -117,6 +115,6 @@ def upsert_corrections(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
     together(
         lake.spark,
         lambda: current.upsert(merged, label),
-        lambda: quarantine.append(bronze.where("identificador IS NULL"), label),
+        lambda: lake.quarantine(f"{STATEMENTS.name}_without_id", bronze.where("identificador IS NULL"), label),
     )
     return lake.publish(current)

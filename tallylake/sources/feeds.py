@@ -6,18 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallylake.functions.csv_text import MISCOUNTED, csv_fields, csv_text
 from tallylake.functions.json_text import complete_object
 from tallylake.functions.text import file_name
 from tallylake.functions.values import PLAIN_NUMBER, WHOLE, parse, quoted
-from tallylake.operators.conform import text_schema
 from tallylake.sources.files import folder_of, split_lines
 
 LINE_FORMATS = ("csv", "json")
 IN_REFUSED_FILE = "in_refused_file"
-REJECT_SCHEMA = "file_path string, line_no bigint, reason string, raw_line string"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_CSV_MAX_COLUMNS = 20_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +32,14 @@ class Feed:
     header: bool = True
     partition_by: str | None = None
 
+    @property
+    def name(self) -> str:
+        """<project>_<table>."""
+        return f"{self.project}_{self.table}"
+
     def table_in(self, layer: str) -> str:
         """The name of the feed's table in a layer of the lake."""
-        return f"{layer}.{self.project}_{self.table}"
+        return f"{layer}.{self.name}"
 
     @property
     def landed_schema(self) -> str:
@@ -64,7 +67,7 @@ def with_lineage(rows: DataFrame, values: list) -> DataFrame:
 
 
 def check_lines(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
-    """Parse numbered lines by the feed's schema into (rows, rejects).
+    """Parse numbered lines by the feed's schema into rows and rejects (file_path, line_no, reason, raw_line).
 
     A file with a wrong header is refused whole, since its values would land in the wrong columns;
     all its lines are copied to the rejects. A malformed line in any other file is a reject too, but
@@ -79,21 +82,11 @@ def check_lines(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     line = F.col("line")
     if not has_header:
         line = F.when(line_no == 1, _without_mark(line)).otherwise(line)
-    if feed.format == "csv":
-        fields, fault = _csv_fields(line, schema), F.when(F.isnotnull("fields._miscounted"), "field_count")
-    elif feed.format == "json":
-        fields = complete_object(line, *[f"{quoted(name)}: string" for name in schema.names])
-        fault = F.when(F.isnull("fields"), "bad_json")
-    else:
-        raise ValueError(f"{feed.format} is not one of the line formats {LINE_FORMATS}")
-
-    values = []
-    for field in schema:
-        text = value = F.col(f"fields.{quoted(field.name)}")
+    fields, texts, fault = _split(line, feed.format, schema.names)
+    values = [_typed(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
+    for text, value, field in zip(texts, values, schema):
         if not isinstance(field.dataType, T.StringType):
-            value = _typed(text, field.dataType)
             fault = fault.when(F.isnotnull(text) & F.isnull(value), _fault_name(field.dataType))
-        values.append(value.alias(field.name))
 
     reason = (
         F.when(line_no == 0, "empty_file")
@@ -119,20 +112,21 @@ def _without_mark(line: Column) -> Column:
     return F.regexp_replace(line, rf"\A{_BYTE_ORDER_MARK}", "")
 
 
-def _csv_fields(line: Column, schema: T.StructType) -> Column:
-    """A line's fields as text, with ``_miscounted`` set if there are too few or too many."""
-    # The parser fails the job on a line of too many columns; one surplus field is enough to see.
-    leading_fields = rf'\A(?:(?:"[^"]*+")*+[^,]*+,?){{{len(schema) + 1}}}'
-    too_wide = F.octet_length(line) >= _CSV_MAX_COLUMNS
-    line = F.when(too_wide, F.regexp_extract(line, leading_fields, 0)).otherwise(line)
-    # It also drops a byte order mark from the start of any line, unless a field stands before it.
-    layout = T.StructType().add("_before", "string")
-    layout = T.StructType([*layout, *text_schema(schema)]).add("_miscounted", "string")
-    options = {"escape": '"', "columnNameOfCorruptRecord": "_miscounted"}
-    return F.from_csv(F.concat(F.lit(","), line), layout.toDDL(), options)
+def _split(line: Column, line_format: str, names: list[str]) -> tuple[Column, list[Column], Column]:
+    """A line as a struct; and, once that is the column ``fields``, each field's text and the line's fault."""
+    members = [F.col(f"fields.{quoted(name)}") for name in names]
+    if line_format == "csv":
+        fault = F.when(F.isnotnull(f"fields.{MISCOUNTED}"), "field_count")
+        return csv_fields(line, names), [csv_text(member) for member in members], fault
+    if line_format == "json":
+        fault = F.when(F.isnull("fields"), "bad_json")
+        return complete_object(line, *[f"{quoted(name)}: string" for name in names]), members, fault
+    raise ValueError(f"{line_format} is not one of the line formats {LINE_FORMATS}")
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.StringType):
+        return text
     is_float = isinstance(data_type, (T.DoubleType, T.FloatType))
     return parse(text, data_type, f"{PLAIN_NUMBER}|NaN" if is_float else None)
 

@@ -80,6 +80,15 @@ class Lake:
         writer.saveAsTable(self.catalog_name(name), "parquet", "overwrite", partition_by)
         return self.spark.table(self.catalog_name(name)).select([quoted(column) for column in rows.columns])
 
+    def quarantine(self, table: str, rejects: DataFrame, label: str | None = None) -> None:
+        """Set ``rejects`` aside in ``quarantine.<table>``: appended once per ``label``, or else in place of all."""
+        # Rejects are rare, so without a shuffle every task of a large input would write a tiny file.
+        gathered = rejects if is_small(rejects) else rejects.hint("rebalance")
+        if label:
+            self.keyed(f"quarantine.{table}", rejects.schema).append(gathered, label)
+        else:
+            self.overwrite(f"quarantine.{table}", gathered)
+
     def report(self, name: str, figures: DataFrame) -> None:
         """Store a single row of figures about a run, and write it to the log."""
         log.info("%s: %s", name, self.overwrite(name, figures).first().asDict())

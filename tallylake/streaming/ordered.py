@@ -59,12 +59,12 @@ def replicate_in_order(
         load_newest_snapshot(lake, table, files.format, into=replica)
 
     def apply(changes: DataFrame, label: str) -> None:
-        quarantine = lake.keyed(f"quarantine.{table.lake_name}_ordered", changes.schema)
         key = read_as(table.key, replica.schema[table.key].dataType)
+        rejects = changes.where(~is_valid(key) | F.isnull("seq"))
         together(
             lake.spark,
             lambda: replica.upsert(newer_rows(replica, changes), label),
-            lambda: quarantine.append(changes.where(~is_valid(key) | F.isnull("seq")), label),
+            lambda: lake.quarantine(f"{table.lake_name}_ordered", rejects, label),
         )
 
     drain(lake.folder("checkpoints", replica.name), apply, change_stream(lake, table, files))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.values import TIME, WHOLE, read_as
 from tallylake.operators.conform import text_schema
-from tallylake.operators.merge import OPERATION, effective_changes
-from tallylake.plans.changes import latest_by_time
+from tallylake.operators.incremental import within_span
+from tallylake.operators.merge import INSERT, OPERATION, effective_changes
+from tallylake.plans.changes import is_delete, latest_by_time
 from tallylake.plans.routing import change_root
 from tallylake.plans.snapshots import load_newest_snapshot, replica_of
 from tallylake.session import together
@@ -54,17 +55,20 @@ def change_stream(lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFil
 
 
 def merge_batch(lake: Lake, table: SourceTable, batch: DataFrame, label: str, insert_replaces: bool = False) -> None:
-    """Merge the latest change of each key into the replica, and quarantine changes without a key."""
+    """Merge the latest change of each key into the replica, and quarantine changes without a key.
+
+    The replica is searched only for the keys of INSERTs. Where the source numbers its rows upwards,
+    those lie beyond the stored keys, and the search skips all older files.
+    """
     replica = replica_of(lake, table)
-    quarantine = lake.keyed(f"quarantine.{table.lake_name}_changes", batch.schema)
     key = read_as(table.key, replica.schema[table.key].dataType)
-
-    stored = replica.read(near=batch.select(key.alias(table.key)))
+    inserted = batch.where(F.col(OPERATION) == INSERT).select(key.alias(table.key))
+    stored = within_span(replica.read(near=inserted), inserted, table.key)
     changes = effective_changes(stored, latest_by_time(batch, table), [table.key], insert_replaces)
     together(
         lake.spark,
-        lambda: replica.upsert(changes.withColumn(DELETED, F.expr("outcome = 'deleted'")), label),
-        lambda: quarantine.append(batch.where(F.isnull(key)), label),
+        lambda: replica.upsert(changes.withColumn(DELETED, is_delete()), label),
+        lambda: lake.quarantine(f"{table.lake_name}_changes", batch.where(F.isnull(key)), label),
     )
 
 

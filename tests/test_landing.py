@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from random import Random
 
 from tallylake.plans import racing
 from tallylake.plans.landing import land, raw_folder
@@ -42,6 +43,18 @@ def test_a_malformed_line_lands_with_nulls_and_is_quarantined(lake):
     assert_same_rows(rejects(lake, INVOICES), [(no, reason, lines[no - 1]) for no, reason in reasons.items()])
 
 
+def test_any_text_survives_and_no_line_disturbs_the_next(lake):
+    random, characters = Random(16), ['"', '"', *", \\a#\t\r\0😀", chr(0x2028), chr(0xFFFF), BYTE_ORDER_MARK]
+    titles = ["".join(random.choices(characters, k=random.randint(1, 5))) for _ in range(1500)]
+    lines = ["date,title,amount"]
+    for number, title in enumerate(titles):
+        escaped = title.replace('"', '""')
+        lines += [f'{DAY},"{escaped}",{number}', f"misquoted,{title}"]
+    put(raw_folder(lake, INVOICES), "1/a.csv", "\n".join(lines))
+    landed = land(lake, INVOICES).where("date IS NOT NULL").select("amount", "title")
+    assert_same_rows(landed, enumerate(titles))
+
+
 def test_a_swapped_header_refuses_its_file_and_no_other(lake):
     put(raw_folder(lake, INVOICES), "1/swapped.csv", "title,date,amount\na,2024-01-05,1")
     put(raw_folder(lake, INVOICES), "2/wide.csv", "date,title,amount\n2024-01-05,b,2" + ",x" * 30_000)

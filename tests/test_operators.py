@@ -13,7 +13,7 @@ from tallylake.operators.dedupe import first_per_key, last_per_key
 from tallylake.operators.diff import diff
 from tallylake.operators.incremental import narrow, unseen, within_span
 from tallylake.operators.membership import not_in, possibly_in
-from tallylake.operators.merge import effective_changes, overlay, preview_merge
+from tallylake.operators.merge import merge, overlay, preview_merge
 from tallylake.operators.skew import lookup
 from tallylake.operators.timeline import Timeline, max_before, min_after, sum_after, sum_before
 from tests.compare import assert_same_rows
@@ -145,9 +145,11 @@ def test_merge_preview_covers_every_case(merge_inputs):
     assert_same_rows(preview_merge(*merge_inputs, ["key"]), expected)
 
 
-def test_an_insert_replaces_a_stored_row_on_request(merge_inputs):
-    effective = effective_changes(*merge_inputs, ["key"], insert_replaces=True).select("key", "outcome")
-    assert_same_rows(effective, [(0, "updated"), (1, "updated"), (2, "deleted"), (5, "inserted"), (6, "inserted")])
+@pytest.mark.parametrize(("insert_replaces", "after_insert"), [(False, "old"), (True, "new")])
+def test_merging_gives_the_rows_that_the_preview_shows(merge_inputs, insert_replaces, after_insert):
+    expected = [(0, after_insert), (1, "new"), (3, "old"), (4, "old"), (5, "new"), (6, "new"), (10, "old")]
+    assert_same_rows(merge(*merge_inputs, ["key"], insert_replaces), expected)
+    assert_same_rows(preview_merge(*merge_inputs, ["key"], insert_replaces).select("key", "value").dropna(), expected)
 
 
 def test_applying_a_diff_gives_the_later_state(spark):

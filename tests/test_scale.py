@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.incremental import narrow
+from tallylake.operators.incremental import narrow, within_span
 from tallylake.operators.sizes import BROADCAST_SETTING, TASK_SIZE_SETTING, fits_broadcast, is_small
 from tallylake.operators.skew import HotKeys, lookup
 from tallylake.operators.timeline import Timeline, sum_before
 from tallylake.queries.catalog import QUERIES
+from tallylake.storage.lake import Lake
 from tests.support import session_with
 
 ROWS = 60_000
@@ -98,6 +99,16 @@ def test_large_plans_have_no_broadcast_no_pairs_no_single_task_and_no_python(lar
     assert all("Aggregate(keys=[]" in below for below in re.findall(r"SinglePartition.*\n(.*)", plan))
 
 
+def test_the_search_for_inserted_keys_is_pushed_into_every_scan_of_a_keyed_table(large):
+    table = Lake.fresh(large).keyed("bronze.things", "id bigint", ["id"])
+    table.overwrite(large.range(100))
+    table.upsert(large.range(90, 110), "later")
+    inserted = large.range(110, 120)
+    plan = plan_of(within_span(table.read(near=inserted), inserted, "id"), "formatted")
+    scans = re.findall("PushedFilters: .*", plan)
+    assert len(scans) == 2 and all("GreaterThanOrEqual(id,110)" in scan for scan in scans)
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = plan_of(QUERIES["invoice_payment_matches"](spark, tiny_dir), "formatted")
     assert "EqualTo(descricao,Pagamento de fatura)" in plan
