@@ -137,7 +137,7 @@ def query(arguments: Arguments) -> None:
 def list_queries(_: Arguments) -> None:
     """List the queries, with what each returns."""
     for name, function in QUERIES.items():
-        print(f"{name}: {function.__doc__}")
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
 
 
 def _session() -> SparkSession:

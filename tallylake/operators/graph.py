@@ -26,7 +26,9 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     while remaining:
         merged = _merge_neighbours(edges, len(merges), scratch)
         merges.append(merged)
-        edges, remaining = scratch.keep_and_count(_contract(edges, merged))
+        between_merged, remaining = scratch.keep_and_count(_edges_between(edges, merged))
+        scratch.discard(edges)
+        edges = between_merged
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for merged in reversed(merges):
@@ -89,22 +91,22 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, scratch: Scratch) ->
                 (~F.equal_null(F.min("arrival"), known)).alias("improved"),
             )
         )
-        reached, remaining = scratch.keep_and_count(best, improved)
+        extended, remaining = scratch.keep_and_count(best, improved)
+        scratch.discard(reached)
+        reached = extended
 
 
 def _merge_neighbours(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:
     """(node, component): for each node, a node connected to it that its neighbours tend to share."""
     first = F.when(F.xxhash64(F.lit(seed), "a") <= F.xxhash64(F.lit(seed), "b"), F.col("a"))
-    offers = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("component")
-    )
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.otherwise(F.col("b")).alias("component"))
     chosen = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
     pointers = offers.groupBy("node").agg(chosen)
     jumped = lookup(pointers, pointers.toDF("component", "_further"), ["component"], like=offers)
     return scratch.keep(jumped.selectExpr("node", "_further AS component"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _edges_between(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges between different merged nodes."""
     half = lookup(edges, merged.toDF("a", "_a"), ["a"])
     both = lookup(half, merged.toDF("b", "_b"), ["b"], like=edges).where("_a != _b")

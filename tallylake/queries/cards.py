@@ -12,47 +12,77 @@ from tallylake.storage.lake import Lake
 
 
 def collapsed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated purchases that silver counts once, and the money lost to that."""
+    """The repeated purchases that silver counts once, and the money lost to that.
+
+    Equal rows within one delivery of an invoice are real purchases; a second delivery of it adds none.
+    """
     return cards.collapsed_purchases(read_input(spark, data_dir, "invoice_rows"))
 
 
 def invoice_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each month's card bill was paid in full."""
+    """Whether each month's card bill was paid in full.
+
+    It also shows the payments for which no invoice is on file, whose purchases the ledger therefore lacks.
+    """
     return cards.reconcile_invoices(cleaned_statements(spark, data_dir), cleaned_invoices(spark, data_dir))
 
 
 def card_debt_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Card spending by the month it was made and the month it falls due."""
+    """Card spending by the month it was made and the month it falls due.
+
+    The running difference is what has been bought but is not yet due, a debt that no bank balance shows.
+    """
     return cards.debt_by_month(cleaned_invoices(spark, data_dir))
 
 
 def installment_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each installment plan with what it has billed and has yet to bill."""
+    """Each installment plan with what it has billed and has yet to bill.
+
+    Invoices show only 'merchant - k/n'. Installments belong to one plan if they point back to the same first
+    month.
+    """
     return cards.installment_plans(cleaned_invoices(spark, data_dir))
 
 
 def installment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What open installment plans will add to each account's coming invoices."""
+    """What open installment plans will add to each account's coming invoices.
+
+    This money is committed already, so a budget for those months has to start from it.
+    """
     return cards.installment_schedule(cleaned_invoices(spark, data_dir))
 
 
 def recurring_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscriptions: charges that repeat for three months or more."""
+    """Subscriptions: charges that repeat for three months or more.
+
+    A skipped month or a new price starts a new run, so cancellations and price rises show.
+    """
     return cards.recurring_charges(card_purchases(spark, data_dir))
 
 
 def unusual_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases above five times the account's mean of the 90 days before."""
+    """Purchases above five times the account's mean of the 90 days before.
+
+    An account needs ten purchases in that time, and only earlier days count, so a flag never changes later.
+    """
     return cards.unusual_purchases(read_input(spark, data_dir, "invoice_rows"))
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refund with the purchase that it reverses."""
+    """Each refund with the purchase that it reverses.
+
+    Invoices do not link the two. A refund takes the latest purchase of its merchant and amount within 60 days
+    that no earlier refund took.
+    """
     return cards.match_refunds(read_input(spark, data_dir, "invoice_rows"))
 
 
 def merchant_directory(spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 7, 1)) -> DataFrame:
-    """The merchant table, after loading the rows landed before ``cut`` and then the rest."""
+    """The merchant table, after loading the rows landed before ``cut`` and then the rest.
+
+    Spellings that differ only in case are one merchant. Its id never changes, so other tables can refer to
+    it.
+    """
     lake = Lake.fresh(spark)
     for label, load in loads_cut_at(read_input(spark, data_dir, "invoice_rows"), cut).items():
         directory = merchants.update_directory(lake, load, label)
@@ -60,5 +90,9 @@ def merchant_directory(spark: SparkSession, data_dir: str, cut: datetime = datet
 
 
 def merchant_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each merchant name with the preferred spelling of its group."""
+    """Each merchant name with the preferred spelling of its group.
+
+    Typing errors split one merchant's purchases over several names. Names that single errors connect are
+    grouped under the commonest.
+    """
     return merchants.name_clusters(read_input(spark, data_dir, "invoice_rows"))

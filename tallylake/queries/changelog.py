@@ -12,41 +12,65 @@ _KNOWN_MEMBERS = ("operacao", "id", "cliente_id", "nome", "cidade", "data_movime
 
 
 def changelog_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every field of every change in the log. Lines that cannot be decoded are quarantined."""
+    """Every field of every change in the log. Lines that cannot be decoded are quarantined.
+
+    Lines that the source sent again count once. Whether their transaction committed is not looked at.
+    """
     log = read_input(spark, data_dir, "change_log")
     routing.quarantine_malformed(Lake.fresh(spark), BRANCH_CUSTOMERS.database, log, _LABEL)
     return log_reports.field_rows(log)
 
 
 def changelog_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each column of the per-table datasets that the log is routed to."""
+    """A profile of each column of the per-table datasets that the log is routed to.
+
+    The log mixes all tables, while a replica needs the changes of one. Tables and columns are found in the
+    log itself.
+    """
     log = read_input(spark, data_dir, "change_log")
     datasets = routing.route(Lake.fresh(spark), BRANCH_CUSTOMERS.database, log, _LABEL)
     return routing.column_profile(spark, datasets)
 
 
 def change_docs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The intact JSON changes, from the per-table datasets that they are merged into."""
+    """The intact JSON changes, from the per-table datasets that they are merged into.
+
+    One file per change is too many to read again and again. A corrupt file is quarantined with its path and
+    gives no row.
+    """
     documents = read_input(spark, data_dir, "change_docs")
     datasets = routing.merge_documents(Lake.fresh(spark), CUSTOMERS.database, documents, _LABEL)
     return routing.document_overview(spark, datasets, _KNOWN_MEMBERS)
 
 
 def changelog_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A summary of each transaction in the log."""
+    """A summary of each transaction in the log.
+
+    It shows which are very large, never committed, damaged or delivered more than once.
+    """
     return log_reports.transactions(read_input(spark, data_dir, "change_log"))
 
 
 def changelog_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each column and type first and last shows in the log."""
+    """When each column and type first and last shows in the log.
+
+    A column that is 'added' or 'retyped' means that the table's schema file needs an update.
+    """
     return log_reports.schema_drift(read_input(spark, data_dir, "change_log"))
 
 
 def key_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each change of a customer's id, with the id that the customer ended up with."""
+    """Each change of a customer's id, with the id that the customer ended up with.
+
+    An id can change many times, and can be given to another customer in between, so chains follow the order
+    of the log.
+    """
     return log_reports.key_chains(read_input(spark, data_dir, "change_log"), BRANCH_CUSTOMERS)
 
 
 def stale_customer_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movements in the log whose customer was renumbered after they were written, with the new id."""
+    """The movements in the log whose customer was renumbered after they were written, with the new id.
+
+    The source does not rewrite them, so they point to nobody, or to whoever took the id over.
+    """
     return log_reports.stale_references(read_input(spark, data_dir, "change_log"), BRANCH_MOVEMENTS, BRANCH_CUSTOMERS)

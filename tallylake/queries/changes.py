@@ -15,43 +15,66 @@ from tallylake.storage.lake import Lake
 
 
 def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movement changes in their registered silver types, with the columns that failed to read."""
+    """The movement changes in their registered silver types, with the columns that failed to read.
+
+    A bad value becomes null instead of stopping the load, and ``failed_columns`` tells it from a real null.
+    """
     registered = MOVEMENTS.schema("silver")
     rows = read_input(spark, data_dir, "movement_changes", text_schema(registered))
     return conform(rows, registered, failed_column="failed_columns")
 
 
 def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's change with the latest write time."""
+    """Each customer's change with the latest write time.
+
+    This is what a batch is reduced to before it is merged. Commit order breaks ties, and a change without a
+    time loses.
+    """
     latest = changes.latest_by_time(archived_changes(spark, data_dir, CUSTOMERS), CUSTOMERS)
     return latest.select(*CUSTOMERS.schema().names, "seq")
 
 
 def merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What merging all customer changes into the newest snapshot would do to each customer."""
+    """What merging all customer changes into the newest snapshot would do to each customer.
+
+    Nothing is written, so a batch can be inspected before it is applied.
+    """
     target = current_rows(spark, data_dir, CUSTOMERS)
     return preview_merge(target, latest_change_per_key(spark, data_dir), [CUSTOMERS.key])
 
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table of customers' names and cities."""
+    """The history table of customers' names and cities.
+
+    A replica only knows the present. Here each version has the changes that opened and closed it; a change
+    that alters neither value opens none.
+    """
     versions = changes.customer_versions(archived_changes(spark, data_dir, CUSTOMERS))
     return Lake.fresh(spark).overwrite(f"silver.{CUSTOMERS.lake_name}_history", versions)
 
 
 def change_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each movement change with the values that it replaced."""
+    """Each movement change with the values that it replaced.
+
+    With both sides, a downstream total can be adjusted by ``delta_cents`` without reading the table.
+    """
     return changes.before_and_after(archived_changes(spark, data_dir, MOVEMENTS))
 
 
 def change_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One net change per movement, as written to a new folder."""
+    """One net change per movement, as written to a new folder.
+
+    A new replica can catch up from these few files instead of the whole feed, which stays untouched.
+    """
     folder = Lake.fresh(spark).folder("raw", MOVEMENTS.database, "compacted", MOVEMENTS.name)
     return changes.compact(archived_changes(spark, data_dir, MOVEMENTS), MOVEMENTS.key, folder)
 
 
 def change_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing and unreadable values per feed, day and column."""
+    """Missing and unreadable values per feed, day and column.
+
+    Replicas turn bad values into nulls without complaint, so this is where a broken capture shows.
+    """
     of_customers = change_audits.value_quality(
         archived_changes(spark, data_dir, CUSTOMERS), "customers", CUSTOMERS.key, change_audits.CUSTOMER_TYPES
     )
@@ -62,43 +85,66 @@ def change_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_and_resent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movement deliveries that would set a replica back if applied as they come."""
+    """The movement deliveries that would set a replica back if applied as they come.
+
+    They repeat an earlier delivery, or arrive after a newer change of their key. If there are any, replicate
+    in source order.
+    """
     return change_audits.risky_deliveries(archived_changes(spark, data_dir, MOVEMENTS), MOVEMENTS.key)
 
 
 def change_sequence_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movement changes before which the capture must have lost one."""
+    """The movement changes before which the capture must have lost one.
+
+    Examples are an insert of a row that is alive, and an update of one that is deleted or was never seen.
+    """
     return change_audits.sequence_faults(
         archived_changes(spark, data_dir, MOVEMENTS), archived_snapshots(spark, data_dir, MOVEMENTS), MOVEMENTS.key
     )
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long changes took to reach the lake, per feed and day."""
+    """How long changes took to reach the lake, per feed and day.
+
+    Files are captured every ten minutes, so a longer lag counts as overdue. The percentiles are exact.
+    """
     of_customers = change_audits.daily_lag(archived_changes(spark, data_dir, CUSTOMERS), "customers")
     return of_customers.union(change_audits.daily_lag(archived_changes(spark, data_dir, MOVEMENTS), "movements"))
 
 
 def movements_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2025, 3, 8)) -> DataFrame:
-    """The movement table as the lake knew it at ``time``."""
+    """The movement table as the lake knew it at ``time``.
+
+    Nothing that arrived later has any effect, which is what an audit or a rollback needs.
+    """
     snapshots = archived_snapshots(spark, data_dir, MOVEMENTS)
     return movements.as_known_at(snapshots, archived_changes(spark, data_dir, MOVEMENTS), time)
 
 
 def replica_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movements on which the change feed and the newest snapshot disagree."""
+    """The movements on which the change feed and the newest snapshot disagree.
+
+    Replaying the feed on the oldest snapshot should give the newest, so each finding is a lost or garbled
+    change.
+    """
     snapshots = archived_snapshots(spark, data_dir, MOVEMENTS)
     return movements.reconcile(snapshots, archived_changes(spark, data_dir, MOVEMENTS))
 
 
 def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the changes have altered each month's total since the newest snapshot."""
+    """How the changes have altered each month's total since the newest snapshot.
+
+    Movements can be backdated, corrected and deleted, so months that were already reported may have moved.
+    """
     snapshot = newest_snapshot(archived_snapshots(spark, data_dir, MOVEMENTS))
     return movements.restatements(snapshot, archived_changes(spark, data_dir, MOVEMENTS))
 
 
 def movement_city_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each new movement with the city that its customer had at that moment."""
+    """Each new movement with the city that its customer had at that moment.
+
+    A join with the current customers would move old movements whenever a customer moves.
+    """
     first_known = oldest_snapshot(archived_snapshots(spark, data_dir, CUSTOMERS))
     return movements.city_when_written(
         archived_changes(spark, data_dir, MOVEMENTS),

@@ -13,18 +13,28 @@ from tallylake.storage.lake import Lake
 
 
 def approx_distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many parties, accounts and transactions each month and year has, from stored sketches."""
+    """About how many parties, accounts and transactions each month and year has, from stored sketches.
+
+    Distinct counts cannot be added up, but monthly sketches can be merged, so no longer period reads the rows
+    again.
+    """
     monthly = sketches.monthly_sketches(cleaned_statements(spark, data_dir))
     return sketches.distinct_by_period(Lake.fresh(spark).overwrite(sketches.MONTHLY_SKETCHES, monthly))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median, 90th and 99th percentile of each month's card purchases, approximately."""
+    """The median, 90th and 99th percentile of each month's card purchases, approximately.
+
+    A sketch spares the sort of a month's purchases. Each figure is the amount of a real purchase.
+    """
     return sketches.amount_quantiles(card_purchases(spark, data_dir))
 
 
 def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers with at least half a percent of the movement changes."""
+    """The customers with at least half a percent of the movement changes.
+
+    They are the hot keys of every job on this feed. They are found without a count for every customer.
+    """
     changes = read_input(spark, data_dir, "movement_changes")
     customers = changes.select(read_as("cliente_id", WHOLE).alias("cliente_id"))
     return sketches.heavy_hitters(customers, "cliente_id").toDF("cliente_id", "changes", "total_changes")
@@ -33,33 +43,56 @@ def approx_hot_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def merchant_category_model(
     spark: SparkSession, data_dir: str, test_from: datetime = datetime(2024, 10, 1)
 ) -> DataFrame:
-    """A spending category for every merchant, learned from the labels given before ``test_from``."""
+    """A spending category for every merchant, learned from the labels given before ``test_from``.
+
+    Account holders label few merchants, and not always alike. The later labels only measure the model's
+    accuracy.
+    """
     labels, invoice_rows = (read_input(spark, data_dir, name) for name in ("merchant_labels", "invoice_rows"))
     return categories.categorize(Lake.fresh(spark), labels, invoice_rows, test_from)
 
 
 def category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's monthly card spending by the learned categories of its merchants."""
+    """Each account's monthly card spending by the learned categories of its merchants.
+
+    Purchases whose merchant has no category count under '(unknown)', so the totals are complete.
+    """
     return categories.spending_by_category(card_purchases(spark, data_dir), merchant_category_model(spark, data_dir))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:
-    """Each account's bank outflow in ``month``, as forecast from the months before."""
+    """Each account's bank outflow in ``month``, as forecast from the months before.
+
+    The last month's outflow and the actual one stand beside it, to show whether the forecast beats the
+    obvious guess.
+    """
     return forecast.publish_forecast(Lake.fresh(spark), cleaned_statements(spark, data_dir), month)
 
 
 def account_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card account's buying habits, and which of five segments they put it in."""
+    """Each card account's buying habits, and which of five segments they put it in.
+
+    The habits are how often it buys, for how much, and how often in installments. The centers are stored, so
+    that new accounts can be placed.
+    """
     return segments.segment_accounts(Lake.fresh(spark), card_purchases(spark, data_dir))
 
 
 def counterparty_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people in each account's transfers, and which customers they are."""
+    """The people in each account's transfers, and which customers they are.
+
+    Banks cut and recase names, and customers share them. Each link has a confidence, and a name that fits
+    several customers alike is reported as ambiguous rather than guessed.
+    """
     customers = read_input(spark, data_dir, "customer_snapshots")
     return counterparties.resolve_counterparties(cleaned_statements(spark, data_dir), customers)
 
 
 def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each active day of each account departs from that account's usual days."""
+    """How far each active day of each account departs from that account's usual days.
+
+    The highest scores are flagged for someone to look at, each with the signal that stands out and its usual
+    value.
+    """
     statements, invoices = cleaned_statements(spark, data_dir), cleaned_invoices(spark, data_dir)
     return anomalies.score_accounts(Lake.fresh(spark), statements, invoices)

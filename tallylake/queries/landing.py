@@ -12,48 +12,78 @@ from tallylake.storage.lake import Lake
 
 
 def land_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table of the exported bank statements, each row with its source file."""
+    """The bronze table of the exported bank statements, each row with its source file.
+
+    Bronze keeps what the bank sent, repeats included, so that later stages can be rebuilt. A file with a
+    wrong header is refused, and a malformed line lands with nulls; both are copied to the quarantine.
+    """
     exports = read_input(spark, data_dir, "export_files")
     return landing.land(Lake.fresh(spark), STATEMENTS, exports).drop("landed_at")
 
 
 def land_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table of the exported card invoices, whose file names carry the due dates."""
+    """The bronze table of the exported card invoices, whose file names carry the due dates.
+
+    An invoice's lines do not say when it is due, so silver needs the file name. Files and lines are checked
+    as for statements.
+    """
     exports = read_input(spark, data_dir, "export_files")
     return landing.land(Lake.fresh(spark), INVOICES, exports).drop("landed_at")
 
 
 def land_invoices_partitioned(spark: SparkSession, data_dir: str, partition_by: str = "date") -> DataFrame:
-    """What each partition holds after the invoices are landed in a partitioned table."""
+    """What each partition holds after the invoices are landed in a partitioned table.
+
+    Partitions let readers skip days, and the report shows whether they are evenly filled. Rows without a
+    value form a partition of their own.
+    """
     exports = read_input(spark, data_dir, "export_files")
     landed = landing.land(Lake.fresh(spark), replace(INVOICES, partition_by=partition_by), exports)
     return landing.partition_report(landed, partition_by, amount="amount")
 
 
 def landing_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every refused export and malformed line, with the reason."""
+    """Every refused export and malformed line, with the reason.
+
+    This checks a delivery without landing it, and gives the file and line to take back to its sender.
+    """
     exports = read_input(spark, data_dir, "export_files")
     return landing.validate_exports(Lake.fresh(spark), exports, STATEMENTS, INVOICES)
 
 
 def land_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paging envelope of each API response, from the bronze table that also holds its records."""
+    """The paging envelope of each API response, from the bronze table that also holds its records.
+
+    Every fetch is kept, since a later one may correct an earlier one. Cut and error responses are marked as
+    unreadable and copied to the quarantine.
+    """
     pages = read_input(spark, data_dir, "api_pages")
     return racing.land_pages(Lake.fresh(spark), pages).drop("fetched_at", "records", "unreadable_body")
 
 
 def api_paging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each API request with the pages that are still to be fetched."""
+    """Each API request with the pages that are still to be fetched.
+
+    The total in a request's latest response says how many pages it should have. Unreadable pages count as
+    missing.
+    """
     return racing.paging_gaps(parse_pages(read_input(spark, data_dir, "api_pages")))
 
 
 def api_lap_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table of lap times."""
+    """The silver table of lap times.
+
+    A lap may straddle two pages and a page may be fetched again, so each timing is taken once, from the
+    latest fetch.
+    """
     laps = racing.lap_times(parse_pages(read_input(spark, data_dir, "api_pages")))
     return Lake.fresh(spark).overwrite(racing.SILVER_LAPS, laps)
 
 
 def api_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table of pit stops."""
+    """The silver table of pit stops.
+
+    It has the key of the lap table, so that a slow lap can be explained by its stop.
+    """
     stops = racing.pit_stops(parse_pages(read_input(spark, data_dir, "api_pages")))
     return Lake.fresh(spark).overwrite(racing.SILVER_PIT_STOPS, stops)

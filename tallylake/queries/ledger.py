@@ -9,34 +9,57 @@ from tallylake.storage.lake import Lake
 
 
 def silver_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table of bank transactions."""
+    """The silver table of bank transactions.
+
+    Exports overlap, so each transaction is kept once, with a real date, its direction and the other party's
+    name.
+    """
     return medallion.build_silver_statements(lake_with_bronze(spark, data_dir))
 
 
 def silver_invoice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table of card charges."""
+    """The silver table of card charges.
+
+    Charges get the due date from their file's name and the sign of the ledger, so that they can stand beside
+    bank rows.
+    """
     return medallion.build_silver_invoices(lake_with_bronze(spark, data_dir))
 
 
 def gold_ledger(spark: SparkSession, data_dir: str, null_safe: bool = False) -> DataFrame:
-    """The gold table of bank and card rows, in which no card spending is counted twice."""
+    """The gold table of bank and card rows, in which no card spending is counted twice.
+
+    Where an account's invoice for a month is on file, its purchases enter the ledger and the bank payment of
+    it does not.
+    """
     lake = lake_with_bronze(spark, data_dir)
     medallion.build_silver(lake)
     return medallion.build_gold(lake, null_safe)
 
 
 def gold_ledger_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table, built so that a missing transaction id costs no other row its place."""
+    """The gold table, built so that a missing transaction id costs no other row its place.
+
+    In the default ledger, one matched invoice payment without an id removes all bank rows of its account.
+    """
     return gold_ledger(spark, data_dir, null_safe=True)
 
 
 def exports_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold table after the whole chain has run on the raw exports."""
+    """The gold table after the whole chain has run on the raw exports.
+
+    Each stage reads the tables that the one before wrote, and a stopped run goes on after its last finished
+    stage.
+    """
     return medallion.run_chain(Lake.fresh(spark), "initial", read_input(spark, data_dir, "export_files"))
 
 
 def ledger_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored ledger of the landed rows, after the new exports have been added to it."""
+    """The stored ledger of the landed rows, after the new exports have been added to it.
+
+    Only accounts with new rows are recomputed, yet the result is that of a full rebuild: a late invoice
+    withdraws the old bank payment of its month.
+    """
     lake = Lake.fresh(spark)
     live_ledger.load_history(
         lake, read_input(spark, data_dir, "statement_rows"), read_input(spark, data_dir, "invoice_rows")
@@ -45,19 +68,29 @@ def ledger_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_payment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bank payments for whose month a card invoice is on file."""
+    """The bank payments for whose month a card invoice is on file.
+
+    These are the rows that would count card spending twice. Only the month decides, not the day or the
+    amount.
+    """
     matched = ledger.matched_payments(cleaned_statements(spark, data_dir), cleaned_invoices(spark, data_dir))
     return matched.select("account_id", "identificador", "data", "valor", "month")
 
 
 def ledger_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver rows that are not in the ledger, each with the reason."""
+    """The silver rows that are not in the ledger, each with the reason.
+
+    Together with the ledger they make up both silver tables, so no row goes missing unexplained.
+    """
     bronze = read_input(spark, data_dir, "statement_rows")
     return ledger.exclusions(silver.clean_statements(bronze), cleaned_invoices(spark, data_dir), like=bronze)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and accounts at each stage from bronze to gold."""
+    """The rows and accounts at each stage from bronze to gold.
+
+    This is a quick check after a load: cleaning and uniting can only lower the counts.
+    """
     return medallion.row_counts(
         {
             "bronze_statement": read_input(spark, data_dir, "statement_rows"),
@@ -70,16 +103,26 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money in and out per account and month."""
+    """Money in and out per account and month.
+
+    Rows count in the month in which the money moves, so a card purchase counts when its invoice is due.
+    """
     return ledger_reports.monthly_cash_flow(unified_ledger(spark, data_dir))
 
 
 def ledger_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gold summary table for dashboards."""
+    """The gold summary table for dashboards.
+
+    It has the totals by month, bank or card, and direction, and 'all' for any of the three, since distinct
+    accounts cannot be added up afterwards.
+    """
     summary = ledger_reports.subtotals(unified_ledger(spark, data_dir))
     return Lake.fresh(spark).overwrite(ledger_reports.LEDGER_SUMMARY, summary)
 
 
 def top_payees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five largest payees of each account and year."""
+    """The five largest payees of each account and year.
+
+    Bank and card payments count together, with names compared regardless of case and outer spaces.
+    """
     return ledger_reports.top_payees(unified_ledger(spark, data_dir))

@@ -12,46 +12,73 @@ from tallylake.storage.lake import Lake
 
 
 def snapshot_export(spark: SparkSession, data_dir: str, table: str = "orders") -> DataFrame:
-    """A source table as written to a new all-text snapshot."""
+    """A source table as written to a new all-text snapshot.
+
+    Text keeps the raw zone free of the source's types. Every value reads back exactly, and null stays null.
+    """
     folder = Lake.fresh(spark).folder("raw", "core", "full_load", table)
     source = read_input(spark, data_dir, table)
     return spark.read.schema(text_schema(source.schema)).parquet(export_snapshot(source, folder))
 
 
 def snapshot_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table of all customer snapshots together."""
+    """The bronze table of all customer snapshots together.
+
+    A customer appears once for each snapshot, typed but not cleaned. This serves inspection rather than a
+    replica.
+    """
     return snapshots.load_all_snapshots(lake_with_snapshots(spark, data_dir, CUSTOMERS), CUSTOMERS).read()
 
 
 def snapshot_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer replica as its newest snapshot starts it."""
+    """The customer replica as its newest snapshot starts it.
+
+    Words such as 'None' become real nulls. Rows without a readable id go to the quarantine, since no change
+    could ever reach them.
+    """
     return snapshots.load_newest_snapshot(lake_with_snapshots(spark, data_dir, CUSTOMERS), CUSTOMERS).read()
 
 
 def snapshot_load_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movement replica as its newest snapshot starts it."""
+    """The movement replica as its newest snapshot starts it.
+
+    Ids, dates and amounts stay text in bronze, as registered, so that a bad value is not lost.
+    """
     return snapshots.load_newest_snapshot(lake_with_snapshots(spark, data_dir, MOVEMENTS), MOVEMENTS).read()
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes between successive movement snapshots."""
+    """The inserts, updates and deletes between successive movement snapshots.
+
+    This stands in for a change feed where the source has none.
+    """
     return snapshots.successive_diffs(read_input(spark, data_dir, "movement_snapshots"), ["id"])
 
 
 def movements_without_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movements of each snapshot whose customer is certainly not in it."""
+    """The movements of each snapshot whose customer is certainly not in it.
+
+    An unreadable id is unknown, on either side, and an unknown id never proves that a customer is missing.
+    """
     return snapshots.orphan_movements(
         read_input(spark, data_dir, "movement_snapshots"), read_input(spark, data_dir, "customer_snapshots")
     )
 
 
 def silver_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver table of typed movements with their customers."""
+    """The silver table of typed movements with their customers.
+
+    No movement is dropped for lacking a customer; ``customer_status`` tells a missing id from an unknown one.
+    """
     return Lake.fresh(spark).overwrite(f"silver.{MOVEMENTS.lake_name}", _cleaned_movements(spark, data_dir))
 
 
 def city_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movements of each city and month, ranked by their total."""
+    """The movements of each city and month, ranked by their total.
+
+    The city is the customer's current one. Movements without a known city count under '(unknown)', so the
+    totals are complete.
+    """
     return movements.city_totals(_cleaned_movements(spark, data_dir))
 
 

@@ -12,17 +12,27 @@ from tallylake.storage.lake import Lake
 
 
 def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each statement file brought that no earlier file had."""
+    """What each statement file brought that no earlier file had.
+
+    A file without new entries only repeats earlier exports.
+    """
     return statements.file_lineage(read_input(spark, data_dir, "statement_rows"))
 
 
 def statement_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of months for which an account has no statement."""
+    """The runs of months for which an account has no statement.
+
+    These are the exports to ask for again. Time before an account's first row or after its last is no gap.
+    """
     return statements.coverage_gaps(read_input(spark, data_dir, "statement_rows"))
 
 
 def statement_corrections_upsert(spark: SparkSession, data_dir: str, cut: datetime = datetime(2024, 7, 1)) -> DataFrame:
-    """The latest version of each transaction, after loading the rows landed before ``cut`` and then the rest."""
+    """The latest version of each transaction, after loading the rows landed before ``cut`` and then the rest.
+
+    Banks amend amounts and texts in later exports, which silver would keep as separate rows. ``amended``
+    marks the transactions whose versions differ.
+    """
     lake = Lake.fresh(spark)
     for label, load in loads_cut_at(read_input(spark, data_dir, "statement_rows"), cut).items():
         current = statements.upsert_corrections(lake, load, label)
@@ -30,28 +40,44 @@ def statement_corrections_upsert(spark: SparkSession, data_dir: str, cut: dateti
 
 
 def daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's balance and recent spending on every day with transactions."""
+    """Each account's balance and recent spending on every day with transactions.
+
+    Statements have no opening balance, so it starts from zero. Spending covers the last thirty days.
+    """
     return statements.daily_balances(cleaned_statements(spark, data_dir))
 
 
 def internal_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transfers whose two sides are both in the lake."""
+    """The transfers whose two sides are both in the lake.
+
+    Both sides share a transaction id. An id with more than two sides is ambiguous and is left out.
+    """
     return transfers.pair_transfers(read_input(spark, data_dir, "statement_rows"))
 
 
 def transfer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account with the group of accounts that it exchanges money with, directly or not."""
+    """Each account with the group of accounts that it exchanges money with, directly or not.
+
+    Such a group, a household for instance, is the unit for a combined ledger. It is named by its least
+    account.
+    """
     rows = read_input(spark, data_dir, "statement_rows")
     return transfers.account_groups(rows, transfers.pair_transfers(rows))
 
 
 def household_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money in and out per group of accounts and month, with the transfers inside the group set apart."""
+    """Money in and out per group of accounts and month, with the transfers inside the group set apart.
+
+    Adding up the accounts' own cash flows would count each such transfer as both income and spending.
+    """
     return transfers.group_cash_flow(read_input(spark, data_dir, "statement_rows"), cleaned_invoices(spark, data_dir))
 
 
 def transfer_trace(
     spark: SparkSession, data_dir: str, start: date = date(2024, 1, 1), origin: int | None = None
 ) -> DataFrame:
-    """Where money from ``origin``, by default the busiest sender, could have gone since ``start``."""
+    """Where money from ``origin``, by default the busiest sender, could have gone since ``start``.
+
+    A route follows transfers that each leave after the one before has arrived. Amounts play no part.
+    """
     return transfers.trace(internal_transfers(spark, data_dir), start, origin)

@@ -27,7 +27,11 @@ _MID_MARCH = datetime(2025, 3, 15)
 
 
 def cdc_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movement table built from change files alone, which arrive a calendar week at a time."""
+    """The movement table built from change files alone, which arrive a calendar week at a time.
+
+    Each batch is reduced to its latest change per key and merged all or nothing, so a stop at any point loses
+    and doubles nothing.
+    """
     lake = Lake.fresh(spark)
     week = F.unix_date(F.trunc(F.col("landed_at").cast("date"), "week"))
     for _ in deliveries(archived_changes(spark, data_dir, MOVEMENTS), week, replica.change_folder(lake, MOVEMENTS)):
@@ -36,17 +40,26 @@ def cdc_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replicate_customers(spark: SparkSession, data_dir: str, cut: datetime = _MID_MARCH) -> DataFrame:
-    """The customer replica after its snapshot, the changes landed before ``cut``, and the rest."""
+    """The customer replica after its snapshot, the changes landed before ``cut``, and the rest.
+
+    These are three runs of one job, which itself sees whether the table still needs its snapshot.
+    """
     return _replicate(spark, data_dir, CUSTOMERS, cut)
 
 
 def replicate_movements(spark: SparkSession, data_dir: str, cut: datetime = _MID_MARCH) -> DataFrame:
-    """The movement replica after its snapshot, the changes landed before ``cut``, and the rest."""
+    """The movement replica after its snapshot, the changes landed before ``cut``, and the rest.
+
+    These are three runs of the job that also keeps the customers. Each ends by logging the table's row count.
+    """
     return _replicate(spark, data_dir, MOVEMENTS, cut)
 
 
 def replicate_in_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed movement replica in which commit order, not arrival, decides."""
+    """The typed movement replica in which commit order, not arrival, decides.
+
+    Late, repeated and reordered files can neither overwrite newer values nor bring a deleted row back.
+    """
     lake = lake_with_snapshots(spark, data_dir, MOVEMENTS)
     for _ in _changes_arriving(lake, data_dir, MOVEMENTS):
         table = ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT)
@@ -54,7 +67,11 @@ def replicate_in_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changelog_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table that the committed lines of the raw log lead to."""
+    """The customer table that the committed lines of the raw log lead to.
+
+    Unlike change files, the log tells when a transaction commits, when a key changes, and when a large value
+    was left as it was.
+    """
     lake = Lake.fresh(spark)
     log = read_input(spark, data_dir, "change_log")
     for _ in even_deliveries(log, "line_no", log_folder(lake, BRANCH_CUSTOMERS.database)):
@@ -63,7 +80,11 @@ def changelog_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's number, total and last date of live movements."""
+    """Each customer's number, total and last date of live movements.
+
+    An updated or deleted movement is taken out of the totals that it was in, so they always agree with the
+    table.
+    """
     lake = Lake.fresh(spark)
     for _ in _changes_arriving(lake, data_dir, MOVEMENTS):
         table = customers.update_customer_totals(lake)
@@ -71,7 +92,10 @@ def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_movements_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live movements with their customers' current names and cities."""
+    """The live movements with their customers' current names and cities.
+
+    A movement may arrive before its customer, and a customer's change reaches all their earlier movements.
+    """
     lake = Lake.fresh(spark)
     arrivals = together(
         spark,
@@ -84,7 +108,11 @@ def stream_movements_with_customers(spark: SparkSession, data_dir: str) -> DataF
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The writes to the movement table per ten minutes."""
+    """The writes to the movement table per ten minutes.
+
+    Intervals follow the source's clock. Changes that took over an hour to arrive are counted apart, to tell a
+    slow capture from a quiet source.
+    """
     lake = Lake.fresh(spark)
     for _ in _changes_arriving(lake, data_dir, MOVEMENTS):
         table = rates.update_change_rates(lake, MOVEMENTS)
@@ -92,7 +120,10 @@ def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_land_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze statement table, appended to file by file."""
+    """The bronze statement table, appended to file by file.
+
+    Only new files are read, and each is appended exactly once, however often the job is restarted.
+    """
     lake = Lake.fresh(spark)
     files = read_input(spark, data_dir, "export_files").where(F.col("feed") == STATEMENTS.table)
     arrivals, exports = _replayed(lake, files, "exports")
@@ -102,7 +133,10 @@ def stream_land_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver statement table, with the time at which each transaction first arrived."""
+    """The silver statement table, with the time at which each transaction first arrived.
+
+    A transaction is appended when its first copy comes, and a copy is recognised even months later.
+    """
     lake = Lake.fresh(spark)
     arrivals, rows = _replayed(lake, read_input(spark, data_dir, "statement_rows"), "statements")
     for _ in arrivals:
@@ -111,7 +145,10 @@ def stream_silver_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger kept current from the streams of statement and invoice rows."""
+    """The ledger kept current from the streams of statement and invoice rows.
+
+    A bank payment stands in it until its invoice arrives, and is then withdrawn.
+    """
     lake = Lake.fresh(spark)
     (statement_arrivals, statements), (invoice_arrivals, invoices) = together(
         spark,

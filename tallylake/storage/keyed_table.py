@@ -168,9 +168,10 @@ class KeyedTable:
         return flagged.add(_VERSION, LongType()).toNullable()
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema()).parquet(*map(self._folder, commits))
-        # The limit lets the optimizer drop every join with a table that has no files yet.
-        return rows if commits else rows.limit(0)
+        if not commits:
+            # The limit lets the optimizer drop every join with a table that has no files yet.
+            return self.spark.range(0).to(self._stored_schema()).limit(0)
+        return self.spark.read.schema(self._stored_schema()).parquet(*map(self._folder, commits))
 
     def _unreplaced(self, commits: list[_Commit], near: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits) if near is None else narrow(self._scan(commits), near)

@@ -96,7 +96,8 @@ class Lake:
     def attach(self, name: str, path: str, schema: str) -> None:
         """Make Parquet files that lie elsewhere readable as a table, without copying them."""
         self._create_layer(name)
-        self.spark.catalog.createTable(self.catalog_name(name), path, "parquet", StructType.fromDDL(schema))
+        location = Folder(self.spark, path).url()
+        self.spark.catalog.createTable(self.catalog_name(name), location, "parquet", StructType.fromDDL(schema))
 
     def keyed(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> KeyedTable:
         """A table that is changed batch by batch rather than overwritten."""

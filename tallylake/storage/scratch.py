@@ -39,6 +39,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
+        self._tables: dict[DataFrame, OwnFolder] = {}
 
     def __enter__(self) -> "Scratch":
         return self
@@ -48,9 +49,15 @@ class Scratch:
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and return them as read back."""
-        path = f"{self._folder.path}/{uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        folder = OwnFolder(self._spark, f"{self._folder.path}/{uuid4().hex}")
+        rows.write.parquet(folder.path, partitionBy=partition_by)
+        kept = self._spark.read.schema(rows.schema).parquet(folder.path)
+        self._tables[kept] = folder
+        return kept
+
+    def discard(self, kept: DataFrame) -> None:
+        """Remove a table that ``keep`` returned, once nothing is left to read from it."""
+        self._tables.pop(kept).remove()
 
     def keep_if_large(self, rows: DataFrame) -> DataFrame:
         """``rows`` made cheap to read several times. Small ones are cheaper to compute again."""

@@ -31,7 +31,7 @@ def whole_file_stream(spark: SparkSession, folder: str, max_batch_bytes: int | N
     return whole_files(_reader(spark, folder, max_batch_bytes), folder)
 
 
-def drain(checkpoint: str, apply: Callable[..., None], *streams: DataFrame) -> None:
+def drain(checkpoint: str, apply: Callable[..., object], *streams: DataFrame) -> None:
     """Call ``apply(*batches, label)`` for everything that waits in ``streams``, then stop.
 
     Progress is kept in ``checkpoint``. A batch that was interrupted comes again with the same rows
