@@ -33,11 +33,13 @@ def resolve_counterparties(statements: DataFrame, customer_snapshots: DataFrame)
     """
     people = Scratch(statements.sparkSession).keep_if_large(_people(statements))
     folded = _fold(F.col("party"))
+    # Spark's size estimates ignore that each name becomes many keys, so it must not choose to broadcast.
+    customers = _customers_by_key(customer_snapshots).hint("merge")
     best = (
         people.select("party")
         .distinct()
         .select("party", F.posexplode(F.array("party", folded, folded)).alias("strictness", "key"))
-        .join(_customers_by_key(customer_snapshots), ["strictness", "key"])
+        .join(customers, ["strictness", "key"])
         .groupBy("party")
         .agg(F.min(F.struct("strictness", "candidates", "customer")).alias("best"))
         .select("party", "best.*")

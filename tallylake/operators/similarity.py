@@ -3,23 +3,46 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+BLOCK_LENGTH = 512
 
-def one_edit_links(texts: DataFrame, node: str, column: str) -> DataFrame:
+# Two 64-bit hashes together make it safe to take equal hashes for equal texts.
+_SEEDS = {"hash_1": 1, "hash_2": 2}
+
+
+def one_edit_links(texts: DataFrame, node: str, column: str, block_length: int = BLOCK_LENGTH) -> DataFrame:
     """Edges (a, b) of ``node`` ids that connect the distinct texts one insertion, deletion or replacement apart.
 
     Each text gives its variants: itself, and itself without each code point in turn. Two texts are one
     edit apart exactly if one is a variant of the other, or if they have the same variant for the same
     place. Such texts are all linked to one of them, which connects them with a linear number of edges.
 
-    Variants travel as 128-bit hashes, so a long text costs the shuffle one small row per code point.
-    The alphabet and a variant's length bound the number of texts that share it, so none is hot.
+    Variants travel as hashes, so a long text costs the shuffle one small row per code point. The
+    alphabet and ``block_length`` bound the number of texts that share a variant, so none is hot.
+    """
+    variants = _variants(texts.select(F.col(node).alias("b"), F.col(column).alias("text")), block_length)
+    whole_text = F.min(F.when(F.col("place") == 0, F.col("b"))).over(Window.partitionBy(*_SEEDS))
+    same_place = F.min("b").over(Window.partitionBy(*_SEEDS, "place"))
+    return variants.select(F.coalesce(whole_text, same_place).alias("a"), "b").where("a != b").distinct()
+
+
+def _variants(texts: DataFrame, length: int) -> DataFrame:
+    """(b, place, hashes) for each block of each text, whole (place 0) and without each of its code points.
+
+    What lies around a block is hashed once for all its variants, rather than the whole text for each.
     """
-    text, place = F.col(column), F.col("place")
-    variant = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
-    digest = {f"hash_{seed}": F.xxhash64(F.lit(seed), variant) for seed in (1, 2)}
-    variants = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text)))).withColumns(digest)
-
-    whole_text = F.min(F.when(place == 0, F.col(node))).over(Window.partitionBy(*digest))
-    same_place = F.min(node).over(Window.partitionBy(*digest, "place"))
-    links = variants.select(F.coalesce(whole_text, same_place).alias("a"), F.col(node).alias("b"))
-    return links.where("a != b").distinct()
+    # A block that is to lose a code point takes one more, so that its variants are as long as a whole block.
+    around = f"left(text, start), substr(text, start + {length} + removed + 1)"
+    blocks = (
+        texts.selectExpr("*", f"explode(sequence(0, length(text), {length})) AS start")
+        .selectExpr("*", "explode(array(0, 1)) AS removed")
+        .selectExpr(
+            "b",
+            "removed",
+            f"substr(text, start + 1, {length} + removed) AS block",
+            *[f"xxhash64({seed}, {around}) AS {name}" for name, seed in _SEEDS.items()],
+        )
+        .where("length(block) >= removed")
+    )
+    places = blocks.selectExpr("*", f"explode(sequence(removed, least(length(block), {length}) * removed)) AS place")
+    variant = "left(block, place - 1) || substr(block, place + 1)"
+    return places.selectExpr("b", "place", *[f"xxhash64({name}, {variant}) AS {name}" for name in _SEEDS])

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.text import merchant, name_key
 from tallylake.operators.graph import connected_components
-from tallylake.operators.incremental import narrow
+from tallylake.operators.incremental import narrow, unseen
 from tallylake.operators.similarity import one_edit_links
 from tallylake.operators.skew import lookup
 from tallylake.plans.cards import purchases
@@ -32,12 +32,15 @@ def update_directory(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
     directory = lake.keyed("gold.merchants", _DIRECTORY_SCHEMA, key=["merchant"])
 
     counted.append(purchases(bronze, known=counted.read()), label)
-    touched = _with_merchant(counted.written(label)).select("merchant").distinct()
-    figures = _figures(narrow(_with_merchant(counted.read()), touched)).join(touched, "merchant")
-
-    known = directory.read().select("merchant", "merchant_id")
-    highest_id = F.coalesce(known.select(F.max("merchant_id")).scalar(), F.lit(0))
-    directory.upsert(_with_ids(figures.join(known, "merchant", "left"), highest_id), label)
+    new, earlier = _with_merchant(counted.written(label)), _with_merchant(counted.read(before=label))
+    known = directory.read().select("merchant", "merchant_id", "accounts")
+    merchants = (
+        _figures(new, earlier)
+        .join(_new_accounts(new, earlier), "merchant", "left")
+        .join(known, "merchant", "left")
+        .withColumn("accounts", F.zeroifnull("accounts") + F.zeroifnull("new_accounts"))
+    )
+    directory.upsert(_with_ids(merchants, F.zeroifnull(known.select(F.max("merchant_id")).scalar())), label)
     return lake.publish(directory)
 
 
@@ -55,11 +58,8 @@ def name_clusters(bronze: DataFrame, min_length: int = 8) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     links = one_edit_links(names.where(F.length("name") >= min_length), "node", "name")
-    members = scratch.keep_if_large(
-        names.join(connected_components(links, scratch), "node", "left").select(
-            "name", "row_count", F.coalesce("component", "node").alias("cluster")
-        )
-    )
+    linked = names.join(connected_components(links, scratch), "node", "left")
+    members = scratch.keep_if_large(linked.selectExpr("name", "row_count", "coalesce(component, node) AS cluster"))
     clusters = members.groupBy("cluster").agg(
         _commonest("name", "row_count").alias("preferred_name"), F.count("*").alias("cluster_size")
     )
@@ -71,18 +71,30 @@ def _with_merchant(bought: DataFrame) -> DataFrame:
     return spelled.withColumn("merchant", F.lower("spelling")).where("spelling != ''")
 
 
-def _figures(bought: DataFrame) -> DataFrame:
+def _figures(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each merchant with ``new`` purchases: the commonest spelling, number and span of all its purchases."""
+    related = narrow(earlier, new.select("merchant"))
+    bought = new.withColumn("is_new", F.lit(True)).unionByName(related, allowMissingColumns=True)
     spellings = bought.groupBy("merchant", "spelling").agg(
-        F.count("*").alias("purchases"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
+        F.count("*").alias("purchases"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.bool_or("is_new").alias("is_new"),
     )
     merchants = spellings.groupBy("merchant").agg(
         _commonest("spelling", "purchases").alias("display_name"),
         F.sum("purchases").alias("purchases"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
+        F.bool_or("is_new").alias("is_new"),
     )
-    accounts = bought.groupBy("merchant").agg(F.count_distinct("account_id").alias("accounts"))
-    return merchants.join(accounts, "merchant")
+    return merchants.where("is_new").drop("is_new")
+
+
+def _new_accounts(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Per merchant, how many accounts buy there for the first time."""
+    pair = ["merchant", "account_id"]
+    return unseen(new.select(pair), earlier, pair).groupBy("merchant").agg(F.count("*").alias("new_accounts"))
 
 
 def _with_ids(merchants: DataFrame, highest_id: Column) -> DataFrame:

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from tallylake.operators.graph import connected_components, earliest_arrivals, follow_chains
-from tallylake.operators.similarity import one_edit_links
+from tallylake.operators.similarity import BLOCK_LENGTH, one_edit_links
 from tallylake.storage.scratch import Scratch
 from tests.compare import assert_same_rows
 from tests.support import frame
@@ -64,7 +64,8 @@ def test_earliest_arrivals_equal_a_search_of_all_routes(spark, scratch, seed):
     assert_same_rows(reached, [(node, arrival[node], hops[node]) for node in arrival])
 
 
-def test_no_texts_one_edit_apart_are_missed_and_no_others_linked(spark):
+@pytest.mark.parametrize("block_length", [1, 3, BLOCK_LENGTH])
+def test_no_texts_one_edit_apart_are_missed_and_no_others_linked(spark, block_length):
     random = Random(6)
     texts = sorted({"".join(random.choices("ab😀é", k=random.randrange(4, 8))) for _ in range(300)})
     texts += ["x" * 3000, "x" * 1500 + "y" + "x" * 1500, "x" * 2998 + "zz"]
@@ -76,6 +77,7 @@ def test_no_texts_one_edit_apart_are_missed_and_no_others_linked(spark):
         return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
 
     pairs = [(a, b) for (a, one), (b, other) in combinations(enumerate(texts), 2) if one_edit_apart(one, other)]
-    links = one_edit_links(frame(spark, "node int, text string", list(enumerate(texts))), "node", "text")
+    table = frame(spark, "node int, text string", list(enumerate(texts)))
+    links = one_edit_links(table, "node", "text", block_length)
     assert len(groups_of(pairs)) > 10
     assert groups_of(links.collect()) == groups_of(pairs)

@@ -11,7 +11,7 @@ from tests.compare import assert_matches_sql, connect
 from tests.support import AS_IF_LARGE, session_with
 
 SETTINGS = {
-    "tiny": {"spark.sql.codegen.wholeStage": "true"},
+    "tiny": {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"},
     "awkward": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"},
     "empty": {},
 }
