@@ -18,6 +18,7 @@ from tallylake.sources.feeds import INVOICES, STATEMENTS, Feed
 from tallylake.sources.inputs import SCHEMAS
 from tallylake.sources.registry import MOVEMENTS, SourceTable
 from tallylake.sources.snapshots import export_snapshot
+from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
 from tallylake.streaming import capture, customers, ordered, rates, replica
 from tallylake.streaming.ledger import follow_exports, land_arriving
@@ -26,6 +27,7 @@ from tallylake.streaming.log_replica import LogReplica
 # The environment variables that hold the login to a source database, which keeps it out of process lists.
 _LOGIN_VARIABLES = {"user": "TALLYLAKE_JDBC_USER", "password": "TALLYLAKE_JDBC_PASSWORD"}
 
+_SHOWN_WIDTH = 40
 _FOLLOWED = {
     "ledger": follow_exports,
     "customer-totals": customers.update_customer_totals,
@@ -125,13 +127,30 @@ def follow(arguments: Arguments) -> None:
     _FOLLOWED[arguments.table](_lake(arguments))
 
 
+def show(arguments: Arguments) -> None:
+    """Show the first rows of a table of the lake, and its number of rows."""
+    rows = _lake(arguments).read(arguments.name)
+    rows.show(truncate=_SHOWN_WIDTH)
+    print(f"{rows.count()} rows")
+
+
+def list_superseded(arguments: Arguments) -> None:
+    """List the folders of a table that later writes have made needless, for a retention job to remove."""
+    lake = _lake(arguments)
+    table = KeyedTable.found_at(lake.spark, arguments.name, lake.path(arguments.name))
+    if not table:
+        raise SystemExit(f"{arguments.name} is not a table that is changed batch by batch")
+    for folder in table.superseded_folders():
+        print(folder)
+
+
 def query(arguments: Arguments) -> None:
     """Run a query over a folder of input tables, and show or write its result."""
     result = QUERIES[arguments.name](_session(), arguments.data_dir)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show(truncate=40)
+        result.show(truncate=_SHOWN_WIDTH)
 
 
 def list_queries(_: Arguments) -> None:
@@ -203,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     add(replicate_log, in_lake, of_database, of_table, batched)
     add(route, in_lake, of_database, batched)
     add(follow, in_lake).add_argument("table", choices=_FOLLOWED)
+    for command in (show, list_superseded):
+        add(command, in_lake).add_argument("name", help="the table, as layer.table")
 
     options = add(query)
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of those that list-queries shows")

@@ -48,8 +48,7 @@ def validate_exports(lake: Lake, exports: DataFrame, *checked: Feed) -> DataFram
     """Write one quarantine row for each refused file and malformed line, without landing anything."""
     rejects = [feeds.check_lines(feeds.export_lines(exports, feed), feed)[1] for feed in checked]
     findings = reduce(DataFrame.union, rejects).where(F.col("reason") != feeds.IN_REFUSED_FILE)
-    lake.quarantine(EXPORT_REJECTS, findings)
-    return lake.read(f"quarantine.{EXPORT_REJECTS}")
+    return lake.quarantine(EXPORT_REJECTS, findings)
 
 
 def partition_report(landed: DataFrame, partition: str, amount: str) -> DataFrame:

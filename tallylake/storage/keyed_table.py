@@ -9,6 +9,7 @@ Every write carries a label. A label that is already committed is skipped, so a
 again after a crash takes effect once. A table has one writer at a time and any number of readers.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from tallylake.operators.incremental import narrow
 from tallylake.operators.skew import join_on, lookup
 from tallylake.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 DELETED = "_deleted"
 MAX_LIVE_COMMITS = 16
 
@@ -144,14 +147,15 @@ class KeyedTable:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source} WHERE NOT {DELETED}")
 
     def superseded_folders(self) -> list[str]:
-        """Folders that neither a new read nor a repeat of the last write needs.
+        """Folders that neither a new read nor a repeat of the last write needs, those of failed writes included.
 
         Nothing is deleted here. A retention job may remove these once older readers have ended.
         """
         history = self._history()
         earlier = [commit for commit in history if commit.label != history[-1].label]
         needed = set(_live(earlier))
-        return [self._folder(commit) for commit in earlier if commit not in needed]
+        written = map(_Commit.named, Folder(self.spark, self.path).names())
+        return [self._folder(commit) for commit in written if commit.version < len(earlier) and commit not in needed]
 
     def _history(self) -> list[_Commit]:
         return [_Commit.named(name) for name in self._markers.names()]
@@ -201,6 +205,7 @@ class KeyedTable:
             raise ValueError(f"a label is letters, digits, '_' and '-', not {label!r}")
         history = self._history()
         if any(commit.label == label for commit in history):
+            log.info("%s already has %s", self.name, label)
             return
         if not history:
             for name in self.key:
@@ -219,6 +224,7 @@ class KeyedTable:
         if len(self._history()) != commit.version:
             raise RuntimeError(f"another writer changed {self.name}; this write was not committed")
         self._markers.mark(commit.name)
+        log.info("committed version %d of %s (%s)", commit.version, self.name, commit.label)
 
     def _fold(self, live: list[_Commit]) -> None:
         """Rewrite the newest folders as one.

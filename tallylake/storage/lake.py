@@ -78,16 +78,26 @@ class Lake:
             arranged = spread(rows, partition_by) if is_small(rows) else rows.hint("rebalance", partition_by)
         writer = arranged.write.options(path=self.path(name), partitionOverwriteMode="static")
         writer.saveAsTable(self.catalog_name(name), "parquet", "overwrite", partition_by)
+        log.info("wrote %s", name)
         return self.spark.table(self.catalog_name(name)).select([quoted(column) for column in rows.columns])
 
-    def quarantine(self, table: str, rejects: DataFrame, label: str | None = None) -> None:
-        """Set ``rejects`` aside in ``quarantine.<table>``: appended once per ``label``, or else in place of all."""
+    def quarantine(self, table: str, rejects: DataFrame, label: str | None = None) -> DataFrame:
+        """Set ``rejects`` aside in ``quarantine.<table>``, and return them as written.
+
+        With a ``label`` they are appended, once. Without one they replace the table.
+        """
         # Rejects are rare, so without a shuffle every task of a large input would write a tiny file.
         gathered = rejects if is_small(rejects) else rejects.hint("rebalance")
+        name = f"quarantine.{table}"
         if label:
-            self.keyed(f"quarantine.{table}", rejects.schema).append(gathered, label)
+            growing = self.keyed(name, rejects.schema)
+            growing.append(gathered, label)
+            written = growing.written(label)
         else:
-            self.overwrite(f"quarantine.{table}", gathered)
+            written = self.overwrite(name, gathered)
+        if log.isEnabledFor(logging.INFO):
+            log.info("%d rows went to %s", written.count(), name)
+        return written
 
     def report(self, name: str, figures: DataFrame) -> None:
         """Store a single row of figures about a run, and write it to the log."""

@@ -8,7 +8,7 @@ from tallylake.cli import main
 from tallylake.queries.catalog import QUERIES
 from tallylake.sources.changelog import LOG_SCHEMA
 from tests.compare import assert_same_rows
-from tests.support import deliver, put
+from tests.support import crash_before_marking, deliver, put
 
 
 @pytest.fixture
@@ -81,6 +81,18 @@ def test_api_pages_become_lap_times(lake, run):
     assert_same_rows(lake.read("silver.corridas_laps"), [("s", "2020", "1", 3, "ana", 1, 62_003)])
 
 
+def test_a_table_is_shown_and_its_needless_folders_are_listed(spark, lake, run, capsys):
+    table = lake.keyed("bronze.things", "id bigint")
+    with crash_before_marking("failed"):
+        table.overwrite(spark.range(9), "failed")
+    for count, label in enumerate(["replaced", "previous", "current"]):
+        table.overwrite(spark.range(count), label)
+    run("list-superseded", table.name)
+    assert [line.split(".")[-2] for line in capsys.readouterr().out.splitlines()] == ["failed", "replaced"]
+    run("show", table.name)
+    assert capsys.readouterr().out.endswith("2 rows\n")
+
+
 def test_queries_are_listed_and_their_results_written(spark, tiny_dir, tmp_path, capsys):
     main(["list-queries"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

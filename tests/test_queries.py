@@ -3,10 +3,12 @@
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
 
 import pytest
 
 from tallylake.queries.catalog import QUERIES
+from tallylake.storage import keyed_table
 from tests.compare import assert_matches_sql, connect
 from tests.support import AS_IF_LARGE, session_with
 
@@ -37,7 +39,9 @@ def checks(request, spark):
             assert bool(result.collect()) == (request.param != "empty")
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
-    with ThreadPoolExecutor(6) as pool:
+    # With a limit of two, even the three batches of a streaming query make its tables fold.
+    live_commits = 2 if request.param == "awkward" else keyed_table.MAX_LIVE_COMMITS
+    with mock.patch.object(keyed_table, "MAX_LIVE_COMMITS", live_commits), ThreadPoolExecutor(6) as pool:
         yield {case["name"]: pool.submit(check, case["name"]) for case in selected if case["checks"] == request.param}
         pool.shutdown(cancel_futures=True)
 

@@ -6,6 +6,7 @@ from random import Random
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallylake.session import together
 from tallylake.storage import keyed_table
@@ -55,6 +56,20 @@ def test_a_write_that_stops_before_its_marker_leaves_no_trace(spark, table):
     assert_same_rows(table.read(before="second"), [(1, 1)])
 
 
+def test_a_write_that_another_writer_overtook_is_not_committed(spark, table, monkeypatch):
+    slow, fast = frame(spark, ROW, [(1, 1)]), frame(spark, ROW, [(2, 2)])
+
+    def overtaken(writer: DataFrameWriter, path: str) -> None:
+        monkeypatch.undo()
+        writer.parquet(path)
+        table.upsert(fast, "fast")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(RuntimeError, match="another writer"):
+        table.upsert(slow, "slow")
+    assert_same_rows(table.read(), [(2, 2)])
+
+
 def test_a_label_takes_effect_once(spark, lake):
     appended = lake.keyed("bronze.appended", ROW)
     for label in ("a", "b", "a"):
