@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from tallylake.operators.skew import HotKeys, key_sample
 
+# The least order value. A window frame has to step one beyond it, and one beyond the greatest.
+EARLIEST = -(2**63) + 1
+
 _SLICE = "_slice"
 
 

@@ -11,7 +11,7 @@ from tallylake.functions.money import total
 from tallylake.functions.values import AMOUNT, DATE, TIME, WHOLE, read_as
 from tallylake.operators.merge import DELETE, INSERT, OPERATION, OPERATIONS
 from tallylake.operators.skew import lookup
-from tallylake.operators.timeline import Timeline, max_before, sum_after, sum_before
+from tallylake.operators.timeline import EARLIEST, Timeline, max_before, sum_after, sum_before
 from tallylake.plans.changes import SOURCE_ORDER, first_deliveries, is_valid
 from tallylake.storage.scratch import Scratch
 
@@ -21,8 +21,6 @@ MOVEMENT_TYPES = {"id": WHOLE, "data_movimento": DATE, "valor": AMOUNT, **CUSTOM
 
 CAPTURE_INTERVAL_SECONDS = 600
 
-_BEFORE_ALL_CHANGES = -(2**62)
-
 
 def value_quality(changes: DataFrame, source: str, key: str, types: Mapping[str, DataType]) -> DataFrame:
     """Per day of arrival and column: the values checked, missing and unreadable.
@@ -81,7 +79,7 @@ def sequence_faults(changes: DataFrame, snapshots: DataFrame, key: str) -> DataF
     """The changes that cannot follow their key's previous one, or that come first for an unknown key."""
     valid = first_deliveries(changes.select(*SOURCE_ORDER, key, OPERATION)).where(is_valid(key))
     # A sighting in a snapshot goes on the key's timeline as an entry without an operation.
-    sightings = snapshots.select(key, F.lit(_BEFORE_ALL_CHANGES).alias("seq"))
+    sightings = snapshots.select(key, F.lit(EARLIEST).alias("seq"))
     entries = valid.unionByName(sightings, allowMissingColumns=True)
     followed = Timeline.of(changes, [key], "seq").add(entries, previous=max_before(F.struct("seq", OPERATION)))
 
