@@ -47,6 +47,10 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
+    def url(self) -> str:
+        """Where the folder is, for tasks that put working files of their own below it."""
+        return self._folder.url()
+
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and return them as read back."""
         folder = OwnFolder(self._spark, f"{self._folder.path}/{uuid4().hex}")
