@@ -213,8 +213,8 @@ def _split_hot(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[
                 is_copy[at] = True
             else:
                 first_doc[passage] = doc_id
-        copies = rows.drop_columns("passage").filter(is_copy)
-        return rows.filter(~is_copy), copies.append_column("passage", pa.nulls(len(copies), pa.binary()))
+        copies = dict(zip(rows.column_names, rows.filter(is_copy).columns))
+        return rows.filter(~is_copy), pa.record_batch(copies | {"passage": pa.nulls(is_copy.sum(), pa.binary())})
 
     for chunk in row_chunks(batches, "passage"):
         passages, copies = combine(chunk)
