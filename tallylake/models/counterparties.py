@@ -4,56 +4,63 @@ Every name is turned into a few keys, from strict to loose, and names meet by eq
 who share a key are counted before the join, so a common name never multiplies rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.functions.text import SEPARATOR
 from tallylake.functions.values import WHOLE, read_as
+from tallylake.operators.dedupe import first_per_key, last_per_key
 from tallylake.operators.skew import lookup
 from tallylake.sources.snapshots import NULL_WORDS
 from tallylake.storage.scratch import Scratch
 
-# The ways in which two names can agree, strictest first, with the confidence that each deserves:
-# as written; apart from case, accents and punctuation; the bank's being the start of the customer's.
-MATCHES = {"exact": 0.95, "normalized": 0.9, "cut": 0.6}
+# The ways in which two names can agree, strictest first: as written; apart from case, accents and
+# punctuation; the bank's being the start of the customer's.
+MATCHES = ("exact", "normalized", "cut")
+# A cut that keeps less of a customer's name could as well be somebody else's whole name.
+MIN_KEPT_SHARE = 0.8
+# How many of a name's likeliest customers are listed for review.
+LISTED_CANDIDATES = 10
 
-# What is left of the confidence if other customers bore the same name earlier.
-_SHARED_NAME_FACTOR = 0.7
 _ACCENTED, _PLAIN = "áàâãäéèêëíìîïóòôõöúùûüçñ", "aaaaaeeeeiiiiooooouuuucn"
 # A cut name must keep this much after the first name to say anything.
 _MIN_SURNAME_LETTERS = 4
+# A customer who had dropped the name by the latest snapshot that has it counts this much as its bearer.
+_FORMER_WEIGHT = 0.2
+_KEY = ["strictness", "key"]
 
 
 def resolve_counterparties(statements: DataFrame, customer_snapshots: DataFrame) -> DataFrame:
     """One row per account and person in its transfers, with the customer that the person is, if any.
 
-    The strictest match that fits any customer decides. If it fits several, the one who bears the
-    name in the latest snapshot in which it occurs is taken, at a lower confidence. If that leaves
-    several, the status is 'ambiguous' and nobody is linked.
+    The strictest match that fits any customer decides. Each customer that it fits weighs as much as the
+    share of their name that the bank's text keeps, and less if they no longer bear the name. The
+    ``confidence`` is the heaviest one's part of all weight, times that share. The person is 'linked' if
+    one customer clearly outweighs all others together, 'ambiguous' if none does, and 'doubtful' if too
+    little of the name is left. ``candidate_ids`` lists the likeliest of all ``candidates``.
     """
-    people = Scratch(statements.sparkSession).keep_if_large(_people(statements))
+    scratch = Scratch(statements.sparkSession)
+    people = scratch.keep_if_large(_people(statements))
     folded = _fold(F.col("party"))
-    # Spark's size estimates ignore that each name becomes many keys, so it must not choose to broadcast.
-    customers = _customers_by_key(customer_snapshots).hint("merge")
-    best = (
-        people.select("party")
-        .distinct()
-        .select("party", F.posexplode(F.array("party", folded, folded)).alias("strictness", "key"))
-        .join(customers, ["strictness", "key"])
-        .groupBy("party")
-        .agg(F.min(F.struct("strictness", "candidates", "customer")).alias("best"))
-        .select("party", "best.*")
+    keys = people.select("party").distinct().select("*", F.posexplode(F.array("party", folded, folded)).alias(*_KEY))
+    bearers = scratch.keep(_bearers(customer_snapshots, keys))
+    best = first_per_key(keys.join(_likeliest(bearers), _KEY), ["party"], ["strictness"])
+
+    top = F.get("likeliest", 0)
+    status = (
+        F.when(F.isnull(top), "unmatched")
+        .when(top["weight"] <= 2 * (F.col("all_weight") - top["weight"]), "ambiguous")
+        .when(top["kept_share"] < MIN_KEPT_SHARE, "doubtful")
+        .otherwise("linked")
     )
-    linked = F.isnotnull("customer")
-    status = F.when(linked, "linked").when(F.isnotnull("candidates"), "ambiguous").otherwise("unmatched")
-    certainty = F.when(F.col("candidates") == 1, 1.0).otherwise(_SHARED_NAME_FACTOR)
     return lookup(people, best, ["party"]).select(
         *people.columns,
         status.alias("status"),
-        "customer.*",
+        *[F.when(status == "linked", top[name]).alias(name) for name in ("cliente_id", "customer_name")],
         F.get(F.lit(list(MATCHES)), "strictness").alias("match"),
         F.zeroifnull("candidates").alias("candidates"),
-        F.when(linked, F.get(F.lit(list(MATCHES.values())), "strictness") * certainty).alias("confidence"),
+        F.array_join(F.col("likeliest.cliente_id").cast("array<string>"), ",").alias("candidate_ids"),
+        (top["kept_share"] * top["weight"] / F.col("all_weight")).alias("confidence"),
     )
 
 
@@ -71,26 +78,30 @@ def _people(statements: DataFrame) -> DataFrame:
     )
 
 
-def _customers_by_key(snapshots: DataFrame) -> DataFrame:
-    """Per (strictness, key): how many customers have it, and the ``customer`` if one stands out."""
+def _bearers(snapshots: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each customer once for each ``wanted`` key: the latest name that has it, and the ``kept_share`` of that name."""
     names = (
         snapshots.where(~F.col("nome").isin(*NULL_WORDS))
         .groupBy(read_as("cliente_id", WHOLE).alias("cliente_id"), F.col("nome").alias("customer_name"))
         .agg(F.max("taken_at").alias("taken_at"))
         .where("cliente_id IS NOT NULL")
     )
-    customer = F.struct("cliente_id", "customer_name")
-    # In the latest snapshot that has the key, the greatest and the least id agree if only one has it.
-    greatest = F.max_by(customer, F.struct("taken_at", customer))
-    least_id = F.max_by("cliente_id", F.struct("taken_at", F.bitwise_not("cliente_id")))
-    return (
-        _name_keys(names)
-        .groupBy("strictness", "key")
-        .agg(
-            F.count_distinct("cliente_id").alias("candidates"),
-            F.when(greatest["cliente_id"] == least_id, greatest).alias("customer"),
-        )
-    )
+    share = F.when(F.col("strictness") == MATCHES.index("cut"), F.length("key") / F.length("folded")).otherwise(1.0)
+    keyed = _name_keys(names).join(wanted, _KEY, "left_semi").withColumn("kept_share", share).drop("folded")
+    return last_per_key(keyed, [*_KEY, "cliente_id"], ["taken_at", "customer_name"])
+
+
+def _likeliest(bearers: DataFrame) -> DataFrame:
+    """Per key: the number of ``candidates``, ``all_weight``, and the ``likeliest`` of them in order."""
+    latest = bearers.groupBy(_KEY).agg(F.max("taken_at").alias("latest"))
+    standing = F.when(F.col("taken_at") == F.col("latest"), 1.0).otherwise(_FORMER_WEIGHT)
+    weighed = lookup(bearers, latest, _KEY).withColumn("weight", F.col("kept_share") * standing)
+    totals = weighed.groupBy(_KEY).agg(F.count("*").alias("candidates"), F.sum("weight").alias("all_weight"))
+    # Spark applies the limit on the rank before the shuffle too, so a common name does not fill a task.
+    rank = F.row_number().over(Window.partitionBy(_KEY).orderBy(F.desc("weight"), "cliente_id"))
+    entry = F.struct("rank", "cliente_id", "customer_name", "weight", "kept_share")
+    leading = weighed.withColumn("rank", rank).where(F.col("rank") <= LISTED_CANDIDATES)
+    return leading.groupBy(_KEY).agg(F.sort_array(F.collect_list(entry)).alias("likeliest")).join(totals, _KEY)
 
 
 def _name_keys(names: DataFrame) -> DataFrame:
@@ -101,7 +112,7 @@ def _name_keys(names: DataFrame) -> DataFrame:
     starts = (
         folded.where(F.col("folded").contains(" ") & (shortest < length))
         .withColumn("size", F.explode(F.sequence(shortest, length - 1)))
-        .select(*folded.columns, F.lit(list(MATCHES).index("cut")), F.left("folded", "size"))
+        .select(*folded.columns, F.lit(MATCHES.index("cut")), F.left("folded", "size"))
     )
     return whole.union(starts).where("key != ''")
 
