@@ -7,22 +7,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans import landing, live_ledger, medallion, racing, snapshots
 from tallylake.queries.catalog import QUERIES
 from tallylake.session import build_session
 from tallylake.sources import jdbc
-from tallylake.sources.api_pages import read_pages
 from tallylake.sources.feeds import INVOICES, STATEMENTS, Feed
 from tallylake.sources.inputs import SCHEMAS
 from tallylake.sources.registry import MOVEMENTS, SourceTable
 from tallylake.sources.snapshots import export_snapshot
-from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import run_scope
 from tallylake.streaming import capture, customers, ordered, rates, replica
 from tallylake.streaming.ledger import follow_exports, land_arriving
-from tallylake.streaming.log_replica import LogReplica
+from tallylake.streaming.log_replica import LogReplica, capture_tables
 
 # The environment variables that hold the login to a source database, which keeps it out of process lists.
 _LOGIN_VARIABLES = {"user": "TALLYLAKE_JDBC_USER", "password": "TALLYLAKE_JDBC_PASSWORD"}
@@ -39,11 +38,12 @@ Arguments = argparse.Namespace
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse a command line and run its command, in the active session if there is one."""
+    """Parse a command line and run its command, in the active session if there is one. It leaves no scratch."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tallylake").setLevel(logging.INFO)
-    arguments.command(arguments)
+    with run_scope():
+        arguments.command(arguments)
 
 
 def land(arguments: Arguments) -> None:
@@ -82,30 +82,30 @@ def refresh_ledger(arguments: Arguments) -> None:
 
 
 def land_pages(arguments: Arguments) -> None:
-    """Land the API responses of raw/corridas, and rebuild the lap and pit stop tables."""
-    lake = _lake(arguments)
-    pages = racing.land_pages(lake, read_pages(lake.spark, racing.raw_folder(lake)))
-    lake.overwrite(racing.SILVER_LAPS, racing.lap_times(pages))
-    lake.overwrite(racing.SILVER_PIT_STOPS, racing.pit_stops(pages))
+    """Land the API responses of raw/corridas, and rebuild the laps, pit stops, races and their summary."""
+    racing.run_chain(_lake(arguments))
 
 
 def snapshot(arguments: Arguments) -> None:
     """Extract a whole source table to a new all-text snapshot."""
     lake, table = _lake(arguments), _source_table(arguments)
-    if arguments.source.startswith("jdbc:"):
-        login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
-        rows = jdbc.read_table(lake.spark, arguments.source, table.name, table.key, arguments.connections, login)
-    else:
-        rows = lake.spark.read.parquet(arguments.source)
-    print(export_snapshot(rows, snapshots.full_load_folder(lake, table)))
+    print(export_snapshot(_read_source(arguments, lake.spark, table), snapshots.full_load_folder(lake, table)))
+
+
+def full_load(arguments: Arguments) -> None:
+    """Extract several whole source tables to snapshots, and overwrite their bronze tables from those."""
+    lake = _lake(arguments)
+    snapshots.full_load(lake, _source_tables(arguments), partial(_read_source, arguments, lake.spark))
 
 
 def replicate(arguments: Arguments) -> None:
     """Load a table's newest snapshot if it has no replica yet, else merge its waiting change files."""
-    files = replica.ChangeFiles(arguments.format, not arguments.typed, arguments.max_batch_bytes)
+    files = replica.ChangeFiles(arguments.format, not arguments.typed)
     table = replace(_source_table(arguments), time_column=arguments.time_column)
     if arguments.in_source_order:
-        ordered.replicate_in_order(_lake(arguments), table, files)
+        ordered.replicate_in_order(_lake(arguments), table, files, max_batch_bytes=arguments.max_batch_bytes)
+    elif arguments.max_batch_bytes is not None:
+        raise SystemExit("--max-batch-bytes needs --in-source-order, as cutting batches would change the result")
     else:
         replica.replicate(_lake(arguments), table, files, arguments.insert_replaces)
 
@@ -122,6 +122,11 @@ def route(arguments: Arguments) -> None:
     capture.merge_arriving_documents(lake, arguments.database, arguments.max_batch_bytes)
 
 
+def route_and_replicate(arguments: Arguments) -> None:
+    """Route a database's waiting log lines, and merge the new change files into the replicas of several tables."""
+    capture_tables(_lake(arguments), _source_tables(arguments), arguments.max_batch_bytes)
+
+
 def follow(arguments: Arguments) -> None:
     """Bring a gold table up to date with the files that have arrived since the last run."""
     _FOLLOWED[arguments.table](_lake(arguments))
@@ -134,16 +139,6 @@ def show(arguments: Arguments) -> None:
     print(f"{rows.count()} rows")
 
 
-def list_superseded(arguments: Arguments) -> None:
-    """List the folders of a table that later writes have made needless, for a retention job to remove."""
-    lake = _lake(arguments)
-    table = KeyedTable.found_at(lake.spark, arguments.name, lake.path(arguments.name))
-    if not table:
-        raise SystemExit(f"{arguments.name} is not a table that is changed batch by batch")
-    for folder in table.superseded_folders():
-        print(folder)
-
-
 def query(arguments: Arguments) -> None:
     """Run a query over a folder of input tables, and show or write its result."""
     result = QUERIES[arguments.name](_session(), arguments.data_dir)
@@ -171,6 +166,18 @@ def _source_table(arguments: Arguments) -> SourceTable:
     return SourceTable(arguments.database, arguments.table, arguments.key, schema_dir=arguments.schema_dir)
 
 
+def _source_tables(arguments: Arguments) -> list[SourceTable]:
+    named = (text.partition("=") for text in arguments.tables)
+    return [SourceTable(arguments.database, name, key, schema_dir=arguments.schema_dir) for name, _, key in named]
+
+
+def _read_source(arguments: Arguments, spark: SparkSession, table: SourceTable) -> DataFrame:
+    if not arguments.source.startswith("jdbc:"):
+        return spark.read.parquet(arguments.source.replace("{table}", table.name))
+    login = {name: os.environ[variable] for name, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
+    return jdbc.read_table(spark, arguments.source, table.name, table.key, arguments.connections, login)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallylake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -181,13 +188,18 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         return options
 
-    in_lake, of_database, of_table, batched, null_safe = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    shared = [argparse.ArgumentParser(add_help=False) for _ in range(7)]
+    in_lake, of_database, of_table, of_tables, extracted, batched, null_safe = shared
     in_lake.add_argument("lake", help="the root folder of the lake")
     in_lake.add_argument("--prefix", default="", help="goes before the layers' database names in the catalog")
     of_database.add_argument("database", help="the name of the source database")
     of_table.add_argument("table", help="the source table, as schema.table")
     of_table.add_argument("--key", required=True, help="its key column")
-    of_table.add_argument("--schema-dir", help="a folder of schema files to use instead of the built-in ones")
+    of_tables.add_argument("tables", nargs="+", metavar="table=key", help="source tables with their key columns")
+    for options in (of_table, of_tables):
+        options.add_argument("--schema-dir", help="a folder of schema files to use instead of the built-in ones")
+    extracted.add_argument("--source", required=True, help="a JDBC URL, or a Parquet path in which {table} is the name")
+    extracted.add_argument("--connections", type=int, default=16, help="how many key ranges JDBC reads at once")
     batched.add_argument("--max-batch-bytes", type=int, help="cut a backlog into batches of about this size")
     null_safe.add_argument("--null-safe", action="store_true", help="let no missing transaction id remove other rows")
 
@@ -207,9 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     add(refresh_ledger, in_lake, null_safe).add_argument("exports", help="a Parquet table with one file to a row")
     add(land_pages, in_lake)
 
-    options = add(snapshot, in_lake, of_database, of_table)
-    options.add_argument("--source", required=True, help="a JDBC URL, or the path of a Parquet table")
-    options.add_argument("--connections", type=int, default=16, help="how many key ranges JDBC reads at once")
+    add(snapshot, in_lake, of_database, of_table, extracted)
+    add(full_load, in_lake, of_database, of_tables, extracted)
 
     options = add(replicate, in_lake, of_database, of_table, batched)
     options.add_argument("--time-column", default=SourceTable.time_column, help="the time of a row's last write")
@@ -221,9 +232,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add(replicate_log, in_lake, of_database, of_table, batched)
     add(route, in_lake, of_database, batched)
+    add(route_and_replicate, in_lake, of_database, of_tables, batched)
     add(follow, in_lake).add_argument("table", choices=_FOLLOWED)
-    for command in (show, list_superseded):
-        add(command, in_lake).add_argument("name", help="the table, as layer.table")
+    add(show, in_lake).add_argument("name", help="the table, as layer.table")
 
     options = add(query)
     options.add_argument("name", choices=QUERIES, metavar="name", help="one of those that list-queries shows")

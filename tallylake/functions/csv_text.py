@@ -11,17 +11,15 @@ from tallylake.functions.values import quoted
 MISCOUNTED = "_miscounted"
 
 _OPTIONS = {"escape": '"', "charToEscapeQuoteEscaping": '"', "columnNameOfCorruptRecord": MISCOUNTED}
-# Spark's parser fails on a line with more columns than this.
-_MAX_COLUMNS = 20_000
-# It also ends a record at this character, and hands the rest of the line to the next row.
+# Spark's parser ends a record at this character, and hands the rest of the line to the next row.
 _RECORD_END = chr(0xFFFF)
 
 
 def csv_fields(line: Column, names: Sequence[str]) -> Column:
     """A struct of the fields ``names`` of one line, and ``MISCOUNTED``. Read its fields with ``csv_text``."""
-    # One surplus field is enough to see that there are too many.
+    # The parser fails on thousands of columns, and one surplus field is enough to see that there are too many.
     leading_fields = rf'\A(?:(?:"[^"]*+")*+[^,]*+,?){{{len(names) + 1}}}'
-    line = F.when(F.octet_length(line) >= _MAX_COLUMNS, F.regexp_extract(line, leading_fields, 0)).otherwise(line)
+    line = F.regexp_extract(line, leading_fields, 0)
     # A line holds no line feed, so that can stand in for the record end. The empty field in front keeps
     # the parser from dropping a byte order mark.
     guarded = F.concat(F.lit(","), F.replace(line, F.lit(_RECORD_END), F.lit("\n")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallylake.functions.text import names_where
-from tallylake.functions.values import quoted, read_as, write_as_text
+from tallylake.functions.values import parse, quoted, read_as, write_as_text
 
 
 def text_schema(schema: StructType) -> StructType:
@@ -24,7 +24,8 @@ def conform(rows: DataFrame, schema: StructType, failed_column: str | None = Non
     """Give the columns of ``rows`` the types that ``schema`` has for them.
 
     A value that does not fit becomes null. Columns on only one side are neither added nor changed.
-    ``failed_column`` adds the names of each row's columns that lost a value.
+    ``failed_column`` adds the names of each row's columns that lost a value. A field's metadata may
+    give a ``form``, a pattern that its text must match in place of the usual one for the type.
     """
     wanted = {field.name: field.dataType for field in schema}
     typed = {}
@@ -32,8 +33,12 @@ def conform(rows: DataFrame, schema: StructType, failed_column: str | None = Non
         data_type = wanted.get(field.name, field.dataType)
         if data_type != field.dataType:
             value = F.col(quoted(field.name))
-            is_text = isinstance(field.dataType, StringType)
-            typed[field.name] = read_as(value, data_type) if is_text else value.try_cast(data_type)
+            if not isinstance(field.dataType, StringType):
+                typed[field.name] = value.try_cast(data_type)
+            elif form := schema[field.name].metadata.get("form"):
+                typed[field.name] = parse(value, data_type, form)
+            else:
+                typed[field.name] = read_as(value, data_type)
     if failed_column:
         lost = {name: F.isnotnull(quoted(name)) & F.isnull(value) for name, value in typed.items()}
         typed[failed_column] = names_where(lost)

@@ -5,12 +5,14 @@ The loops run until nothing is left to do; none has a limit on its passes.
 """
 
 from itertools import count
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.incremental import narrow
 from tallylake.operators.skew import lookup
+from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.scratch import Scratch
 
 
@@ -65,35 +67,59 @@ def earliest_arrivals(edges: DataFrame, origins: DataFrame, scratch: Scratch) ->
     """(node, arrival, hops) for all that ``origins`` (node, arrival) reach along timed ``edges``.
 
     An edge (node, target, departs, arrives) can be taken once its node has been reached.
-    ``arrival`` is the earliest over all routes and ``hops`` the fewest. Pass n extends the routes
-    of n - 1 edges, and only from the nodes whose arrival has just improved.
+    ``arrival`` is the earliest over all routes and ``hops`` the fewest. Plain chains are first made
+    into single edges. Each pass then extends only the routes that the pass before has found, reads
+    only the edges that leave late enough for them, and writes only the routes that no other beats.
     """
-    improved = F.col("improved")
-    start = origins.selectExpr("node", "arrival", "0L AS hops", "true AS improved")
-    reached, remaining = scratch.keep_and_count(start)
-    for hops in count(1):
-        if not remaining:
-            return reached.drop("improved")
-        frontier = reached.where(improved).select("node", "arrival")
+    frontier = scratch.keep(origins.selectExpr("node", "arrival", "0L AS hops"))
+    edges = scratch.keep(_with_chains_shortened(edges, frontier, scratch).sortWithinPartitions("departs"))
+    routes = KeyedTable(edges.sparkSession, "routes", f"{scratch.url()}/{uuid4().hex}", frontier.schema)
+    before = Window.partitionBy("node").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
+    for number in count():
+        # The time travels as text, since Python cannot hold every date that Spark can.
+        earliest = frontier.agg(F.min("arrival").cast("string")).first()[0]
+        if earliest is None:
+            return routes.read().groupBy("node").agg(F.min("arrival").alias("arrival"), F.min("hops").alias("hops"))
+        routes.append(frontier, str(number))
+        usable = edges.where(F.col("departs") >= F.lit(earliest).cast(edges.schema["departs"].dataType))
         steps = (
-            lookup(narrow(edges, frontier.select("node")), frontier, ["node"], "inner", like=edges)
+            lookup(narrow(usable, frontier.select("node")), frontier, ["node"], "inner", like=usable)
             .where("departs >= arrival")
-            .selectExpr("target AS node", "arrives AS arrival", f"{hops}L AS hops")
+            .selectExpr("target AS node", "arrives AS arrival", "hops + length AS hops", "true AS is_new")
         )
-        known = F.min(F.when(F.col("hops") < hops, F.col("arrival")))
-        best = (
-            reached.drop("improved")
-            .unionByName(steps)
-            .groupBy("node")
-            .agg(
-                F.min("arrival").alias("arrival"),
-                F.min("hops").alias("hops"),
-                (~F.equal_null(F.min("arrival"), known)).alias("improved"),
-            )
+        frontier = scratch.keep(
+            steps.union(routes.read(near=steps.select("node")).withColumn("is_new", F.lit(False)))
+            .groupBy("node", "arrival")
+            .agg(F.min(F.struct("hops", "is_new")).alias("best"))
+            .withColumn("is_beaten", F.min("best.hops").over(before) <= F.col("best.hops"))
+            .where("best.is_new AND is_beaten IS NOT TRUE")
+            .select("node", "arrival", "best.hops")
         )
-        extended, remaining = scratch.keep_and_count(best, improved)
-        scratch.discard(reached)
-        reached = extended
+
+
+def _with_chains_shortened(edges: DataFrame, origins: DataFrame, scratch: Scratch) -> DataFrame:
+    """``edges`` with a ``length``, none of which leaves a node that has only one way in.
+
+    Such a node is reached at a fixed time or never, so an edge out of it either can never be taken or
+    continues the edge into it. Each pass doubles the length of the edges that are not done. Those that
+    are left when a pass ends none lie on a cycle that nothing leads into.
+    """
+    # An origin counts as having several ways in.
+    ways_in = edges.selectExpr("target AS node", "1 AS ways").union(origins.selectExpr("node", "2"))
+    plain = ways_in.groupBy("node").agg((F.sum("ways") == 1).alias("continues")).where("continues")
+    continues = F.col("continues")
+    marked = lookup(edges.withColumn("length", F.expr("1L")), plain, ["node"])
+    latest, remaining = scratch.keep_and_count(marked, continues)
+    done, before = latest.where(F.isnull(continues)), None
+    while remaining not in (0, before):
+        open_edges = latest.where(continues)
+        way_in = done.union(open_edges).select(F.col("target").alias("node"), F.struct("*").alias("way_in"))
+        joined = lookup(open_edges, way_in, ["node"], "inner", where="departs >= way_in.arrives")
+        longer = {name: F.col("way_in")[name] for name in ("node", "departs", "continues")}
+        longer = joined.withColumns({**longer, "length": F.col("length") + F.col("way_in.length")}).drop("way_in")
+        before, (latest, remaining) = remaining, scratch.keep_and_count(longer, continues)
+        done = done.union(latest.where(F.isnull(continues)))
+    return done.drop("continues")
 
 
 def _merge_neighbours(edges: DataFrame, seed: int, scratch: Scratch) -> DataFrame:

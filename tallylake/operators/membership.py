@@ -6,10 +6,11 @@ with the values of each group's list, one with the groups whose list holds a nul
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.skew import lookup
+from tallylake.operators.sizes import is_small
+from tallylake.operators.skew import HotKeys, lookup
 
 LISTED = "listed"
 NULL_VALUE = "null_value"
@@ -23,10 +24,8 @@ def not_in(
 
     ``like`` is a cheaper frame with about the same keys as ``rows``, in which to look for hot ones.
     """
-    like = rows if like is None else like
     values, blocked = _doubtful(listed, column, scope)
-    unlisted = lookup(rows, values, [*scope, column], "left_anti", like=like, nulls_match=True)
-    return lookup(unlisted, blocked, scope, "left_anti", like=like, nulls_match=True)
+    return _joined(rows, values.drop("_since"), blocked.drop("_since"), column, scope, "left_anti", like)
 
 
 def possibly_in(
@@ -36,19 +35,49 @@ def possibly_in(
 
     That is ``LISTED``, ``NULL_VALUE`` (its value is unknown and the list is not empty) or ``NULL_IN_LIST``.
     """
-    like = rows if like is None else like
-    values, blocked = _doubtful(listed, column, scope)
-    own_doubt = F.when(F.isnull(column), NULL_VALUE).otherwise(LISTED)
-    marked = lookup(rows, values.withColumn("_own", own_doubt), [*scope, column], like=like, nulls_match=True)
-    marked = lookup(marked, blocked.withColumn("_shared", F.lit(NULL_IN_LIST)), scope, like=like, nulls_match=True)
+    values, blocked = (table.drop("_since") for table in _doubtful(listed, column, scope))
+    values = values.withColumn("_own", F.when(F.isnull(column), NULL_VALUE).otherwise(LISTED))
+    marked = _joined(rows, values, blocked.withColumn("_shared", F.lit(NULL_IN_LIST)), column, scope, "left", like)
     return marked.select(*rows.columns, F.coalesce("_own", "_shared").alias("doubt")).where("doubt IS NOT NULL")
 
 
-def _doubtful(listed: DataFrame, column: str, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The values that may be in each scope's list, null among them; and the scopes that list a null."""
+def left_out_since(rows: DataFrame, listed: DataFrame, column: str, scope: Sequence[str], since: str) -> DataFrame:
+    """For a list that grows in the order of its column ``since``: add to ``rows`` when ``not_in`` first drops each."""
+    values, blocked = _doubtful(listed, column, scope, F.col(since))
+    marked = _joined(rows, values, blocked.withColumnRenamed("_since", "_blocked"), column, scope, "left", None)
+    return marked.select(*rows.columns, F.least("_since", "_blocked").alias(since))
+
+
+def _doubtful(
+    listed: DataFrame, column: str, scope: Sequence[str], since: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The values that may be in each scope's list, null among them; and the scopes that list a null.
+
+    Both have ``_since``, the least ``since`` among the listed rows that make it so.
+    """
+    since = F.lit(0) if since is None else since
     entries = (
-        listed.select(*scope, F.isnull(column).alias("_is_null"), F.explode(F.array(column, F.lit(None))).alias(column))
+        listed.withColumns({"_since": since, "_null_since": F.when(F.isnull(column), since)})
+        .select(*scope, "_since", "_null_since", F.explode(F.array(column, F.lit(None))).alias(column))
         .groupBy(*scope, column)
-        .agg(F.bool_or("_is_null").alias("_is_null"))
+        .agg(F.min("_since").alias("_since"), F.min("_null_since").alias("_null_since"))
     )
-    return entries.drop("_is_null"), entries.where("_is_null").select(*scope)
+    blocked = entries.where("_null_since IS NOT NULL").select(*scope, F.col("_null_since").alias("_since"))
+    return entries.drop("_null_since"), blocked
+
+
+def _joined(
+    rows: DataFrame,
+    values: DataFrame,
+    blocked: DataFrame,
+    column: str,
+    scope: Sequence[str],
+    how: str,
+    like: DataFrame | None,
+) -> DataFrame:
+    """``rows`` joined with both tables of ``_doubtful``. One sample gives the hot keys of both joins."""
+    keys = [*scope, column], scope
+    hot = [None, None] if is_small(values) else HotKeys.of_each(rows if like is None else like, *keys)
+    for facts, key, hot_keys in zip((values, blocked), keys, hot):
+        rows = lookup(rows, facts, key, how, like=hot_keys, nulls_match=True)
+    return rows

@@ -1,6 +1,6 @@
 """Size checks that choose between two plans with the same result.
 
-They use Spark's own statistics and run no job. Their limits follow two settings of the session, so
+They use Spark's own statistics and run no job. Their limits follow a setting of the session, so
 a cluster tuned for larger or smaller tasks needs no second set of knobs.
 """
 
@@ -9,7 +9,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 # Cautious guesses: how much larger rows are in memory than in Parquet, and the size of a wide row.
 _EXPANSION = 8
@@ -28,12 +27,6 @@ def is_small(rows: DataFrame) -> bool:
     return all(inputs.apply(at).stats().sizeInBytes() <= limit for at in range(inputs.size()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= _bytes_setting(rows.sparkSession, BROADCAST_SETTING)
-
-
 def spread(rows: DataFrame, by: str) -> DataFrame:
     """Deal a small input out to all cores before costly work. A large one has enough tasks already."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by) if is_small(rows) else rows

@@ -4,14 +4,14 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallylake.functions.values import quoted
-from tallylake.operators.sizes import fits_broadcast, is_small, rows_per_task
+from tallylake.operators.sizes import is_small, rows_per_task
 
-# Any further key has under a thousandth of the rows, and is left to adaptive execution.
+# Any further key has under a thousandth of the rows. In a join, it is left to adaptive execution.
 MAX_HOT_KEYS = 1000
 
 # A key that just fills a task shows this often in the sample, enough to tell its size within 10%.
@@ -38,18 +38,40 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Find the hot keys by counting in a sample of ``rows``. Small ``rows`` have none."""
+        return cls.of_each(rows, key)[0]
+
+    @classmethod
+    def of_each(cls, rows: DataFrame, *keys: Sequence[str]) -> list["HotKeys"]:
+        """The hot values of several ``keys``, all counted in one sample."""
         if is_small(rows):
-            return cls(tuple(key))
+            return [cls(tuple(key)) for key in keys]
         spark = rows.sparkSession
         per_task = min(_SAMPLED_PER_TASK, rows_per_task(spark))
-        counts = key_sample(rows).groupBy(F.xxhash64(*key)).count().where(F.col("count") > per_task)
-        hottest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-        parts = math.ceil(sum(hottest.values()) / per_task) * _PARTS_PER_TASK
-        return cls(tuple(key), tuple(hottest), max(1, min(parts, _parts_limit(spark))))
+        hottest = (
+            key_sample(rows)
+            .select(F.posexplode(F.array([F.xxhash64(*key) for key in keys])).alias("key", "hash"))
+            .groupBy("key", "hash")
+            .agg(F.count("*").alias("rows"))
+            .where(F.col("rows") > per_task)
+            .withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("rows"))))
+            .where(F.col("rank") <= MAX_HOT_KEYS)
+            .collect()
+        )
+        found = []
+        for at, key in enumerate(keys):
+            counts = {value.hash: value.rows for value in hottest if value.key == at}
+            parts = math.ceil(sum(counts.values()) / per_task) * _PARTS_PER_TASK
+            found.append(cls(tuple(key), tuple(counts), max(1, min(parts, _parts_limit(spark)))))
+        return found
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
+    @property
+    def is_full(self) -> bool:
+        """Whether there may be more hot keys than are listed."""
+        return len(self.hashes) >= MAX_HOT_KEYS
+
     def holds(self) -> Column:
         """Whether a row has a hot key."""
         return F.expr(f"xxhash64({', '.join(map(quoted, self.key))}) IN ({', '.join(map(str, self.hashes))})")
@@ -66,20 +88,18 @@ def lookup(
     key: Sequence[str],
     how: str = "left",
     *,
-    like: DataFrame | None = None,
+    like: DataFrame | HotKeys | None = None,
     nulls_match: bool = False,
     where: str = "true",
 ) -> DataFrame:
     """``join_on`` for ``rows`` that may have hot keys and ``facts`` that have few rows per key.
 
-    ``facts`` are broadcast if they are small enough. Otherwise the rows of each hot key, null
-    included, are salted into parts, and only that key's facts are copied to every part. Hot keys are
-    looked for in ``like``, if given: a frame with about the same keys that is cheaper to scan.
+    The rows of each hot key, null included, are salted into parts, and only that key's facts are copied
+    to every part. ``like`` gives the hot keys, or a frame with about the same keys as ``rows`` that is
+    cheaper to look for them in. Whether to broadcast is left to Spark, as is any join with a small side.
     """
-    if not is_small(rows):
-        if fits_broadcast(facts):
-            facts = F.broadcast(facts)
-        elif hot := HotKeys.of(rows if like is None else like, key):
+    if not is_small(rows) and not is_small(facts):
+        if hot := like if isinstance(like, HotKeys) else HotKeys.of(rows if like is None else like, key):
             rows, facts = _salted(rows, facts, hot)
             key = [*key, _SALT]
     return join_on(rows, facts, key, how, nulls_match=nulls_match, where=where).drop(_SALT)

@@ -7,15 +7,18 @@ the history of a hot key be cut into ranges that different tasks work on.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.skew import HotKeys, key_sample
 
-# The least order value. A window frame has to step one beyond it, and one beyond the greatest.
-EARLIEST = -(2**63) + 1
+# An order value below every bigint.
+EARLIEST = Decimal(-(2**63) - 1)
 
+# A window frame has to step one beyond the least and the greatest order value, which a bigint cannot.
+_WIDE_ORDER = "decimal(20,0)"
 _SLICE = "_slice"
 
 
@@ -30,7 +33,8 @@ class Running:
     def over(self, column: str, partition: Sequence[str], order: str) -> Column:
         """The running aggregate of ``column``, as a window expression."""
         # Looking ahead is looking back in reverse order, which Spark does in one pass.
-        ordering = F.asc_nulls_first(order) if self.looks_back else F.desc_nulls_first(order)
+        direction = F.asc_nulls_first if self.looks_back else F.desc_nulls_first
+        ordering = direction(F.col(order).cast(_WIDE_ORDER))
         window = Window.partitionBy(*partition).orderBy(ordering).rangeBetween(Window.unboundedPreceding, -1)
         return self.aggregate(column).over(window)
 
@@ -57,10 +61,10 @@ def sum_after(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by a key and ordered by ``order``, a non-null bigint.
+    """Rows grouped by a key and ordered by ``order``, a non-null bigint or ``EARLIEST``.
 
-    The rows of ``hot`` keys are sliced at the order values in ``cuts``. Any choice of the two gives
-    the same results.
+    The rows of ``hot`` keys are sliced at the order values in ``cuts``; if there are too many hot keys
+    to list, those of all keys are. Any choice of the two gives the same results.
     """
 
     hot: HotKeys
@@ -77,7 +81,7 @@ class Timeline:
         if not hot:
             return cls(hot, order)
         shares = [part / hot.parts for part in range(1, hot.parts)]
-        cuts = key_sample(rows).where(hot.holds()).approxQuantile(order, shares, 0.25 / hot.parts)
+        cuts = key_sample(rows).where(_is_sliced(hot)).approxQuantile(order, shares, 0.25 / hot.parts)
         return cls(hot, order, tuple(sorted({int(cut) for cut in cuts})))
 
     def add(self, rows: DataFrame, **columns: Running) -> DataFrame:
@@ -91,9 +95,9 @@ class Timeline:
         if not self.cuts:
             return running(values, key, self.order)
 
-        sliced = values.withColumn(_SLICE, F.when(self.hot.holds(), self._slice_number()).otherwise(0))
+        sliced = values.withColumn(_SLICE, F.when(_is_sliced(self.hot), self._slice_number()).otherwise(0))
         slice_totals = (
-            sliced.where(self.hot.holds())
+            sliced.where(_is_sliced(self.hot))
             .groupBy(*key, _SLICE)
             .agg(*[run.aggregate(name).alias(name) for name, run in columns.items()])
         )
@@ -112,3 +116,7 @@ class Timeline:
             return F.when(beyond, passed + stride).otherwise(passed)
 
         return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def _is_sliced(hot: HotKeys) -> Column:
+    return F.lit(True) if hot.is_full else hot.holds()

@@ -89,7 +89,8 @@ def sequence_faults(changes: DataFrame, snapshots: DataFrame, key: str) -> DataF
         .when(~inserts & was_deleted, "change_of_deleted_row")
         .when(~inserts & F.isnull("previous"), "unknown_row")
     )
-    checked = followed.select("seq", key, OPERATION, F.col("previous.seq").alias("previous_seq"), fault.alias("fault"))
+    previous_seq = F.col("previous.seq").try_cast("long").alias("previous_seq")
+    checked = followed.select(F.col("seq").try_cast("long"), key, OPERATION, previous_seq, fault.alias("fault"))
     return checked.where("fault IS NOT NULL")
 
 

@@ -27,18 +27,16 @@ def land(lake: Lake, feed: Feed, exports: DataFrame | None = None) -> DataFrame:
     The files are those in the archive ``exports`` or, without one, those in the feed's raw folder.
     CSV and JSON lines are checked one by one; any other format is left to Spark's reader for it.
     """
-    bronze = feed.table_in("bronze")
+    folder = raw_folder(lake, feed)
     if exports is not None:
-        lines = feeds.export_lines(exports, feed)
+        rows, rejects = feeds.check_lines(feeds.export_lines(exports, feed), feed)
     elif feed.format in feeds.LINE_FORMATS:
-        lines = feeds.with_account(files.read_lines(lake.spark, raw_folder(lake, feed)))
+        rows, rejects = feeds.check_lines(feeds.with_account(files.read_lines(lake.spark, folder), folder), feed)
     else:
-        return lake.overwrite(bronze, _read_typed_files(lake, feed), feed.partition_by)
-
-    rows, rejects = feeds.check_lines(lines, feed)
+        rows, rejects = _read_typed_files(lake, feed)
     landed, _ = together(
         lake.spark,
-        lambda: lake.overwrite(bronze, rows, feed.partition_by),
+        lambda: lake.overwrite(feed.table_in("bronze"), rows, feed.partition_by),
         lambda: lake.quarantine(feed.name, rejects),
     )
     return landed
@@ -64,7 +62,12 @@ def partition_report(landed: DataFrame, partition: str, amount: str) -> DataFram
     )
 
 
-def _read_typed_files(lake: Lake, feed: Feed) -> DataFrame:
-    values = [quoted(name) for name in StructType.fromDDL(feed.schema).names]
-    rows = lake.spark.read.load(raw_folder(lake, feed), feed.format, feed.schema, recursiveFileLookup=True)
-    return feeds.with_lineage(feeds.with_account(rows.select(*values, *files.file_columns())), values)
+def _read_typed_files(lake: Lake, feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files that have an account, and a reject for each other file."""
+    values, folder = [quoted(name) for name in StructType.fromDDL(feed.schema).names], raw_folder(lake, feed)
+    rows = lake.spark.read.load(folder, feed.format, feed.schema, recursiveFileLookup=True)
+    rows = feeds.with_account(rows.select(*values, *files.file_columns()), folder)
+    refused = rows.where("account_id IS NULL").selectExpr(
+        "file_path", "0L AS line_no", f"'{feeds.BAD_FOLDER}' AS reason", "string(NULL) AS raw_line"
+    )
+    return feeds.with_lineage(rows.where("account_id IS NOT NULL"), values), refused.distinct()

@@ -8,12 +8,16 @@ Where silver statements are computed on the fly rather than stored, pass their b
 ``like``. Hot accounts and ids are then found without cleaning the statements once more.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.functions.dates import month_of
+from tallylake.functions.dates import moment, month_of
 from tallylake.operators import membership
-from tallylake.operators.skew import lookup
+from tallylake.operators.skew import join_on, lookup
+from tallylake.plans import silver
+from tallylake.storage.scratch import Scratch
 
 # How the bank describes the payment of an invoice, on the statement and on the next invoice.
 INVOICE_PAYMENT = "Pagamento de fatura"
@@ -31,6 +35,7 @@ _EXCLUSION_REASONS = {
     membership.NULL_VALUE: "no_id",
     membership.NULL_IN_LIST: "payment_without_id",
 }
+_AT_THE_TIME, _BY_INVOICE, _BY_STATEMENT = range(3)
 
 
 def card_rows(invoices: DataFrame) -> DataFrame:
@@ -85,23 +90,49 @@ def unify(
     return bank.select(LEDGER_COLUMNS).union(card_rows(invoices).select(LEDGER_COLUMNS))
 
 
-def exclusions(statements: DataFrame, invoices: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Every silver row that the default ledger leaves out, with the ``reason``."""
-    like = statements if like is None else like
-    matched = matched_payments(statements, invoices)
-    doubted = membership.possibly_in(_unmatched(statements, invoices), matched, "identificador", ["account_id"], like)
+def exclusions(statements: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Every row of the stored silver tables that the default ledger leaves out, with the ``reason``."""
+    matched = Scratch(statements.sparkSession).keep_if_large(matched_payments(statements, invoices))
+    doubted = membership.possibly_in(statements, matched, "identificador", ["account_id"])
+    paid_month = F.when(F.col("descricao") == INVOICE_PAYMENT, month_of("data"))
+    months = matched.select(*_ACCOUNT_MONTH, F.lit("matched_payment").alias("match")).distinct()
+    bank = join_on(doubted.withColumn("month", paid_month), months, _ACCOUNT_MONTH, "left")
     undescribed = F.isnull("descricao")
     not_charges = invoices.where(undescribed | (F.col("descricao") == PAYMENT_RECEIVED))
 
     columns = ["account_id", "debitocredito", "identificador", "data", "data_pgto", "descricao", "valor"]
     card_reason = F.when(undescribed, "no_description").otherwise("payment_received")
     return (
-        matched.select(*columns, F.lit("matched_payment").alias("reason"))
-        .union(doubted.replace(_EXCLUSION_REASONS, subset="doubt").select(*columns, "doubt"))
+        bank.replace(_EXCLUSION_REASONS, subset="doubt")
+        .select(*columns, F.coalesce("match", "doubt").alias("reason"))
         .union(not_charges.withColumn("identificador", F.lit(None)).select(*columns, card_reason))
     )
 
 
+def as_of(statement_rows: DataFrame, invoice_rows: DataFrame, time: datetime) -> DataFrame:
+    """The ledger of the bronze rows landed by ``time``, with each row's id, description and ``status`` today.
+
+    Matched payments only grow in number: first those known then, then those that later invoices match,
+    then those of later statements. So one pass finds the stage, if any, at which each row drops out.
+    """
+    scratch, is_late = Scratch(statement_rows.sparkSession), F.col("first_landed_at") > moment(time)
+    statements = scratch.keep_if_large(silver.clean_statements(statement_rows, with_first_landing=True))
+    invoices = scratch.keep_if_large(silver.clean_invoices(invoice_rows, with_first_landing=True))
+    months = card_rows(invoices).groupBy("account_id", month_of("data_pgto").alias("month"))
+    months = months.agg(F.bool_and(is_late).alias("invoiced_late"))
+    stage = F.when(is_late, _BY_STATEMENT).when(F.col("invoiced_late"), _BY_INVOICE).otherwise(_AT_THE_TIME)
+    matched = lookup(invoice_payments(statements), months, _ACCOUNT_MONTH, "inner").withColumn("stage", stage)
+
+    bank = membership.left_out_since(statements.where(~is_late), matched, "identificador", ["account_id"], "stage")
+    status = F.when(F.col("stage") == _BY_INVOICE, "withdrawn_by_invoice")
+    status = status.when(F.col("stage") == _BY_STATEMENT, "withdrawn_by_statement").otherwise("kept")
+    return (
+        bank.where(~F.col("stage").eqNullSafe(_AT_THE_TIME))
+        .unionByName(card_rows(invoices).where(~is_late), allowMissingColumns=True)
+        .select(*LEDGER_COLUMNS, "identificador", "descricao", status.alias("status"))
+    )
+
+
 def _unmatched(statements: DataFrame, invoices: DataFrame) -> DataFrame:
     """The statement rows other than matched payments. Only the payments go through a join."""
     payments = lookup(invoice_payments(statements), invoice_months(invoices), _ACCOUNT_MONTH, "left_anti")

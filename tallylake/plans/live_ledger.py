@@ -77,12 +77,11 @@ def refresh(lake: Lake, exports: DataFrame, null_safe: bool = False) -> KeyedTab
     with exactly those files, so none is lost or landed twice.
     """
     landed = lake.keyed("state.landed_files", "file_path string")
-    new_files = unseen(exports.select("file_path"), landed.read(), ["file_path"])
-    if not new_files.isEmpty():
-        landed.append(new_files, f"load-{uuid4().hex}")
 
-    finished = set(_gold(lake).labels())
-    for label in [label for label in landed.labels() if label not in finished]:
+    def finish_last_load() -> None:
+        label = landed.last_label()
+        if label in (None, _gold(lake).last_label()):
+            return
         paths = landed.written(label)
         files = narrow(exports, paths).join(paths, "file_path", "left_semi")
         landings = [
@@ -91,6 +90,12 @@ def refresh(lake: Lake, exports: DataFrame, null_safe: bool = False) -> KeyedTab
         ]
         statement_rows, invoice_rows = together(lake.spark, *landings)
         _recompute_accounts(lake, statement_rows, invoice_rows, label, null_safe)
+
+    finish_last_load()
+    new_files = unseen(exports.select("file_path"), landed.read(), ["file_path"])
+    if not new_files.isEmpty():
+        landed.append(new_files, f"load-{uuid4().hex}")
+        finish_last_load()
     return lake.publish(_gold(lake))
 
 

@@ -5,6 +5,8 @@ is the value last set for each column, which is an aggregate. Only where the key
 line must an unchanged value be fetched from another key, perhaps through many such changes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,9 @@ from tallylake.storage.scratch import Scratch
 # The column that holds the number of the last line that touched a row.
 LAST_LINE = "last_line_no"
 
+# Where the rows of a snapshot stand, which no line has touched.
+_BEFORE_THE_LOG = -(2**63)
+
 
 class LogReplay:
     """Applies log changes to rows of ``schema``, whose key is the column ``key``."""
@@ -33,40 +38,48 @@ class LogReplay:
 
     @property
     def change_schema(self) -> str:
-        """The columns that ``row_changes`` adds."""
+        """The columns that ``changes`` adds."""
         kind = self.key.dataType.simpleString()
         return f"key {kind}, old_key {kind}, deletes boolean, row array<struct<value: string, unchanged: boolean>>"
 
-    def row_changes(self, decoded: DataFrame) -> DataFrame:
-        """The ``decoded`` inserts, updates and deletes, with the columns of ``change_schema``.
+    def changes(self, lines: DataFrame, operation: Column, field: Callable[[str], Column], old_key: Column) -> DataFrame:
+        """The inserts, updates and deletes among ``lines``, with the columns of ``change_schema``.
 
-        ``key`` is null if it cannot be read, and ``old_key`` is null unless it differs from ``key``.
-        ``row`` has an element for each of the table's other columns.
+        ``field`` gives a line's (value, unchanged) for a column name, and ``old_key`` is text. In the
+        result, ``key`` is null if it cannot be read, and ``old_key`` is null unless it differs from
+        ``key``. ``row`` has an element for each of the table's other columns.
         """
-        tokens = {
-            "key": ROW.token_of(self.key.name),
-            "old_key": OLD_KEY.token_of(self.key.name),
-            "row": F.array([ROW.token_of(field.name) for field in self.values]),
+        texts = {
+            "key": field(self.key.name)["value"],
+            "old_key": old_key,
+            "deletes": operation == DELETE,
+            "row": F.array([field(column.name) for column in self.values]),
         }
-        key, old_key = (read_as(value_of(F.col(name)), self.key.dataType) for name in ("key", "old_key"))
-        row = F.transform(
-            "row", lambda token: F.struct(value_of(token).alias("value"), is_unchanged(token).alias("unchanged"))
-        )
         return (
-            decoded.where(F.col(OPERATION).isin(*OPERATIONS))
-            .withColumns(tokens)
-            .withColumns({"key": key, "old_key": old_key, "deletes": F.col(OPERATION) == DELETE, "row": row})
+            lines.where(operation.isin(*OPERATIONS))
+            .withColumns(texts)
+            .withColumns({name: read_as(name, self.key.dataType) for name in ("key", "old_key")})
             .withColumn("old_key", F.expr("if(old_key != key, old_key, null)"))
         )
 
-    def final_rows(self, changes: DataFrame, stored: DataFrame | None, scratch: Scratch) -> DataFrame:
+    def logged_changes(self, decoded: DataFrame) -> DataFrame:
+        """The ``changes`` of decoded log lines."""
+
+        def field(name: str) -> Column:
+            token = F.col(f"_token_{self.schema.names.index(name)}")
+            return F.struct(value_of(token).alias("value"), is_unchanged(token).alias("unchanged"))
+
+        # As columns, the tokens are searched for once, however often they are used.
+        tokens = {f"_token_{at}": ROW.token_of(name) for at, name in enumerate(self.schema.names)}
+        found = decoded.withColumns({**tokens, "_old_token": OLD_KEY.token_of(self.key.name)})
+        return self.changes(found, F.col(OPERATION), field, value_of(F.col("_old_token")))
+
+    def final_rows(self, changes: DataFrame, stored: DataFrame, scratch: Scratch) -> DataFrame:
         """The row of each key after ``changes``, starting from its ``stored`` row, if it has one.
 
         Keys left without a row are flagged ``DELETED``.
         """
-        writes = self._writes(changes)
-        if stored is not None:
-            writes = writes.unionByName(self._stored_writes(stored), allowMissingColumns=True)
+        writes = self._writes(changes).unionByName(self._stored_writes(stored))
         handovers = changes.where(inherits())
         if not handovers.isEmpty():
             writes = writes.unionByName(self._inherited_writes(writes, handovers, scratch), allowMissingColumns=True)
@@ -101,7 +114,7 @@ class LogReplay:
         cells = [_cell(write_as_text(F.col(quoted(field.name)), field.dataType)) for field in self.values]
         return stored.select(
             F.col(quoted(self.key.name)).alias("key"),
-            F.col(LAST_LINE).alias("line_no"),
+            F.coalesce(LAST_LINE, F.lit(_BEFORE_THE_LOG)).alias("line_no"),
             F.col(DELETED).alias("deletes"),
             F.array(cells).alias("cells"),
         )

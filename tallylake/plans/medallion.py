@@ -1,6 +1,5 @@
 """The stages from raw exports to the gold ledger. Each reads the tables of the one before."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -65,14 +64,21 @@ def run_chain(
     return lake.read(GOLD_LEDGER)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows and distinct accounts of each named table, zeros for an empty one."""
+def row_counts(lake: Lake) -> DataFrame:
+    """The rows and distinct accounts of each stored table from bronze to gold, zeros for an empty one."""
+    tables = {
+        "bronze_statement": BRONZE_STATEMENTS,
+        "bronze_invoice": BRONZE_INVOICES,
+        "silver_statement": SILVER_STATEMENTS,
+        "silver_invoice": SILVER_INVOICES,
+        "gold_ledger": GOLD_LEDGER,
+    }
     counts = [
-        rows.agg(
+        lake.read(table).agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct("account_id").alias("accounts"),
         )
-        for name, rows in tables.items()
+        for name, table in tables.items()
     ]
     return reduce(DataFrame.union, counts)

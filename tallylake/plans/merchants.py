@@ -32,7 +32,7 @@ def update_directory(lake: Lake, bronze: DataFrame, label: str) -> KeyedTable:
     directory = lake.keyed("gold.merchants", _DIRECTORY_SCHEMA, key=["merchant"])
 
     counted.append(purchases(bronze, known=counted.read()), label)
-    new, earlier = _with_merchant(counted.written(label)), _with_merchant(counted.read(before=label))
+    new, earlier = _with_merchant(counted.written(label)), _with_merchant(counted.read(without=label))
     known = directory.read().select("merchant", "merchant_id", "accounts")
     merchants = (
         _figures(new, earlier)

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tallylake.functions.values import WHOLE, read_as
 from tallylake.operators.dedupe import last_per_key
-from tallylake.sources.api_pages import PAGE_SIZE, parse_pages
+from tallylake.session import together
+from tallylake.sources.api_pages import PAGE_SIZE, parse_pages, read_pages
 from tallylake.storage.lake import Lake
 
 BRONZE_PAGES = "bronze.corridas_pages"
 UNREADABLE_PAGES = "quarantine.corridas_pages"
 SILVER_LAPS = "silver.corridas_laps"
 SILVER_PIT_STOPS = "silver.corridas_pit_stops"
+SILVER_RACES = "silver.corridas_races"
+GOLD_RACE_SUMMARY = "gold.corridas_race_summary"
 
 _RACE = ["series", "season", "race_round"]
 # Of several fetches of the same records, the latest has the corrections.
@@ -29,11 +32,50 @@ def land_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Overwrite the bronze table of API pages, and copy the unreadable ones to quarantine."""
     # An empty partition value reads back as null.
     landed = lake.overwrite(BRONZE_PAGES, parse_pages(pages), "endpoint").fillna("", "endpoint")
-    unreadable = landed.where("NOT readable").withColumnRenamed("unreadable_body", "body")
+    unreadable = landed.where("NOT readable")
     lake.overwrite(UNREADABLE_PAGES, unreadable.select("page_path", "endpoint", "fetched_at", "body"))
     return landed
 
 
+def run_chain(lake: Lake, pages: DataFrame | None = None) -> DataFrame:
+    """Overwrite the bronze pages, the silver laps, pit stops and races, and the gold summary, which is returned.
+
+    The pages are those of the archive ``pages`` or, without one, the files in the raw folder.
+    """
+    bronze = land_pages(lake, read_pages(lake.spark, raw_folder(lake)) if pages is None else pages)
+    silver = together(
+        lake.spark,
+        lambda: lake.overwrite(SILVER_LAPS, lap_times(bronze)),
+        lambda: lake.overwrite(SILVER_PIT_STOPS, pit_stops(bronze)),
+        lambda: lake.overwrite(SILVER_RACES, races(bronze)),
+    )
+    return lake.overwrite(GOLD_RACE_SUMMARY, race_summary(*silver))
+
+
+def whole_records(parsed: DataFrame) -> DataFrame:
+    """Each element of each list at MRData.<parent_name>.<list_name> of the readable pages, as JSON text."""
+
+    def members_of(value: Column | str, path: str = "$") -> Column:
+        return F.try_variant_get(value, path, "map<string,variant>")
+
+    page = ["page_path", "endpoint", "fetched_at"]
+    elements = F.posexplode(F.try_variant_get("list", "$", "array<variant>"))
+    return (
+        parsed.where("readable")
+        .select(*page, F.explode(members_of(F.try_parse_json("body"), "$.MRData")).alias("parent_name", "parent"))
+        .select(*page, "parent_name", F.explode(members_of("parent")).alias("list_name", "list"))
+        .select(*page, "parent_name", "list_name", elements.alias("place", "record"))
+        .select(
+            *page,
+            "parent_name",
+            "list_name",
+            F.expr("place + 1L").alias("record_no"),
+            F.array_join(F.sort_array(F.map_keys(members_of("record"))), ",").alias("members"),
+            F.coalesce(F.to_json("record"), F.lit("null")).alias("record"),
+        )
+    )
+
+
 def paging_gaps(parsed: DataFrame) -> DataFrame:
     """Per request: how many pages its latest total calls for, and which of them are missing."""
     request = ["endpoint", *_RACE]
@@ -99,6 +141,42 @@ def pit_stops(parsed: DataFrame) -> DataFrame:
     return _latest_records(stops)
 
 
+def races(parsed: DataFrame) -> DataFrame:
+    """One row per race: its ``race_name`` in the latest schedule, and whether its pit stops were fetched."""
+    scheduled = _races(parsed, "schedule").select(
+        "series",
+        "season",
+        F.col("race.round").alias("race_round"),
+        F.struct(*_FETCH_ORDER, "race_place", "race.raceName").alias("entry"),
+    )
+    with_stops = parsed.where("endpoint = 'pitstops'").select(_RACE)
+    return (
+        scheduled.unionByName(with_stops, allowMissingColumns=True)
+        .dropna(subset=_RACE)
+        .groupBy(_RACE)
+        .agg(F.max("entry")["raceName"].alias("race_name"), F.bool_or(F.isnull("entry")).alias("pit_stops_fetched"))
+    )
+
+
+def race_summary(laps: DataFrame, stops: DataFrame, known_races: DataFrame) -> DataFrame:
+    """Each competitor's race, from the three silver tables. ``pit_stops`` is null where none were fetched."""
+    entrant = [*_RACE, "driver_id"]
+    figures = {
+        "laps": F.count("*"),
+        "laps_led": F.count_if(F.col("position") == 1),
+        "last_position": F.max_by("position", "lap"),
+        "best_millis": F.min("millis"),
+    }
+    counted_stops = F.when(F.col("pit_stops_fetched"), F.zeroifnull("count"))
+    return (
+        laps.groupBy(entrant)
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .join(stops.groupBy(entrant).count(), entrant, "left")
+        .join(known_races, _RACE, "left")
+        .select(*entrant, "race_name", *figures, counted_stops.alias("pit_stops"))
+    )
+
+
 def _races(parsed: DataFrame, endpoint: str) -> DataFrame:
     return parsed.where(F.col("endpoint") == endpoint).select(
         *_RACE, *_FETCH_ORDER, F.posexplode_outer("records").alias("race_place", "race")

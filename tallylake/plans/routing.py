@@ -1,123 +1,152 @@
 """Turning what a capture process delivers, a mixed log or single JSON files, into change files per table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallylake.functions.json_text import complete_object
 from tallylake.functions.money import total
-from tallylake.functions.values import WHOLE, quoted
+from tallylake.functions.values import TIME, parse, quoted
 from tallylake.operators.merge import DELETE, INSERT, OPERATION
 from tallylake.session import together
 from tallylake.sources import changelog
 from tallylake.sources.changelog import OLD_KEY, ROW, Fields
-from tallylake.storage.datasets import data_columns, write_by_table
+from tallylake.storage.datasets import data_columns, folder_name, write_by_table
 from tallylake.storage.lake import Lake
 
+# The bookkeeping columns of change files, by where they come from. Each kind has an order of its own,
+# and positions of different kinds are never compared.
+NUMBERED_COLUMNS = "seq bigint, landed_at timestamp_ntz"
+DOCUMENT_COLUMNS = "captured_at timestamp_ntz, doc_path string"
+ROUTED_COLUMNS = (
+    "line_no bigint, xid bigint, line_operation string, unchanged array<string>, "
+    "old_fields array<struct<name: string, value: string>>"
+)
+
+_CAPTURE_NAME = r"\A" + "-".join(["([0-9]{2})"] * 6) + r"-([0-9]{6})\.json\z"
+
 
 def change_root(lake: Lake, database: str) -> str:
     """The folder that has a folder of change files for each table of a source database."""
     return lake.folder("raw", database, "cdc")
 
 
+def table_folder(lake: Lake, database: str, table: str) -> str:
+    """Where the change files of one table arrive."""
+    return f"{change_root(lake, database)}/{folder_name(table)}"
+
+
+def bookkeeping_names() -> list[str]:
+    """The names that no data column of a change file has."""
+    return ["source_table", *StructType.fromDDL(f"{NUMBERED_COLUMNS}, {DOCUMENT_COLUMNS}, {ROUTED_COLUMNS}").names]
+
+
 def quarantine_malformed(lake: Lake, owner: str, log: DataFrame, label: str) -> None:
     """Add the change lines that cannot be decoded to the quarantine of a database or table, once per ``label``."""
     lake.quarantine(f"{owner}_change_log", changelog.malformed_lines(log), label)
 
 
-def route(lake: Lake, database: str, log: DataFrame, label: str) -> dict[str, DataFrame]:
-    """Write a mixed log as one all-text change dataset per source table, once per ``label``.
+def route(lake: Lake, database: str, lines: DataFrame, label: str) -> list[DataFrame]:
+    """Write the distinct ``lines`` of a mixed log as one all-text change dataset per source table, once per ``label``.
 
-    A change of key becomes a DELETE of the old key and an INSERT of the new, so that no replica
-    keeps the old row. ``unchanged`` lists the columns whose value the log left out.
+    A change of key becomes a DELETE of the old key and an INSERT of the new. Nothing of the line is
+    lost by that: the INSERT keeps the ``line_operation`` and the ``old_fields``, which the DELETE does
+    not, and ``unchanged`` lists the columns whose value the log left out.
     """
 
-    def change(operation: Column, fields: Fields) -> Column:
-        return F.struct(operation.alias(OPERATION), F.col(fields.column).alias("tokens"))
+    def of_each(fields: Fields, part: Callable[[Column], Column]) -> Column:
+        return F.coalesce(F.transform(fields.places(), part), F.array())
 
-    def of_each_field(part: Callable[[Column], Column]) -> Column:
-        return F.coalesce(F.transform(routed.places(), part), F.array())
+    def old_field(place: Column) -> Column:
+        return F.struct(OLD_KEY.name(place).alias("name"), changelog.value_of(OLD_KEY.token(place)).alias("value"))
 
-    routed = Fields("tokens")
-    changes = F.when(F.size(OLD_KEY.column) == 0, F.array(change(F.col(OPERATION), ROW))).otherwise(
-        F.array(change(F.lit(DELETE), OLD_KEY), change(F.lit(INSERT), ROW))
-    )
-    values = of_each_field(lambda place: changelog.value_of(routed.token(place)))
-    unchanged = of_each_field(lambda place: F.when(changelog.is_unchanged(routed.token(place)), routed.name(place)))
+    def is_unchanged(name: Column) -> Column:
+        from_end = F.array_position(F.reverse("names"), name).cast("int")
+        return changelog.is_unchanged(F.get("tokens", F.size("tokens") - from_end))
+
+    routed, vacates = Fields("fields"), F.col("vacates")
+    has_old_key = F.size(OLD_KEY.column) > 0
+    operation = F.when(vacates, DELETE).when(has_old_key, INSERT).otherwise(F.col(OPERATION))
+    unchanged = F.when(F.exists("tokens", changelog.is_unchanged), F.filter(F.array_distinct("names"), is_unchanged))
     rows = (
-        changelog.decode(changelog.distinct_lines(log))
-        .select("source_table", "line_no", "xid", F.inline(changes))
+        changelog.decode(lines)
+        .withColumn("vacates", F.explode(F.when(has_old_key, F.lit([True, False])).otherwise(F.lit([False]))))
+        .withColumn(routed.column, F.when(vacates, F.col(OLD_KEY.column)).otherwise(F.col(ROW.column)))
+        .withColumns({"names": of_each(routed, routed.name), "tokens": of_each(routed, routed.token)})
         .select(
             "source_table",
             "line_no",
             "xid",
-            F.array_compact(unchanged).alias("unchanged"),
-            F.array_append(of_each_field(routed.name), OPERATION).alias("names"),
-            F.array_append(values, F.col(OPERATION)).alias("values"),
+            F.when(~vacates, F.col(OPERATION)).alias("line_operation"),
+            F.coalesce(unchanged, F.array()).alias("unchanged"),
+            F.when(~vacates, of_each(OLD_KEY, old_field)).alias("old_fields"),
+            F.array_append("names", OPERATION).alias("names"),
+            F.array_append(F.transform("tokens", changelog.value_of), operation).alias("values"),
         )
     )
     datasets, _ = together(
         lake.spark,
-        lambda: write_by_table(rows, change_root(lake, database), label),
-        lambda: quarantine_malformed(lake, database, log, label),
+        lambda: write_by_table(rows, change_root(lake, database), label, bookkeeping_names()),
+        lambda: quarantine_malformed(lake, database, lines, label),
     )
     return datasets
 
 
-def merge_documents(lake: Lake, database: str, documents: DataFrame, label: str) -> dict[str, DataFrame]:
+def capture_time(path: Column | str) -> Column:
+    """The time in a file name of the form yy-MM-dd-HH-mm-ss-SSSSSS.json, or null."""
+    name = F.substring_index(path, "/", -1)
+    written = F.regexp_replace(name, _CAPTURE_NAME, "20$1-$2-$3 $4:$5:$6.$7")
+    return F.when(name.rlike(_CAPTURE_NAME), parse(written, TIME))
+
+
+def merge_documents(lake: Lake, database: str, documents: DataFrame, label: str) -> list[DataFrame]:
     """Write JSON changes (doc_path, source_table, body) as one all-text dataset per source table.
 
-    Files that are not one complete JSON object go to quarantine with their path. ``members`` lists
-    the names that a file has, which tells an absent member from a null one. Files are named by the
-    time of their capture, so the digits of the name, as ``seq``, give the order of the changes.
+    Files that are not one complete JSON object go to quarantine with their path. The time in a file's
+    name, ``captured_at``, gives the order of these changes.
     """
     is_complete = F.isnotnull(complete_object("body"))
-    digits = F.regexp_replace(F.substring_index("doc_path", "/", -1), "[^0-9]", "")
     rows = (
         documents.where(is_complete)
-        .withColumns({"seq": digits.try_cast(WHOLE), "document": F.from_json("body", "map<string,string>")})
+        .withColumns({"captured_at": capture_time("doc_path"), "document": F.from_json("body", "map<string,string>")})
         .selectExpr(
-            "source_table",
-            "doc_path",
-            "seq",
-            "array_distinct(map_keys(document)) AS members",
-            "map_keys(document) AS names",
-            "map_values(document) AS values",
+            "source_table", "doc_path", "captured_at", "map_keys(document) AS names", "map_values(document) AS values"
         )
     )
     datasets, _ = together(
         lake.spark,
-        lambda: write_by_table(rows, change_root(lake, database), label),
+        lambda: write_by_table(rows, change_root(lake, database), label, bookkeeping_names()),
         lambda: lake.quarantine(f"{database}_change_docs", documents.where(~is_complete), label),
     )
     return datasets
 
 
-def document_overview(spark: SparkSession, datasets: Mapping[str, DataFrame], names: Sequence[str]) -> DataFrame:
+def document_overview(spark: SparkSession, datasets: Sequence[DataFrame], names: Sequence[str]) -> DataFrame:
     """The merged documents of all tables, with the members ``names`` and a count of their others."""
 
-    def overview(table: str, dataset: DataFrame) -> DataFrame:
+    def overview(dataset: DataFrame) -> DataFrame:
         stored = {name: F.col(quoted(column)) for name, column in data_columns(dataset.schema).items()}
         return dataset.select(
             "doc_path",
-            F.lit(table).alias("source_table"),
+            "source_table",
             *[stored.get(name, F.lit(None).cast("string")).alias(name, metadata={}) for name in names],
             F.size(F.array_except("members", F.lit(list(names)))).cast("long").alias("other_members"),
         )
 
-    nothing = {"": spark.sql("SELECT '' AS doc_path, array('') AS members WHERE false")}
-    return reduce(DataFrame.union, [overview(*named) for named in (datasets or nothing).items()])
+    nothing = [spark.sql("SELECT '' AS doc_path, '' AS source_table, array('') AS members WHERE false")]
+    return reduce(DataFrame.union, map(overview, datasets or nothing))
 
 
-def column_profile(spark: SparkSession, datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """For each data column of each dataset: its rows, filled and distinct values, and their length."""
+def column_profile(spark: SparkSession, datasets: Sequence[DataFrame]) -> DataFrame:
+    """For each data column of each source table: its rows, filled and distinct values, and their length."""
     cells = [spark.sql("SELECT '' AS source_table, '' AS column_name, '' AS value WHERE false")]
-    for table, dataset in datasets.items():
+    for dataset in datasets:
         columns = data_columns(dataset.schema)
         row = F.map_from_arrays(F.lit(list(columns)), F.array([quoted(name) for name in columns.values()]))
-        cells.append(dataset.select(F.lit(table), F.explode(row)))
+        cells.append(dataset.select("source_table", F.explode(row)))
     return (
         reduce(DataFrame.union, cells)
         .groupBy("source_table", "column_name")

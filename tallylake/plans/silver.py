@@ -51,12 +51,13 @@ def clean_statements(bronze: DataFrame, known: DataFrame | None = None, with_fir
     )
 
 
-def clean_invoices(bronze: DataFrame, known: DataFrame | None = None) -> DataFrame:
+def clean_invoices(bronze: DataFrame, known: DataFrame | None = None, with_first_landing: bool = False) -> DataFrame:
     """One silver row per distinct charge of an invoice, with the sign of the ledger.
 
     Invoices have no transaction ids, so two equal purchases on one day become one row. Charges among the
-    silver rows ``known`` are left out.
+    silver rows ``known`` are left out, and ``with_first_landing`` is as for statements.
     """
+    landing = [F.col("landed_at").alias("first_landed_at")] if with_first_landing else []
     charges = bronze.select(
         "account_id",
         F.col("date").alias("data"),
@@ -64,6 +65,7 @@ def clean_invoices(bronze: DataFrame, known: DataFrame | None = None) -> DataFra
         F.col("title").alias("descricao"),
         # Subtracting, unlike negating, leaves no negative zero.
         (0.0 - F.col("amount")).alias("valor"),
+        *landing,
     )
     unique = _without_copies(charges, known, INVOICE_IDENTITY)
     return unique.select(
@@ -75,6 +77,7 @@ def clean_invoices(bronze: DataFrame, known: DataFrame | None = None) -> DataFra
         F.lit(PAID).alias("tipo"),
         "valor",
         merchant("descricao").alias("entidade"),
+        *[name for name in unique.columns if name not in INVOICE_IDENTITY],
     )
 
 

@@ -1,17 +1,20 @@
 """Starting replicas from full snapshots, and what comparing snapshots shows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime, timezone
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
-from tallylake.functions.values import WHOLE, read_as
-from tallylake.operators.conform import conform
+from tallylake.functions.values import WHOLE, quoted, read_as
+from tallylake.operators.conform import as_text, conform
 from tallylake.operators.diff import diff
 from tallylake.operators.membership import not_in
 from tallylake.session import together
 from tallylake.sources.registry import SourceTable
-from tallylake.sources.snapshots import clean_snapshot, snapshot_paths
+from tallylake.sources.snapshots import clean_snapshot, export_snapshot, snapshot_paths
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
 
@@ -61,6 +64,51 @@ def load_all_snapshots(lake: Lake, table: SourceTable, file_format: str = "parqu
     return lake.publish(bronze)
 
 
+def full_load(
+    lake: Lake, tables: Sequence[SourceTable], read_source: Callable[[SourceTable], DataFrame]
+) -> dict[str, DataFrame]:
+    """Extract each of ``tables`` to a new snapshot, and overwrite its bronze table from that. Returns those by name.
+
+    The snapshots are named by one time. Since they hold real nulls, nothing is cleaned, and each
+    bronze table equals its source row for row.
+    """
+    taken_at = datetime.now(timezone.utc)
+
+    def load(table: SourceTable) -> DataFrame:
+        bronze = replica_of(lake, table)
+        export_snapshot(read_source(table), full_load_folder(lake, table), taken_at)
+        bronze.overwrite(conform(read_snapshots(lake, table, newest_only=True), bronze.schema))
+        return lake.publish(bronze).read()
+
+    loaded = together(lake.spark, *[partial(load, table) for table in tables])
+    return {table.name: rows for table, rows in zip(tables, loaded)}
+
+
+def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each column of each named table: its rows, and exactly how many values and different values it has."""
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        # Adding zero turns a negative zero into the plain one, so that equal values have equal texts.
+        floats = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+        texts = as_text(rows.withColumns({column: F.col(quoted(column)) + 0.0 for column in floats}))
+        values = texts.unpivot([], None, "column_name", "value").withColumn("rows", F.expr("1L"))
+        # These list the columns of an empty table too.
+        blanks = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))
+        return values.union(blanks).withColumn("source_table", F.lit(name))
+
+    return (
+        reduce(DataFrame.union, [cells(*named) for named in tables.items()])
+        .groupBy("source_table", "column_name", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .groupBy("source_table", "column_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.expr("if(value IS NULL, 0, rows)")).alias("filled"),
+            F.count("value").alias("distinct_values"),
+        )
+    )
+
+
 def successive_diffs(archive: DataFrame, key: Sequence[str]) -> DataFrame:
     """The changes from each snapshot of an archive to the next, under the later ``taken_at``."""
     values = [name for name in archive.columns if name not in ("taken_at", *key)]

@@ -75,24 +75,26 @@ def account_groups(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
 def group_cash_flow(bronze: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per group of accounts and month of payment: the ledger's money in and out, without internal transfers.
 
-    What the group's accounts sent to each other is summed apart, as ``internal_cents``. ``bronze`` has
-    the statement rows, and ``invoices`` the silver invoice rows.
+    What the group's accounts sent to each other is summed apart, as ``internal_cents``, in the month in
+    which it was sent. The ledger is the null-safe one, so no missing id empties an account. ``bronze``
+    has the statement rows, and ``invoices`` the silver invoice rows.
     """
     transfers = Scratch(bronze.sparkSession).keep(pair_transfers(bronze))
-    bank = ledger.bank_rows(clean_statements(bronze), invoices, like=bronze)
-    marked = lookup(bank, transfers.selectExpr("identificador", "true AS internal"), ["identificador"], like=bronze)
-    entries = (
-        marked.unionByName(ledger.card_rows(invoices), allowMissingColumns=True)
-        .select("account_id", month_of("data_pgto").alias("month"), cents("valor").alias("cents"), "internal")
-        .where("month IS NOT NULL AND cents IS NOT NULL")
+    bank = ledger.bank_rows(clean_statements(bronze), invoices, null_safe=True, like=bronze)
+    external = (
+        lookup(bank, transfers.select("identificador"), ["identificador"], "left_anti", like=bronze)
+        .unionByName(ledger.card_rows(invoices), allowMissingColumns=True)
+        .select("account_id", F.col("data_pgto").alias("day"), cents("valor").alias("cents"))
     )
+    legs = transfers.selectExpr("stack(2, from_account, sent_on, -cents, to_account, received_on, cents)")
+    entries = external.withColumn("internal", F.lit(False)).union(legs.withColumn("internal", F.lit(True))).dropna()
     sums = {
         "in_cents": "if(internal, 0, greatest(cents, 0))",
         "out_cents": "if(internal, 0, greatest(-cents, 0))",
         "internal_cents": "if(internal, greatest(-cents, 0), 0)",
     }
     return (
-        entries.groupBy("account_id", "month")
+        entries.groupBy("account_id", month_of("day").alias("month"))
         .agg(*[F.sum(F.expr(amount)).alias(name) for name, amount in sums.items()])
         .join(account_groups(bronze, transfers).select("account_id", "group_id"), "account_id")
         .groupBy("group_id", "month")

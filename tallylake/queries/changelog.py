@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallylake.plans import log_reports, routing
+from tallylake.sources.changelog import distinct_lines
 from tallylake.sources.inputs import read_input
 from tallylake.sources.registry import BRANCH_CUSTOMERS, BRANCH_MOVEMENTS, CUSTOMERS
 from tallylake.storage.lake import Lake
@@ -28,7 +29,7 @@ def changelog_route(spark: SparkSession, data_dir: str) -> DataFrame:
     log itself.
     """
     log = read_input(spark, data_dir, "change_log")
-    datasets = routing.route(Lake.fresh(spark), BRANCH_CUSTOMERS.database, log, _LABEL)
+    datasets = routing.route(Lake.fresh(spark), BRANCH_CUSTOMERS.database, distinct_lines(log), _LABEL)
     return routing.column_profile(spark, datasets)
 
 

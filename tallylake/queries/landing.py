@@ -58,7 +58,7 @@ def land_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     unreadable and copied to the quarantine.
     """
     pages = read_input(spark, data_dir, "api_pages")
-    return racing.land_pages(Lake.fresh(spark), pages).drop("fetched_at", "records", "unreadable_body")
+    return racing.land_pages(Lake.fresh(spark), pages).drop("fetched_at", "records", "body")
 
 
 def api_paging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,20 @@ def api_pit_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stops = racing.pit_stops(parse_pages(read_input(spark, data_dir, "api_pages")))
     return Lake.fresh(spark).overwrite(racing.SILVER_PIT_STOPS, stops)
+
+
+def api_pages_to_race_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold table of each competitor's race, after the whole chain has run on the raw pages.
+
+    It unites laps, pit stops and the schedule. A race whose pit stops were never fetched has null for them,
+    not zero.
+    """
+    return racing.run_chain(Lake.fresh(spark), read_input(spark, data_dir, "api_pages"))
+
+
+def api_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole records of every endpoint, read back from the bronze pages as JSON text.
+
+    Lists and members are found in the pages, so a new endpoint or member needs no schema and no second fetch.
+    """
+    return racing.whole_records(racing.land_pages(Lake.fresh(spark), read_input(spark, data_dir, "api_pages")))

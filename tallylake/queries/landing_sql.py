@@ -148,3 +148,23 @@ QUALIFY row_number() OVER (
     PARTITION BY {_RECORD_KEY} ORDER BY fetched_at DESC, page_path DESC, race_place DESC, stop_place DESC
 ) = 1
 """
+
+_SAME_SEASON = "o.series = l.series AND o.season = l.season"
+_SAME_RACE = f"{_SAME_SEASON} AND o.race_round = l.race_round"
+
+API_PAGES_TO_RACE_SUMMARY = f"""
+SELECT series, season, race_round, driver_id,
+    (
+        SELECT first(item ->> '$.raceName' ORDER BY fetched_at DESC, page_path DESC, race_place DESC)
+        FROM {_races("schedule")} AS o WHERE {_SAME_SEASON} AND (item ->> '$.round') = l.race_round
+    ) AS race_name,
+    laps, laps_led, last_position, best_millis,
+    CASE WHEN EXISTS (SELECT 1 FROM {_PAGES} AS o WHERE endpoint = 'pitstops' AND {_SAME_RACE})
+        THEN (SELECT count(*) FROM ({API_PIT_STOPS}) AS o WHERE {_SAME_RACE} AND o.driver_id = l.driver_id)
+    END AS pit_stops
+FROM (
+    SELECT series, season, race_round, driver_id, count(*) AS laps, count(*) FILTER (position = 1) AS laps_led,
+        first(position ORDER BY lap DESC) AS last_position, min(millis) AS best_millis
+    FROM ({API_LAP_TIMES}) GROUP BY ALL
+) AS l
+"""

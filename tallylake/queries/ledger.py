@@ -1,8 +1,10 @@
 """The silver tables, the gold ledger and the reports on it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallylake.plans import ledger, ledger_reports, live_ledger, medallion, silver
+from tallylake.plans import ledger, ledger_reports, live_ledger, medallion
 from tallylake.queries.tables import cleaned_invoices, cleaned_statements, lake_with_bronze, unified_ledger
 from tallylake.sources.inputs import read_input
 from tallylake.storage.lake import Lake
@@ -82,8 +84,19 @@ def ledger_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Together with the ledger they make up both silver tables, so no row goes missing unexplained.
     """
-    bronze = read_input(spark, data_dir, "statement_rows")
-    return ledger.exclusions(silver.clean_statements(bronze), cleaned_invoices(spark, data_dir), like=bronze)
+    lake = lake_with_bronze(spark, data_dir)
+    medallion.build_silver(lake)
+    return ledger.exclusions(lake.read(medallion.SILVER_STATEMENTS), lake.read(medallion.SILVER_INVOICES))
+
+
+def ledger_as_of(spark: SparkSession, data_dir: str, time: datetime = datetime(2024, 7, 1)) -> DataFrame:
+    """The ledger as it stood at ``time``, and what has become of each of its rows since.
+
+    A report that was right when it was made can be made again. A bank row is withdrawn when the invoice that
+    it paid, or a statement with a payment of the same id, lands later.
+    """
+    statement_rows, invoice_rows = (read_input(spark, data_dir, name) for name in ("statement_rows", "invoice_rows"))
+    return ledger.as_of(statement_rows, invoice_rows, time)
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,15 +104,10 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is a quick check after a load: cleaning and uniting can only lower the counts.
     """
-    return medallion.row_counts(
-        {
-            "bronze_statement": read_input(spark, data_dir, "statement_rows"),
-            "bronze_invoice": read_input(spark, data_dir, "invoice_rows"),
-            "silver_statement": cleaned_statements(spark, data_dir),
-            "silver_invoice": cleaned_invoices(spark, data_dir),
-            "gold_ledger": unified_ledger(spark, data_dir),
-        }
-    )
+    lake = lake_with_bronze(spark, data_dir)
+    medallion.build_silver(lake)
+    medallion.build_gold(lake)
+    return medallion.row_counts(lake)
 
 
 def monthly_cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:

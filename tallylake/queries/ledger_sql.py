@@ -8,6 +8,7 @@ DUE_DATE = exact_date("substr(arquivo_origem, 8, 10)")
 _COLUMNS = "account_id, data, data_pgto, debitocredito, entidade, tipo, valor"
 _PAYMENT_IDS = "(SELECT identificador FROM bank AS p WHERE p.is_matched AND p.account_id = bank.account_id)"
 _KEPT = f"identificador NOT IN {_PAYMENT_IDS}"
+_KEPT_NULL_SAFE = f"NOT is_matched AND ({_KEPT}) IS NOT FALSE"
 
 
 def cleaned_statements(bronze: str, also: str = "") -> str:
@@ -54,11 +55,34 @@ SILVER_INVOICE = _cleaned_invoices("invoice_rows")
 
 GOLD_LEDGER = _ledger()
 
-LEDGER_WITH_IDS = f"""{_with_silver()}
-SELECT {_COLUMNS}, identificador FROM bank WHERE {_KEPT} UNION ALL SELECT {_COLUMNS}, NULL FROM card
+GOLD_LEDGER_NULL_SAFE = _ledger(kept=_KEPT_NULL_SAFE)
+
+NULL_SAFE_LEDGER_WITH_IDS = f"""{_with_silver()}
+SELECT {_COLUMNS}, identificador FROM bank WHERE {_KEPT_NULL_SAFE} UNION ALL SELECT {_COLUMNS}, NULL FROM card
 """
 
-GOLD_LEDGER_NULL_SAFE = _ledger(kept=f"NOT is_matched AND ({_KEPT}) IS NOT FALSE")
+_PAST_STATEMENTS, _PAST_INVOICES = (
+    f"(SELECT * FROM {table} WHERE landed_at <= '2024-07-01')" for table in ("statement_rows", "invoice_rows")
+)
+
+
+def _dropped_given(statements: str) -> str:
+    """Whether a row of ``past`` is left out, given these statements and all invoices."""
+    matched = f"({_with_silver(statements)} SELECT * FROM bank WHERE is_matched)"
+    listed = f"SELECT identificador FROM {matched} AS m WHERE m.account_id = past.account_id"
+    return f"(identificador NOT IN ({listed})) IS NOT TRUE"
+
+
+LEDGER_AS_OF = f"""
+SELECT *, CASE WHEN debitocredito = 'Credito' THEN 'kept'
+    WHEN {_dropped_given(_PAST_STATEMENTS)} THEN 'withdrawn_by_invoice'
+    WHEN {_dropped_given("statement_rows")} THEN 'withdrawn_by_statement' ELSE 'kept' END AS status
+FROM (
+    {_with_silver(_PAST_STATEMENTS, _PAST_INVOICES)}
+    SELECT {_COLUMNS}, identificador, descricao FROM bank WHERE {_KEPT}
+    UNION ALL SELECT {_COLUMNS}, NULL, descricao FROM card
+) AS past
+"""
 
 EXPORTS_TO_LEDGER = _ledger(f"({LAND_STATEMENTS})", f"({LAND_INVOICES})")
 

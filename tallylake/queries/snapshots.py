@@ -6,7 +6,7 @@ from tallylake.operators.conform import text_schema
 from tallylake.plans import movements, snapshots
 from tallylake.queries.tables import current_rows, lake_with_snapshots
 from tallylake.sources.inputs import read_input
-from tallylake.sources.registry import CUSTOMERS, MOVEMENTS
+from tallylake.sources.registry import CUSTOMERS, MOVEMENTS, SALES_TABLES
 from tallylake.sources.snapshots import export_snapshot
 from tallylake.storage.lake import Lake
 
@@ -21,13 +21,24 @@ def snapshot_export(spark: SparkSession, data_dir: str, table: str = "orders") -
     return spark.read.schema(text_schema(source.schema)).parquet(export_snapshot(source, folder))
 
 
+def full_load_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for each column of the sales tables, after one call has extracted and loaded them all.
+
+    Each table passes through an all-text snapshot into a typed bronze table. The counts are taken there, to be
+    held against the source.
+    """
+    loaded = snapshots.full_load(Lake.fresh(spark), SALES_TABLES, lambda table: read_input(spark, data_dir, table.name))
+    return snapshots.column_counts(loaded)
+
+
 def snapshot_load_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table of all customer snapshots together.
 
     A customer appears once for each snapshot, typed but not cleaned. This serves inspection rather than a
     replica.
     """
-    return snapshots.load_all_snapshots(lake_with_snapshots(spark, data_dir, CUSTOMERS), CUSTOMERS).read()
+    lake = lake_with_snapshots(spark, data_dir, CUSTOMERS, newest_only=False)
+    return snapshots.load_all_snapshots(lake, CUSTOMERS).read()
 
 
 def snapshot_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of ``queries.snapshots`` as DuckDB SQL."""
 
 from tallylake.queries.values_sql import amount, date, month, time, whole
+from tallylake.sources.registry import SALES_TABLES
 
 MOVEMENT_VALUES = ("data_movimento", "valor", "cliente_id", "modificado_em")
 
@@ -84,3 +85,13 @@ FROM (
     FROM ({SILVER_MOVEMENTS}) WHERE data_movimento IS NOT NULL AND valor IS NOT NULL GROUP BY 1, 2
 )
 """
+
+FULL_LOAD_TABLES = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS source_table, '{column}' AS column_name, count(*) AS row_count,
+        count({column}) AS filled, count(DISTINCT {column}) AS distinct_values
+    FROM {table.name}
+    """
+    for table in SALES_TABLES
+    for column in table.schema().names
+)

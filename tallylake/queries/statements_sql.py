@@ -1,6 +1,6 @@
 """The results of ``queries.statements`` as DuckDB SQL."""
 
-from tallylake.queries.ledger_sql import LEDGER_WITH_IDS, SILVER_STATEMENT
+from tallylake.queries.ledger_sql import NULL_SAFE_LEDGER_WITH_IDS, SILVER_STATEMENT
 from tallylake.queries.values_sql import cents, month, statement_date
 
 _DATED = f"(SELECT *, {statement_date('data')} AS day, {cents('valor')} AS cents FROM statement_rows)"
@@ -93,9 +93,11 @@ SELECT group_id, {month("data_pgto")} AS month, count(DISTINCT account_id) AS ac
     coalesce(-sum(cents) FILTER (cents < 0 AND NOT internal), 0)::BIGINT AS out_cents,
     coalesce(-sum(cents) FILTER (cents < 0 AND internal), 0)::BIGINT AS internal_cents
 FROM (
-    SELECT account_id, data_pgto, {cents("valor")} AS cents,
-        (identificador IN (SELECT identificador FROM ({INTERNAL_TRANSFERS}))) IS TRUE AS internal
-    FROM ({LEDGER_WITH_IDS})
+    SELECT account_id, data_pgto, {cents("valor")} AS cents, false AS internal FROM ({NULL_SAFE_LEDGER_WITH_IDS})
+    WHERE (identificador IN (SELECT identificador FROM ({INTERNAL_TRANSFERS}))) IS NOT TRUE
+    UNION ALL
+    SELECT unnest([from_account, to_account]), unnest([sent_on, received_on]), unnest([-cents, cents]), true
+    FROM ({INTERNAL_TRANSFERS})
 ) JOIN ({TRANSFER_GROUPS}) USING (account_id)
 WHERE data_pgto IS NOT NULL AND cents IS NOT NULL GROUP BY 1, 2
 """

@@ -15,15 +15,16 @@ from tallylake.queries.tables import archived_changes, lake_with_snapshots
 from tallylake.session import together
 from tallylake.sources.feeds import STATEMENTS
 from tallylake.sources.inputs import read_input
-from tallylake.sources.registry import BRANCH_CUSTOMERS, CUSTOMERS, MOVEMENTS, SourceTable
+from tallylake.sources.registry import BRANCH_CUSTOMERS, BRANCH_MOVEMENTS, CUSTOMERS, MOVEMENTS, SourceTable
 from tallylake.sources.replay import deliveries, even_deliveries
 from tallylake.storage.lake import Lake
 from tallylake.streaming import customers, ledger, ordered, rates, replica
-from tallylake.streaming.capture import log_folder
+from tallylake.streaming.capture import log_folder, merge_arriving_documents
 from tallylake.streaming.files import file_stream
-from tallylake.streaming.log_replica import LogReplica
+from tallylake.streaming.log_replica import LogReplica, capture_tables
 
 _MID_MARCH = datetime(2025, 3, 15)
+_PLAIN_NAMES = {"Já Conferido": "ja_conferido"}
 
 
 def cdc_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,23 @@ def replicate_in_source_order(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = lake_with_snapshots(spark, data_dir, MOVEMENTS)
     for _ in _changes_arriving(lake, data_dir, MOVEMENTS):
         table = ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT)
-    return table.read().drop("last_landed_at")
+    return table.read().select(*TYPED_MOVEMENT.names, "last_seq")
+
+
+def replicate_change_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed movement replica after the change files, and then the single JSON changes.
+
+    Among the JSON changes of a movement, the capture time in the file name decides, in whatever order they
+    arrive. Corrupt files, and those without a capture time, a key or a known operation, are quarantined.
+    """
+    lake = lake_with_snapshots(spark, data_dir, MOVEMENTS)
+    for _ in deliveries(archived_changes(spark, data_dir, MOVEMENTS), F.lit(0), replica.change_folder(lake, MOVEMENTS)):
+        ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT)
+    archive, folder = read_input(spark, data_dir, "change_docs"), lake.folder("raw", "change_docs")
+    for _ in deliveries(archive, F.pmod(F.xxhash64("doc_path"), F.lit(2)), folder):
+        merge_arriving_documents(lake, MOVEMENTS.database, documents=file_stream(spark, folder, archive.schema))
+        table = ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT)
+    return table.read().select(*TYPED_MOVEMENT.names, "captured_at")
 
 
 def changelog_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +89,33 @@ def changelog_to_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike change files, the log tells when a transaction commits, when a key changes, and when a large value
     was left as it was.
     """
-    lake = Lake.fresh(spark)
-    log = read_input(spark, data_dir, "change_log")
-    for _ in even_deliveries(log, "line_no", log_folder(lake, BRANCH_CUSTOMERS.database)):
-        table = LogReplica(lake, BRANCH_CUSTOMERS).run()
-    return table.read().drop(LAST_LINE)
+    return _from_log(spark, data_dir, BRANCH_CUSTOMERS)
+
+
+def changelog_to_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movement table that the committed lines of the raw log lead to.
+
+    The source added a column with a quoted name along the way. It is null in rows last written before that.
+    """
+    return _from_log(spark, data_dir, BRANCH_MOVEMENTS).withColumnsRenamed(_PLAIN_NAMES)
+
+
+def routed_log_to_replicas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer and movement replicas together, after the log has passed through change files per table.
+
+    Each run routes the new lines and merges the new files. The tables equal those built straight from the log,
+    but the log is decoded once for all of them.
+    """
+    lake, tables = Lake.fresh(spark), (BRANCH_CUSTOMERS, BRANCH_MOVEMENTS)
+    for _ in _log_arriving(lake, data_dir, BRANCH_CUSTOMERS.database):
+        replicas = capture_tables(lake, tables)
+    of_customers, of_movements = (
+        stored.read().withColumns({"source_table": F.lit(table.name), "row_key": F.col(table.key).cast("string")})
+        for table, stored in zip(tables, replicas)
+    )
+    both = of_customers.unionByName(of_movements.withColumnsRenamed(_PLAIN_NAMES), allowMissingColumns=True)
+    values = ["cliente_id", "nome", "cidade", "observacao", "data_movimento", "valor", "ja_conferido", "modificado_em"]
+    return both.select("source_table", "row_key", *values)
 
 
 def stream_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +208,17 @@ def _replicate(spark: SparkSession, data_dir: str, table: SourceTable, cut: date
     return replica_of(lake, table).read()
 
 
+def _from_log(spark: SparkSession, data_dir: str, table: SourceTable) -> DataFrame:
+    lake = Lake.fresh(spark)
+    for _ in _log_arriving(lake, data_dir, table.database):
+        stored = LogReplica(lake, table).run()
+    return stored.read().drop(LAST_LINE)
+
+
+def _log_arriving(lake: Lake, data_dir: str, database: str) -> Iterator[None]:
+    return even_deliveries(read_input(lake.spark, data_dir, "change_log"), "line_no", log_folder(lake, database))
+
+
 def _changes_arriving(lake: Lake, data_dir: str, table: SourceTable) -> Iterator[None]:
     changes = archived_changes(lake.spark, data_dir, table)
     return even_deliveries(changes, "landed_at", replica.change_folder(lake, table))

@@ -1,11 +1,11 @@
 """The results of ``queries.streams`` as DuckDB SQL, each stated without batches where it can be."""
 
-from tallylake.queries.changelog_sql import CUSTOMER_FIELDS, CUSTOMER_IDS
+from tallylake.queries.changelog_sql import CHANGE_DOCS_MERGE, CHANGELOG_DECODE, COMMITTED
 from tallylake.queries.changes_sql import CUSTOMER_CHANGES, deciding, first_deliveries, movements_after
 from tallylake.queries.landing_sql import STATEMENTS_WITH_ARRIVAL
 from tallylake.queries.ledger_sql import GOLD_LEDGER, cleaned_statements
 from tallylake.queries.snapshots_sql import SNAPSHOT_LOAD_CUSTOMERS, SNAPSHOT_LOAD_MOVEMENTS, extract
-from tallylake.queries.values_sql import time, whole
+from tallylake.queries.values_sql import amount, date, time, whole
 
 _CUSTOMER_COLUMNS = "cliente_id, nome, cidade, modificado_em"
 _MOVEMENT_COLUMNS = "id, data_movimento, valor, cliente_id, modificado_em"
@@ -49,37 +49,83 @@ REPLICATE_MOVEMENTS = _merged(SNAPSHOT_LOAD_MOVEMENTS, _MOVEMENT_CHANGES, _MOVEM
 
 REPLICATE_IN_SOURCE_ORDER = movements_after(extract("movement_snapshots", "max"), "movement_changes")
 
-# From each key's last write, an unchanged value is followed back one write at a time.
-CHANGELOG_TO_REPLICA = f"""
-WITH RECURSIVE fields AS MATERIALIZED (SELECT * FROM ({CUSTOMER_FIELDS}) WHERE NOT old_key),
-lines AS MATERIALIZED (
-    SELECT * FROM ({CUSTOMER_IDS}) WHERE new_id IS NOT NULL AND operacao IN ('INSERT', 'UPDATE', 'DELETE')
-), writes AS MATERIALIZED (
-    SELECT * FROM (
-        SELECT new_id AS id, line_no, operacao <> 'DELETE' AS is_live FROM lines
-        UNION ALL SELECT old_id, line_no, false FROM lines WHERE old_id <> new_id
+_CAPTURE_TIME = time(
+    """regexp_replace(
+        regexp_extract(doc_path, '(?:^|/)((?:[0-9]{2}-){6}[0-9]{6})[.]json$', 1),
+        '(.{8})-(..)-(..)-(..)-', '20\\1 \\2:\\3:\\4.'
+    )"""
+)
+
+REPLICATE_CHANGE_DOCS = f"""
+WITH documents AS (
+    SELECT * FROM (SELECT *, {_CAPTURE_TIME} AS captured_at FROM ({CHANGE_DOCS_MERGE}))
+    WHERE source_table = 'financeiro.movimentos_financeiros' AND captured_at IS NOT NULL AND id IS NOT NULL
+        AND operacao IN ('INSERT', 'UPDATE', 'DELETE')
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY captured_at DESC, doc_path DESC) = 1
+)
+SELECT id, {date("data_movimento")} AS data_movimento, {amount("valor")} AS valor,
+    {whole("cliente_id")} AS cliente_id, {time("modificado_em")} AS modificado_em, captured_at
+FROM documents WHERE operacao <> 'DELETE'
+UNION ALL SELECT {_MOVEMENT_COLUMNS}, NULL FROM ({REPLICATE_IN_SOURCE_ORDER}) WHERE id NOT IN (SELECT id FROM documents)
+"""
+
+
+def _from_log(table: str, key: str, key_value: str, columns: list[str]) -> str:
+    """A table's final rows as text. From each key's last write, an unchanged value is followed back write by write."""
+    values = ", ".join(f"""max(value) FILTER (column_name = '{name}') AS "{name}" """ for name in columns)
+    return f"""(
+    WITH RECURSIVE all_fields AS MATERIALIZED (
+        SELECT * FROM ({CHANGELOG_DECODE}) WHERE source_table = '{table}' AND {COMMITTED}
+        QUALIFY row_number() OVER (PARTITION BY line_no, old_key, column_name ORDER BY field_no DESC) = 1
+    ), fields AS MATERIALIZED (
+        SELECT * FROM all_fields WHERE NOT old_key
+    ), lines AS MATERIALIZED (
+        SELECT line_no, operacao, max(id) FILTER (old_key) AS old_id, max(id) FILTER (NOT old_key) AS new_id
+        FROM (SELECT *, {key_value} AS id FROM all_fields WHERE column_name = '{key}')
+        WHERE operacao IN ('INSERT', 'UPDATE', 'DELETE') GROUP BY 1, 2 HAVING new_id IS NOT NULL
+    ), writes AS MATERIALIZED (
+        SELECT * FROM (
+            SELECT new_id AS id, line_no, operacao <> 'DELETE' AS is_live FROM lines
+            UNION ALL SELECT old_id, line_no, false FROM lines WHERE old_id <> new_id
+        )
+    ), previous AS MATERIALIZED (
+        SELECT l.line_no, CASE WHEN w.is_live THEN w.line_no END AS earlier_line
+        FROM (SELECT line_no, coalesce(old_id, new_id) AS id FROM lines) AS l
+        ASOF JOIN writes AS w ON w.id = l.id AND l.line_no > w.line_no
+    ), survivors AS MATERIALIZED (
+        SELECT id, max(line_no) AS line_no FROM writes GROUP BY id HAVING arg_max(is_live, line_no)
+    ), cells AS (
+        SELECT id, line_no, column_name, value, unchanged FROM survivors JOIN fields USING (line_no)
+        UNION ALL
+        SELECT c.id, f.line_no, f.column_name, f.value, f.unchanged
+        FROM cells AS c JOIN previous AS p ON p.line_no = c.line_no
+        JOIN fields AS f ON f.line_no = p.earlier_line AND f.column_name = c.column_name
+        WHERE c.unchanged
     )
-), previous AS MATERIALIZED (
-    SELECT l.line_no, CASE WHEN w.is_live THEN w.line_no END AS earlier_line
-    FROM (SELECT line_no, coalesce(old_id, new_id) AS id FROM lines) AS l
-    ASOF JOIN writes AS w ON w.id = l.id AND l.line_no > w.line_no
-), survivors AS MATERIALIZED (
-    SELECT id, max(line_no) AS line_no FROM writes GROUP BY id HAVING arg_max(is_live, line_no)
-), cells AS (
-    SELECT id, line_no, column_name, value, unchanged FROM survivors JOIN fields USING (line_no)
-    UNION ALL
-    SELECT c.id, f.line_no, f.column_name, f.value, f.unchanged
-    FROM cells AS c JOIN previous AS p ON p.line_no = c.line_no
-    JOIN fields AS f ON f.line_no = p.earlier_line AND f.column_name = c.column_name
-    WHERE c.unchanged
-), texts AS (
-    SELECT id AS cliente_id, max(value) FILTER (column_name = 'nome') AS nome,
-        max(value) FILTER (column_name = 'cidade') AS cidade,
-        max(value) FILTER (column_name = 'modificado_em') AS modificado_em,
-        max(value) FILTER (column_name = 'observacao') AS observacao
-    FROM cells GROUP BY id
+    SELECT id AS {key}, {values} FROM cells GROUP BY id
+    )"""
+
+
+CHANGELOG_TO_REPLICA = f"""
+SELECT * REPLACE ({time("modificado_em")} AS modificado_em)
+FROM {_from_log("financeiro.clientes", "cliente_id", whole("value"), ["nome", "cidade", "modificado_em", "observacao"])}
+"""
+
+_LOGGED_MOVEMENT = ["data_movimento", "valor", "cliente_id", "modificado_em", "Já Conferido"]
+
+CHANGELOG_TO_MOVEMENTS = f"""
+SELECT id, data_movimento, valor, {whole("cliente_id")} AS cliente_id, {time("modificado_em")} AS modificado_em,
+    CASE "Já Conferido" WHEN 'true' THEN true WHEN 'false' THEN false END AS ja_conferido
+FROM {_from_log("financeiro.movimentos_financeiros", "id", "value", _LOGGED_MOVEMENT)}
+"""
+
+ROUTED_LOG_TO_REPLICAS = f"""
+SELECT source_table, row_key, cliente_id, nome, cidade, observacao, data_movimento, valor, ja_conferido, modificado_em
+FROM (
+    SELECT 'financeiro.clientes' AS source_table, cliente_id::VARCHAR AS row_key, * FROM ({CHANGELOG_TO_REPLICA})
+    UNION ALL BY NAME
+    SELECT 'financeiro.movimentos_financeiros' AS source_table, id AS row_key, * FROM ({CHANGELOG_TO_MOVEMENTS})
 )
-SELECT * REPLACE ({time("modificado_em")} AS modificado_em) FROM texts
 """
 
 _LIVE_MOVEMENTS = movements_after("(SELECT * FROM movement_snapshots WHERE false)", "movement_changes")

@@ -1,6 +1,7 @@
 """Tables that several queries derive from the same inputs."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.plans import cards, ledger, medallion, silver
 from tallylake.plans.snapshots import full_load_folder
@@ -57,8 +58,10 @@ def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
-def lake_with_snapshots(spark: SparkSession, data_dir: str, table: SourceTable) -> Lake:
-    """A fresh lake with the archived extracts of ``table`` in its full-load folder."""
-    lake = Lake.fresh(spark)
-    restore_snapshots(archived_snapshots(spark, data_dir, table), full_load_folder(lake, table))
+def lake_with_snapshots(spark: SparkSession, data_dir: str, table: SourceTable, newest_only: bool = True) -> Lake:
+    """A fresh lake with the newest archived extract of ``table``, or with all, in its full-load folder."""
+    lake, archive = Lake.fresh(spark), archived_snapshots(spark, data_dir, table)
+    if newest_only:
+        archive = archive.where(F.col("taken_at") == archive.select(F.max("taken_at")).scalar())
+    restore_snapshots(archive, full_load_folder(lake, table))
     return lake

@@ -46,11 +46,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """One row per response (page_path, endpoint, fetched_at, body), with its nested ``records``.
+    """One row per response (page_path, endpoint, fetched_at, body), with the declared members as ``records``.
 
     A page is ``readable`` if it is one complete JSON object with an offset and a total. Nothing is
-    taken from any other page, since a cut response would pass for a short one; its text is kept in
-    ``unreadable_body``.
+    taken from any other page, since a cut response would pass for a short one. Every page keeps its
+    whole ``body``, so members that no schema declares are not lost.
     """
     paging = spread(pages, "page_path").withColumn("paging", complete_object("body", _PAGING)["MRData"])
     counted = paging.withColumns({"offset": _count("paging.offset"), "total": _count("paging.total")})
@@ -70,7 +70,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         F.array_size(f"{table}.Races").cast("long").alias("races"),
         "fetched_at",
         F.col(f"{table}.Races").alias("records"),
-        F.when(~readable, F.col("body")).alias("unreadable_body"),
+        "body",
     )
 
 

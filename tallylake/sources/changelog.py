@@ -15,9 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.incremental import unseen
+
 LOG_SCHEMA = "line_no bigint, lsn string, xid bigint, data string"
 # What makes two deliveries the same line.
 LINE_IDENTITY = ("lsn", "xid", "data")
+# The same in a fixed size, for remembering a line.
+DIGEST_SCHEMA = "lsn string, xid bigint, digest binary"
 
 # Atomic groups keep matching linear, and off the stack, for values of any length. Quoted text with
 # doubled quotes in it is matched as several quoted pieces side by side.
@@ -110,6 +114,12 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     return log.groupBy(*LINE_IDENTITY).agg(F.min("line_no").alias("line_no"), F.count("*").alias("deliveries"))
 
 
+def new_lines(log: DataFrame, known: DataFrame) -> DataFrame:
+    """Each line that is not among the ``known`` digests, as first delivered, with its ``digest``."""
+    digested = log.select("lsn", "xid", F.unhex(F.sha2("data", 256)).alias("digest"), "line_no", "data")
+    return unseen(digested, known, ["lsn", "xid", "digest"])
+
+
 def committed_transactions(log: DataFrame) -> DataFrame:
     """The distinct ``xid`` that have a COMMIT line."""
     return log.where(is_commit()).select("xid").distinct()

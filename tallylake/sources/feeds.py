@@ -1,5 +1,6 @@
 """Feeds of exported files, and the checks that split their lines into rows and rejects."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,15 @@ from tallylake.functions.csv_text import MISCOUNTED, csv_fields, csv_text
 from tallylake.functions.json_text import complete_object
 from tallylake.functions.text import file_name
 from tallylake.functions.values import PLAIN_NUMBER, WHOLE, parse, quoted
-from tallylake.sources.files import folder_of, split_lines
+from tallylake.sources.files import split_lines
+from tallylake.storage.folders import Folder
 
 LINE_FORMATS = ("csv", "json")
+BAD_FOLDER = "bad_folder"
 IN_REFUSED_FILE = "in_refused_file"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_URL_HOST = "^[^/]*(?://[^/]*)?+"
 
 
 @dataclass(frozen=True)
@@ -56,9 +60,15 @@ def export_lines(exports: DataFrame, feed: Feed) -> DataFrame:
     return split_lines(exports.where(F.col("feed") == feed.table).drop("feed"))
 
 
-def with_account(files: DataFrame) -> DataFrame:
-    """Add ``account_id``: the number that names a file's folder, or 0 if no number does."""
-    return files.withColumn("account_id", F.zeroifnull(parse(folder_of("file_path"), WHOLE)))
+def with_account(files: DataFrame, folder: str) -> DataFrame:
+    """Add ``account_id``: the number that names a file's first folder below ``folder``.
+
+    A file that lies directly in ``folder`` is of account 0. Any other name gives null, since files of
+    different owners must not pass for one account's.
+    """
+    depth = re.sub(_URL_HOST, "", Folder(files.sparkSession, folder).url()).count("/")
+    below = F.split(F.regexp_replace("file_path", _URL_HOST + "(?:/[^/]*)" * depth + "/", ""), "/")
+    return files.withColumn("account_id", F.when(F.size(below) == 1, 0).otherwise(parse(below[0], WHOLE)))
 
 
 def with_lineage(rows: DataFrame, values: list) -> DataFrame:
@@ -69,13 +79,15 @@ def with_lineage(rows: DataFrame, values: list) -> DataFrame:
 def check_lines(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Parse numbered lines by the feed's schema into rows and rejects (file_path, line_no, reason, raw_line).
 
-    A file with a wrong header is refused whole, since its values would land in the wrong columns;
-    all its lines are copied to the rejects. A malformed line in any other file is a reject too, but
-    also gives a row with what could be read of it.
+    A file without an account or with a wrong header is refused whole, since its values would land in
+    the wrong place; all its lines are copied to the rejects. A malformed line in any other file is a
+    reject too, but also gives a row with what could be read of it.
     """
     schema = T.StructType.fromDDL(feed.schema)
     has_header = feed.header and feed.format == "csv"
     accepted = _names_columns(F.col("first_line"), schema) if has_header else F.isnotnull("first_line")
+    accepted &= F.isnotnull("account_id")
+    refusal = F.when(F.isnull("account_id"), BAD_FOLDER).otherwise("bad_header")
     line_no = F.col("line_no")
     is_record = accepted & (line_no > int(has_header)) & (F.trim("line") != "")
 
@@ -90,7 +102,7 @@ def check_lines(lines: DataFrame, feed: Feed) -> tuple[DataFrame, DataFrame]:
 
     reason = (
         F.when(line_no == 0, "empty_file")
-        .when(~accepted, F.when(line_no == 1, "bad_header").otherwise(IN_REFUSED_FILE))
+        .when(~accepted, F.when(line_no == 1, refusal).otherwise(IN_REFUSED_FILE))
         .when(is_record, fault)
     )
     rows = with_lineage(lines.where(is_record).withColumn("fields", fields), values)

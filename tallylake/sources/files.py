@@ -9,8 +9,6 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
 _LINE_END = r"\r?\n"
 
 
@@ -30,6 +28,11 @@ def whole_files(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     return files.select(*file_columns(), F.col("value").alias("content"))
 
 
+def without_outer_marks(files: DataFrame) -> DataFrame:
+    """Whole files without a leading byte order mark and a final carriage return, which ``read_lines`` drops too."""
+    return files.withColumn("content", F.regexp_replace("content", r"\A\uFEFF|\r\z", ""))
+
+
 def folder_of(path: str) -> Column:
     """The name of the folder that the file at the URL ``path`` lies in."""
     name = F.try_element_at(F.split(path, "/"), F.lit(-2))
@@ -48,21 +51,13 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The numbered lines of all files below ``folder``.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbered lines of all files below ``folder``, without a leading byte order mark and final carriage returns.
 
-    Small files are read whole, which needs no shuffle. Larger ones are read block by block, by as
-    many tasks as they have blocks.
+    Files of any size are read block by block. Each block numbers its own lines, and adds the line
+    counts of its file's earlier blocks.
     """
-    small = F.col("_metadata.file_size") <= whole_file_bytes
-    by_line = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return split_lines(whole_files(spark.read, folder).where(small)).unionByName(
-        _number_lines(by_line.where(~small))
-    )
-
-
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number each block's lines, then add the line counts of the file's earlier blocks."""
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     block = ["file_path", "file_block_start"]
     lines = text.select(
         *file_columns(),

@@ -50,3 +50,9 @@ MOVEMENTS = SourceTable("core", "financeiro.movimentos_financeiros", key="id")
 # The same tables in a second database, which delivers its raw log rather than change files.
 BRANCH_CUSTOMERS = SourceTable("branch", "financeiro.clientes", key="cliente_id")
 BRANCH_MOVEMENTS = SourceTable("branch", "financeiro.movimentos_financeiros", key="id")
+# Tables that have no change feed, and are loaded whole each time.
+SALES_TABLES = (
+    SourceTable("core", "customer", key="c_custkey"),
+    SourceTable("core", "orders", key="o_orderkey"),
+    SourceTable("core", "lineitem", key="l_orderkey"),
+)

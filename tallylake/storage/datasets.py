@@ -1,65 +1,72 @@
 """All-text datasets, one per source table, whose columns are whatever names the rows bring."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import batched
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.session import together
-from tallylake.storage.folders import Folder
+from tallylake.functions.values import quoted
+from tallylake.session import MAX_CONCURRENT_JOBS, together
+from tallylake.storage.folders import Folder, OwnFolder
 from tallylake.storage.scratch import Scratch
 
 SOURCE_NAME = "source_name"
+# The names that a row has, and the values of those whose column had to be given another name.
+NAME_COLUMNS = "members array<string>, renamed map<string,string>"
 
 _TABLE = "table_digest"
 
 
-def write_by_table(rows: DataFrame, root: str, batch: str) -> dict[str, DataFrame]:
-    """Write ragged ``rows`` to ``<root>/<source table>/<batch>`` and return each dataset as written.
+def write_by_table(rows: DataFrame, root: str, batch: str, reserved: Iterable[str] = ()) -> list[DataFrame]:
+    """Write ragged ``rows`` to ``<root>/<source table>/<batch>``, and return them as written, by layout.
 
     A row has its ``source_table``, arrays of ``names`` and ``values`` (the last of a repeated name
-    counts), and any bookkeeping columns, which are kept. The rows are computed once and staged by
-    table, so that each dataset's write reads only its own. A table without rows gets no folder.
+    counts), and any bookkeeping columns, which are kept. No data column gets a ``reserved`` name. All
+    tables with the same columns are written by one job, and read back by one scan. A table without
+    rows gets no folder.
 
     A dataset appears whole or not at all, and one that is already there is left as it is, so a stream
     can follow the folders while an interrupted batch is run again.
     """
     spark = rows.sparkSession
-    bookkeeping = [name for name in rows.columns if name not in ("source_table", "names", "values")]
+    bookkeeping = [name for name in rows.columns if name not in ("names", "values")]
+    taken = [*bookkeeping, *reserved, *StructType.fromDDL(NAME_COLUMNS).names, _TABLE]
     last_first = rows.withColumns(
-        {"names": F.reverse("names"), "values": F.reverse("values"), _TABLE: F.sha2("source_table", 256)}
+        {"names": F.reverse("names"), "values": F.reverse("values"), _TABLE: F.expr("'t' || sha2(source_table, 256)")}
     )
 
-    def write(table: str, digest: str, names: list[str]) -> DataFrame:
-        columns = [
-            F.get("values", (F.array_position("names", name) - 1).cast("int")).alias(
-                stored, metadata={SOURCE_NAME: name}
-            )
-            for name, stored in _storable_names(names, bookkeeping).items()
-        ]
-        dataset = staged.where(F.col(_TABLE) == digest).select(*bookkeeping, *columns)
-        folder = Folder(spark, root) / folder_name(table)
-        if not folder.has(batch):
-            hidden = folder / f"_{uuid4().hex}"
-            dataset.write.parquet(hidden.path)
-            hidden.move_to(folder / batch)
-        return spark.read.schema(dataset.schema).parquet((folder / batch).path)
+    def write(names: list[str], tables: list[Row]) -> DataFrame:
+        of_layout = staged.where(F.col(_TABLE).isin([digest for _, digest in tables]))
+        datasets = of_layout.select(_TABLE, *bookkeeping, *_data_columns(_storable_names(names, taken)))
+        hidden = OwnFolder(spark, f"{root}/_{uuid4().hex}")
+        datasets.write.parquet(hidden.path, partitionBy=_TABLE)
+        folders = {digest: Folder(spark, root) / folder_name(table) for table, digest in tables}
+        for digest, folder in folders.items():
+            if not folder.has(batch):
+                folder.create()
+                (hidden / f"{_TABLE}={digest}").move_to(folder / batch)
+        hidden.remove()
+        paths = [f"{folder.path}/{batch}" for folder in folders.values()]
+        return spark.read.schema(datasets.drop(_TABLE).schema).parquet(*paths)
 
     with Scratch(spark) as scratch:
         staged = scratch.keep(last_first, partition_by=_TABLE)
-        # One row per table, holding its schema.
         layouts = (
-            staged.select("source_table", _TABLE, F.explode_outer("names").alias("name"))
-            .groupBy("source_table", _TABLE)
-            .agg(F.collect_set("name"))
-            .collect()
+            staged.select(F.struct("source_table", _TABLE).alias("table"), F.explode_outer("names").alias("name"))
+            .groupBy("table")
+            .agg(F.sort_array(F.collect_set("name")).alias("names"))
+            .groupBy("names")
+            .agg(F.collect_list("table"))
         )
-        datasets = together(spark, *[partial(write, *layout) for layout in layouts])
-    return {layout.source_table: dataset for layout, dataset in zip(layouts, datasets)}
+        written = []
+        for some in batched(layouts.toLocalIterator(), MAX_CONCURRENT_JOBS):
+            written += together(spark, *[partial(write, *layout) for layout in some])
+    return written
 
 
 def data_columns(schema: StructType) -> dict[str, str]:
@@ -67,12 +74,33 @@ def data_columns(schema: StructType) -> dict[str, str]:
     return {f.metadata[SOURCE_NAME]: f.name for f in schema if SOURCE_NAME in f.metadata}
 
 
+def member(name: str, columns: Sequence[str]) -> Column:
+    """The value of exactly this ``name``, in files that are read with ``columns`` and ``NAME_COLUMNS``.
+
+    Spark matches columns regardless of case, so the column alone could hold another name's values.
+    """
+    own = F.col(quoted(name)) if name in columns else F.lit(None)
+    is_absent = ~F.array_contains("members", name)
+    return F.when(is_absent, None).when(F.map_contains_key("renamed", name), F.col("renamed")[name]).otherwise(own)
+
+
 def folder_name(table: str) -> str:
     """A table's name as one visible folder, whatever characters it has."""
     name = quote(table, safe="")
     return name if name[:1].isalnum() else f"@{name}"
 
 
+def _data_columns(stored_names: dict[str, str]) -> list[Column]:
+    """``NAME_COLUMNS`` and a column for each name, from arrays in which the name that counts comes first."""
+    values = {name: F.get("values", (F.array_position("names", name) - 1).cast("int")) for name in stored_names}
+    renamed = [part for name in values if stored_names[name] != name for part in (F.lit(name), values[name])]
+    return [
+        F.array_distinct(F.reverse("names")).alias("members"),
+        F.create_map(*renamed).cast("map<string,string>").alias("renamed"),
+        *[value.alias(stored_names[name], metadata={SOURCE_NAME: name}) for name, value in values.items()],
+    ]
+
+
 def _storable_names(names: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
     """Each name as itself, or with underscores added where Spark, which ignores case, would confuse it."""
     taken = {"", *(name.lower() for name in reserved)}

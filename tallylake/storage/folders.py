@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system layer, so they work wherever Spark can write."""
 
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -52,9 +53,34 @@ class Folder:
         """Create the folder and its parents, unless they exist."""
         self._files.mkdirs(self._location)
 
-    def mark(self, name: str) -> None:
-        """Create an empty file, a step that is atomic on every file system and object store."""
-        self._files.create((self / name)._location, False).close()
+    def mark(self, name: str, text: str = "") -> None:
+        """Create a small file, which must not exist yet. It appears with all its ``text`` or not at all."""
+        draft = self / (f"_{uuid4().hex}" if text else name)
+        stream = self._files.create(draft._location, False)
+        stream.write(text.encode())
+        stream.close()
+        if text:
+            draft.move_to(self / name)
+
+    def text_of(self, name: str) -> str:
+        """The text of a small file."""
+        stream = self._files.open((self / name)._location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def last_number(self, known: int = 0) -> int:
+        """The greatest of the entries 1, 2, 3 and so on, given that those up to ``known`` exist.
+
+        The folder is not listed: steps that double and then halve find the end in a few lookups.
+        """
+        step = 1
+        while self.has(str(known + step)):
+            known, step = known + step, 2 * step
+        while step := step // 2:
+            known += step * self.has(str(known + step))
+        return known
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to ``target``, which must not exist."""

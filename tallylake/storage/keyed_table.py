@@ -1,19 +1,18 @@
-"""A Parquet table that takes appends, upserts and deletes, each all or nothing.
+"""A Parquet table that takes one batch at a time, all or nothing.
 
 Plain Parquet has no MERGE, and rewriting a table for every batch costs as much as the table. So a
-write goes to a new folder that holds only the rows it changes, and it counts from the moment its
-marker file appears in ``_commits``. Reading is one anti-join, which hides the rows whose key a later
-write replaced. Small folders are folded together from time to time.
+write goes to a new folder that holds only the rows it changes, and it counts from the moment a new
+state file lists that folder. Reading is one anti-join, which hides the rows whose key a later write
+replaced. A table has at most ``MAX_PARTS`` folders in use, however long its history is.
 
-Every write carries a label. A label that is already committed is skipped, so a batch that is run
+Every write carries a label, and repeating the last write changes nothing, so a batch that is run
 again after a crash takes effect once. A table has one writer at a time and any number of readers.
 """
 
+import json
 import logging
-import re
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,30 +27,17 @@ from tallylake.storage.folders import Folder
 log = logging.getLogger(__name__)
 
 DELETED = "_deleted"
-MAX_LIVE_COMMITS = 16
+MAX_PARTS = 16
 
 _REPLACES = "_replaces"
 _VERSION = "_version"
 
 
-class _Commit(NamedTuple):
-    """One written folder. It stands for all versions from ``covers_from`` up to its own."""
+class _Part(NamedTuple):
+    """A folder in use, and the label of its write; one that several writes were folded into has none."""
 
-    version: int
-    covers_from: int
-    label: str
-    attempt: str
-
-    @property
-    def name(self) -> str:
-        """The name of the folder, and of its marker."""
-        return f"{self.version:010d}.{self.covers_from}.{self.label}.{self.attempt}"
-
-    @classmethod
-    def named(cls, name: str) -> "_Commit":
-        """The commit that a marker's name describes."""
-        version, covers_from, label, attempt = name.split(".")
-        return cls(int(version), int(covers_from), label, attempt)
+    folder: str
+    label: str | None
 
 
 class KeyedTable:
@@ -63,45 +49,44 @@ class KeyedTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self._markers = Folder(spark, f"{path}/_commits")
+        self._states = Folder(spark, f"{path}/_state")
+        self._version = 0
+        self._state = {"key": self.key, "parts": []}
 
     @classmethod
     def found_at(cls, spark: SparkSession, name: str, path: str) -> "KeyedTable | None":
         """The table that lies in ``path``, with the columns and key it was written with, if there is one."""
-        commits = Folder(spark, f"{path}/_commits").names()
-        if not commits:
+        table = cls(spark, name, path, StructType())
+        if not table.exists():
             return None
-        stored = spark.read.parquet(f"{path}/{commits[-1]}").schema
-        schema = StructType([field for field in stored if field.name not in (DELETED, _REPLACES, _VERSION)])
-        return cls(spark, name, path, schema, _recorded_key(spark, path))
+        table.schema, table.key = StructType.fromJson(table._state["schema"]), table._state["key"]
+        return table
 
     def exists(self) -> bool:
-        """Whether anything was ever committed."""
-        return bool(self._history())
+        """Whether anything was ever written."""
+        return bool(self._parts())
 
-    def labels(self) -> list[str]:
-        """The labels of all committed writes, oldest first."""
-        return list(dict.fromkeys(commit.label for commit in self._history()))
+    def last_label(self) -> str | None:
+        """The label of the latest write."""
+        return next((part.label for part in reversed(self._parts())), None)
 
-    def read(self, *, near: DataFrame | None = None, before: str | None = None, deleted: bool = False) -> DataFrame:
+    def read(self, *, near: DataFrame | None = None, without: str | None = None, deleted: bool = False) -> DataFrame:
         """The current rows, none for a table that was never written.
 
         Args:
             near: only the rows that equal one of these in its columns are wanted. Most others are
                 dropped as the files are scanned, and the caller's join drops the rest.
-            before: read the table as it was before the write with this label, if there is one.
+            without: the label of the batch under way, whose own write is not wanted.
             deleted: also read the last known rows of deleted keys, flagged in ``DELETED``.
         """
-        history = self._history()
-        labels = [commit.label for commit in history]
-        rows = self._unreplaced(_live(history[: labels.index(before)] if before in labels else history), near)
+        rows = self._unreplaced([part for part in self._parts() if not without or part.label != without], near)
         columns = [quoted(name) for name in self.schema.names]
         return rows.select(*columns, DELETED) if deleted else rows.where(f"NOT {DELETED}").select(columns)
 
     def written(self, label: str) -> DataFrame:
-        """The rows of the write with this label. If the table has a key, deletes are flagged in ``DELETED``."""
-        commit = next(commit for commit in self._history() if commit.label == label)
-        rows = self._scan([commit]).drop(_REPLACES, _VERSION)
+        """The rows that the batch under way wrote. If the table has a key, deletes are flagged in ``DELETED``."""
+        (part,) = [part for part in self._parts() if part.label == label]
+        rows = self._scan([part]).drop(_REPLACES, _VERSION)
         return rows if self.key else rows.drop(DELETED)
 
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
@@ -122,66 +107,59 @@ class KeyedTable:
         self._commit(self._flagged(drops, replaces=True).union(self._flagged(rows, replaces=False)), label)
 
     def create_view(self, view: str, files_table: str) -> None:
-        """Define ``view`` in the catalog as the rows committed so far.
+        """Define ``view`` in the catalog as the rows written so far.
 
-        It reads the external table ``files_table``, which has each committed folder as a partition.
+        It reads the external table ``files_table``, which has each folder as a partition.
         """
 
-        def rows_of(commits: list[_Commit]) -> str:
-            return f"(SELECT * FROM {files_table} WHERE _commit IN ({', '.join(str(c.version) for c in commits)}))"
+        def rows_of(parts: list[_Part]) -> str:
+            return f"(SELECT * FROM {files_table} WHERE _part IN ({', '.join(text_literal(p.folder) for p in parts)}))"
 
-        live = _live(self._history())
+        parts = self._parts()
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {files_table} ({self._stored_schema().toDDL()}, _commit bigint) "
-            f"USING parquet PARTITIONED BY (_commit) LOCATION {text_literal(self.path)}"
+            f"CREATE TABLE IF NOT EXISTS {files_table} ({self._stored_schema().toDDL()}, _part string) "
+            f"USING parquet PARTITIONED BY (_part) LOCATION {text_literal(self.path)}"
         )
-        partitions = [f"PARTITION (_commit = {c.version}) LOCATION {text_literal(self._folder(c))}" for c in live]
+        partitions = [f"PARTITION (_part = '{p.folder}') LOCATION {text_literal(self._path_of(p))}" for p in parts]
         self.spark.sql(f"ALTER TABLE {files_table} ADD IF NOT EXISTS {' '.join(partitions)}")
 
-        source = f"{rows_of(live)} AS stored"
-        if patches := self._patches(live):
+        source = f"{rows_of(parts)} AS stored"
+        if patches := self._patches(parts):
             same_key = [f"later.{quoted(name)} = stored.{quoted(name)}" for name in self.key]
             replaced = " AND ".join([*same_key, f"later.{_REPLACES}", f"later.{_VERSION} > stored.{_VERSION}"])
             source += f" LEFT ANTI JOIN {rows_of(patches)} AS later ON {replaced}"
         columns = ", ".join(map(quoted, self.schema.names))
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source} WHERE NOT {DELETED}")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a new read nor a repeat of the last write needs, those of failed writes included.
+    def _parts(self) -> list[_Part]:
+        """The folders that the newest state lists, oldest first."""
+        version = self._states.last_number(known=self._version)
+        if version > self._version:
+            self._state, self._version = json.loads(self._states.text_of(str(version))), version
+        return [_Part(*part) for part in self._state["parts"]]
 
-        Nothing is deleted here. A retention job may remove these once older readers have ended.
-        """
-        history = self._history()
-        earlier = [commit for commit in history if commit.label != history[-1].label]
-        needed = set(_live(earlier))
-        written = map(_Commit.named, Folder(self.spark, self.path).names())
-        return [self._folder(commit) for commit in written if commit.version < len(earlier) and commit not in needed]
+    def _patches(self, parts: list[_Part]) -> list[_Part]:
+        """The parts that can replace rows of others."""
+        return parts[1:] if self.key else []
 
-    def _history(self) -> list[_Commit]:
-        return [_Commit.named(name) for name in self._markers.names()]
-
-    def _patches(self, commits: list[_Commit]) -> list[_Commit]:
-        """The commits that can replace rows of others."""
-        return commits[1:] if self.key else []
-
-    def _folder(self, commit: _Commit) -> str:
-        return f"{self.path}/{commit.name}"
+    def _path_of(self, part: _Part) -> str:
+        return f"{self.path}/{part.folder}"
 
     def _stored_schema(self) -> StructType:
         flagged = StructType(list(self.schema)).add(DELETED, BooleanType()).add(_REPLACES, BooleanType())
         return flagged.add(_VERSION, LongType()).toNullable()
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        if not parts:
             # The limit lets the optimizer drop every join with a table that has no files yet.
             return self.spark.range(0).to(self._stored_schema()).limit(0)
-        return self.spark.read.schema(self._stored_schema()).parquet(*map(self._folder, commits))
+        return self.spark.read.schema(self._stored_schema()).parquet(*map(self._path_of, parts))
 
-    def _unreplaced(self, commits: list[_Commit], near: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commits) if near is None else narrow(self._scan(commits), near)
-        if not self._patches(commits):
+    def _unreplaced(self, parts: list[_Part], near: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(parts) if near is None else narrow(self._scan(parts), near)
+        if not self._patches(parts):
             return rows
-        later = self._scan(self._patches(commits)).where(_REPLACES).select(*self.key, F.col(_VERSION).alias("_later"))
+        later = self._scan(self._patches(parts)).where(_REPLACES).select(*self.key, F.col(_VERSION).alias("_later"))
         is_later = f"_later > {_VERSION}"
         if near is None:
             return lookup(rows, later, self.key, "left_anti", where=is_later)
@@ -201,54 +179,27 @@ class KeyedTable:
         return rows.selectExpr(*columns, deleted, f"{replaces} AS {_REPLACES}")
 
     def _commit(self, rows: DataFrame, label: str, whole: bool = False) -> None:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", label):
-            raise ValueError(f"a label is letters, digits, '_' and '-', not {label!r}")
-        history = self._history()
-        if any(commit.label == label for commit in history):
+        parts, version = self._parts(), self._version + 1
+        if any(part.label == label for part in parts):
             log.info("%s already has %s", self.name, label)
             return
-        if not history:
-            for name in self.key:
-                Folder(self.spark, f"{self.path}/_key/column={quote(name, safe='')}").create()
-        elif set(recorded := _recorded_key(self.spark, self.path)) != set(self.key):
-            raise ValueError(f"{self.name} is keyed by {recorded}, not by {self.key}")
-        version = len(history)
-        commit = _Commit(version, 0 if whole else version, label, uuid4().hex[:8])
-        self._write(rows.withColumn(_VERSION, F.expr(f"{version}L")), commit)
-        live = _live([*history, commit])
-        if len(live) > MAX_LIVE_COMMITS:
-            self._fold(live)
-
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        rows.write.parquet(self._folder(commit))
-        if len(self._history()) != commit.version:
-            raise RuntimeError(f"another writer changed {self.name}; this write was not committed")
-        self._markers.mark(commit.name)
-        log.info("committed version %d of %s (%s)", commit.version, self.name, commit.label)
-
-    def _fold(self, live: list[_Commit]) -> None:
-        """Rewrite the newest folders as one.
-
-        A folder takes part once the later ones together are as large as it, so a row is rewritten
-        a logarithmic number of times and a large old folder is left alone.
-        """
-        sizes = [Folder(self.spark, self._folder(commit)).size() for commit in live]
-        outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
-        folded = live[next(outgrown, len(live) - 2) :]
-        newest = folded[-1]
-        commit = _Commit(newest.version + 1, folded[0].covers_from, newest.label, uuid4().hex[:8])
-        self._write(self._unreplaced(folded).hint("rebalance"), commit)
-
-
-def _recorded_key(spark: SparkSession, path: str) -> list[str]:
-    """The key columns that the first write of the table in ``path`` noted."""
-    return [unquote(entry.removeprefix("column=")) for entry in Folder(spark, f"{path}/_key").names()]
-
-
-def _live(history: list[_Commit]) -> list[_Commit]:
-    """The commits that no later commit stands for, oldest first."""
-    live: list[_Commit] = []
-    for commit in reversed(history):
-        if not live or commit.version < live[-1].covers_from:
-            live.append(commit)
-    return live[::-1]
+        if set(self._state["key"]) != set(self.key):
+            raise ValueError(f"{self.name} is keyed by {self._state['key']}, not by {self.key}")
+        kept = [] if whole else self._with_room(parts)
+        added = self._write(rows.withColumn(_VERSION, F.expr(f"{version}L")), label)
+        state = {"schema": self.schema.jsonValue(), "key": self.key, "parts": [*kept, added]}
+        self._states.mark(str(version), json.dumps(state))
+        log.info("wrote version %d of %s (%s)", version, self.name, label)
+
+    def _write(self, rows: DataFrame, label: str | None) -> _Part:
+        part = _Part(uuid4().hex, label)
+        rows.write.parquet(self._path_of(part))
+        return part
+
+    def _with_room(self, parts: list[_Part]) -> list[_Part]:
+        """``parts``, with the newest rewritten as one if they are too many. Any that outweighs all later ones stays."""
+        if len(parts) < MAX_PARTS:
+            return parts
+        sizes = [Folder(self.spark, self._path_of(part)).size() for part in parts]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), len(parts) - 2)
+        return [*parts[:first], self._write(self._unreplaced(parts[first:]).hint("rebalance"), label=None)]

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from tallylake.functions.values import quoted, text_literal
 from tallylake.operators.sizes import is_small, spread
-from tallylake.storage.folders import Folder
+from tallylake.storage.folders import Folder, OwnFolder
 from tallylake.storage.keyed_table import KeyedTable
-from tallylake.storage.scratch import shared_folder
+from tallylake.storage.scratch import at_end_of_run, shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +36,17 @@ class Lake:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Lake":
-        """An empty lake in the shared checkpoint folder, apart from all others."""
+        """An empty lake in the shared checkpoint folder, apart from all others. It lasts as long as the run."""
         name = f"lake_{uuid4().hex[:12]}"
-        return cls.at(spark, f"{shared_folder(spark)}/{name}", f"{name}_")
+        folder = OwnFolder(spark, f"{shared_folder(spark)}/{name}")
+
+        def remove() -> None:
+            for database in spark.catalog.listDatabases(f"{name}_*"):
+                spark.sql(f"DROP DATABASE {quoted(database.name)} CASCADE")
+            folder.remove()
+
+        at_end_of_run(remove)
+        return cls(spark, folder.url(), f"{name}_")
 
     def folder(self, *parts: str) -> str:
         """A folder below the root."""

@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, which outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,10 @@ from tallylake.storage.folders import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_run: ContextVar[ExitStack | None] = ContextVar("run", default=None)
+# The stand-in for a shared folder on a single machine, which is removed when Python exits.
+_local_folders: list[tempfile.TemporaryDirectory] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -24,22 +31,41 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallylake-"))
-    return context.getCheckpointDir()
+    if not _local_folders:
+        _local_folders.append(tempfile.TemporaryDirectory(prefix="tallylake-", ignore_cleanup_errors=True))
+    return f"file:{_local_folders[0].name}"
+
+
+@contextmanager
+def run_scope() -> Iterator[None]:
+    """Remove, when the block ends, all scratch folders and fresh lakes that were made in it.
+
+    Results read from those lazily, so write or collect them inside the block.
+    """
+    with ExitStack() as cleanups:
+        cleanups.callback(_run.reset, _run.set(cleanups))
+        yield
+
+
+def at_end_of_run(cleanup: Callable[[], None]) -> None:
+    """Have the enclosing ``run_scope``, if there is one, call ``cleanup``."""
+    if cleanups := _run.get():
+        cleanups.callback(cleanup)
 
 
 class Scratch:
     """A new folder for one job's intermediate tables.
 
     Writing a table cuts its lineage and tells the planner its true size. Used as a context
-    manager, the folder is removed at the end of the block. Otherwise it stays, since lazy results
-    still read from it.
+    manager, the folder is removed at the end of the block. Otherwise lazy results may still read
+    from it, and it stays until the end of the ``run_scope``.
     """
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
         self._tables: dict[DataFrame, OwnFolder] = {}
+        at_end_of_run(self._folder.remove)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -67,9 +93,9 @@ class Scratch:
         """``rows`` made cheap to read several times. Small ones are cheaper to compute again."""
         return rows if is_small(rows) else self.keep(rows)
 
-    def keep_and_count(self, rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
-        """Like ``keep``, and count the rows (that satisfy ``where``) in the same pass."""
+    def keep_and_count(self, rows: DataFrame, *conditions: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+        """Like ``keep``, followed by the number of rows, or of those that satisfy each of ``conditions``."""
         seen = Observation()
-        counted = F.count_if(F.lit(True) if where is None else where).alias("rows")
-        kept = self.keep(rows.observe(seen, counted))
-        return kept, seen.get["rows"]
+        counts = [F.count_if(condition).alias(str(at)) for at, condition in enumerate(conditions or [F.lit(True)])]
+        kept = self.keep(rows.observe(seen, *counts))
+        return kept, *(seen.get[str(at)] for at in range(len(counts)))

@@ -1,14 +1,19 @@
 """Following the output of a capture process, and turning it into the change files that replicas read."""
 
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.incremental import within_span
 from tallylake.plans.routing import merge_documents, route
-from tallylake.sources.changelog import LOG_SCHEMA
+from tallylake.session import together
+from tallylake.sources import changelog
 from tallylake.sources.files import folder_of
+from tallylake.storage.folders import Folder
 from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import Scratch
 from tallylake.streaming.files import drain, file_stream, whole_file_stream
 
 
@@ -17,27 +22,67 @@ def log_folder(lake: Lake, database: str) -> str:
     return lake.folder("raw", database, "log")
 
 
+def commit_folder(lake: Lake, database: str) -> str:
+    """Where routing puts the ``xid`` of the transactions that commit, beside the tables' change files."""
+    return lake.folder("raw", database, "commits")
+
+
 def document_folder(lake: Lake, database: str) -> str:
     """Where a database's single JSON changes arrive, each in a folder named after its table."""
     return lake.folder("raw", database, "docs")
 
 
+def has_routed_log(lake: Lake, database: str) -> bool:
+    """Whether a database's change files come from its log."""
+    return Folder(lake.spark, commit_folder(lake, database)).exists()
+
+
 def log_stream(lake: Lake, database: str, max_batch_bytes: int | None = None) -> DataFrame:
     """The log lines that arrive for a database."""
-    return file_stream(lake.spark, log_folder(lake, database), LOG_SCHEMA, max_batch_bytes=max_batch_bytes)
+    return file_stream(lake.spark, log_folder(lake, database), changelog.LOG_SCHEMA, max_batch_bytes=max_batch_bytes)
 
 
 def route_arriving_log(lake: Lake, database: str, max_batch_bytes: int | None = None) -> None:
-    """Route the log lines that have arrived since the last run to their tables' change folders."""
-    log = log_stream(lake, database, max_batch_bytes)
-    drain(lake.folder("checkpoints", f"{database}_log"), partial(route, lake, database), log)
-
-
-def merge_arriving_documents(lake: Lake, database: str, max_batch_bytes: int | None = None) -> None:
-    """Merge the JSON changes that have arrived since the last run into their tables' change folders."""
-    documents = whole_file_stream(lake.spark, document_folder(lake, database), max_batch_bytes).select(
-        F.col("file_path").alias("doc_path"),
-        folder_of("file_path").alias("source_table"),
-        F.col("content").alias("body"),
-    )
+    """Route the log lines that have arrived since the last run to their tables' change folders.
+
+    The digests of routed lines are stored, so a line that is sent again, however much later, is not
+    routed twice, and the size of batches makes no difference.
+    """
+    routed = lake.keyed(f"state.{database}_routed_lines", changelog.DIGEST_SCHEMA)
+    commits = Folder(lake.spark, commit_folder(lake, database))
+
+    def write_commits(log: DataFrame, label: str) -> None:
+        if not commits.has(label):
+            hidden = commits / f"_{uuid4().hex}"
+            changelog.committed_transactions(log).write.parquet(hidden.path)
+            hidden.move_to(commits / label)
+
+    def apply(log: DataFrame, label: str) -> None:
+        commits.create()
+        known = within_span(routed.read(without=label), log, "xid")
+        with Scratch(lake.spark) as scratch:
+            lines = scratch.keep_if_large(changelog.new_lines(log.where(changelog.is_table_line()), known))
+            together(
+                lake.spark,
+                lambda: route(lake, database, lines, label),
+                lambda: write_commits(log, label),
+                lambda: routed.append(lines, label),
+            )
+
+    drain(lake.folder("checkpoints", f"{database}_log"), apply, log_stream(lake, database, max_batch_bytes))
+
+
+def merge_arriving_documents(
+    lake: Lake, database: str, max_batch_bytes: int | None = None, documents: DataFrame | None = None
+) -> None:
+    """Merge the JSON changes that have arrived since the last run into their tables' change folders.
+
+    Files come from ``documents``, a stream of archive rows, or else from the database's document folder.
+    """
+    if documents is None:
+        documents = whole_file_stream(lake.spark, document_folder(lake, database), max_batch_bytes).select(
+            F.col("file_path").alias("doc_path"),
+            folder_of("file_path").alias("source_table"),
+            F.col("content").alias("body"),
+        )
     drain(lake.folder("checkpoints", f"{database}_docs"), partial(merge_documents, lake, database), documents)

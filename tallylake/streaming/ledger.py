@@ -1,16 +1,19 @@
 """The way from exports to the ledger, as streams that handle only what is new."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.operators.incremental import narrow
-from tallylake.operators.skew import join_on, lookup
+from tallylake.operators.incremental import unseen
+from tallylake.operators.skew import join_on
 from tallylake.plans import ledger, silver
 from tallylake.plans.landing import raw_folder
 from tallylake.plans.live_ledger import GrowingBronze, GrowingSilver
 from tallylake.plans.medallion import GOLD_LEDGER, SILVER_STATEMENTS
+from tallylake.session import together
 from tallylake.sources.feeds import INVOICES, STATEMENTS, Feed, export_lines, with_account
-from tallylake.sources.files import split_lines
+from tallylake.sources.files import split_lines, without_outer_marks
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
 from tallylake.streaming.files import drain, whole_file_stream
@@ -29,10 +32,7 @@ def land_arriving(lake: Lake, feed: Feed, exports: DataFrame | None = None) -> K
     Files come from ``exports``, a stream of archive rows, or else from the feed's raw folder. Each is
     read whole, so files of gigabytes belong to the batch job ``plans.landing.land``, which splits them.
     """
-    if exports is None:
-        lines = split_lines(with_account(whole_file_stream(lake.spark, raw_folder(lake, feed))))
-    else:
-        lines = export_lines(exports, feed)
+    lines = _arriving_lines(lake, feed) if exports is None else export_lines(exports, feed)
     bronze = GrowingBronze(lake, feed, STREAMED)
     drain(lake.folder("checkpoints", bronze.rows.name), bronze.absorb, lines)
     return lake.publish(bronze.rows)
@@ -58,12 +58,17 @@ class StreamedLedger:
 
     Matched payments only ever grow in number, so a bank row that is left out never comes back. A
     batch therefore writes just its own rows and the keys of those it withdraws, however long the
-    history of its accounts is.
+    history of its accounts is. New matches are found in two small tables: the ``invoiced`` months,
+    and the payments that are still ``unmatched``.
     """
 
     def __init__(self, lake: Lake):
         self.lake = lake
         self.silver = GrowingSilver(lake, STREAMED)
+        self.invoiced = lake.keyed("state.invoiced_months", "account_id bigint, month date")
+        self.unmatched = lake.keyed(
+            "state.unmatched_payments", "account_id bigint, month date, identificador string", _ACCOUNT_MONTH
+        )
         self.matches = lake.keyed("state.matched_payments", "account_id bigint, identificador string")
         self.gold = lake.keyed(
             GOLD_LEDGER + STREAMED, f"{ledger.LEDGER_SCHEMA}, {WITHDRAWAL_KEY} string", ["account_id", WITHDRAWAL_KEY]
@@ -77,20 +82,27 @@ class StreamedLedger:
     def apply(self, statement_rows: DataFrame, invoice_rows: DataFrame, label: str) -> None:
         """Take in one batch. Gold is written last, and a repeat with the same ``label`` changes nothing."""
         statements, invoices = self.silver.absorb(statement_rows, invoice_rows, label)
-        self.matches.append(self._new_matches(statements, invoices), label)
+        self._match_payments(statements, invoices, label)
 
         kept = ledger.without_matches(statements, self.matches.read(near=statements.select("account_id")))
         added = _with_withdrawal_key(kept).unionByName(ledger.card_rows(invoices), allowMissingColumns=True)
         self.gold.replace(self._withdrawn(label), added, label)
 
-    def _new_matches(self, statements: DataFrame, invoices: DataFrame) -> DataFrame:
-        """The matched payments not known yet. They lie in months to which the batch adds a payment or card row."""
-        months = ledger.invoice_payments(statements).select(_ACCOUNT_MONTH).union(ledger.invoice_months(invoices))
-        payments = ledger.invoice_payments(self.silver.statements.read())
-        invoiced = narrow(ledger.invoice_months(self.silver.invoices.read()), months)
-        matched = lookup(narrow(payments, months), invoiced, _ACCOUNT_MONTH, "left_semi", like=payments)
-        known = self.matches.read(near=months.select("account_id"))
-        return join_on(matched.select(known.columns).distinct(), known, known.columns, "left_anti", nulls_match=True)
+    def _match_payments(self, statements: DataFrame, invoices: DataFrame, label: str) -> None:
+        """Match the batch's payments with all invoiced months, and its months with the payments that waited."""
+        months = ledger.invoice_months(invoices).dropna()
+        payments = ledger.invoice_payments(statements).select(self.unmatched.schema.names).dropna(subset="month")
+        earlier_months = self.invoiced.read(near=payments.select(_ACCOUNT_MONTH).union(months), without=label)
+        invoiced = earlier_months.union(months)
+        candidates = payments.union(self.unmatched.read(near=months, without=label)).distinct()
+        matched = join_on(candidates, invoiced, _ACCOUNT_MONTH, "left_semi").drop("month")
+        waiting = join_on(payments.distinct(), invoiced, _ACCOUNT_MONTH, "left_anti")
+        together(
+            self.lake.spark,
+            lambda: self.invoiced.append(join_on(months, earlier_months, _ACCOUNT_MONTH, "left_anti"), label),
+            lambda: self.unmatched.replace(join_on(months, candidates, _ACCOUNT_MONTH, "left_semi"), waiting, label),
+            lambda: self.matches.append(unseen(matched, self.matches.read(), matched.columns), label),
+        )
 
     def _withdrawn(self, label: str) -> DataFrame:
         """The keys of the bank rows that the batch's matched payments rule out."""
@@ -98,22 +110,32 @@ class StreamedLedger:
         without_id = matches.withColumn("identificador", F.lit(None))
         # A matched payment that has no id takes all bank rows of its account with it.
         blocked = matches.where("identificador IS NULL").select("account_id")
-        bank = self.silver.statements.read(near=blocked).select(matches.columns)
-        ruled_out = matches.union(without_id).union(lookup(bank, blocked, ["account_id"], "left_semi"))
+        ruled_out = matches.union(without_id)
+        if not blocked.isEmpty():
+            bank = self.silver.statements.read(near=blocked).select(matches.columns)
+            ruled_out = ruled_out.union(join_on(bank, blocked, ["account_id"], "left_semi"))
         return _with_withdrawal_key(ruled_out).select(self.gold.key).distinct()
 
 
 def follow_exports(lake: Lake) -> KeyedTable:
     """Land the new files of both feeds' raw folders, and take their rows into the streamed ledger."""
-    streamed = StreamedLedger(lake)
-    statements, invoices = land_arriving(lake, STATEMENTS), land_arriving(lake, INVOICES)
-    taken = set(streamed.gold.labels())
-    for label in [label for label in invoices.labels() if label not in taken]:
-        streamed.apply(statements.read().limit(0), invoices.written(label), label)
-    for label in [label for label in statements.labels() if label not in taken]:
-        streamed.apply(statements.written(label), invoices.read().limit(0), label)
+    streamed, feeds = StreamedLedger(lake), (STATEMENTS, INVOICES)
+
+    def apply(statement_lines: DataFrame, invoice_lines: DataFrame, label: str) -> None:
+        landings = [
+            partial(GrowingBronze(lake, feed, "_followed").absorb, lines, label)
+            for feed, lines in zip(feeds, (statement_lines, invoice_lines))
+        ]
+        streamed.apply(*together(lake.spark, *landings), label)
+
+    drain(lake.folder("checkpoints", "exports"), apply, *[_arriving_lines(lake, feed) for feed in feeds])
     return lake.publish(streamed.gold)
 
 
+def _arriving_lines(lake: Lake, feed: Feed) -> DataFrame:
+    folder = raw_folder(lake, feed)
+    return split_lines(with_account(without_outer_marks(whole_file_stream(lake.spark, folder)), folder))
+
+
 def _with_withdrawal_key(bank_rows: DataFrame) -> DataFrame:
     return bank_rows.withColumn(WITHDRAWAL_KEY, F.expr("coalesce('#' || identificador, '')"))

@@ -1,41 +1,109 @@
-"""A replica kept straight from the raw change log."""
+"""Replicas kept from a database's change log, either straight from its lines or from the files they were routed to."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.values import WHOLE
+from tallylake.functions.values import WHOLE, quoted
+from tallylake.operators.graph import connected_components
 from tallylake.operators.incremental import narrow, unseen, within_span
-from tallylake.operators.skew import lookup
+from tallylake.operators.skew import join_on, lookup
+from tallylake.plans import routing
 from tallylake.plans.log_replay import LAST_LINE, LogReplay, inherits, touched_keys
-from tallylake.plans.routing import quarantine_malformed
 from tallylake.session import together
 from tallylake.sources import changelog
 from tallylake.sources.registry import SourceTable
+from tallylake.storage.datasets import NAME_COLUMNS, member
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.lake import Lake
 from tallylake.storage.scratch import Scratch
-from tallylake.streaming.capture import log_stream
-from tallylake.streaming.files import drain
-
-_LINE = "line_no bigint, lsn string, xid bigint, digest binary"
+from tallylake.streaming.capture import commit_folder, log_stream, route_arriving_log
+from tallylake.streaming.files import drain, file_stream
 
 
-class LogReplica:
-    """One table of a database whose log lines arrive, in line order, in its log folder.
+class JournaledReplica:
+    """The table ``bronze.<lake name><suffix>``, which takes the changes of committed transactions in line order.
 
-    Each change is decoded once into ``journal``, against which lines sent again are recognised. It is
-    applied to ``replica`` by the first batch after which its transaction is in ``commits``.
+    Each change is written once to ``journal``, and applied by the first batch after which its transaction
+    is in ``commits``. The table may start from a snapshot; ``originals`` keeps such rows once they change.
     """
 
-    def __init__(self, lake: Lake, table: SourceTable):
+    def __init__(self, lake: Lake, table: SourceTable, suffix: str):
         self.lake = lake
         self.table = table
+        self.name = name = table.lake_name + suffix
         self.replay = LogReplay(table.row_schema(), table.key)
         stored = StructType(list(table.row_schema())).add(LAST_LINE, WHOLE)
-        self.replica = lake.keyed(f"bronze.{table.lake_name}_logged", stored, [table.key])
-        self.journal = lake.keyed(f"state.{table.lake_name}_journal", f"{_LINE}, {self.replay.change_schema}")
-        self.commits = lake.keyed(f"state.{table.lake_name}_commits", "xid bigint")
+        changes = f"line_no bigint, {changelog.DIGEST_SCHEMA}, {self.replay.change_schema}"
+        self.replica = lake.keyed(f"bronze.{name}", stored, [table.key])
+        self.originals = lake.keyed(f"state.{name}_originals", stored)
+        self.journal = lake.keyed(f"state.{name}_journal", changes)
+        self.commits = lake.keyed(f"state.{name}_commits", "xid bigint")
+
+    def absorb(self, changes: DataFrame, commits: DataFrame, label: str, span: DataFrame) -> None:
+        """Take in new ``changes`` and any ``commits``, whose xid are among those of ``span``.
+
+        The replica is written last, and a repeat with the same ``label`` changes nothing.
+        """
+        journal, committed = (within_span(t.read(without=label), span, "xid") for t in (self.journal, self.commits))
+        together(
+            self.lake.spark,
+            lambda: self.journal.append(changes, label),
+            lambda: self.commits.append(unseen(commits, committed, ["xid"]), label),
+        )
+        new_changes, new_commits = self.journal.written(label), self.commits.written(label)
+        held_back = _committed(narrow(journal, new_commits), new_commits)
+        due = _committed(new_changes, new_commits.union(committed)).union(held_back)
+        with Scratch(self.lake.spark) as scratch:
+            self.replica.upsert(self._rows_after(scratch.keep(due), label, scratch), label)
+
+    def _rows_after(self, changes: DataFrame, label: str, scratch: Scratch) -> DataFrame:
+        """The new rows of the keys that ``changes`` affect.
+
+        A key is overtaken if a transaction commits after later changes of that key were applied. Only
+        such keys, and those that values pass to or from, are worked out again from the journal.
+        """
+        key, is_overtaken = self.table.key, F.col(LAST_LINE) > F.col("_first_line")
+        touched = touched_keys(changes).groupBy(F.col("key").alias(key)).agg(F.min("line_no").alias("_first_line"))
+        stored = self.replica.read(near=touched.select(key), without=label, deleted=True).join(touched, key)
+        stored, overtaken, from_snapshot = scratch.keep_and_count(stored, is_overtaken, F.isnull(LAST_LINE))
+        if from_snapshot:
+            self.originals.append(stored.where(F.isnull(LAST_LINE)), label)
+        if not overtaken:
+            return self.replay.final_rows(changes, stored, scratch)
+
+        replayed = self._linked(stored.where(is_overtaken).select(key), scratch)
+        originals = self.originals.read(near=replayed, deleted=True).join(replayed, key, "left_semi")
+        starts = stored.drop("_first_line").join(replayed, key, "left_anti").unionByName(originals)
+        rows = self.replay.final_rows(scratch.keep(self._history(replayed).union(changes).distinct()), starts, scratch)
+        return rows.join(touched.select(key).union(replayed), key, "left_semi")
+
+    def _linked(self, keys: DataFrame, scratch: Scratch) -> DataFrame:
+        """``keys``, and all that chains of inherited values connect them with."""
+        nodes = keys.toDF("node")
+        links = scratch.keep(self.journal.read().where(inherits()).selectExpr("key AS a", "old_key AS b"))
+        if links.selectExpr("explode(array(a, b)) AS node").join(nodes, "node", "left_semi").isEmpty():
+            return keys
+        components = scratch.keep(connected_components(links, scratch))
+        linked = components.join(components.join(nodes, "node").select("component"), "component", "left_semi")
+        return scratch.keep(keys.union(linked.select("node")).distinct())
+
+    def _history(self, keys: DataFrame) -> DataFrame:
+        """The committed changes that write or vacate ``keys``, found in one scan of the journal."""
+        wanted = keys.toDF("_touched")
+        entries = self.journal.read().withColumn("_touched", F.explode(F.array_compact(F.array("key", "old_key"))))
+        found = join_on(narrow(entries, wanted), wanted, ["_touched"], "left_semi").drop("_touched")
+        return join_on(found, self.commits.read(), ["xid"], "left_semi")
+
+
+class LogReplica(JournaledReplica):
+    """One table of a database whose log lines arrive, in line order, in its log folder."""
+
+    def __init__(self, lake: Lake, table: SourceTable):
+        super().__init__(lake, table, "_logged")
 
     def run(self, max_batch_bytes: int | None = None) -> KeyedTable:
         """Apply the log files that have arrived since the last run."""
@@ -44,45 +112,55 @@ class LogReplica:
         return self.lake.publish(self.replica)
 
     def apply(self, log: DataFrame, label: str) -> None:
-        """Take in one batch of log lines. A repeat with the same ``label`` changes nothing."""
-        journal, commits = (within_span(table.read(before=label), log, "xid") for table in (self.journal, self.commits))
+        """Take in one batch of log lines. Those that the journal already has were sent again."""
+        known = within_span(self.journal.read(without=label), log, "xid")
+        lines = changelog.new_lines(log.where(changelog.is_table_line(self.table.name)), known)
+        changes = self.replay.logged_changes(changelog.decode(lines))
         together(
             self.lake.spark,
-            lambda: self.journal.append(self._new_changes(log, journal), label),
-            lambda: self.commits.append(unseen(changelog.committed_transactions(log), commits, ["xid"]), label),
-            lambda: quarantine_malformed(self.lake, self.table.lake_name, log, label),
+            lambda: self.absorb(changes, changelog.committed_transactions(log), label, span=log),
+            lambda: routing.quarantine_malformed(self.lake, self.table.lake_name, log, label),
         )
-        new_changes, new_commits = self.journal.written(label), self.commits.written(label)
-        held_back = _committed(narrow(journal, new_commits), new_commits)
-        due = _committed(new_changes, new_commits.union(commits)).union(held_back)
-        with Scratch(self.lake.spark) as scratch:
-            self.replica.upsert(self._rows_after(scratch.keep(due), scratch), label)
 
-    def _new_changes(self, log: DataFrame, journal: DataFrame) -> DataFrame:
-        lines = log.where(changelog.is_table_line(self.table.name))
-        digested = lines.select("lsn", "xid", F.unhex(F.sha2("data", 256)).alias("digest"), "line_no", "data")
-        return self.replay.row_changes(changelog.decode(unseen(digested, journal, ["lsn", "xid", "digest"])))
 
-    def _rows_after(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
-        key = self.table.key
-        touched = touched_keys(changes).groupBy(F.col("key").alias(key)).agg(F.min("line_no").alias("_first_line"))
-        stored = self.replica.read(near=touched.select(key), deleted=True).join(touched, key)
-        stored, overtaken = scratch.keep_and_count(stored, F.col(LAST_LINE) > F.col("_first_line"))
-        return self._replayed(changes, scratch) if overtaken else self.replay.final_rows(changes, stored, scratch)
+class RoutedReplica(JournaledReplica):
+    """One table of a database whose log is routed. It reads only its own change files and the commit files."""
+
+    def run(self, max_batch_bytes: int | None = None) -> KeyedTable:
+        """Apply the files that have arrived since the last run, in whatever order they come."""
+        lake, table, reserved = self.lake, self.table, routing.bookkeeping_names()
+        names = [name for name in table.row_schema().names if name.lower() not in reserved]
+        columns = [routing.ROUTED_COLUMNS, NAME_COLUMNS, *[f"{quoted(name)} string" for name in names]]
+        stream = partial(file_stream, lake.spark, max_batch_bytes=max_batch_bytes)
+        drain(
+            lake.folder("checkpoints", f"{self.replica.name}_routed"),
+            partial(self._apply, names),
+            stream(routing.table_folder(lake, table.database, table.name), ", ".join(columns)),
+            stream(commit_folder(lake, table.database), "xid bigint"),
+        )
+        return lake.publish(self.replica)
 
-    def _replayed(self, changes: DataFrame, scratch: Scratch) -> DataFrame:
-        """The rows of the keys that ``changes`` can affect, worked out again from the start of the journal.
+    def _apply(self, names: list[str], rows: DataFrame, commits: DataFrame, label: str) -> None:
+        """Take in one batch. Changes from other sources have no place in the log's order, and are quarantined."""
 
-        This is needed when a transaction commits after later changes of its keys were applied. A key's
-        row depends only on its own changes and on those of keys that hand values over.
-        """
-        journal, commits = self.journal.read(), self.commits.read()
-        keys = scratch.keep(touched_keys(changes.union(journal.where(inherits()))).select("key").distinct())
-        writing = lookup(journal, keys, ["key"], "left_semi")
-        vacating = lookup(journal.where("old_key IS NOT NULL"), keys.toDF("old_key"), ["old_key"], "left_semi")
-        history = _committed(scratch.keep_if_large(writing.union(vacating).distinct()), commits)
-        rows = self.replay.final_rows(scratch.keep(history), None, scratch)
-        return rows.join(keys.toDF(self.table.key), self.table.key, "left_semi")
+        def field(name: str) -> Column:
+            return F.struct(member(name, names).alias("value"), F.array_contains("unchanged", name).alias("unchanged"))
+
+        old_keys = F.filter("old_fields", lambda old: old["name"] == self.table.key)
+        old_key = F.try_element_at(old_keys, F.lit(-1))["value"]
+        changes = self.replay.changes(rows, F.col("line_operation"), field, old_key)
+        together(
+            self.lake.spark,
+            lambda: self.absorb(changes, commits, label, span=commits.union(rows.select("xid"))),
+            lambda: self.lake.quarantine(f"{self.name}_unlogged", rows.where("line_no IS NULL"), label),
+        )
+
+
+def capture_tables(lake: Lake, tables: Sequence[SourceTable], max_batch_bytes: int | None = None) -> list[KeyedTable]:
+    """Route the waiting log lines of the tables' databases, then merge the new change files into each replica."""
+    for database in dict.fromkeys(table.database for table in tables):
+        route_arriving_log(lake, database, max_batch_bytes)
+    return together(lake.spark, *[partial(RoutedReplica(lake, table, "").run, max_batch_bytes) for table in tables])
 
 
 def _committed(changes: DataFrame, commits: DataFrame) -> DataFrame:

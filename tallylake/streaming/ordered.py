@@ -1,71 +1,110 @@
-"""Replicas kept in the source's commit order.
+"""Replicas kept in the source's own order.
 
-Every stored row remembers the change that decided it, and a deleted key stays as a tombstone. A
-change applies only if it is newer, so late, repeated and reordered files do no harm.
+Change files are ordered by ``seq``, and JSON changes by their capture time. Every stored row remembers
+how far it has got in each of the two orders, and a deleted key stays as a tombstone. A change applies
+only if it is newer in its own order, so late, repeated and reordered files do no harm. Between the two
+kinds, which cannot be compared, the file that arrives later decides.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallylake.functions.values import TIME, WHOLE, read_as
+from tallylake.functions.values import quoted, read_as
 from tallylake.operators.conform import conform
-from tallylake.plans.changes import is_delete, is_valid, latest_in_source_order
+from tallylake.plans.changes import SOURCE_ORDER, is_delete, is_valid
 from tallylake.plans.snapshots import load_newest_snapshot
 from tallylake.session import together
 from tallylake.sources.registry import SourceTable
 from tallylake.storage.keyed_table import DELETED, KeyedTable
 from tallylake.storage.lake import Lake
+from tallylake.streaming.capture import has_routed_log
 from tallylake.streaming.files import drain
-from tallylake.streaming.replica import ChangeFiles, change_stream
+from tallylake.streaming.log_replica import RoutedReplica
+from tallylake.streaming.replica import ARRIVAL, ChangeFiles, change_stream
 
-# The columns that tell which change decided a row; null for a row of the snapshot.
-POSITION = ("last_seq", "last_landed_at")
+# The newest numbered change and the newest JSON change that a row has seen; null if there was none.
+_POSITION_SCHEMA = "last_seq bigint, last_landed_at timestamp_ntz, captured_at timestamp_ntz, doc_path string"
+POSITION = ("last_seq", "last_landed_at", "captured_at", "doc_path")
+
+# For each kind of change: its columns of ``POSITION``, and the columns of a change that they come from.
+_ORDERS = {"_numbered": dict(zip(POSITION[:2], SOURCE_ORDER)), "_captured": dict(zip(POSITION[2:], POSITION[2:]))}
+_SUFFIX = "_ordered"
 
 
 def ordered_table(lake: Lake, name: str, schema: StructType | str, key: str) -> KeyedTable:
     """A table with the columns of ``schema`` and the ``POSITION`` of each row."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return lake.keyed(name, StructType(list(columns)).add("last_seq", WHOLE).add("last_landed_at", TIME), [key])
+    return lake.keyed(name, StructType([*columns, *StructType.fromDDL(_POSITION_SCHEMA)]), [key])
 
 
 def newer_rows(table: KeyedTable, changes: DataFrame) -> DataFrame:
-    """Each key's last valid change as a row to upsert, unless ``table`` holds a later one.
+    """Each key's last valid change as a row to upsert, unless ``table`` has seen a later one of its kind.
 
     ``stored`` is the row or tombstone that it replaces, null for a new key.
     """
     (key,) = table.key
-    typed = conform(changes.where("seq IS NOT NULL"), table.schema)
-    deciding = latest_in_source_order(typed, key).withColumnsRenamed({"seq": "last_seq", "landed_at": "last_landed_at"})
+    typed = conform(changes, table.schema).where(is_valid(key))
+    change = F.struct([quoted(name) for name in typed.columns if name != key])
+    # Of the copies of a change, the first to arrive counts, as it would if they came in different batches.
+    earliness = -F.unix_micros(ARRIVAL)
+
+    def newest(order: list[str]) -> Column:
+        return F.max_by(change, F.when(F.isnotnull(order[0]), F.struct(*order, earliness)))
+
+    def if_newer(kind: str) -> Column:
+        reached = [F.col(kind)[source].alias(name) for name, source in _ORDERS[kind].items()]
+        return F.when(F.struct(reached) > F.struct([f"stored.{name}" for name in _ORDERS[kind]]), F.col(kind))
+
+    numbered, captured = map(F.col, _ORDERS)
+    deciding = F.when(numbered[ARRIVAL] > captured[ARRIVAL], numbered).otherwise(F.coalesce(captured, numbered))
+    position = {
+        name: F.when(F.isnull(kind), F.col("stored")[name]).otherwise(F.col(kind)[source])
+        for kind, order in _ORDERS.items()
+        for name, source in order.items()
+    }
     stored = table.read(near=typed.select(key), deleted=True)
-    position, stored_position = F.struct(*POSITION), F.struct(*[f"stored.{name}" for name in POSITION])
     return (
-        deciding.join(stored.select(key, F.struct("*").alias("stored")), key, "left")
-        .where(position > stored_position)
-        .withColumn(DELETED, is_delete())
+        typed.groupBy(key)
+        .agg(*[newest(list(order.values())).alias(kind) for kind, order in _ORDERS.items()])
+        .join(stored.select(key, F.struct("*").alias("stored")), key, "left")
+        .withColumns({kind: if_newer(kind) for kind in _ORDERS})
+        .select("*", F.inline(F.array_compact(F.array(deciding))))
+        .withColumns({**position, DELETED: is_delete()})
+        .drop(*_ORDERS)
     )
 
 
 def replicate_in_order(
-    lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFiles(), schema: StructType | None = None
+    lake: Lake,
+    table: SourceTable,
+    files: ChangeFiles = ChangeFiles(),
+    schema: StructType | None = None,
+    max_batch_bytes: int | None = None,
 ) -> KeyedTable:
     """Bring a table's ordered replica up to date, starting it from the newest snapshot if need be.
 
-    Changes without a key, a known operation or a ``seq`` go to quarantine. ``schema`` gives the replica
-    other column types than the registered ones.
+    Changes without a key or a known operation, or with neither a ``seq`` nor a capture time, go to
+    quarantine. ``schema`` gives the replica other column types than the registered ones.
+    ``max_batch_bytes`` cuts a backlog into batches, and does not change the result. Files routed from
+    a log are applied in the order of the log.
     """
-    replica = ordered_table(lake, f"bronze.{table.lake_name}_ordered", schema or table.row_schema(), table.key)
+    replica = ordered_table(lake, f"bronze.{table.lake_name}{_SUFFIX}", schema or table.row_schema(), table.key)
     if not replica.exists():
         load_newest_snapshot(lake, table, files.format, into=replica)
+    if has_routed_log(lake, table.database):
+        if schema:
+            raise ValueError("a replica of a routed log has the registered column types")
+        return RoutedReplica(lake, table, _SUFFIX).run(max_batch_bytes)
 
     def apply(changes: DataFrame, label: str) -> None:
         key = read_as(table.key, replica.schema[table.key].dataType)
-        rejects = changes.where(~is_valid(key) | F.isnull("seq"))
+        rejects = changes.where(~is_valid(key) | (F.isnull("seq") & F.isnull("captured_at")))
         together(
             lake.spark,
             lambda: replica.upsert(newer_rows(replica, changes), label),
-            lambda: lake.quarantine(f"{table.lake_name}_ordered", rejects, label),
+            lambda: lake.quarantine(table.lake_name + _SUFFIX, rejects, label),
         )
 
-    drain(lake.folder("checkpoints", replica.name), apply, change_stream(lake, table, files))
+    drain(lake.folder("checkpoints", replica.name), apply, change_stream(lake, table, files, max_batch_bytes))
     return lake.publish(replica)

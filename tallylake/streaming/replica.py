@@ -5,81 +5,104 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallylake.functions.values import TIME, WHOLE, read_as
+from tallylake.functions.values import read_as
 from tallylake.operators.conform import text_schema
 from tallylake.operators.incremental import within_span
 from tallylake.operators.merge import INSERT, OPERATION, effective_changes
+from tallylake.plans import routing
 from tallylake.plans.changes import is_delete, latest_by_time
-from tallylake.plans.routing import change_root
 from tallylake.plans.snapshots import load_newest_snapshot, replica_of
 from tallylake.session import together
 from tallylake.sources.files import file_arrival
 from tallylake.sources.registry import SourceTable
-from tallylake.storage.datasets import folder_name
+from tallylake.storage.datasets import NAME_COLUMNS, member
 from tallylake.storage.keyed_table import DELETED, KeyedTable
 from tallylake.storage.lake import Lake
+from tallylake.storage.scratch import Scratch
+from tallylake.streaming.capture import has_routed_log
 from tallylake.streaming.files import drain, file_stream
+from tallylake.streaming.log_replica import RoutedReplica
 
 log = logging.getLogger(__name__)
 
+# The column that says when a change's file was written, which is the order in which streams take files.
+ARRIVAL = "arrived_at"
+
 
 @dataclass(frozen=True)
 class ChangeFiles:
-    """How a table's change files are written and batched.
+    """How a table's change files are written.
 
     With ``as_text`` every registered column is text in the files; otherwise it has its type there.
     """
 
     format: str = "parquet"
     as_text: bool = True
-    max_batch_bytes: int | None = None
 
 
 def change_folder(lake: Lake, table: SourceTable) -> str:
     """Where the change files of a table arrive."""
-    return f"{change_root(lake, table.database)}/{folder_name(table.name)}"
+    return routing.table_folder(lake, table.database, table.name)
 
 
-def change_stream(lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFiles()) -> DataFrame:
-    """The changes that arrive for a table: its registered columns, the operation, ``seq`` and ``landed_at``.
+def change_stream(
+    lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFiles(), max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The changes that arrive for a table: its registered columns, the operation, their position and ``ARRIVAL``.
 
-    Files routed from the change log have a ``line_no``, which serves as their ``seq``. Where a file does
-    not say when it landed, its modification time does.
+    The position is a ``seq``, or for a merged JSON change ``captured_at`` and ``doc_path``. Where a file
+    has no ``landed_at``, the capture time or else its own arrival stands in.
     """
+    if has_routed_log(lake, table.database):
+        raise ValueError(f"the changes of {table.database} come from a log, and cannot be applied one by one")
     columns = text_schema(table.row_schema()) if files.as_text else table.row_schema()
-    schema = columns.add(OPERATION, "string").add("seq", WHOLE).add("line_no", WHOLE).add("landed_at", TIME)
-    changes = file_stream(lake.spark, change_folder(lake, table), schema, files.format, files.max_batch_bytes)
-    filled = {"seq": F.coalesce("seq", "line_no"), "landed_at": F.coalesce("landed_at", file_arrival())}
-    return changes.withColumns(filled).drop("line_no")
+    may_be_merged = files == ChangeFiles()
+    added = [f"{OPERATION} string", routing.NUMBERED_COLUMNS, routing.DOCUMENT_COLUMNS, *[NAME_COLUMNS] * may_be_merged]
+    schema = StructType([*columns, *StructType.fromDDL(", ".join(added))])
+    changes = file_stream(lake.spark, change_folder(lake, table), schema, files.format, max_batch_bytes)
+    names = [*columns.names, OPERATION]
+    filled = {
+        **{name: member(name, names) for name in names if may_be_merged},
+        "landed_at": F.coalesce("landed_at", "captured_at", file_arrival()),
+        ARRIVAL: F.col("_metadata.file_modification_time"),
+    }
+    return changes.withColumns(filled).drop("members", "renamed")
 
 
 def merge_batch(lake: Lake, table: SourceTable, batch: DataFrame, label: str, insert_replaces: bool = False) -> None:
     """Merge the latest change of each key into the replica, and quarantine changes without a key.
 
-    The replica is searched only for the keys of INSERTs. Where the source numbers its rows upwards,
-    those lie beyond the stored keys, and the search skips all older files.
+    The batch is reduced once, and the replica is searched only for the keys of INSERTs. Where the
+    source numbers its rows upwards, those lie beyond the stored keys, and the search skips all older files.
     """
     replica = replica_of(lake, table)
     key = read_as(table.key, replica.schema[table.key].dataType)
-    inserted = batch.where(F.col(OPERATION) == INSERT).select(key.alias(table.key))
-    stored = within_span(replica.read(near=inserted), inserted, table.key)
-    changes = effective_changes(stored, latest_by_time(batch, table), [table.key], insert_replaces)
-    together(
-        lake.spark,
-        lambda: replica.upsert(changes.withColumn(DELETED, is_delete()), label),
-        lambda: lake.quarantine(f"{table.lake_name}_changes", batch.where(F.isnull(key)), label),
-    )
+
+    def merge() -> None:
+        with Scratch(lake.spark) as scratch:
+            latest = scratch.keep_if_large(latest_by_time(batch, table))
+            inserted = latest.where(F.col(OPERATION) == INSERT).select(table.key)
+            stored = within_span(replica.read(near=inserted), inserted, table.key)
+            changes = effective_changes(stored, latest, [table.key], insert_replaces)
+            replica.upsert(changes.withColumn(DELETED, is_delete()), label)
+
+    keyless = batch.where(F.isnull(key))
+    together(lake.spark, merge, lambda: lake.quarantine(f"{table.lake_name}_changes", keyless, label))
 
 
 def upsert_changes(
     lake: Lake, table: SourceTable, files: ChangeFiles = ChangeFiles(), insert_replaces: bool = False
 ) -> KeyedTable:
-    """Merge the change files not yet applied into the table's replica, in order of arrival.
+    """Merge the change files not yet applied into the table's replica, all of them as one batch.
 
-    A change applies even if it is older than the stored row. ``streaming.ordered`` guards against
-    that, at the price of remembering deleted keys.
+    Only a key's latest change in the batch counts, so cutting it would give another table. A change
+    applies even if it is older than the stored row. ``streaming.ordered`` has neither weakness, at the
+    price of remembering deleted keys. Files routed from a log are applied by the rules of the log.
     """
+    if has_routed_log(lake, table.database):
+        return RoutedReplica(lake, table, "").run()
     drain(
         lake.folder("checkpoints", table.lake_name),
         lambda batch, label: merge_batch(lake, table, batch, label, insert_replaces),

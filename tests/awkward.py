@@ -12,14 +12,12 @@ from random import Random
 import pyarrow.parquet as pq
 
 from tallylake.sources import inputs
+from tallylake.sources.registry import MOVEMENTS, SALES_TABLES, SourceTable
 from tests.support import arrow_table
 
 SCHEMAS = {
     **inputs.SCHEMAS,
-    "orders": (
-        "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
-        "o_orderdate timestamp_ntz, o_orderpriority string"
-    ),
+    **{t.name: ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in t.schema()) for t in SALES_TABLES},
 }
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -83,13 +81,10 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "movement_snapshots": _snapshots(random, ids, movement),
         "customer_changes": _changes(random, WHOLES, customer, 90),
         "movement_changes": _changes(random, ids, movement, 200),
-        "change_docs": [_change_doc(random, number) for number in range(50)],
+        "change_docs": [_change_doc(random, number) for number in range(50)] + _movement_docs(Random(seed), ids),
         "change_log": change_log(random),
         "api_pages": [_api_page(random, number) for number in range(60)],
-        "orders": [
-            (key, pick([None, *ACCOUNTS]), pick([None, *NAMES]), pick(AMOUNTS), pick([None, *ARRIVALS]), pick(NAMES))
-            for key in range(-5, 60)
-        ],
+        **{table.name: _typed_rows(random, table) for table in SALES_TABLES},
     }
 
 
@@ -197,6 +192,26 @@ def _change_doc(random: Random, number: int) -> tuple:
     return f"cdc/{number}.json", table, random.choice([body, f" {body}\n", body, random.choice(damaged)])
 
 
+def _movement_docs(random: Random, ids: list[str]) -> list[tuple]:
+    """JSON changes whose capture times tie or cannot be read, and whose members are missing or in the wrong case."""
+    pick = random.choice
+    times = ["25-03-09-02-30-00-000000", "25-03-09-02-30-00-000001", "99-12-31-23-59-59-999999"] * 3
+    times += ["25-02-29-00-00-00-000000", "25-03-09-02-30-00", "2025-03-09-02-30-00-000000"]
+    documents = []
+    for number in range(70):
+        values = {pick(["id"] * 9 + ["ID"]): ids, "valor": DECIMALS, "cliente_id": WHOLES, "operacao": OPERATIONS}
+        body = json.dumps({name: pick(among) for name, among in values.items() if random.random() < 0.95})
+        documents.append((f"cdc/{number}/{pick(times)}.json", MOVEMENTS.name, pick([body] * 9 + [body[:-1]])))
+    return documents
+
+
+def _typed_rows(random: Random, table: SourceTable) -> list[tuple]:
+    values = {"bigint": ACCOUNTS, "int": [0, -1, 7], "string": NAMES, "double": AMOUNTS, "timestamp_ntz": ARRIVALS}
+    columns = [[None, *values[field.dataType.simpleString()]] for field in table.schema()]
+    rows = [tuple(map(random.choice, columns)) for _ in range(120)]
+    return rows + rows[:5]
+
+
 def _log_line(random: Random) -> str:
     pick = random.choice
     keys = ["1"] * 4 + [*map(str, range(2, 13)), "' 2 '", "-1", "null"]
@@ -210,7 +225,9 @@ def _log_line(random: Random) -> str:
         + [("Financeiro.clientes", "cliente_id", ["operacao", "xid", "Nome", "nome", '"a]: b."'])]
     )
     fields = [f"{key}[bigint]:{pick(keys)}", f"modificado_em[timestamp without time zone]:'{pick(TIMES)}'"]
-    fields += [f"cliente_id[integer]:{pick(keys)}"] * (key == "id")
+    if key == "id":
+        checked = pick(["true", "false", "t", "' true'", "unchanged-toast-datum"])
+        fields += [f"cliente_id[integer]:{pick(keys)}", f'"{pick(["Já C", "Já C", "já c"])}onferido"[boolean]:{checked}']
     fields += [f"{name}[{pick(['text'] * 6 + ['text[]'])}]:{pick(texts)}" for name in others if random.random() < 0.8]
     row = " ".join(fields)
     rekeyed = f"UPDATE: old-key: {key}[bigint]:{pick(keys)} new-tuple: {row}"

@@ -1,11 +1,12 @@
 """Sessions, lakes and table folders shared by the tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from tallylake.queries.catalog import QUERIES
 from tallylake.session import build_session
 from tallylake.storage.lake import Lake
 from tests import awkward
@@ -51,6 +52,16 @@ def lake(spark) -> Lake:
     return Lake.fresh(spark)
 
 
+@pytest.fixture
+def query(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Runs a query on the rows given for some tables; all other tables are empty."""
+
+    def run(name: str, **tables: list[tuple]) -> DataFrame:
+        return QUERIES[name](spark, awkward.write(dict.fromkeys(awkward.SCHEMAS, []) | tables, tmp_path))
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     if "TEST_DATA_DIR" not in os.environ:

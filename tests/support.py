@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallylake.operators.sizes import BROADCAST_SETTING, TASK_SIZE_SETTING
+from tallylake.operators.sizes import TASK_SIZE_SETTING
 from tallylake.storage.folders import Folder
 
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 # Nothing is broadcast, no input counts as small, and a key of more than four rows is hot.
 AS_IF_LARGE = {TASK_SIZE_SETTING: "2k", BROADCAST_SETTING: "-1"}
 
@@ -61,10 +62,10 @@ def crash_before_marking(path_part: str) -> Iterator[None]:
     """Expect the block to die where it has written its files but not yet marked them as done."""
     mark = Folder.mark
 
-    def failing_mark(folder: Folder, name: str) -> None:
+    def failing_mark(folder: Folder, name: str, text: str = "") -> None:
         if path_part in f"{folder.path}/{name}":
             raise OSError("simulated crash")
-        mark(folder, name)
+        mark(folder, name, text)
 
     with mock.patch.object(Folder, "mark", failing_mark), pytest.raises(Exception, match="simulated crash"):
         yield

@@ -1,22 +1,25 @@
 """Decoding, routing and replaying the change log. All log lines and JSON files are made up for the tests."""
 
 import json
-from datetime import date
-from decimal import Decimal
+import time
 from random import Random
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallylake.plans import log_reports, routing
 from tallylake.plans.log_replay import LAST_LINE
+from tallylake.plans.snapshots import full_load_folder
 from tallylake.sources import changelog
 from tallylake.sources.changelog import LOG_SCHEMA
 from tallylake.sources.registry import BRANCH_CUSTOMERS, BRANCH_MOVEMENTS, CUSTOMERS
+from tallylake.sources.snapshots import export_snapshot
 from tallylake.storage.folders import Folder
 from tallylake.storage.lake import Lake
 from tallylake.streaming import capture
-from tallylake.streaming.log_replica import LogReplica
-from tallylake.streaming.replica import upsert_changes
+from tallylake.streaming.log_replica import LogReplica, capture_tables
+from tallylake.streaming.replica import change_folder, change_stream, replicate, upsert_changes
 from tests.compare import assert_same_rows
 from tests.support import crash_before_marking, deliver, frame, put
 
@@ -76,32 +79,69 @@ def test_routing_unites_ragged_rows_and_splits_a_change_of_key(spark, lake):
         f"table s.a: UPDATE: old-key: id[int]:1 new-tuple: id[int]:2 note[text]:{KEPT}",
         "table s.b: INSERT: id[int]:'cut",
     )
-    (dataset,) = routing.route(lake, "db", frame(spark, LOG_SCHEMA, log), "first").values()
+    (dataset,) = routing.route(lake, "db", frame(spark, LOG_SCHEMA, log), "first")
     assert Folder(spark, routing.change_root(lake, "db")).names() == ["s.a"]
-    assert dataset.dtypes[3:] == [(name, "string") for name in ("gone", "id", "note", "operacao")]
+    assert dataset.dtypes[-4:] == [(name, "string") for name in ("gone", "id", "note", "operacao")]
     assert_same_rows(
         dataset.selectExpr("line_no", "operacao", "id", "array_join(unchanged, ',')"),
         [(1, "INSERT", "1", ""), (2, "DELETE", "1", ""), (2, "INSERT", "2", "note")],
     )
 
 
-def test_log_lines_and_json_files_reach_the_replica_through_change_files(lake):
-    log = log_of(customer("INSERT", 1, "'Ana'"), customer("UPDATE", 2, "'Ana'", old_key=1), customer("INSERT", 3))
-    deliver(capture.log_folder(lake, "core"), LOG_SCHEMA, log)
-    with crash_before_marking("quarantine"):
-        capture.route_arriving_log(lake, "core")
-    capture.route_arriving_log(lake, "core")
-    assert len(Folder(lake.spark, f"{routing.change_root(lake, 'core')}/{CUSTOMERS.name}").names()) == 1
-    assert_same_rows(upsert_changes(lake, CUSTOMERS).read().select("cliente_id", "nome"), [(2, "Ana"), (3, None)])
+def test_tables_of_equal_layout_are_routed_by_one_write_and_read_by_one_scan(spark, lake):
+    log = log_of(*(f"table s.t{n}: INSERT: id[int]:{n}" for n in range(40)), "table s.x: INSERT: x[int]:1")
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        datasets = routing.route(lake, "db", frame(spark, LOG_SCHEMA, log), "first")
+    # One write each for staging, the two layouts and the quarantine.
+    assert write.call_count == 4 and sorted(dataset.count() for dataset in datasets) == [1, 40]
+    assert spark.read.parquet(f"{routing.table_folder(lake, 'db', 's.t7')}/first").select("id").collect() == [("7",)]
+
 
+def test_json_files_reach_the_replica_through_change_files(lake):
     bodies = [json.dumps({"cliente_id": "2", "nome": name, "operacao": "UPDATE"}, indent=4) for name in "BCD"]
-    for second, body in enumerate([*bodies[:2], bodies[2][:-1], '{"cliente_id": "3", "operacao": "DELETE"}']):
-        put(capture.document_folder(lake, "core"), f"{CUSTOMERS.name}/25-03-01-10-00-0{second}.json", body)
+    for second, body in enumerate([*bodies[:2], bodies[2][:-1], '{"CLIENTE_ID": "3", "operacao": "INSERT"}']):
+        put(capture.document_folder(lake, "core"), f"{CUSTOMERS.name}/25-03-01-10-00-0{second}-000000.json", body)
     capture.merge_arriving_documents(lake, "core")
     assert_same_rows(upsert_changes(lake, CUSTOMERS).read().select("cliente_id", "nome"), [(2, "C")])
     assert [row.body for row in lake.read("quarantine.core_change_docs").collect()] == [bodies[2][:-1]]
 
 
+@pytest.mark.parametrize("max_batch_bytes", [None, 1])
+def test_a_replica_of_routed_files_equals_one_straight_from_the_log(lake, max_batch_bytes):
+    first = log_of(*(customer("INSERT", key, "'Ana'", "'long'") for key in (1, 2, 3, 4)), "COMMIT")
+    changes = [customer("UPDATE", key, "'Bia'", KEPT, old_key) for key, old_key in ((1, None), (2, 2), (5, 3))]
+    second = log_of(*changes, "COMMIT", xid=2, start=10)
+    never_committed = log_of(customer("DELETE", 4), xid=3, start=20)
+    sent_again = [(line_no + 30, *rest) for line_no, *rest in first]
+    for lines in (first + second[:2], second[2:] + never_committed + sent_again):
+        deliver(capture.log_folder(lake, "branch"), LOG_SCHEMA, lines)
+        time.sleep(0.01)
+
+    with crash_before_marking("quarantine"):
+        capture_tables(lake, [BRANCH_CUSTOMERS], max_batch_bytes)
+    with crash_before_marking("/bronze/"):
+        capture_tables(lake, [BRANCH_CUSTOMERS], max_batch_bytes)
+    (routed,) = capture_tables(lake, [BRANCH_CUSTOMERS], max_batch_bytes)
+    assert_same_rows(names_and_notes(routed), [(4, "Ana", "long"), *((key, "Bia", "long") for key in (1, 2, 5))])
+    assert_same_rows(routed.read(), LogReplica(lake, BRANCH_CUSTOMERS).run(max_batch_bytes).read())
+    files = lake.spark.read.parquet(change_folder(lake, BRANCH_CUSTOMERS), recursiveFileLookup=True)
+    assert files.where("xid = 1").count() == 4
+
+
+def test_routed_changes_apply_on_top_of_a_snapshot_even_if_they_commit_late(spark, lake):
+    snapshot = frame(spark, "cliente_id int, nome string, observacao string", [(1, "Ana", "long"), (9, "Rui", "")])
+    export_snapshot(snapshot, full_load_folder(lake, BRANCH_CUSTOMERS))
+    replicate(lake, BRANCH_CUSTOMERS)
+    cut_off = log_of(customer("UPDATE", 1, "'Bia'", KEPT), "COMMIT")
+    moved = log_of(customer("UPDATE", 2, KEPT, KEPT, old_key=1), "COMMIT", xid=2, start=2)
+    for lines, name in ((cut_off[:1] + moved, "Ana"), ([(4, *cut_off[1][1:])], "Bia")):
+        deliver(capture.log_folder(lake, "branch"), LOG_SCHEMA, lines)
+        capture.route_arriving_log(lake, "branch")
+        assert_same_rows(names_and_notes(upsert_changes(lake, BRANCH_CUSTOMERS)), [(2, name, "long"), (9, "Rui", "")])
+    with pytest.raises(ValueError, match="come from a log"):
+        change_stream(lake, BRANCH_CUSTOMERS)
+
+
 def test_a_transaction_waits_for_its_commit_across_restarts_and_a_crash(lake):
     folder = capture.log_folder(lake, "branch")
     first = log_of("BEGIN", customer("INSERT", 1, "'Ana'", "'long'"), "COMMIT")
@@ -116,15 +156,17 @@ def test_a_transaction_waits_for_its_commit_across_restarts_and_a_crash(lake):
     assert_same_rows(names_and_notes(LogReplica(lake, BRANCH_CUSTOMERS).run()), [(2, "Bia", "long")])
 
 
-def test_a_late_commit_reaches_the_key_that_inherited_from_its_row(spark, lake):
+@pytest.mark.parametrize("other_chains", [0, 300])
+def test_a_late_commit_replays_the_keys_that_inherited_from_its_row_and_no_others(spark, lake, other_chains):
     early = log_of(customer("INSERT", 1, "'Ana'", "'first'"), "COMMIT")
     cut_off = log_of(customer("UPDATE", 1, "'Ana'", "'second'"), xid=2, start=3)
-    moved = log_of(customer("UPDATE", 2, "'Bia'", KEPT, old_key=1), "COMMIT", xid=3, start=4)
+    moves = [customer("UPDATE", key + 1, "'Bia'", KEPT, old_key=key) for key in range(1, 2 * other_chains + 2, 2)]
     replica = LogReplica(lake, BRANCH_CUSTOMERS)
-    replica.apply(frame(spark, LOG_SCHEMA, early + cut_off + moved), "first")
-    assert_same_rows(names_and_notes(replica.replica), [(2, "Bia", "first")])
-    replica.apply(frame(spark, LOG_SCHEMA, [(6, "2/1", 2, "COMMIT")]), "second")
-    assert_same_rows(names_and_notes(replica.replica), [(2, "Bia", "second")])
+    replica.apply(frame(spark, LOG_SCHEMA, early + cut_off + log_of(*moves, "COMMIT", xid=3, start=4)), "first")
+    assert_same_rows(names_and_notes(replica.replica).where("cliente_id < 3"), [(2, "Bia", "first")])
+    replica.apply(frame(spark, LOG_SCHEMA, [(999, "2/1", 2, "COMMIT")]), "second")
+    assert_same_rows(names_and_notes(replica.replica).where("cliente_id < 3"), [(2, "Bia", "second")])
+    assert_same_rows(replica.replica.written("second").select("cliente_id"), [(1,), (2,)])
 
 
 @pytest.mark.parametrize(("seed", "commit_delay"), [(10, 0), (11, 60)])
@@ -152,7 +194,7 @@ def test_any_registered_table_can_be_replicated_from_the_log(spark, lake):
     row = "id[bigint]:8 data_movimento[date]:'2025-03-01' valor[numeric]:-1.255 \"Já Conferido\"[boolean]:true"
     replica = LogReplica(lake, BRANCH_MOVEMENTS)
     replica.apply(frame(spark, LOG_SCHEMA, log_of(f"table {BRANCH_MOVEMENTS.name}: INSERT: {row}", "COMMIT")), "only")
-    expected = (8, date(2025, 3, 1), Decimal("-1.26"), None, None, True)
+    expected = ("8", "2025-03-01", "-1.255", None, None, True)
     assert_same_rows(replica.replica.read().drop(LAST_LINE), [expected])
 
 

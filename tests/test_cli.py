@@ -8,7 +8,7 @@ from tallylake.cli import main
 from tallylake.queries.catalog import QUERIES
 from tallylake.sources.changelog import LOG_SCHEMA
 from tests.compare import assert_same_rows
-from tests.support import crash_before_marking, deliver, put
+from tests.support import deliver, local, put
 
 
 @pytest.fixture
@@ -81,20 +81,35 @@ def test_api_pages_become_lap_times(lake, run):
     assert_same_rows(lake.read("silver.corridas_laps"), [("s", "2020", "1", 3, "ana", 1, 62_003)])
 
 
-def test_a_table_is_shown_and_its_needless_folders_are_listed(spark, lake, run, capsys):
-    table = lake.keyed("bronze.things", "id bigint")
-    with crash_before_marking("failed"):
-        table.overwrite(spark.range(9), "failed")
-    for count, label in enumerate(["replaced", "previous", "current"]):
-        table.overwrite(spark.range(count), label)
-    run("list-superseded", table.name)
-    assert [line.split(".")[-2] for line in capsys.readouterr().out.splitlines()] == ["failed", "replaced"]
-    run("show", table.name)
+def test_batch_size_is_accepted_only_where_it_cannot_change_the_table(spark, lake, run):
+    table = ["core", "financeiro.clientes", "--key", "cliente_id", "--max-batch-bytes", "1"]
+    deliver(lake.folder("raw/core/full_load/financeiro.clientes"), "cliente_id string", [("9",)])
+    for seq, operation in enumerate(["INSERT", "DELETE"]):
+        change = [(seq, "1", operation)]
+        deliver(lake.folder("raw/core/cdc/financeiro.clientes"), "seq long, cliente_id string, operacao string", change)
+    with pytest.raises(SystemExit, match="--in-source-order"):
+        run("replicate", *table)
+    run("replicate", *table, "--in-source-order")
+    assert_same_rows(lake.read("bronze.core_financeiro_clientes_ordered").select("cliente_id"), [(9,)])
+
+
+def test_several_tables_are_loaded_or_captured_by_one_command(lake, run, tiny_dir, capsys):
+    run("full-load", "core", "customer=c_custkey", "orders=o_orderkey", "--source", f"{tiny_dir}/{{table}}.parquet")
+    assert_same_rows(lake.read("bronze.core_orders"), lake.spark.read.parquet(f"{tiny_dir}/orders.parquet"))
+
+    lines = [f"table financeiro.clientes: INSERT: cliente_id[bigint]:{key}" for key in (1, 2)] + ["COMMIT 7"]
+    deliver(lake.folder("raw/branch/log"), LOG_SCHEMA, [(no, "0/1", 7, line) for no, line in enumerate(lines)])
+    run("route-and-replicate", "branch", "financeiro.clientes=cliente_id", "financeiro.movimentos_financeiros=id")
+    run("show", "bronze.branch_financeiro_clientes")
     assert capsys.readouterr().out.endswith("2 rows\n")
 
 
 def test_queries_are_listed_and_their_results_written(spark, tiny_dir, tmp_path, capsys):
     main(["list-queries"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
-    main(["query", "layer_row_counts", tiny_dir, "--output", f"{tmp_path}/counts"])
-    assert spark.read.parquet(f"{tmp_path}/counts").count() == 5
+    shared = local(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir()), spark.sql("SHOW DATABASES").count()
+    for name in ("layer_row_counts", "transfer_groups"):
+        main(["query", name, tiny_dir, "--output", f"{tmp_path}/{name}"])
+    assert spark.read.parquet(f"{tmp_path}/layer_row_counts").count() == 5
+    assert (set(shared.iterdir()), spark.sql("SHOW DATABASES").count()) == before

@@ -74,6 +74,19 @@ def test_categories_beat_the_commonest_guess_on_held_out_labels(spark, lake, sam
     assert_same_rows(again, predicted)
 
 
+def test_categories_beat_the_commonest_guess_on_merchants_absent_from_training(spark, lake, full_dir):
+    labels, invoice_rows = (read_input(spark, full_dir, name) for name in ("merchant_labels", "invoice_rows"))
+    predicted = dict(categories.categorize(lake, labels, invoice_rows, TEST_FROM).drop("confidence").collect())
+    training, testing = [], []
+    for row in labels.distinct().dropna().collect():
+        example = row.merchant.split(" - ")[0].strip(" ").lower(), row.category
+        (training if row.labeled_at < TEST_FROM else testing).append(example)
+    seen, ((commonest, _),) = dict(training), Counter(category for _, category in training).most_common(1)
+    unseen = [(merchant, category) for merchant, category in testing if merchant not in seen]
+    gain = sum((predicted.get(merchant) == category) - (commonest == category) for merchant, category in unseen)
+    assert len(unseen) >= 100 and gain >= 0.2 * len(unseen)
+
+
 def test_an_unlabeled_merchant_takes_the_category_of_its_words(spark):
     examples = [("padaria sol", "food"), ("padaria lua", "food"), ("posto sol", "fuel"), ("padaria lua", "fuel")]
     model = categories.train(frame(spark, "merchant string, category string", [*examples, ("bar", "food")]))
@@ -148,17 +161,34 @@ def test_people_are_linked_despite_case_accents_and_cuts_but_not_guessed(either)
     assert_same_rows(resolved, [(name, *link) for name, link in links.items()])
 
 
-def test_recased_and_cut_names_of_real_customers_are_recovered(spark, sample_dir):
+def test_shared_names_list_their_candidates_and_cuts_weigh_what_they_keep(spark):
+    # The people and their bank details are made up for the test.
+    people = ["Rui Melonio", "Maria Antonia Prado", *["João Silva"] * 12]
+    snapshot = [(str(key), name, "x", "NaT", LANDED) for key, name in enumerate(people)]
+    texts = [(1, f"Pix - {name} - ag 1") for name in ("Rui Melo", "Maria Antonia Prad", "JOAO SILVA")]
+    statements = frame(spark, "account_id bigint, descricao string", texts)
+    resolved = resolve_counterparties(statements, frame(spark, SCHEMAS["customer_snapshots"], snapshot))
+    assert_same_rows(
+        resolved.select("status", "cliente_id", "candidates", "candidate_ids", "confidence"),
+        [
+            ("doubtful", None, 1, "0", 8 / 11),
+            ("linked", 1, 1, "1", 18 / 19),
+            ("ambiguous", None, 12, "2,3,4,5,6,7,8,9,10,11", 1 / 12),
+        ],
+    )
+
+
+def test_cut_names_are_linked_to_their_own_customers_and_strangers_to_nobody(spark, sample_dir):
     snapshots = read_input(spark, sample_dir, "customer_snapshots")
     statements = snapshots.where("length(nome) > 15").selectExpr(
         "bigint(cliente_id) AS account_id", "'Pix - ' || upper(left(nome, length(nome) - 2)) || ' - ag 1' AS descricao"
     )
-    precision, recall = (
-        resolve_counterparties(statements, snapshots)
-        .selectExpr("avg(int(cliente_id = account_id))", "avg(int(status != 'unmatched'))")
-        .first()
-    )
-    assert precision > 0.97 and recall > 0.9
+    # Every fourth person is taken out of the customers, and becomes a stranger.
+    resolved = resolve_counterparties(statements, snapshots.where("bigint(cliente_id) % 4 > 0")).collect()
+    customers, strangers = ([row for row in resolved if (row.account_id % 4 > 0) == known] for known in (True, False))
+    assert sum(row.cliente_id == row.account_id for row in customers) > 0.85 * len(customers)
+    assert sum(row.cliente_id not in (None, row.account_id) for row in customers) < 0.01 * len(customers)
+    assert sum(row.status == "linked" for row in strangers) < 0.03 * len(strangers)
 
 
 def test_a_day_is_measured_against_its_own_account(spark, lake):

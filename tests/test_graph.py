@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import pytest
 
@@ -64,6 +65,17 @@ def test_earliest_arrivals_equal_a_search_of_all_routes(spark, scratch, seed):
     assert_same_rows(reached, [(node, arrival[node], hops[node]) for node in arrival])
 
 
+def test_a_long_plain_chain_takes_few_passes_and_a_late_shortcut_keeps_its_hops(spark, scratch):
+    edges = [(node, node + 1, node, node) for node in range(500)] + [(500, 501, 7, 7), (501, 502, 900, 900)]
+    edges += [(0, 400, 450, 450), (400, 600, 460, 460), (700, 701, 1, 1), (701, 702, 1, 1), (702, 700, 1, 1)]
+    table = frame(spark, "node int, target int, departs int, arrives int", edges)
+    with mock.patch.object(scratch, "keep", side_effect=scratch.keep) as keep:
+        reached = earliest_arrivals(table, frame(spark, "node int, arrival int", [(0, 0)]), scratch)
+    along_chain = [(node, node - 1, 1 if node == 400 else node) for node in range(1, 501)]
+    assert_same_rows(reached, [(0, 0, 0), *along_chain, (600, 460, 2)])
+    assert keep.call_count < 20
+
+
 @pytest.mark.parametrize("block_length", [1, 3, BLOCK_LENGTH])
 def test_no_texts_one_edit_apart_are_missed_and_no_others_linked(spark, block_length):
     random = Random(6)

@@ -1,7 +1,8 @@
 """Landing CSV, JSON and Parquet files and API pages. The files, damaged ones too, are made up for the tests."""
 
+import json
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from random import Random
 
 from tallylake.plans import racing
@@ -9,13 +10,13 @@ from tallylake.plans.landing import land, raw_folder
 from tallylake.sources import files
 from tallylake.sources.api_pages import read_pages
 from tallylake.sources.feeds import INVOICES, STATEMENTS, Feed
-from tallylake.sources.inputs import read_input
+from tallylake.sources.inputs import SCHEMAS, read_input
 from tallylake.storage.folders import Folder
 from tallylake.storage.lake import Lake
 from tallylake.streaming.ledger import land_arriving
 from tests.awkward import BYTE_ORDER_MARK
 from tests.compare import assert_same_rows
-from tests.support import crash_before_marking, deliver, put, session_with
+from tests.support import crash_before_marking, deliver, frame, put, session_with
 
 DAY = date(2024, 1, 5)
 
@@ -78,11 +79,33 @@ def test_a_large_file_is_numbered_across_its_blocks(spark, tmp_path):
     lines = ["header", *("é" * (number % 9) for number in range(1, 500))]
     put(str(tmp_path), "large.csv", "\r\n".join(lines))
     put(str(tmp_path), "small.csv", "top\nlast")
-    numbered = files.read_lines(session, str(tmp_path), whole_file_bytes=100).select("first_line", "line_no", "line")
+    numbered = files.read_lines(session, str(tmp_path)).select("first_line", "line_no", "line")
     expected = [("header", number, line) for number, line in enumerate(lines, 1)]
     assert_same_rows(numbered, [*expected, ("top", 1, "top"), ("top", 2, "last")])
 
 
+def test_the_same_lines_land_alike_from_a_small_file_a_large_file_and_a_stream(spark):
+    lake = Lake.fresh(session_with(spark, {"spark.sql.files.maxPartitionBytes": "4m"}))
+    for account, blank_line in ((1, ""), (2, " " * (17 << 20))):
+        for name, header in (("good", "date,title,amount"), ("swapped", "title,date,amount")):
+            text = f"{BYTE_ORDER_MARK}{header}\r\n2024-01-05,a,x\r\n{blank_line}\n2024-01-05,b,2\r"
+            put(raw_folder(lake, INVOICES), f"{account}/{name}.csv", text)
+    expected = [(1, "bad_header", "title,date,amount"), (2, "bad_amount", "2024-01-05,a,x")]
+    expected += [(no, "in_refused_file", line) for no, line in ((2, "2024-01-05,a,x"), (4, "2024-01-05,b,2"))]
+    for landed, suffix in ((land(lake, INVOICES), ""), (land_arriving(lake, INVOICES).read(), "_streamed")):
+        assert_same_rows(landed.select("title", "amount"), [("a", None), ("b", 2.0)] * 2)
+        refused = lake.read(INVOICES.table_in("quarantine") + suffix).where("line_no != 3")
+        assert_same_rows(refused.drop("file_path"), expected * 2)
+
+
+def test_files_in_a_folder_that_names_no_account_are_refused(lake):
+    for folder in ("ana", "rui/2024", "7/2024", "."):
+        put(raw_folder(lake, INVOICES), f"{folder}/a.csv", "date,title,amount\n2024-01-05,a,1")
+    for landed in (land(lake, INVOICES), land_arriving(lake, INVOICES).read()):
+        assert_same_rows(landed.select("account_id"), [(7,), (0,)])
+    assert_same_rows(rejects(lake, INVOICES).drop("raw_line"), [(1, "bad_folder"), (2, "in_refused_file")] * 2)
+
+
 def test_csv_without_a_header_in_a_partitioned_table(lake):
     feed = replace(INVOICES, header=False, partition_by="date")
     put(raw_folder(lake, feed), "loose.csv", f"{BYTE_ORDER_MARK}2024-01-05,a,1\n,b,2\n")
@@ -99,8 +122,10 @@ def test_json_lines_are_checked_one_by_one(lake):
 
 def test_other_formats_are_left_to_spark(lake):
     feed = Feed("shop", "items", "id bigint, name string", format="parquet")
-    deliver(f"{raw_folder(lake, feed)}/9", feed.schema, [(1, "a")])
+    for folder in ("9", "nine"):
+        deliver(f"{raw_folder(lake, feed)}/{folder}", feed.schema, [(1, "a")])
     assert_same_rows(land(lake, feed).select("account_id", "id", "name"), [(9, 1, "a")])
+    assert_same_rows(rejects(lake, feed), [(0, "bad_folder", None)])
 
 
 def test_the_stream_lands_each_file_once_across_a_crash(lake):
@@ -131,3 +156,17 @@ def test_unreadable_api_pages_are_quarantined_with_their_text(spark, lake, awkwa
     unreadable = racing.land_pages(lake, pages).where("NOT readable")
     assert not unreadable.isEmpty()
     assert_same_rows(lake.read(racing.UNREADABLE_PAGES), pages.join(unreadable, "page_path", "left_semi"))
+
+
+def test_records_of_any_endpoint_are_read_back_whole(spark, lake):
+    result = {"round": "1", "Results": [{"points": 25.5, "Driver": {"é": None, "ok": True}}], "a.b": [], "Round": -7}
+    standings = [{"DriverStandings": [{"wins": "3"}]}] * 2 + [{}, None, '{"text": 1}', [1, [2]], 10**20]
+    tables = {"RaceTable": {"season": "2020", "Races": [result]}, "StandingsTable": {"Lists": standings, "lists": []}}
+    body = json.dumps({"MRData": {"offset": "0", "total": "1", "top": [{"no": 1}], **tables}}, indent=2)
+    pages = [(path, "results", datetime(2025, 3, 1), text) for path, text in (("whole", body), ("cut", body[:-1]))]
+    racing.land_pages(lake, frame(spark, SCHEMAS["api_pages"], pages))
+
+    records = racing.whole_records(lake.read(racing.BRONZE_PAGES)).orderBy("parent_name", "record_no").collect()
+    assert [json.loads(row.record) for row in records] == [result, *standings]
+    assert [(row.list_name, row.record_no) for row in records] == [("Races", 1), *(("Lists", n) for n in range(1, 8))]
+    assert [row.members for row in records] == ["Results,Round,a.b,round", *["DriverStandings"] * 2, "", *[None] * 4]

@@ -116,7 +116,7 @@ def test_a_refresh_rewrites_only_accounts_with_new_rows_and_survives_a_crash(spa
     for _ in range(2):
         gold = live_ledger.refresh(lake, exports)
         assert sizes(gold.read()) == [5, 8, 9, 10, 11, 14]
-    _, load = gold.labels()
+    load = gold.last_label()
     assert {row.account_id for row in gold.written(load).collect()} == {1}
 
 

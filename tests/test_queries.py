@@ -40,8 +40,8 @@ def checks(request, spark):
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query"]
     # With a limit of two, even the three batches of a streaming query make its tables fold.
-    live_commits = 2 if request.param == "awkward" else keyed_table.MAX_LIVE_COMMITS
-    with mock.patch.object(keyed_table, "MAX_LIVE_COMMITS", live_commits), ThreadPoolExecutor(6) as pool:
+    max_parts = 2 if request.param == "awkward" else keyed_table.MAX_PARTS
+    with mock.patch.object(keyed_table, "MAX_PARTS", max_parts), ThreadPoolExecutor(6) as pool:
         yield {case["name"]: pool.submit(check, case["name"]) for case in selected if case["checks"] == request.param}
         pool.shutdown(cancel_futures=True)
 

@@ -1,5 +1,6 @@
 """Snapshots, and the replicas and totals that follow change files."""
 
+import json
 from dataclasses import replace
 from datetime import date, datetime
 from random import Random
@@ -15,9 +16,9 @@ from tallylake.queries.snapshots import snapshot_export
 from tallylake.queries.tables import archived_changes, lake_with_snapshots
 from tallylake.sources import jdbc
 from tallylake.sources.inputs import SCHEMAS, read_input
-from tallylake.sources.registry import CUSTOMERS, MOVEMENTS
-from tallylake.sources.snapshots import export_snapshot
-from tallylake.streaming import customers, ordered, rates
+from tallylake.sources.registry import CUSTOMERS, MOVEMENTS, SALES_TABLES
+from tallylake.sources.snapshots import export_snapshot, snapshot_paths
+from tallylake.streaming import capture, customers, ordered, rates
 from tallylake.streaming.replica import ChangeFiles, change_folder, replicate, upsert_changes
 from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.support import crash_before_marking, deliver, frame, put
@@ -83,15 +84,45 @@ def test_later_runs_merge_each_change_file_once_even_after_a_crash(spark, lake):
     assert_same_rows(lake.read("quarantine.core_financeiro_clientes_changes").select("nome"), [("keyless",)])
 
 
-def test_typed_csv_change_files_in_batches_of_limited_size(lake):
+def test_typed_csv_change_files(lake):
     header = "cliente_id,nome,cidade,modificado_em,operacao,seq\n"
     for key in (1, 2):
         put(change_folder(lake, CUSTOMERS), f"{key}.csv", f"{header}{key},Ana,x,2025-03-01 10:00:00,INSERT,{key}")
-    replica = upsert_changes(lake, CUSTOMERS, ChangeFiles("csv", as_text=False, max_batch_bytes=1))
-    assert len(replica.labels()) == 2
+    replica = upsert_changes(lake, CUSTOMERS, ChangeFiles("csv", as_text=False))
     assert_same_rows(replica.read(), [(key, "Ana", "x", datetime(2025, 3, 1, 10)) for key in (1, 2)])
 
 
+@pytest.mark.parametrize("max_batch_bytes", [None, 1])
+def test_numbered_and_json_changes_each_keep_their_order_and_neither_freezes_a_key(spark, lake, max_batch_bytes):
+    def documents(*changes: tuple[int, str, str]) -> None:
+        for second, key, name in changes:
+            body = json.dumps({"cliente_id": key, "nome": name, "operacao": "UPDATE", "seq": "not a position"})
+            path = f"{CUSTOMERS.name}/25-03-01-10-00-0{second}-00000{key}.json"
+            put(capture.document_folder(lake, "core"), path, body)
+        capture.merge_arriving_documents(lake, "core")
+
+    def numbered(*changes: tuple[int, str, str]) -> None:
+        rows = [customer_change(seq, "UPDATE", key, name) for seq, key, name in changes]
+        deliver(change_folder(lake, CUSTOMERS), CUSTOMER_CHANGE, rows)
+
+    export_snapshot(frame(spark, CUSTOMER, []), snapshots.full_load_folder(lake, CUSTOMERS))
+    numbered((5, "1", "first"), (6, "2", "first"))
+    documents((5, "1", "json"), (5, "2", "json"))
+    numbered((7, "1", "later file"), (6, "2", "first"))
+    documents((4, "1", "older json"))
+    replica = ordered.replicate_in_order(lake, CUSTOMERS, max_batch_bytes=max_batch_bytes)
+    assert_same_rows(replica.read().select("cliente_id", "nome", "last_seq"), [(1, "later file", 7), (2, "json", 6)])
+
+
+def test_a_full_load_copies_every_table_exactly_and_keeps_earlier_snapshots(spark, lake, awkward_dir):
+    for _ in range(2):
+        loaded = snapshots.full_load(lake, SALES_TABLES, lambda table: read_input(spark, awkward_dir, table.name))
+    for table in SALES_TABLES:
+        source = read_input(spark, awkward_dir, table.name)
+        assert sorted(map(repr, loaded[table.name].collect())) == sorted(map(repr, source.collect()))
+        assert len(snapshot_paths(spark, snapshots.full_load_folder(lake, table))) == 2
+
+
 def test_commit_order_decides_whatever_order_the_files_come_in(spark, awkward_dir):
     lake, random = lake_with_snapshots(spark, awkward_dir, MOVEMENTS), Random(12)
     feeds = {table: archived_changes(spark, awkward_dir, table).collect() for table in (MOVEMENTS, CUSTOMERS)}
@@ -100,7 +131,7 @@ def test_commit_order_decides_whatever_order_the_files_come_in(spark, awkward_di
     for part in (slice(40, None), slice(None, 60)):
         deliver(change_folder(lake, MOVEMENTS), MOVEMENT_CHANGE, feeds[MOVEMENTS][part])
         deliver(change_folder(lake, CUSTOMERS), CUSTOMER_CHANGE, feeds[CUSTOMERS][part])
-        replica = ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT).read().drop("last_landed_at")
+        replica = ordered.replicate_in_order(lake, MOVEMENTS, schema=TYPED_MOVEMENT).read().drop(*ordered.POSITION[1:])
         totals = customers.update_customer_totals(lake).read().drop("days")
         joined = customers.update_movements_with_customers(lake).read().drop(*ordered.POSITION)
 
@@ -141,7 +172,7 @@ def test_a_customer_change_rewrites_movements_only_if_it_changes_what_they_show(
     def after(change: tuple):
         deliver(change_folder(lake, CUSTOMERS), CUSTOMER_CHANGE, [change])
         joined = customers.update_movements_with_customers(lake)
-        return joined.read().select("has_customer", "nome").first(), joined.written(joined.labels()[-1]).count()
+        return joined.read().select("has_customer", "nome").first(), joined.written(joined.last_label()).count()
 
     deliver(change_folder(lake, MOVEMENTS), MOVEMENT_CHANGE, [movement_change(1, "INSERT", "a")])
     assert after(customer_change(2, "INSERT", "1", "Ana")) == ((True, "Ana"), 1)

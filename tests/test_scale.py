@@ -3,18 +3,21 @@
 import io
 import re
 from contextlib import redirect_stdout
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators import skew
 from tallylake.operators.incremental import narrow, within_span
-from tallylake.operators.sizes import BROADCAST_SETTING, TASK_SIZE_SETTING, fits_broadcast, is_small
+from tallylake.operators.membership import not_in
+from tallylake.operators.sizes import TASK_SIZE_SETTING, is_small
 from tallylake.operators.skew import HotKeys, lookup
 from tallylake.operators.timeline import Timeline, sum_before
 from tallylake.queries.catalog import QUERIES
 from tallylake.storage.lake import Lake
-from tests.support import session_with
+from tests.support import BROADCAST_SETTING, session_with
 
 ROWS = 60_000
 # An even share of eight tasks is an eighth. A task that got the hot key whole would have over a third.
@@ -57,6 +60,28 @@ def test_a_timeline_spreads_a_key_that_has_a_third_of_the_rows(cluster):
     assert largest_share(counted, "earlier") < FAIR_SHARE
 
 
+def test_a_timeline_slices_every_key_when_there_are_too_many_hot_ones_to_list(spark):
+    session = session_with(spark, {TASK_SIZE_SETTING: "2k", "spark.sql.adaptive.enabled": "false"})
+    keys = skew.MAX_HOT_KEYS + 200
+    rows = session.range(12 * keys).selectExpr(f"id % {keys} AS key", "id AS seq")
+    counted = Timeline.of(rows, ["key"], "seq").add(rows, earlier=sum_before(F.lit(1)))
+    placed = counted.withColumn("task", F.spark_partition_id())
+    per_key = placed.groupBy("key").agg(F.count_distinct("task"), F.sum("earlier")).collect()
+    assert all(tasks > 1 and earlier == sum(range(12)) for _, tasks, earlier in per_key)
+
+
+def test_both_joins_of_not_in_share_one_sample(cluster):
+    rows = cluster.range(ROWS).selectExpr("id % 3 AS scope", "id AS value")
+    with mock.patch.object(skew, "key_sample", side_effect=skew.key_sample) as sample:
+        assert "_salt" in plan_of(not_in(rows, rows.where("value < 9"), "value", ["scope"]))
+    assert sample.call_count == 1
+
+
+@pytest.mark.parametrize("name", ["ledger_exclusions", "layer_row_counts"])
+def test_reports_on_the_ledger_read_silver_instead_of_cleaning_again(large, tiny_dir, name):
+    assert "RLIKE" not in plan_of(QUERIES[name](large, tiny_dir))
+
+
 def test_evenly_spread_keys_are_joined_without_salt(cluster):
     rows = cluster.range(ROWS).selectExpr("id div 100 AS key")
     assert not HotKeys.of(rows, ["key"])
@@ -65,8 +90,7 @@ def test_evenly_spread_keys_are_joined_without_salt(cluster):
 
 def test_only_a_side_within_the_threshold_is_broadcast(spark):
     few, many = spark.range(10), spark.range(3_000_000)
-    assert is_small(few) and fits_broadcast(few)
-    assert not is_small(many.limit(1)) and not fits_broadcast(many)
+    assert is_small(few) and not is_small(many.limit(1))
     assert "BroadcastHashJoin" in plan_of(lookup(many, few, ["id"]))
     assert "Broadcast" not in plan_of(lookup(many, many, ["id"]))
 

@@ -1,9 +1,9 @@
 """Lakes, keyed tables and scratch space."""
 
-import shutil
 from dataclasses import replace
 from random import Random
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -13,7 +13,7 @@ from tallylake.storage import keyed_table
 from tallylake.storage.folders import Folder, OwnFolder
 from tallylake.storage.keyed_table import DELETED
 from tallylake.storage.lake import Lake
-from tallylake.storage.scratch import Scratch, shared_folder
+from tallylake.storage.scratch import Scratch, run_scope, shared_folder
 from tests.compare import assert_same_rows
 from tests.support import crash_before_marking, frame, local, put, session_with
 
@@ -27,18 +27,18 @@ def table(lake):
 
 
 def test_upserts_and_deletes_act_like_a_dict_through_folding(spark, lake, table, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 3)
+    monkeypatch.setattr(keyed_table, "MAX_PARTS", 3)
     random, expected = Random(7), {key: -key for key in range(3000)}
     table.overwrite(frame(spark, ROW, list(expected.items())))
+    first_files = set(table.read().inputFiles())
     for batch in range(8):
         changes = [(key, batch, random.random() < 0.4) for key in random.sample(range(-5, 10), 6)]
         table.upsert(frame(spark, CHANGE, changes), f"batch-{batch}")
         for key, value, deleted in changes:
             expected[key] = None if deleted else value
 
-    assert table.superseded_folders()
-    for folder in table.superseded_folders():
-        shutil.rmtree(local(folder))
+    files = set(table.read().inputFiles())
+    assert first_files < files and len({local(file).parent for file in files}) <= 3
     live = [(key, value) for key, value in expected.items() if value is not None]
     assert_same_rows(lake.read(table.name), live)
     assert_same_rows(spark.table(lake.catalog_name(lake.publish(table).name)), live)
@@ -46,14 +46,31 @@ def test_upserts_and_deletes_act_like_a_dict_through_folding(spark, lake, table,
     assert table.written("batch-7").count() == 6
 
 
-def test_a_write_that_stops_before_its_marker_leaves_no_trace(spark, table):
+@pytest.mark.parametrize("history", [3, 5000])
+def test_a_batch_lists_no_folder_and_looks_up_as_little_after_any_history(spark, lake, table, history):
+    rows = frame(spark, ROW, [(1, 1)])
+    table.upsert(rows, "first")
+    states = local(table.path) / "_state"
+    for version in range(2, history + 1):
+        (states / str(version)).hardlink_to(states / "1")
+
+    with mock.patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as has:
+        with mock.patch.object(Folder, "names") as names:
+            reopened = lake.keyed(table.name, ROW, ["key"])
+            assert reopened.exists() and has.call_count <= 2 * history.bit_length() + 1
+            has.reset_mock()
+            reopened.upsert(rows, "second")
+    assert has.call_count == 1 and not names.called and (states / str(history + 1)).exists()
+
+
+def test_a_write_that_stops_before_its_state_file_leaves_no_trace(spark, table):
     table.upsert(frame(spark, ROW, [(1, 1)]), "first")
-    with crash_before_marking("second"):
+    with crash_before_marking("_state"):
         table.upsert(frame(spark, ROW, [(1, 2), (2, 2)]), "second")
     assert_same_rows(table.read(), [(1, 1)])
     table.upsert(frame(spark, ROW, [(1, 3)]), "second")
     assert_same_rows(table.read(), [(1, 3)])
-    assert_same_rows(table.read(before="second"), [(1, 1)])
+    assert_same_rows(table.read(without="second"), [(1, 1)])
 
 
 def test_a_write_that_another_writer_overtook_is_not_committed(spark, table, monkeypatch):
@@ -65,7 +82,7 @@ def test_a_write_that_another_writer_overtook_is_not_committed(spark, table, mon
         table.upsert(fast, "fast")
 
     monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
-    with pytest.raises(RuntimeError, match="another writer"):
+    with pytest.raises(OSError, match="cannot move"):
         table.upsert(slow, "slow")
     assert_same_rows(table.read(), [(2, 2)])
 
@@ -74,7 +91,7 @@ def test_a_label_takes_effect_once(spark, lake):
     appended = lake.keyed("bronze.appended", ROW)
     for label in ("a", "b", "a"):
         appended.append(frame(spark, ROW, [(1, 1)]), label)
-    assert appended.labels() == ["a", "b"]
+    assert appended.last_label() == "b"
     assert appended.read().count() == 2
 
 
@@ -94,8 +111,6 @@ def test_reading_near_a_value_never_revives_a_replaced_row(large):
 
 def test_misuse_of_a_keyed_table_is_refused(spark, lake, table):
     rows = frame(spark, ROW, [(1, 1)])
-    with pytest.raises(ValueError, match="label"):
-        table.append(rows, "../elsewhere")
     with pytest.raises(ValueError, match="no key"):
         lake.keyed("bronze.appended", ROW).upsert(rows, "first")
     table.upsert(rows, "first")
@@ -155,6 +170,21 @@ def test_scratch_lies_in_the_checkpoint_folder_and_is_removed(spark):
     assert not any(file.exists() for file in files)
 
 
+def test_a_run_removes_its_own_scratch_and_lakes_and_nothing_else(spark, tmp_path):
+    session = spark.newSession()
+    with mock.patch("tallylake.storage.scratch.CHECKPOINT_SETTING", "test.checkpoint.dir"):
+        session.conf.set("test.checkpoint.dir", str(tmp_path))
+        earlier = Scratch(session).keep(session.range(3))
+        before = set(tmp_path.iterdir())
+        with run_scope():
+            together(session, lambda: Scratch(session).keep(session.range(2)))
+            lake = Lake.fresh(session)
+            lake.attach("bronze.outside", str(local(earlier.inputFiles()[0]).parent), "id bigint")
+            assert lake.overwrite("gold.things", lake.read("bronze.outside")).count() == 3
+    assert set(tmp_path.iterdir()) == before and earlier.count() == 3
+    assert not session.catalog.listDatabases(f"{lake.prefix}*")
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
