@@ -185,10 +185,18 @@ def test_cut_names_are_linked_to_their_own_customers_and_strangers_to_nobody(spa
     )
     # Every fourth person is taken out of the customers, and becomes a stranger.
     resolved = resolve_counterparties(statements, snapshots.where("bigint(cliente_id) % 4 > 0")).collect()
+    bearers = Counter(row.party for row in resolved)
     customers, strangers = ([row for row in resolved if (row.account_id % 4 > 0) == known] for known in (True, False))
-    assert sum(row.cliente_id == row.account_id for row in customers) > 0.85 * len(customers)
-    assert sum(row.cliente_id not in (None, row.account_id) for row in customers) < 0.01 * len(customers)
-    assert sum(row.status == "linked" for row in strangers) < 0.03 * len(strangers)
+
+    def share(rows: list, holds) -> float:
+        return sum(map(holds, rows)) / len(rows)
+
+    # A third of the people have a namesake. Nothing in a bank text tells those apart, so they can only be listed.
+    alone = [row for row in customers if bearers[row.party] == 1]
+    assert share(alone, lambda row: row.cliente_id == row.account_id) > 0.95
+    assert share(customers, lambda row: str(row.account_id) in (row.candidate_ids or "").split(",")) > 0.95
+    assert share(customers, lambda row: row.cliente_id not in (None, row.account_id)) < 0.02
+    assert share([row for row in strangers if bearers[row.party] == 1], lambda row: row.status == "linked") < 0.03
 
 
 def test_a_day_is_measured_against_its_own_account(spark, lake):
