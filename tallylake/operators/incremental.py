@@ -19,8 +19,19 @@ def narrow(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     A Bloom filter of ``wanted`` is applied while ``stored`` is scanned, so the exact join that follows
     shuffles little more than its matches. Null equals null. A small table is returned whole.
     """
+    return stored if is_small(stored) else _filtered(stored, wanted, "left_semi")
+
+
+def join_few(stored: DataFrame, facts: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A 'left' or 'left_anti' join in which most rows have no facts. Those that surely have none are not shuffled."""
     if is_small(stored):
-        return stored
+        return stored.join(facts, list(key), how)
+    near, far = (_filtered(stored, facts.select(*key), side) for side in ("left_semi", "left_anti"))
+    return near.join(facts, list(key), how).unionByName(far, allowMissingColumns=True)
+
+
+def _filtered(stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+    """The rows that pass a Bloom filter of ``wanted`` ('left_semi'), or those that do not ('left_anti')."""
     digest = f"xxhash64({', '.join(map(quoted, wanted.columns))})"
     # A row's hash picks one word of the filter, and three bits in it.
     word = f"pmod(shiftright({digest}, 18), {FILTER_WORDS})"
@@ -31,7 +42,7 @@ def narrow(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         .agg(F.bit_or(F.expr(bits)).alias("_bits"))
     )
     # Were this an inner join, Spark would move a later semi or anti join, and its shuffle, ahead of it.
-    return stored.join(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), "left_semi")
+    return stored.join(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), how)
 
 
 def within_span(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:

@@ -80,7 +80,7 @@ class Scratch:
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``rows`` and return them as read back."""
         folder = OwnFolder(self._spark, f"{self._folder.path}/{uuid4().hex}")
-        rows.write.parquet(folder.path, partitionBy=partition_by)
+        rows.write.parquet(folder.path, partitionBy=partition_by, compression="zstd")
         kept = self._spark.read.schema(rows.schema).parquet(folder.path)
         self._tables[kept] = folder
         return kept

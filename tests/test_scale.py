@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.operators import skew
-from tallylake.operators.incremental import narrow, within_span
+from tallylake.operators.incremental import join_few, narrow, within_span
 from tallylake.operators.membership import not_in
 from tallylake.operators.sizes import TASK_SIZE_SETTING, is_small
 from tallylake.operators.skew import HotKeys, lookup
 from tallylake.operators.timeline import Timeline, sum_before
 from tallylake.queries.catalog import QUERIES
 from tallylake.storage.lake import Lake
+from tests.compare import assert_same_rows
 from tests.support import BROADCAST_SETTING, session_with
 
 ROWS = 60_000
@@ -102,6 +103,13 @@ def test_a_stored_table_is_narrowed_before_it_is_shuffled(cluster, how):
     assert joins == ["SortMerge", "BroadcastHash"]
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_a_join_with_few_facts_equals_a_plain_join(cluster, how):
+    rows = cluster.range(ROWS).selectExpr("nullif(id % 9000, 5) AS key", "id")
+    facts = cluster.range(0, 9000, 7).selectExpr("int(id) AS key", "-id AS fact")
+    assert_same_rows(join_few(rows, facts, ["key"], how), rows.join(facts, "key", how))
+
+
 @pytest.mark.parametrize(
     "name",
     [
