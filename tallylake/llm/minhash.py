@@ -29,6 +29,7 @@ from tallylake.llm.components import star_components
 from tallylake.llm.passages import text_key
 from tallylake.llm.staging import Staging, private
 from tallylake.llm.symbols import Words
+from tallylake.operators.incremental import narrow
 
 _SIGNED = "doc_id long, text_key long, n_shingles long, set_digest binary, signature binary"
 
@@ -131,11 +132,14 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         components = star_components(_links(signed.dropna(subset="doc_id"), texts, minhash, staging), staging)
         sizes = signed.select("doc_id", "text_key", "n_shingles").distinct()
         found = Staging(spark).keep(sizes.join(components.toDF("doc_id", "component"), "doc_id", "left").toDF(*names))
+    # As a column, the key is computed before the shuffle, and a text that the caller does not select stays behind.
+    own_key = private("own_key")
     return (
-        docs.join(found, F.equal_null("doc_id", doc_id) & (text_key() == F.col(key)), "left")
+        docs.withColumn(own_key, text_key())
+        .join(found, F.equal_null("doc_id", doc_id) & (F.col(own_key) == F.col(key)), "left")
         .withColumns({"n_shingles": F.zeroifnull(size), "component_id": F.coalesce(component, "doc_id")})
         .withColumn("kept", F.equal_null("doc_id", "component_id"))
-        .drop(*names)
+        .drop(own_key, *names)
     )
 
 
@@ -161,7 +165,8 @@ def _links(signed: DataFrame, texts: DataFrame, minhash: MinHash, staging: Stagi
 
     candidates = _groups_to_confirm(clusters, buckets, staging).join(sets.select("id", "text_key"), "id")
     candidates = staging.keep(candidates.groupBy("id", "text_key").agg(F.collect_set("group").alias("groups")))
-    with_texts = texts.toDF("id", "text_key", "value").join(candidates, ["id", "text_key"])
+    wanted = narrow(texts.toDF("id", "text_key", "value"), candidates.select("id"))
+    with_texts = wanted.join(candidates, ["id", "text_key"])
     members = with_texts.dropDuplicates(["id", "text_key"]).select(F.explode("groups").alias("group"), "id", "value")
     return equal.union(tiles.spanning_links(members, minhash.similar_sets, staging))
 
