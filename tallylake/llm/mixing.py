@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallylake.llm.staging import Staging
+from tallylake.llm.staging import Staging, parts_for
 from tallylake.llm.symbols import let, words_of
 
 # Adds ``target``, the number of words to take, to a table with one row per source: source, source_size.
@@ -24,9 +24,9 @@ Recipe = Callable[[DataFrame], DataFrame]
 
 # A source's documents are numbered in lanes, so that no task gets a whole source.
 _MIN_LANE_BITS = 10
-_ROWS_PER_LANE = 100_000
+_ROWS_PER_TASK = 100_000
 _TICKET_CELLS = 4096
-_SHUFFLE_ROUNDS = 32
+_SHUFFLE_STEPS = 32
 
 
 def weighted_targets(sources: DataFrame, total_share: float, max_epochs: float) -> DataFrame:
@@ -117,7 +117,11 @@ def mix_sources(
     totals = rows.groupBy("pool.source").agg(F.sum("size").alias("source_size"))
     sources = staging.keep(_with_draws(recipe(totals), block_tokens))
 
-    drawn = _drawn_blocks(_shard_counts(sources, shard_blocks, seed), block_tokens, seed)
+    n_slots = sources.agg(F.sum("draws")).first()[0] or 0
+    counts = _shard_counts(sources, n_slots, shard_blocks, seed)
+    counts = counts.repartition(parts_for(docs.sparkSession, n_slots, _ROWS_PER_TASK), "shard")
+    # Spark cannot foresee that a few counts become many draws. Unless these are stored, it broadcasts them.
+    drawn = staging.keep(_drawn_blocks(counts, block_tokens, seed))
     block_start = F.col("block") * block_tokens
     first = F.greatest("start", block_start)
     end = F.least(F.col("start") + F.col("size"), block_start + F.col("length"))
@@ -137,11 +141,15 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     This is the swap-or-not shuffle (Hoang, Morris and Rogaway, 2012), which needs no table of the indices.
     """
 
-    def swap_or_not(place: Column, round_no: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, round_no), size) - place, size)
-        return F.when(F.xxhash64(key, round_no, F.greatest(place, partner)) < 0, partner).otherwise(place)
+    def shuffled(given: Column) -> Column:
+        def swap_or_not(place: Column, step: Column) -> Column:
+            step_key = F.xxhash64(given["key"], step)
+            partner = F.pmod(F.pmod(step_key, given["size"]) - place, given["size"])
+            return F.when(F.xxhash64(step_key, F.greatest(place, partner)) < 0, partner).otherwise(place)
+
+        return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    return let(F.struct(size.alias("size"), key.alias("key")), shuffled)
 
 
 def _with_draws(sources: DataFrame, block_tokens: int) -> DataFrame:
@@ -159,9 +167,8 @@ def _with_draws(sources: DataFrame, block_tokens: int) -> DataFrame:
     )
 
 
-def _shard_counts(sources: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
+def _shard_counts(sources: DataFrame, n_slots: int, shard_blocks: int, seed: int) -> DataFrame:
     """For each shard and source, the numbers of its draws: from ``first_draw`` to just before ``end_draw``."""
-    n_slots = sources.agg(F.sum("draws")).first()[0] or 0
     slots = sources.sparkSession.range(n_slots).select(
         _div(F.col("id"), F.lit(shard_blocks)).alias("shard"),
         F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(max(1, n_slots))).alias("ticket"),
@@ -197,8 +204,7 @@ def _drawn_blocks(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
     length = F.least(F.lit(block_tokens), F.col("quota") - epoch * size - index * block_tokens)
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "pool", draw), "pool", draw)
     return (
-        counts.repartition("shard")
-        .withColumn("draw", F.explode(F.sequence("first_draw", F.col("end_draw") - 1)))
+        counts.withColumn("draw", F.explode(F.sequence("first_draw", F.col("end_draw") - 1)))
         .withColumns({"slot": F.row_number().over(shuffled) - 1, "epoch": epoch, "block": block, "length": length})
         .select("shard", "slot", "pool", "epoch", "block", "length")
     )
@@ -206,7 +212,7 @@ def _drawn_blocks(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:
 
 def _packed(rows: DataFrame, n_rows: int, block_tokens: int, seed: int) -> DataFrame:
     """Each row with every ``block`` that it reaches into, and its ``start`` among the words of its source."""
-    lane_bits = max(_MIN_LANE_BITS, (n_rows // _ROWS_PER_LANE).bit_length())
+    lane_bits = max(_MIN_LANE_BITS, (n_rows // _ROWS_PER_TASK).bit_length())
     order = F.xxhash64(F.lit(seed), "row.doc_id", "size")
     laned = rows.where("size > 0").select(
         "row_id", "pool", "size", order.alias("order"), F.shiftright(order, 64 - lane_bits).alias("lane")
