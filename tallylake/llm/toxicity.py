@@ -1,12 +1,16 @@
 """Severity of toxic language by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's score is the sum of the weights of the terms and term beginnings in it. All grades share these
-weights and differ in their ordered thresholds: P(grade above the k-th) = sigmoid(score - threshold k).
-Weights are not negative, so no amount of harmless text can outweigh an insult.
+A text's features are its terms and their beginnings, each as strong as the square root of its share of
+the text, up to a limit. A feature that harmless texts do not have stays strong however long the text
+is. The score is the weighted sum. All grades share the weights and differ in their ordered thresholds:
+P(grade above the k-th) = sigmoid(score - threshold k). Weights are not negative, so no friendly word
+can cancel an insult.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -15,18 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallylake.llm.arrays import (
-    LOW_BYTES,
-    Strings,
-    distinct_per_piece,
-    flat,
-    lists,
-    offsets_of,
-    owners,
-    row_chunks,
-    run_offsets,
-    text_chunks,
-)
+from tallylake.llm.arrays import LOW_BYTES, Strings, offsets_of, owners, row_chunks, run_offsets, text_chunks
 from tallylake.llm.staging import Staging
 from tallylake.llm.symbols import Words
 from tallylake.llm.training import labelled_sample, minimize, sigmoid
@@ -34,7 +27,11 @@ from tallylake.llm.training import labelled_sample, minimize, sigmoid
 # A term is a run of ASCII letters and digits and of characters beyond ASCII.
 _TERM_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 # Beginnings of so many bytes let inflected forms share what is learned about their stem.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+# A feature has its full strength once it occurs so often, plus so often for each term of the text.
+_FULL_COUNT, _FULL_SHARE = 2, 0.02
+# A feature that so many texts have, with at most this share of the lowest grade among them, has a least strength.
+_PLAIN_TEXTS, _PLAIN_HARMLESS_SHARE, _PLAIN_STRENGTH = 10, 0.01, 0.5
 
 # A feature is a candidate if its texts' mean grade is so many standard errors above that of all texts.
 _MIN_EVIDENCE = 3.0
@@ -43,19 +40,31 @@ _MAX_STEPS = 500
 _COUNTING_BYTES = 2 << 20
 
 
+class Features(NamedTuple):
+    """A sparse matrix: the ``strength`` of a ``feature`` in the text of a ``row``."""
+
+    row: np.ndarray
+    feature: np.ndarray
+    strength: np.ndarray
+
+
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashed ``features`` with their ``weights``, and the ``thresholds`` between the ascending ``grades``."""
+    """Hashed ``features`` with their least strengths and ``weights``; ``thresholds`` between ascending ``grades``."""
 
     features: np.ndarray
+    floors: np.ndarray
     weights: np.ndarray
     grades: np.ndarray
     thresholds: np.ndarray
 
     def expected_severity(self, texts: pa.Array) -> pa.Array:
         """The mean grade of each text under the model."""
-        present = _places(pd.Index(self.features), texts)
-        scores = np.bincount(_rows_of(present), self.weights[flat(present)], len(texts))
+        known, sums = pd.Index(self.features), []
+        for chunk in text_chunks(texts):
+            row, place, strength = _features(chunk, known)
+            sums.append(np.bincount(row, self.weights[place] * np.maximum(strength, self.floors[place]), len(chunk)))
+        scores = np.concatenate(sums)
         return pa.array(self.grades[0] + sigmoid(scores[:, None] - self.thresholds) @ np.diff(self.grades))
 
 
@@ -66,7 +75,7 @@ def fit_severity(
     *,
     max_examples: int = 40_000,
     max_features: int = 4096,
-    penalty: float = 0.2,
+    penalty: float = 0.05,
 ) -> SeverityModel:
     """Learn the numeric column ``grade`` of ``labels`` (doc_id, grade), which may have any number of values.
 
@@ -77,15 +86,16 @@ def fit_severity(
     """
     with Staging(docs.sparkSession) as staging:
         sample = staging.keep(labelled_sample(docs, labels, grade, max_examples))
-        features = _telling_features(sample, max_features)
-        index = pd.Index(features)
-        places = F.arrow_udf(lambda texts: _places(index, texts), "array<int>")
-        examples = sample.select("doc_id", "label", places("text").alias("present")).toArrow().sort_by("doc_id")
+        features, floors = _telling_features(sample, max_features)
+        examples = sample.select("doc_id", "label").toArrow().sort_by("doc_id")
+        found = sample.mapInArrow(partial(_known_features, features), "doc_id long, place int, strength float")
+        doc_id, place, strength = map(np.asarray, found.toArrow().sort_by("doc_id").columns)
     grades, ranks = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
-        return SeverityModel(features[:0], np.zeros(0), grades if len(grades) else np.zeros(1), np.zeros(0))
-    weights, thresholds = _fit(examples["present"], ranks, len(features), penalty)
-    return SeverityModel(features, weights, grades, thresholds)
+        return SeverityModel(features, floors, np.zeros(0), grades if len(grades) else np.zeros(1), np.zeros(0))
+    inputs = Features(np.searchsorted(examples["doc_id"], doc_id), place, np.maximum(strength, floors[place]))
+    weights, thresholds = _fit(inputs, ranks, len(features), penalty)
+    return SeverityModel(features, floors, weights, grades, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) -> DataFrame:
@@ -97,66 +107,75 @@ def score_toxicity(docs: DataFrame, model: SeverityModel, limit: float = 0.5) ->
     """
     # Marked as nondeterministic, the function is not copied into a later filter and run twice.
     severity = F.arrow_udf(lambda texts: model.expected_severity(texts), "double").asNondeterministic()
-    scored = docs.withColumn("severity", severity(F.col("text").cast("string")))
+    scored = docs.withColumn("severity", severity(F.make_valid_utf8(F.col("text").cast("string"))))
     return scored.withColumn("toxic", F.col("severity") >= limit)
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit features of each text with their repeats, and their offsets."""
+def _features(texts: pa.Array, known: pd.Index | None = None) -> Features:
+    """The 64-bit features of the texts; or only the ``known`` ones, as their places there."""
     terms = Words(Strings.of(pc.utf8_lower(texts)), _TERM_BYTES)
-    beginnings = terms.texts.octets()[terms.starts] & LOW_BYTES[np.minimum(terms.lengths, 8)]
-    features = np.column_stack([terms.hashes(), *(beginnings & LOW_BYTES[size] for size in _STEM_BYTES)])
-    return features.ravel().view(np.int64), terms.offsets * features.shape[1]
-
-
-def _places(known: pd.Index, texts: pa.Array) -> pa.ListArray:
-    """For each text, the places in ``known`` of its distinct features."""
-    found = []
-    for chunk in text_chunks(texts):
-        features, offsets = _features(chunk)
-        places = known.get_indexer(features).astype(np.int32)
-        hits = np.flatnonzero(places >= 0)
-        places, offsets = distinct_per_piece(places[hits], np.searchsorted(hits, offsets))
-        found.append(lists(offsets, places))
-    return pa.concat_arrays(found)
-
-
-def _rows_of(present: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return owners(pc.list_value_length(present).to_numpy())
-
-
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose texts have most clearly a higher grade than the others."""
-    mean, deviation = sample.agg(F.avg("label"), F.stddev_pop("label")).first()
+    n_terms, beginnings = np.diff(terms.offsets), terms.texts.octets()[terms.starts]
+    stemmed = {size: np.flatnonzero(terms.lengths > size) for size in _STEM_BYTES}
+    stems = [beginnings.take(longer) & LOW_BYTES[size] for size, longer in stemmed.items()]
+    feature = np.concatenate([terms.hashes(), *stems]).view(np.int64)
+    row = owners(n_terms).take(np.concatenate([np.arange(len(beginnings)), *stemmed.values()]))
+    if known is not None:
+        places = known.get_indexer(feature)
+        row, feature = row[places >= 0], places[places >= 0]
+    order = np.lexsort((feature, row))
+    runs = run_offsets(feature[order], row[order])
+    row, feature = row[order[runs[:-1]]], feature[order[runs[:-1]]]
+    return Features(row, feature, np.sqrt(np.minimum(1, np.diff(runs) / (_FULL_COUNT + _FULL_SHARE * n_terms[row]))))
+
+
+def _known_features(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known = pd.Index(features)
+    for chunk in row_chunks(batches, "text"):
+        row, place, strength = _features(chunk["text"], known)
+        columns = [chunk["doc_id"].take(row), place.astype(np.int32), strength.astype(np.float32)]
+        yield pa.record_batch(columns, ["doc_id", "place", "strength"])
+
+
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose texts have most clearly a higher grade than the others, and their least strengths."""
+    mean, deviation, lowest = sample.agg(F.avg("label"), F.stddev_pop("label"), F.min("label")).first()
     if not deviation:
-        return np.zeros(0, np.int64)
-    evidence = (F.sum("grades") - mean * F.sum("texts")) / (deviation * F.sqrt(F.sum("texts")))
+        return np.zeros(0, np.int64), np.zeros(0)
+    texts = F.sum("texts")
+    # Rounding keeps the order in which sums were taken from deciding between equal features.
+    evidence = F.round(F.sum("products") / (deviation * F.sqrt(F.sum("squares"))), 6)
+    is_plain = (texts >= _PLAIN_TEXTS) & (F.sum("harmless") <= _PLAIN_HARMLESS_SHARE * texts)
     telling = (
-        sample.mapInArrow(_count_features, "feature long, texts long, grades double")
+        sample.select("text", (F.col("label") - mean).alias("excess"), (F.col("label") == lowest).alias("harmless"))
+        .mapInArrow(_count_features, "feature long, texts long, harmless double, products double, squares double")
         .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), evidence.alias("evidence"))
+        .agg(texts.alias("texts"), evidence.alias("evidence"), is_plain.alias("is_plain"))
         .where((F.col("texts") >= _MIN_TEXTS) & (F.col("evidence") >= _MIN_EVIDENCE))
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(max_features)
+        .toArrow()
     )
-    return telling.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()["feature"].to_numpy()
+    return telling["feature"].to_numpy(), _PLAIN_STRENGTH * telling["is_plain"].to_numpy()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per chunk and feature: how many texts have it, and the sum of their grades."""
+    """Per chunk and feature: its texts and harmless texts, and the sums of its strength times ``excess`` and itself."""
     for chunk in row_chunks(batches, "text", _COUNTING_BYTES):
-        features, offsets = distinct_per_piece(*_features(chunk["text"]))
-        order = np.argsort(features)
-        runs = run_offsets(features[order])
-        grades = np.add.reduceat(np.repeat(chunk["label"].to_numpy(), np.diff(offsets))[order], runs[:-1])
-        yield pa.record_batch({"feature": features[order[runs[:-1]]], "texts": np.diff(runs), "grades": grades})
+        row, feature, strength = _features(chunk["text"])
+        place, distinct = pd.factorize(feature)
+        harmless, excess = (np.asarray(chunk[name])[row] for name in ("harmless", "excess"))
+        terms = {"texts": None, "harmless": harmless, "products": strength * excess, "squares": strength**2}
+        if len(distinct):
+            yield pa.record_batch({"feature": distinct, **{name: np.bincount(place, terms[name]) for name in terms}})
 
 
-def _fit(present: pa.ChunkedArray, ranks: np.ndarray, n_features: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def _fit(inputs: Features, ranks: np.ndarray, n_features: int, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds of greatest penalised likelihood.
 
     The optimiser moves the square roots of the weights, the first threshold, and the logarithms of the
     gaps between thresholds, so that weights stay positive and thresholds ordered.
     """
-    row, place = _rows_of(present), flat(present)
+    row, place, strength = inputs
     n_grades = ranks.max() + 1
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,14 +184,14 @@ def _fit(present: pa.ChunkedArray, ranks: np.ndarray, n_features: int, penalty:
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = unpack(point)
-        scores = np.bincount(row, weights[place], len(ranks))
+        scores = np.bincount(row, weights[place] * strength, len(ranks))
         bounds = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
         lower, upper = bounds[ranks] - scores, bounds[ranks + 1] - scores
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(-gap))
         width = -np.expm1(-np.concatenate([[np.inf], steps[1:], [np.inf]]))[ranks]
         loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(width)) + penalty * weights.sum()
         by_lower, by_upper = sigmoid(lower) + (1 / width - 1), -sigmoid(-upper) - (1 / width - 1)
-        by_weight = penalty - np.bincount(place, (by_lower + by_upper)[row], n_features)
+        by_weight = penalty - np.bincount(place, (by_lower + by_upper)[row] * strength, n_features)
         by_threshold = np.bincount(ranks, by_upper, n_grades)[:-1] + np.bincount(ranks, by_lower, n_grades)[1:]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.concatenate([[1], steps[1:]])
         return loss, np.concatenate([2 * point[:n_features] * by_weight, by_step])

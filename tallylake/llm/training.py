@@ -20,7 +20,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     chosen = known.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     examples = texts.join(F.broadcast(chosen.limit(max_examples)), "doc_id")
     return examples.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label"))
 

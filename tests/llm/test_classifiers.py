@@ -54,7 +54,8 @@ def test_expected_severity_recovers_four_grades_from_one_set_of_weights(spark, s
 def test_an_insult_is_found_inflected_and_at_the_end_of_a_very_long_text(spark, severity_model):
     long = prose(Random(4), 100_000)
     docs = texts(spark, [(1, long), (2, f"{long} wqjkvy"), (3, "some wqjkvyish words")])
-    assert dict(score_toxicity(docs, severity_model).select("doc_id", "toxic").collect()) == {1: False, 2: True, 3: True}
+    rejected = dict(score_toxicity(docs, severity_model).select("doc_id", "toxic").collect())
+    assert rejected == {1: False, 2: True, 3: True}
 
 
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, full_dir):
