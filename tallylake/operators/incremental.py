@@ -1,6 +1,7 @@
 """Comparing a batch with a far larger stored table, without shuffling that table."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,13 +37,14 @@ def _filtered(stored: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
     # A row's hash picks one word of the filter, and three bits in it.
     word = f"pmod(shiftright({digest}, 18), {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {start}) & 63))" for start in (0, 6, 12))
+    place, held = (f"_{name}_{uuid4().hex}" for name in ("word", "bits"))
     words = (
         wanted.withColumns({name: F.col(quoted(name)).cast(stored.schema[name].dataType) for name in wanted.columns})
-        .groupBy(F.expr(word).alias("_word"))
-        .agg(F.bit_or(F.expr(bits)).alias("_bits"))
+        .groupBy(F.expr(word).alias(place))
+        .agg(F.bit_or(F.expr(bits)).alias(held))
     )
     # Were this an inner join, Spark would move a later semi or anti join, and its shuffle, ahead of it.
-    return stored.join(F.broadcast(words), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0"), how)
+    return stored.join(F.broadcast(words), F.expr(f"{place} = {word} AND (~{held} & ({bits})) = 0"), how)
 
 
 def within_span(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:

@@ -42,10 +42,10 @@ class LogReplay:
         kind = self.key.dataType.simpleString()
         return f"key {kind}, old_key {kind}, deletes boolean, row array<struct<value: string, unchanged: boolean>>"
 
-    def changes(self, lines: DataFrame, operation: Column, field: Callable[[str], Column], old_key: Column) -> DataFrame:
-        """The inserts, updates and deletes among ``lines``, with the columns of ``change_schema``.
+    def changes(self, rows: DataFrame, operation: Column, field: Callable[[str], Column], old_key: Column) -> DataFrame:
+        """The inserts, updates and deletes among ``rows``, with the columns of ``change_schema``.
 
-        ``field`` gives a line's (value, unchanged) for a column name, and ``old_key`` is text. In the
+        ``field`` gives a row's (value, unchanged) for a column name, and ``old_key`` is text. In the
         result, ``key`` is null if it cannot be read, and ``old_key`` is null unless it differs from
         ``key``. ``row`` has an element for each of the table's other columns.
         """
@@ -56,7 +56,7 @@ class LogReplay:
             "row": F.array([field(column.name) for column in self.values]),
         }
         return (
-            lines.where(operation.isin(*OPERATIONS))
+            rows.where(operation.isin(*OPERATIONS))
             .withColumns(texts)
             .withColumns({name: read_as(name, self.key.dataType) for name in ("key", "old_key")})
             .withColumn("old_key", F.expr("if(old_key != key, old_key, null)"))

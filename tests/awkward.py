@@ -227,7 +227,8 @@ def _log_line(random: Random) -> str:
     fields = [f"{key}[bigint]:{pick(keys)}", f"modificado_em[timestamp without time zone]:'{pick(TIMES)}'"]
     if key == "id":
         checked = pick(["true", "false", "t", "' true'", "unchanged-toast-datum"])
-        fields += [f"cliente_id[integer]:{pick(keys)}", f'"{pick(["Já C", "Já C", "já c"])}onferido"[boolean]:{checked}']
+        spelling = pick(["Já Conferido", "Já Conferido", "já conferido"])
+        fields += [f"cliente_id[integer]:{pick(keys)}", f'"{spelling}"[boolean]:{checked}']
     fields += [f"{name}[{pick(['text'] * 6 + ['text[]'])}]:{pick(texts)}" for name in others if random.random() < 0.8]
     row = " ".join(fields)
     rekeyed = f"UPDATE: old-key: {key}[bigint]:{pick(keys)} new-tuple: {row}"

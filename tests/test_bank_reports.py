@@ -69,7 +69,8 @@ def test_ledger_as_of(query):
 
 def test_file_lineage(query):
     statements = [bank("05/01", NAN, None, None, file=name) for name in ("b", "b", "B")]
-    statements += [bank("05/01", NAN, None, None, file="A", landed=LATE), bank("5/1/2024", 1.0, "x", file="A", landed=LATE)]
+    statements += [bank("05/01", NAN, None, None, file="A", landed=LATE)]
+    statements += [bank("5/1/2024", 1.0, "x", file="A", landed=LATE)]
     statements += [bank("09/02", 1.0, "x", file="b", landed=LATE), bank(None, NAN, None, None, account=2, file="b")]
     fifth = date(2024, 1, 5)
     expected = [(1, "B", EARLY, 1, 1, fifth, fifth), (1, "b", EARLY, 3, 1, fifth, date(2024, 2, 9))]
@@ -101,7 +102,8 @@ def test_internal_transfers(query):
         None: [(1, "01/01", -1.0), (2, "01/01", 1.0)],
     }
     statements = [bank(day, amount, key, account=owner) for key in legs for owner, day, amount in legs[key]]
-    assert_same_rows(query("internal_transfers", statement_rows=statements), [("good", 1, 2, date(2024, 1, 2), JAN, 100)])
+    found = query("internal_transfers", statement_rows=statements)
+    assert_same_rows(found, [("good", 1, 2, date(2024, 1, 2), JAN, 100)])
 
 
 def test_a_transfer_is_internal_once_even_if_amended_or_beside_a_payment_without_id(query):
@@ -161,12 +163,13 @@ def test_api_pit_stops(query):
     first = stops_page("z", 1, "1", ("ana", "5", "22.000"), ("ana", "9", "1:02.003"), ("rui", "x", "20.000"))
     corrected = stops_page("a", 2, "1", ("ana", "05", "23.500"), ("rui", "5", "slow"))
     expected = [(5, "ana", 23_500), (9, "ana", 62_003), (5, "rui", None)]
-    assert_same_rows(query("api_pit_stops", api_pages=[first, corrected]), [("s", "2020", "1", *row) for row in expected])
+    found = query("api_pit_stops", api_pages=[first, corrected])
+    assert_same_rows(found, [("s", "2020", "1", *row) for row in expected])
 
 
 def test_api_pages_to_race_summary(query):
     timings = [("1", "1", "1:01.000"), ("2", "1", "1:00.500"), ("10", "", "")]
-    laps = [{"number": lap, "Timings": [{"driverId": "ana", "position": at, "time": time}]} for lap, at, time in timings]
+    laps = [{"number": n, "Timings": [{"driverId": "ana", "position": at, "time": time}]} for n, at, time in timings]
     pages = [page(f"l{n}", "laps", races=[{"Laps": laps}], season="2020", round=n) for n in "123"]
     pages += [stops_page("p", 1, "1", ("ana", "5"), ("ana", "9")), stops_page("q", 2, "1", ("ana", "05"))]
     pages += [stops_page("r", 1, "2")]

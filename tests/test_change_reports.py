@@ -38,9 +38,11 @@ def log(*lines: tuple[int, str]) -> list[tuple]:
 def test_silver_movements(query):
     movements = [extracted(" 1", "1.005", 2), extracted("2", "NaN", 2, "None", "8"), extracted("3", "2", 2, owner="x")]
     customers = [resident("07", "None", 2), resident("8", "Natal", 1)]
-    found = query("silver_movements", movement_snapshots=[*movements, extracted("9", "1", 1)], customer_snapshots=customers)
+    movements += [extracted("9", "1", 1)]
+    found = query("silver_movements", movement_snapshots=movements, customer_snapshots=customers)
     expected = [(" 1", JAN, 101, 7, "found", "Ana", None), ("2", None, None, 8, "unknown", None, None)]
-    assert_same_rows(found.withColumn("valor", found.valor * 100), [*expected, ("3", JAN, 200, None, "none", None, None)])
+    expected += [("3", JAN, 200, None, "none", None, None)]
+    assert_same_rows(found.withColumn("valor", found.valor * 100), expected)
 
 
 def test_city_monthly_totals(query):
@@ -81,7 +83,8 @@ def test_change_compaction(query):
 
 def test_change_quality_report(query):
     customers = [customer(1, "insert", None, written="x")] * 2 + [customer(2, "DELETE", "1.5", written=None)]
-    found = query("change_quality_report", customer_changes=customers, movement_changes=[movement(3, "DELETE", "x", None, 2)])
+    movements = [movement(3, "DELETE", "x", None, 2)]
+    found = query("change_quality_report", customer_changes=customers, movement_changes=movements)
     of_customers = {"cliente_id": (3, 2, 1), "modificado_em": (2, 0, 2), "operacao": (3, 0, 2)}
     of_movements = dict.fromkeys(["data_movimento", "valor", "cliente_id", "modificado_em"], (0, 0, 0))
     of_movements |= {"id": (1, 0, 1), "operacao": (1, 0, 0)}
@@ -91,7 +94,8 @@ def test_change_quality_report(query):
 
 
 def test_late_and_resent_changes(query):
-    arrivals = [(5, "a", 1), (4, "a", 1), (3, "a", 2), (3, "a", 2), (4, "a", 2), (5, "a", 3), (9, None, 1), (8, None, 2)]
+    arrivals = [(5, "a", 1), (4, "a", 1), (3, "a", 2), (3, "a", 2), (4, "a", 2), (5, "a", 3)]
+    arrivals += [(9, None, 1), (8, None, 2)]
     changes = [movement(seq, "x", key, landed=day) for seq, key, day in arrivals]
     expected = [(3, 2, "overtaken", 5), (4, 2, "resent", 5), (5, 3, "resent", None)]
     found = query("late_and_resent_changes", movement_changes=changes)
@@ -101,10 +105,12 @@ def test_late_and_resent_changes(query):
 def test_change_sequence_faults(query):
     steps = [(LEAST, "UPDATE", "known"), (2, "INSERT", "known"), (3, "DELETE", "new"), (4, "DELETE", "new")]
     steps += [(5, "INSERT", "new"), (6, "INSERT", "fresh"), (7, "delete", "fresh"), (GREATEST, "INSERT", "fresh")]
-    tables = {"movement_changes": [movement(*step) for step in steps], "movement_snapshots": [extracted("known", "1", 1)]}
+    changes = [movement(*step) for step in steps]
+    found = query("change_sequence_faults", movement_changes=changes, movement_snapshots=[extracted("known", "1", 1)])
     expected = [(2, "known", "INSERT", LEAST, "insert_of_live_row"), (3, "new", "DELETE", None, "unknown_row")]
-    expected += [(4, "new", "DELETE", 3, "change_of_deleted_row"), (GREATEST, "fresh", "INSERT", 6, "insert_of_live_row")]
-    assert_same_rows(query("change_sequence_faults", **tables), expected)
+    expected += [(4, "new", "DELETE", 3, "change_of_deleted_row")]
+    expected += [(GREATEST, "fresh", "INSERT", 6, "insert_of_live_row")]
+    assert_same_rows(found, expected)
 
 
 def test_replication_lag(query):
@@ -120,7 +126,8 @@ def test_replication_lag(query):
 
 def test_movements_as_of(query):
     snapshots = [extracted("older", "1", 2), extracted("later", "1", 9), *(extracted(key, "1", 8) for key in "abc")]
-    changes = [movement(2, "UPDATE", "a", "2", 1), movement(2, "UPDATE", "a", "3", 8), movement(1, "DELETE", "a", landed=8)]
+    changes = [movement(2, "UPDATE", "a", "2", 1), movement(2, "UPDATE", "a", "3", 8)]
+    changes += [movement(1, "DELETE", "a", landed=8)]
     changes += [movement(3, "DELETE", "b"), movement(4, "DELETE", "c", landed=9), movement(5, "UPDATE", "d", "x")]
     found = query("movements_as_of", movement_snapshots=snapshots, movement_changes=changes)
     expected = [("a", 3, "change"), ("c", 1, "snapshot"), ("d", None, "change")]
@@ -141,17 +148,20 @@ def test_replica_reconciliation(query):
 def test_month_restatements(query):
     snapshot = [extracted(key, "1", 2) for key in ("moved", "revalued", "deleted", "spoiled", "same")]
     changes = [movement(1, "UPDATE", "moved", day="2025-02-09"), movement(2, "UPDATE", "revalued", "3")]
-    changes += [movement(3, "DELETE", "deleted"), movement(4, "UPDATE", "spoiled", "x"), movement(5, "INSERT", "new", "2")]
-    changes += [movement(6, "UPDATE", "same", "1.00", day="2025-01-31")]
-    found = query("month_restatements", movement_snapshots=[*snapshot, extracted("old", "1", 1)], movement_changes=changes)
+    changes += [movement(3, "DELETE", "deleted"), movement(4, "UPDATE", "spoiled", "x")]
+    changes += [movement(5, "INSERT", "new", "2"), movement(6, "UPDATE", "same", "1.00", day="2025-01-31")]
+    snapshot += [extracted("old", "1", 1)]
+    found = query("month_restatements", movement_snapshots=snapshot, movement_changes=changes)
     assert_same_rows(found, [(JAN, 500, 600, 1, 3, 1), (FEB, 0, 100, 1, 0, 0)])
 
 
 def test_movement_city_at_time(query):
     customers = [customer(2, "UPDATE", "7", "Recife", landed=9), customer(3, "update", "7"), customer(5, "DELETE", "7")]
     owners = {1: "7", 4: " 7", 6: "7", 7: "8", 8: "x"}
-    movements = [*(movement(seq, "INSERT", "a", owner=owner) for seq, owner in owners.items()), movement(9, "UPDATE", "a")]
-    tables = {"customer_changes": customers, "customer_snapshots": [resident("7", "Natal", 1), resident("8", "Belém", 2)]}
+    movements = [movement(seq, "INSERT", "a", owner=owner) for seq, owner in owners.items()]
+    movements += [movement(9, "UPDATE", "a")]
+    residents = [resident("7", "Natal", 1), resident("8", "Belém", 2)]
+    tables = {"customer_changes": customers, "customer_snapshots": residents}
     expected = [(1, 7, None, "snapshot", "Natal"), (4, 7, 2, "live", "Recife"), (6, 7, 5, "deleted", None)]
     expected += [(7, 8, None, "unseen", None), (8, None, None, "unseen", None)]
     assert_same_rows(query("movement_city_at_time", movement_changes=movements, **tables).drop("id"), expected)
