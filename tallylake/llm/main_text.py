@@ -54,6 +54,7 @@ _SIBLING_SHARE = 0.2
 _MIN_SIBLING_SCORE = 10
 _MAX_SIBLING_LINKS = 0.25
 _LONG_SIBLING_CHARS = 80
+_MENU_LINKS = 0.75
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -72,7 +73,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = _Page()
-    page.feed(_OVERLONG_REFERENCE.sub("�", html.removeprefix("﻿")))
+    page.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     page.close()
     for element in page.elements[1:]:
         element.dropped |= element.parent.dropped or (element.suspect and not element.wraps_article)
@@ -82,7 +83,7 @@ def main_text(html: str) -> str:
     _score(page.elements, blocks)
     kept = _best_with_siblings(page.elements)
     for element in page.elements:
-        if element.parent in kept:
+        if element.parent in kept and not _is_menu(element):
             kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
@@ -212,6 +213,11 @@ def _is_headline(element: _Element) -> bool:
     return element.tag == "h1" and element.article is not None and not element.article.dropped
 
 
+def _is_menu(element: _Element) -> bool:
+    """Whether the element is a container of little but links that no ``<article>`` claims."""
+    return element.tag in _CONTAINERS and not element.article and element.link_density > _MENU_LINKS
+
+
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         element, size = block.element, len(block.text)

@@ -9,10 +9,11 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_clashing_columns_survive, with_clashing_columns
 from tests.support import frame
 
-FIRST = "The river rose in the night, slowly at first, and by morning the lower fields, the lane and the mill were under water."
+FIRST = "The river rose in the night, slowly at first, and by morning the fields, the lane and the mill were flooded."
 SECOND = "Nobody was hurt, although two families, their dogs and a goat had to be fetched by boat."
 OTHER = "Unrelated words, with commas, many commas, and of some length, so that they earn as many points as prose."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+SCRAPS = "<p> </p> <div> </div> <a> <li> <td> <svg> <h1> <nav> <![ <! </ &# x , <article>".split()
 LINKS = "".join(f'<li><a href="/{n}">{OTHER}</a></li>' for n in range(9))
 
 
@@ -37,6 +38,12 @@ def test_without_any_names_points_and_link_density_decide():
     assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
+def test_an_unnamed_menu_beside_loose_paragraphs_goes_but_links_in_an_article_stay():
+    menu = "<div><a href=/>Home</a> | <a href=/news>All the news</a></div>"
+    assert main_text(f"<body>{menu}{STORY}</body>") == f"{FIRST}\n{SECOND}"
+    assert main_text(f"<article>{STORY}{menu}</article>") == f"{FIRST}\n{SECOND}\nHome | All the news"
+
+
 def test_commas_decide_between_texts_of_one_length():
     plain = FIRST.replace(",", ";")
     page = f"<div>x<div><p>{plain}</p></div></div><div>y<div><p>{FIRST}</p></div></div>"
@@ -58,12 +65,12 @@ def test_all_parts_of_an_article_are_kept_in_order():
 
 
 def test_references_inline_markup_and_white_space():
-    page = "<article><p>  Fish &amp;amp; <b>ch</b><i>ips</i>\n\t&lt;b&gt; &#233;&#x1F600; <a href=x>here</a> <p><b>open<br>end"
-    assert main_text(page) == "Fish &amp; chips <b> é😀 here\nopen\nend"
+    first = "  Fish &amp;amp; <b>ch</b><i>ips</i>\n\t&lt;b&gt; &#233;&#x1F600; <a href=x>here</a> "
+    assert main_text(f"<article><p>{first}<p><b>open<br>end") == "Fish &amp; chips <b> é😀 here\nopen\nend"
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <td> <svg> <h1> <nav> <![ <! </ &# x , <article>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert all(block == block.strip() for block in main_text("".join(parts)).split("\n"))
 
