@@ -1,5 +1,6 @@
 """Small tables of documents. All texts are made up for the tests."""
 
+from functools import cache
 from random import Random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,18 @@ CLASHING = (
 ).split()
 
 
+@cache
+def word(number: int) -> str:
+    return "".join(Random(number).choices("abcdeéfghilmnorstu", k=2 + number % 7))
+
+
 def prose(random: Random, n_words: int, vocabulary: int = 5000) -> str:
     """Lower-case words of two to eight letters, in lines that end with a full stop."""
 
-    def word() -> str:
-        number = random.randrange(vocabulary)
-        return "".join(Random(number).choices("abcdeéfghilmnorstu", k=2 + number % 7))
+    def next_word() -> str:
+        return word(random.randrange(vocabulary)) + random.choices([" ", ", ", ".\n"], [30, 2, 1])[0]
 
-    return "".join(word() + random.choices([" ", ", ", ".\n"], [30, 2, 1])[0] for _ in range(n_words)).strip(" ,.\n") + "."
+    return "".join(next_word() for _ in range(n_words)).strip(" ,.\n") + "."
 
 
 def edited(random: Random, text: str, n_edits: int) -> str:
@@ -35,7 +40,7 @@ def edited(random: Random, text: str, n_edits: int) -> str:
 
 
 def odd_rows(random: Random) -> list[tuple[int | None, str | None]]:
-    """(doc_id, text) with nulls, empty and periodic texts, repeated rows and ids, extreme ids and unusual characters."""
+    """(doc_id, text) with nulls, empty and periodic texts, repeated rows and ids, extreme ids and odd characters."""
     shared, other = prose(random, 90), prose(random, 70)
     return [
         (2**63 - 1, shared),

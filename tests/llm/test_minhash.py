@@ -67,7 +67,8 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_signatures_agree_about_as_often_as_the_sets_overlap():
     shifted = [" ".join(map(str, range(start, start + 900))) for start in (0, 100, 300, 900)]
-    (signed,) = MinHash(shingle_words=1).sign([pa.record_batch({"doc_id": [0] * 4, "text_key": [0] * 4, "text": shifted})])
+    batch = pa.record_batch({"doc_id": [0] * 4, "text_key": [0] * 4, "text": shifted})
+    (signed,) = MinHash(shingle_words=1).sign([batch])
     first, *others = (np.frombuffer(signature, np.uint8) for signature in signed["signature"].to_pylist())
     assert [np.mean(first == other) for other in others] == pytest.approx([0.8, 0.5, 0.0], abs=0.08)
 

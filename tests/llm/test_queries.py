@@ -1,4 +1,4 @@
-"""The queries on the sample tables, against brute force, the sentencepiece library and held-out labels."""
+"""The queries on the sample tables, against SQL, brute force, the sentencepiece library and held-out labels."""
 
 import hashlib
 import html
@@ -11,8 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from tallylake.llm import queries
-from tests.compare import assert_same_rows
+from tallylake.llm import queries, queries_sql
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.llm import brute
 
 
@@ -29,6 +29,13 @@ def docs(sample_dir) -> list[tuple[int, str]]:
     return table(sample_dir, "documents", "doc_id", "text")
 
 
+@pytest.mark.parametrize(
+    "name", ["repeated_word_runs", "repeated_byte_runs", "near_duplicate_groups", "nearest_embeddings"]
+)
+def test_exact_results_equal_their_sql(spark, tiny_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, tiny_dir), connect(tiny_dir), getattr(queries_sql, name.upper()))
+
+
 def test_repeated_word_runs(spark, sample_dir, docs):
     split = [(doc_id, tuple(brute.words(text))) for doc_id, text in docs]
     expected = [
