@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from tallylake.llm import tiles
 from tallylake.llm.arrays import GOLDEN, Strings, distinct_per_piece, mix, offsets_of, ranges, row_chunks
 from tallylake.llm.components import star_components
-from tallylake.llm.passages import text_key
-from tallylake.llm.staging import Staging, private
+from tallylake.llm.staging import Staging, keyed_texts, private, text_key
 from tallylake.llm.symbols import Words
 from tallylake.operators.incremental import narrow
 
@@ -124,8 +123,7 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     has a null component and is kept. Texts of any length are read whole, and an empty table gives an
     empty result.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
+    spark, texts = docs.sparkSession, keyed_texts(docs)
     doc_id, key, size, component = names = [private(name) for name in ("doc_id", "text_key", "size", "component")]
     with Staging(spark) as staging:
         signed = staging.keep(texts.mapInArrow(minhash.sign, _SIGNED))

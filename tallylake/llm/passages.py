@@ -6,7 +6,8 @@ are dealt to shards by anchor, every window is in exactly one shard, together wi
 and each shard can be indexed by itself. Passages whose anchor no second document has cannot hold a
 repeat; they are told apart by their hashes first, and their text is never sent to a shard.
 
-Hashes only decide where text goes. Whether two windows are equal is decided on their symbols.
+Of texts with the same SHA-256 digest, the first stands for all. Apart from that, hashes only decide
+where text goes, and whether two windows are equal is decided on their symbols.
 """
 
 from collections.abc import Iterator
@@ -17,12 +18,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import Strings, flat, lists, mix, offsets_of, owners, ranges, row_chunks, run_offsets
-from tallylake.llm.staging import Staging, parts_for
+from tallylake.llm.staging import Staging, keyed_texts, parts_for
 from tallylake.llm.symbols import Bytes, Words
+from tallylake.operators.incremental import join_few, narrow
+from tallylake.operators.skew import lookup
 
 # An anchor with more passages is split into single windows, which go to shards by their own hashes.
 HOT_PASSAGES = 2000
@@ -84,8 +87,8 @@ class Shards:
     """The passages that may hold a repeat, with their total ``n_bytes`` and ``n_symbols``.
 
     ``passages`` has shard, anchor, doc_id, text_key, passage and ``starts``, the places in the text
-    where the passage stands. ``repeats`` (doc_id, text_key, start, end) are the copies of very
-    frequent passages that were combined with an earlier copy before the shuffle.
+    where the passage stands. ``repeats`` (doc_id, text_key, start, end) are the copies of whole
+    texts and of very frequent passages that were combined with an earlier copy before the shuffle.
     """
 
     passages: DataFrame
@@ -94,16 +97,13 @@ class Shards:
     n_symbols: int
 
 
-def text_key() -> Column:
-    """Tells apart different texts that have the same doc_id."""
-    return F.xxhash64("text")
-
-
 def shard_passages(docs: DataFrame, windows: Windows, shard_bytes: int, staging: Staging) -> Shards:
     """Deal the passages of ``docs`` (doc_id, text) that share an anchor to shards of about ``shard_bytes``."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    numbers = staging.keep(_shared_numbers(texts, windows))
-    wanted = texts.join(numbers, "doc_id").withColumn("text_key", text_key())
+    texts = keyed_texts(docs).dropna()
+    copies, text_bytes = _later_copies(texts, windows, staging)
+    originals = join_few(texts, copies, ["doc_id", "text_key"], "left_anti")
+    numbers = staging.keep(_shared_numbers(originals, text_bytes, windows))
+    wanted = narrow(texts, numbers.select("doc_id")).join(numbers, "doc_id")
     stored = staging.keep(wanted.mapInArrow(partial(_cut_numbered, windows), _PASSAGE))
 
     crowded = stored.groupBy("anchor").count().where(F.col("count") > HOT_PASSAGES).select("anchor")
@@ -119,13 +119,23 @@ def shard_passages(docs: DataFrame, windows: Windows, shard_bytes: int, staging:
 
     n_bytes, n_symbols = (n or 0 for n in passages.agg(F.sum(F.octet_length("passage")), F.sum("size")).first())
     shard = F.pmod("anchor", F.lit(parts_for(docs.sparkSession, n_bytes, shard_bytes)))
-    repeats = combined.selectExpr("doc_id", "text_key", "start", "start + size AS end")
+    repeats = combined.selectExpr("doc_id", "text_key", "start", "start + size AS end").union(copies)
     return Shards(passages.withColumn("shard", shard).drop("size"), repeats, n_bytes, n_symbols)
 
 
-def _shared_numbers(texts: DataFrame, windows: Windows) -> DataFrame:
+def _later_copies(texts: DataFrame, windows: Windows, staging: Staging) -> tuple[DataFrame, int]:
+    """(doc_id, text_key, start, end) of the whole texts that a smaller doc_id has too; and the bytes of all texts."""
+    sizes = {"end": windows.symbols.count("text").cast("long"), "n_bytes": F.octet_length("text")}
+    digests = staging.keep(texts.withColumns({**sizes, "digest": F.unhex(F.sha2("text", 256))}).drop("text"))
+    repeated = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    with_window = digests.where(F.col("end") >= windows.length)
+    copies = lookup(with_window, repeated, ["digest"], "left_semi", where="doc_id > first")
+    copies = staging.keep(copies.selectExpr("doc_id", "text_key", "0L AS start", "end"))
+    return copies, digests.agg(F.sum("n_bytes")).first()[0] or 0
+
+
+def _shared_numbers(texts: DataFrame, n_bytes: int, windows: Windows) -> DataFrame:
     """(doc_id, numbers): which of a document's passages have an anchor that another document has too."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected_anchors = 2 * n_bytes / windows.symbol_bytes / (windows.reach + 1)
     buckets = parts_for(texts.sparkSession, expected_anchors, _ANCHORS_PER_BUCKET)
     return (

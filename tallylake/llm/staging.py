@@ -7,7 +7,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallylake.storage.scratch import Scratch
 
@@ -35,6 +36,16 @@ def private(name: str) -> str:
     return f"_{name}_{uuid4().hex[:12]}"
 
 
+def text_key() -> Column:
+    """Tells apart different texts that have the same doc_id."""
+    return F.xxhash64("text")
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Only doc_id, text_key and text, in the types that tasks expect."""
+    return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
+
+
 def parts_for(spark: SparkSession, total: float, per_part: int) -> int:
     """Into how many parts to cut ``total``: none above ``per_part``, and one for each core unless they get tiny."""
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(8 * total / per_part))

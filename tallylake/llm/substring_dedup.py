@@ -20,7 +20,7 @@ from tallylake.llm.arrays import CHUNK_BYTES, Strings, cuts_by_size, owners
 from tallylake.llm.passages import Windows, shard_passages
 from tallylake.llm.spans import MATCH, covered, gaps, match_rows, with_spans
 from tallylake.llm.staging import Staging
-from tallylake.llm.symbols import Words, words_of
+from tallylake.llm.symbols import Words
 
 _ANCHOR_WORDS = 8
 
@@ -56,7 +56,7 @@ def remove_repeated_words(
             marked = with_spans(docs, shards, matches)
     return marked.withColumns(
         {
-            "n_words": F.size(words_of("text")).cast("long"),
+            "n_words": Words.count("text").cast("long"),
             "n_removed": covered("spans"),
             "kept_text": F.arrow_udf(_kept_words, "binary")(F.col("text").cast("string"), "spans").cast("string"),
         }

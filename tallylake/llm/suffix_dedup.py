@@ -48,7 +48,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, *, shard_bytes:
 
     return marked.withColumns(
         {
-            "n_bytes": F.zeroifnull(F.octet_length("text")).cast("long"),
+            "n_bytes": Bytes.count("text").cast("long"),
             "n_removed": covered("spans"),
             "kept_bytes": kept(whole_characters=False),
             "kept_text": kept(whole_characters=True).cast("string"),

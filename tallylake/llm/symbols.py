@@ -36,6 +36,11 @@ class Words:
         self.lengths = np.flatnonzero(inside[:-1] & ~continues) - self.starts
         self.offsets = np.searchsorted(self.starts, texts.offsets)
 
+    @staticmethod
+    def count(text: Column | str) -> Column:
+        """The number of words in a column of texts."""
+        return F.size(words_of(text))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         return self.texts.hashes(self.starts, self.lengths)
@@ -65,6 +70,11 @@ class Bytes:
         self.texts = texts
         self.offsets = texts.offsets
 
+    @staticmethod
+    def count(text: Column | str) -> Column:
+        """The number of bytes in a column of texts."""
+        return F.zeroifnull(F.octet_length(text))
+
     def gram_hashes(self, size: int) -> np.ndarray:
         """A hash of the ``size`` bytes from each place on, without regard to the ends of texts."""
         octets = (self.texts.octets() & LOW_BYTES[min(size, 8)]) * GOLDEN
