@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import Strings, flat, lists, mix, offsets_of, owners, ranges, row_chunks, run_offsets
-from tallylake.llm.staging import Staging, keyed_texts, parts_for
+from tallylake.llm.staging import Staging, keyed_texts, parts_for, per_document
 from tallylake.llm.symbols import Bytes, Words
 from tallylake.operators.incremental import join_few, narrow
 from tallylake.operators.skew import lookup
@@ -101,9 +101,9 @@ def shard_passages(docs: DataFrame, windows: Windows, shard_bytes: int, staging:
     """Deal the passages of ``docs`` (doc_id, text) that share an anchor to shards of about ``shard_bytes``."""
     texts = keyed_texts(docs).dropna()
     copies, text_bytes = _later_copies(texts, windows, staging)
-    originals = join_few(texts, copies, ["doc_id", "text_key"], "left_anti")
+    originals = join_few(texts, per_document(copies), ["doc_id", "text_key"], "left_anti")
     numbers = staging.keep(_shared_numbers(originals, text_bytes, windows))
-    wanted = narrow(texts, numbers.select("doc_id")).join(numbers, "doc_id")
+    wanted = narrow(texts, numbers.select("doc_id")).join(per_document(numbers), "doc_id")
     stored = staging.keep(wanted.mapInArrow(partial(_cut_numbered, windows), _PASSAGE))
 
     crowded = stored.groupBy("anchor").count().where(F.col("count") > HOT_PASSAGES).select("anchor")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallylake.llm.arrays import lists, offsets_of, owners, run_offsets
 from tallylake.llm.passages import Shards
-from tallylake.llm.staging import Staging, private, text_key
+from tallylake.llm.staging import Staging, per_document, private, text_key
 from tallylake.operators.incremental import join_few
 
 # A repeated stretch from symbol ``first`` to just before ``last`` of a passage that stands at ``starts``.
@@ -35,7 +35,7 @@ def with_spans(docs: DataFrame, shards: Shards, matches: DataFrame) -> DataFrame
     per_text = stretches.groupBy("doc_id", "text_key").agg(merged).toDF(doc_id, key, spans)
     per_text = Staging(docs.sparkSession).keep(per_text)
     keyed = docs.withColumns({doc_id: F.col("doc_id").cast("long"), key: text_key()})
-    joined = join_few(keyed, per_text, [doc_id, key], "left")
+    joined = join_few(keyed, per_document(per_text), [doc_id, key], "left")
     return joined.withColumn("spans", F.coalesce(spans, F.array().cast(_SPANS))).drop(doc_id, key, spans)
 
 

@@ -46,6 +46,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_key().alias("text_key"), F.col("text").cast("string"))
 
 
+def per_document(stored: DataFrame) -> DataFrame:
+    """Keep a table that grows with the corpus from being broadcast, which Spark would decide by its compressed size."""
+    return stored.hint("merge")
+
+
 def parts_for(spark: SparkSession, total: float, per_part: int) -> int:
     """Into how many parts to cut ``total``: none above ``per_part``, and one for each core unless they get tiny."""
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(8 * total / per_part))
