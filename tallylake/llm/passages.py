@@ -11,7 +11,7 @@ where text goes, and whether two windows are equal is decided on their symbols.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -34,7 +34,7 @@ _ANCHORS_PER_BUCKET = 500_000
 _ANCHORS_PER_FLUSH = 500_000
 _REMEMBERED_PASSAGES = 100_000
 
-_ANCHOR_LISTS = "bucket long, digest array<int>, doc_id array<long>, number array<int>, known array<boolean>"
+_ANCHOR_LISTS = "bucket long, digest array<int>, owner array<long>, number array<int>, known array<boolean>"
 _PASSAGE = "anchor long, doc_id long, text_key long, start long, size long, passage binary"
 
 
@@ -102,17 +102,16 @@ def shard_passages(docs: DataFrame, windows: Windows, shard_bytes: int, staging:
     texts = keyed_texts(docs).dropna()
     copies, text_bytes = _later_copies(texts, windows, staging)
     originals = join_few(texts, per_document(copies), ["doc_id", "text_key"], "left_anti")
-    numbers = staging.keep(_shared_numbers(originals, text_bytes, windows))
-    wanted = narrow(texts, numbers.select("doc_id")).join(per_document(numbers), "doc_id")
-    stored = staging.keep(wanted.mapInArrow(partial(_cut_numbered, windows), _PASSAGE))
+    whole = originals.withColumns({"owner": F.col("doc_id"), "start": F.expr("0L")})
+    numbered = _with_shared_numbers(whole, text_bytes, windows, staging)
+    stored = staging.keep(numbered.mapInArrow(partial(_cut_numbered, windows), _PASSAGE))
 
     crowded = stored.groupBy("anchor").count().where(F.col("count") > HOT_PASSAGES).select("anchor")
     hot, n_hot = staging.keep_and_count(crowded)
     identity = ["anchor", "doc_id", "text_key", "size", "passage"]
     passages, combined = stored.select(*identity, F.array("start").alias("starts")), stored.where(F.lit(False))
     if n_hot:
-        split = stored.join(hot, "anchor", "left_semi").mapInArrow(partial(_split_hot, windows), _PASSAGE)
-        split = staging.keep(split)
+        split = _split_hot(stored.join(hot, "anchor", "left_semi"), windows, staging)
         singles = split.dropna(subset="passage").groupBy(identity).agg(F.collect_set("start").alias("starts"))
         passages = passages.join(hot, "anchor", "left_anti").unionByName(singles)
         combined = split.where(F.isnull("passage"))
@@ -134,17 +133,33 @@ def _later_copies(texts: DataFrame, windows: Windows, staging: Staging) -> tuple
     return copies, digests.agg(F.sum("n_bytes")).first()[0] or 0
 
 
-def _shared_numbers(texts: DataFrame, n_bytes: int, windows: Windows) -> DataFrame:
-    """(doc_id, numbers): which of a document's passages have an anchor that another document has too."""
+def _split_hot(passages: DataFrame, windows: Windows, staging: Staging) -> DataFrame:
+    """Cut the passages of hot anchors into single windows, each anchored by its own hash.
+
+    Copies are combined before and after the cut, and as with whole texts, only shared windows go on.
+    """
+    singles = replace(windows, gram=windows.length)
+    combined = passages.mapInArrow(_combine_copies, _PASSAGE)
+    combined = staging.keep(combined.withColumn("owner", F.monotonically_increasing_id()))
+    left = combined.dropna(subset="passage").withColumnRenamed("passage", "text")
+    numbered = _with_shared_numbers(left, left.agg(F.sum(F.octet_length("text"))).first()[0], singles, staging)
+    cut = numbered.mapInArrow(lambda batches: _combine_copies(_cut_numbered(singles, batches)), _PASSAGE)
+    return combined.where(F.isnull("passage")).drop("owner").union(staging.keep(cut))
+
+
+def _with_shared_numbers(texts: DataFrame, n_bytes: int, windows: Windows, staging: Staging) -> DataFrame:
+    """The ``texts`` that share an anchor with another ``owner``, with the ``numbers`` of the passages that do."""
     expected_anchors = 2 * n_bytes / windows.symbol_bytes / (windows.reach + 1)
     buckets = parts_for(texts.sparkSession, expected_anchors, _ANCHORS_PER_BUCKET)
-    return (
-        texts.mapInArrow(partial(_deal_anchors, windows, buckets), _ANCHOR_LISTS)
+    numbers = staging.keep(
+        texts.select("owner", "text")
+        .mapInArrow(partial(_deal_anchors, windows, buckets), _ANCHOR_LISTS)
         .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "doc_id long, number int")
-        .groupBy("doc_id")
+        .applyInArrow(_shared_in_bucket, "owner long, number int")
+        .groupBy("owner")
         .agg(F.collect_set("number").alias("numbers"))
     )
+    return narrow(texts, numbers.select("owner")).join(per_document(numbers), "owner")
 
 
 def _deal_anchors(windows: Windows, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +168,7 @@ def _deal_anchors(windows: Windows, buckets: int, batches: Iterator[pa.RecordBat
     for chunk in row_chunks(batches, "text"):
         cuts = windows.cuts(windows.symbols(Strings.of(chunk["text"])))
         number = ranges(0, np.bincount(cuts.row)).astype(np.int32)
-        waiting.append((cuts.anchor, chunk["doc_id"].to_numpy()[cuts.row], number))
+        waiting.append((cuts.anchor, chunk["owner"].to_numpy()[cuts.row], number))
         n_waiting += len(number)
         if n_waiting >= _ANCHORS_PER_FLUSH:
             yield _by_bucket(buckets, *map(np.concatenate, zip(*waiting)))
@@ -162,31 +177,31 @@ def _deal_anchors(windows: Windows, buckets: int, batches: Iterator[pa.RecordBat
         yield _by_bucket(buckets, *map(np.concatenate, zip(*waiting)))
 
 
-def _by_bucket(buckets: int, anchor: np.ndarray, doc_id: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+def _by_bucket(buckets: int, anchor: np.ndarray, owner: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
     """Group anchors by bucket. Of one that is already known to be shared, all copies but one are salted."""
-    known, is_first = _shared(anchor, doc_id, np.zeros(len(anchor), bool))
+    known, is_first = _shared(anchor, owner, np.zeros(len(anchor), bool))
     salted = np.flatnonzero(known & ~is_first)
-    anchor[salted] = mix(anchor[salted] ^ mix(doc_id[salted].view(np.uint64)) ^ salted.view(np.uint64))
+    anchor[salted] = mix(anchor[salted] ^ mix(owner[salted].view(np.uint64)) ^ salted.view(np.uint64))
     bucket = ((anchor >> 32) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     offsets = run_offsets(bucket[order])
-    columns = {"digest": anchor.astype(np.int32), "doc_id": doc_id, "number": number, "known": known}
+    columns = {"digest": anchor.astype(np.int32), "owner": owner, "number": number, "known": known}
     grouped = {name: lists(offsets, values[order]) for name, values in columns.items()}
     return pa.record_batch({"bucket": bucket[order[offsets[:-1]]].astype(np.int64), **grouped})
 
 
 def _shared_in_bucket(rows: pa.Table) -> pa.Table:
-    doc_id = flat(rows["doc_id"])
-    shared, _ = _shared(flat(rows["digest"]), doc_id, flat(rows["known"]))
-    return pa.table({"doc_id": doc_id[shared], "number": flat(rows["number"])[shared]})
+    owner = flat(rows["owner"])
+    shared, _ = _shared(flat(rows["digest"]), owner, flat(rows["known"]))
+    return pa.table({"owner": owner[shared], "number": flat(rows["number"])[shared]})
 
 
-def _shared(key: np.ndarray, doc_id: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key is in two documents or ``known`` to be; and a mark on one copy of every key."""
+def _shared(key: np.ndarray, owner: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each key has two owners or is ``known`` to; and a mark on one copy of every key."""
     order = np.argsort(key)
     offsets = run_offsets(key[order])
     firsts, counts = offsets[:-1], np.diff(offsets)
-    evidence = known[order] | (doc_id[order] != np.repeat(doc_id[order[firsts]], counts))
+    evidence = known[order] | (owner[order] != np.repeat(owner[order[firsts]], counts))
     shared, is_first = np.zeros((2, len(key)), bool)
     shared[order] = np.repeat(np.diff(offsets_of(evidence)[offsets]) > 0, counts)
     is_first[np.minimum.reduceat(order, firsts)] = True
@@ -194,7 +209,7 @@ def _shared(key: np.ndarray, doc_id: np.ndarray, known: np.ndarray) -> tuple[np.
 
 
 def _cut_numbered(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The passages that the column ``numbers`` asks for."""
+    """The passages that the column ``numbers`` asks for. A text begins at place ``start`` of its document."""
     for chunk in row_chunks(batches, "text"):
         symbols = windows.symbols(Strings.of(chunk["text"]))
         cuts = windows.cuts(symbols)
@@ -202,49 +217,40 @@ def _cut_numbered(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
         row, number = owners(pc.list_value_length(chunk["numbers"]).to_numpy()), flat(chunk["numbers"])
         # A number can be out of range if it was meant for another text with the same doc_id.
         chosen = np.sort((offsets_of(counts)[row] + number)[number < counts[row]])
-        cuts = Cuts(*(values[chosen] for values in cuts))
-        yield _passage_rows(chunk, symbols, cuts, text_starts=np.zeros(len(chunk), np.int64))
-
-
-def _split_hot(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut passages into single windows, each anchored by its own hash, and combine the copies that a task sees.
-
-    A copy of something that a smaller doc_id has already sent on comes out with a null passage.
-    """
-    singles = Windows(windows.symbols, windows.length, windows.length, windows.symbol_bytes)
+        row, first, size, anchor = (values[chosen] for values in cuts)
+        yield pa.record_batch(
+            {
+                "anchor": anchor.view(np.int64),
+                "doc_id": chunk["doc_id"].take(row),
+                "text_key": chunk["text_key"].take(row),
+                "start": first + (chunk["start"].to_numpy() - symbols.offsets[:-1])[row],
+                "size": size,
+                "passage": symbols.cut(first, size).to_arrow(),
+            }
+        )
+
+
+def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each run of passages that the task has already seen under a smaller doc_id by one row without text."""
     first_doc: dict[bytes, int] = {}
-
-    def combine(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    for batch in batches:
         if len(first_doc) > _REMEMBERED_PASSAGES:
             first_doc.clear()
-        is_copy = np.zeros(len(rows), bool)
-        for at, (passage, doc_id) in enumerate(zip(rows["passage"].to_pylist(), rows["doc_id"].to_pylist())):
+        is_copy = np.zeros(len(batch), bool)
+        for at, (passage, doc_id) in enumerate(zip(batch["passage"].to_pylist(), batch["doc_id"].to_pylist())):
             if first_doc.get(passage, doc_id) < doc_id:
                 is_copy[at] = True
             else:
                 first_doc[passage] = doc_id
-        copies = dict(zip(rows.column_names, rows.filter(is_copy).columns))
-        return rows.filter(~is_copy), pa.record_batch(copies | {"passage": pa.nulls(is_copy.sum(), pa.binary())})
-
-    for chunk in row_chunks(batches, "passage"):
-        passages, copies = combine(chunk)
-        yield copies
-        symbols = windows.symbols(Strings.of(passages["passage"]))
-        yield from combine(_passage_rows(passages, symbols, singles.cuts(symbols), passages["start"].to_numpy()))
-
-
-def _passage_rows(rows: pa.RecordBatch, symbols: Words | Bytes, cuts: Cuts, text_starts: np.ndarray) -> pa.RecordBatch:
-    """``cuts`` as passages; the symbols of row i begin at place ``text_starts[i]`` of their document."""
-    return pa.record_batch(
-        {
-            "anchor": cuts.anchor.view(np.int64),
-            "doc_id": rows["doc_id"].take(cuts.row),
-            "text_key": rows["text_key"].take(cuts.row),
-            "start": cuts.first + (text_starts - symbols.offsets[:-1])[cuts.row],
-            "size": cuts.size,
-            "passage": symbols.cut(cuts.first, cuts.size).to_arrow(),
-        }
-    )
+        yield pa.record_batch(batch.filter(~is_copy).columns, batch.column_names)
+
+        anchor, doc_id, key, start, size = (column.to_numpy()[is_copy] for column in batch.columns[:-1])
+        end = start + size
+        extends = (np.roll(start, 1) <= start) & (start <= np.roll(end, 1)) & (np.roll(end, 1) <= end)
+        runs = run_offsets(doc_id, key, np.cumsum(~extends))
+        first, last = runs[:-1], runs[1:] - 1
+        merged = [anchor[first], doc_id[first], key[first], start[first], end[last] - start[first]]
+        yield pa.record_batch([*merged, pa.nulls(len(first), pa.binary())], batch.column_names)
 
 
 def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
