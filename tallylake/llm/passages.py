@@ -88,7 +88,7 @@ class Shards:
 
     ``passages`` has shard, anchor, doc_id, text_key, passage and ``starts``, the places in the text
     where the passage stands. ``repeats`` (doc_id, text_key, start, end) are the copies of whole
-    texts and of very frequent passages that were combined with an earlier copy before the shuffle.
+    texts and of frequent passages that were combined with an earlier copy before the shuffle.
     """
 
     passages: DataFrame
@@ -103,18 +103,17 @@ def shard_passages(docs: DataFrame, windows: Windows, shard_bytes: int, staging:
     copies, text_bytes = _later_copies(texts, windows, staging)
     originals = join_few(texts, per_document(copies), ["doc_id", "text_key"], "left_anti")
     whole = originals.withColumns({"owner": F.col("doc_id"), "start": F.expr("0L")})
-    numbered = _with_shared_numbers(whole, text_bytes, windows, staging)
-    stored = staging.keep(numbered.mapInArrow(partial(_cut_numbered, windows), _PASSAGE))
+    stored, combined = _shared_passages(whole, text_bytes, windows, staging)
 
     crowded = stored.groupBy("anchor").count().where(F.col("count") > HOT_PASSAGES).select("anchor")
     hot, n_hot = staging.keep_and_count(crowded)
     identity = ["anchor", "doc_id", "text_key", "size", "passage"]
-    passages, combined = stored.select(*identity, F.array("start").alias("starts")), stored.where(F.lit(False))
+    passages = stored.select(*identity, F.array("start").alias("starts"))
     if n_hot:
-        split = _split_hot(stored.join(hot, "anchor", "left_semi"), windows, staging)
-        singles = split.dropna(subset="passage").groupBy(identity).agg(F.collect_set("start").alias("starts"))
+        singles, combined_singles = _single_windows(stored.join(hot, "anchor", "left_semi"), windows, staging)
+        singles = singles.groupBy(identity).agg(F.collect_set("start").alias("starts"))
         passages = passages.join(hot, "anchor", "left_anti").unionByName(singles)
-        combined = split.where(F.isnull("passage"))
+        combined = combined.union(combined_singles)
 
     n_bytes, n_symbols = (n or 0 for n in passages.agg(F.sum(F.octet_length("passage")), F.sum("size")).first())
     shard = F.pmod("anchor", F.lit(parts_for(docs.sparkSession, n_bytes, shard_bytes)))
@@ -133,22 +132,16 @@ def _later_copies(texts: DataFrame, windows: Windows, staging: Staging) -> tuple
     return copies, digests.agg(F.sum("n_bytes")).first()[0] or 0
 
 
-def _split_hot(passages: DataFrame, windows: Windows, staging: Staging) -> DataFrame:
-    """Cut the passages of hot anchors into single windows, each anchored by its own hash.
-
-    Copies are combined before and after the cut, and as with whole texts, only shared windows go on.
-    """
-    singles = replace(windows, gram=windows.length)
-    combined = passages.mapInArrow(_combine_copies, _PASSAGE)
-    combined = staging.keep(combined.withColumn("owner", F.monotonically_increasing_id()))
-    left = combined.dropna(subset="passage").withColumnRenamed("passage", "text")
-    numbered = _with_shared_numbers(left, left.agg(F.sum(F.octet_length("text"))).first()[0], singles, staging)
-    cut = numbered.mapInArrow(lambda batches: _combine_copies(_cut_numbered(singles, batches)), _PASSAGE)
-    return combined.where(F.isnull("passage")).drop("owner").union(staging.keep(cut))
+def _single_windows(passages: DataFrame, windows: Windows, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """``_shared_passages`` of the passages themselves, cut into single windows that their own hashes anchor."""
+    texts = passages.withColumnRenamed("passage", "text").withColumn("owner", F.monotonically_increasing_id())
+    texts = staging.keep(texts.drop("anchor", "size"))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0]
+    return _shared_passages(texts, n_bytes, replace(windows, gram=windows.length), staging)
 
 
-def _with_shared_numbers(texts: DataFrame, n_bytes: int, windows: Windows, staging: Staging) -> DataFrame:
-    """The ``texts`` that share an anchor with another ``owner``, with the ``numbers`` of the passages that do."""
+def _shared_passages(texts: DataFrame, n_bytes: int, windows: Windows, staging: Staging) -> tuple[DataFrame, DataFrame]:
+    """The passages of ``texts`` whose anchor another ``owner`` has too; and apart, the runs that were combined."""
     expected_anchors = 2 * n_bytes / windows.symbol_bytes / (windows.reach + 1)
     buckets = parts_for(texts.sparkSession, expected_anchors, _ANCHORS_PER_BUCKET)
     numbers = staging.keep(
@@ -159,7 +152,9 @@ def _with_shared_numbers(texts: DataFrame, n_bytes: int, windows: Windows, stagi
         .groupBy("owner")
         .agg(F.collect_set("number").alias("numbers"))
     )
-    return narrow(texts, numbers.select("owner")).join(per_document(numbers), "owner")
+    numbered = narrow(texts, numbers.select("owner")).join(per_document(numbers), "owner")
+    cut = staging.keep(numbered.mapInArrow(lambda batches: _combine_copies(_cut_numbered(windows, batches)), _PASSAGE))
+    return cut.where(F.isnotnull("anchor")), cut.where(F.isnull("anchor"))
 
 
 def _deal_anchors(windows: Windows, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,25 +226,25 @@ def _cut_numbered(windows: Windows, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each run of passages that the task has already seen under a smaller doc_id by one row without text."""
+    """Replace each run of passages that the task has already seen under a smaller doc_id by a row without anchor."""
     first_doc: dict[bytes, int] = {}
     for batch in batches:
         if len(first_doc) > _REMEMBERED_PASSAGES:
             first_doc.clear()
         is_copy = np.zeros(len(batch), bool)
-        for at, (passage, doc_id) in enumerate(zip(batch["passage"].to_pylist(), batch["doc_id"].to_pylist())):
+        for at, (passage, doc_id) in enumerate(zip(np.asarray(batch["passage"]), np.asarray(batch["doc_id"]).tolist())):
             if first_doc.get(passage, doc_id) < doc_id:
                 is_copy[at] = True
             else:
                 first_doc[passage] = doc_id
-        yield pa.record_batch(batch.filter(~is_copy).columns, batch.column_names)
+        yield batch.filter(~is_copy)
 
-        anchor, doc_id, key, start, size = (column.to_numpy()[is_copy] for column in batch.columns[:-1])
+        doc_id, key, start, size = (column.to_numpy()[is_copy] for column in batch.columns[1:-1])
         end = start + size
         extends = (np.roll(start, 1) <= start) & (start <= np.roll(end, 1)) & (np.roll(end, 1) <= end)
         runs = run_offsets(doc_id, key, np.cumsum(~extends))
         first, last = runs[:-1], runs[1:] - 1
-        merged = [anchor[first], doc_id[first], key[first], start[first], end[last] - start[first]]
+        merged = [pa.nulls(len(first), pa.int64()), doc_id[first], key[first], start[first], end[last] - start[first]]
         yield pa.record_batch([*merged, pa.nulls(len(first), pa.binary())], batch.column_names)
 
 

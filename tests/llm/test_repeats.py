@@ -102,9 +102,9 @@ def test_every_window_is_in_one_passage_and_equal_windows_share_an_anchor(values
 
 
 @each_operator
-def test_odd_rows_and_clashing_columns(spark, remove, options, check):
+def test_odd_rows_and_clashing_columns(either, remove, options, check):
     rows = odd_rows(Random(1))
-    result = remove(with_clashing_columns(texts(spark, rows)), **options)
+    result = remove(with_clashing_columns(texts(either, rows)), **options)
     check(result, rows, 50)
     assert_clashing_columns_survive(result, replaced=("spans",))
 
