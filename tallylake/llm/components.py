@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallylake.operators.skew import HotKeys, lookup
 from tallylake.storage.scratch import Scratch
 
 
@@ -10,28 +11,29 @@ def star_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) for the undirected ``links`` (a, b); a component is named by its smallest node.
 
     Nodes that are linked only to themselves are left out. No step gathers a node's neighbours: their
-    minimum is aggregated and joined back, and adaptive execution splits the join at a hub. Each pass is
+    minimum is aggregated and joined back, and the edges of hubs are salted for that. Each pass is
     written to ``scratch``, and the passes go on until one changes nothing.
     """
     ordered = links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").where("high > low")
     edges, moved = scratch.keep_and_count(ordered.distinct())
     while moved:
-        previous = edges
-        edges, moved = scratch.keep_and_count(_small_star(_large_star(edges.select("high", "low"))), F.col("moved"))
+        low_hubs, high_hubs = HotKeys.of_each(edges, ["low"], ["high"])
+        stars = _small_star(_large_star(edges.select("high", "low"), low_hubs), high_hubs)
+        previous, (edges, moved) = edges, scratch.keep_and_count(stars, F.col("moved"))
         scratch.discard(previous)
     centres = edges.selectExpr("low AS node", "low AS component").distinct()
     return edges.selectExpr("high AS node", "low AS component").union(centres)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link the larger neighbours of each node to the least of that node and its neighbours."""
-    joined = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    joined = lookup(edges, _least_neighbours(edges).toDF("low", "least"), ["low"], like=hubs)
     return joined.selectExpr("high", "coalesce(least, low) AS low", "least IS NOT NULL AS moved")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges), "high")
+    joined = lookup(edges, _least_neighbours(edges), ["high"], "inner", like=hubs)
     relinked = joined.selectExpr("if(low = least, high, low) AS high", "least AS low", "moved OR low > least AS moved")
     return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
 

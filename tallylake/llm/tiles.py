@@ -64,7 +64,8 @@ def _remaining_tiles(members: DataFrame, links: DataFrame, large: DataFrame, scr
         .withColumn("label", F.coalesce("label", "root"))
     )
     in_core = F.col("label") == F.col("hub")
-    outer = labelled.where(~in_core).groupBy("group").agg(_blocks().alias("outer"))
+    # Adaptive execution can split the join at a large group only if both sides are read from storage.
+    outer = scratch.keep(labelled.where(~in_core).groupBy("group").agg(_blocks().alias("outer")))
     # The blocks outside the core are numbered first.
     block = F.when(in_core, F.col("outer") + _block_among("blocks")).otherwise(_block_among("outer"))
     partners = F.when(in_core, F.col("outer")).otherwise(F.col("outer") + F.col("blocks"))
