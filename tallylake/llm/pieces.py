@@ -7,19 +7,20 @@ batch is merged once (see ``merges``), and the ids of every batch are checked ag
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tallylake.llm.arrays import Strings, cuts_by_size, lists, offsets_of, ranges, text_chunks
 from tallylake.llm.merges import Merges
+from tallylake.llm.staging import private
 
 SPACE_MARK = "▁"
 
@@ -40,13 +41,9 @@ def encode(docs: DataFrame, model_path: str, *, check: bool = True) -> DataFrame
     model = Path(model_path).read_bytes()
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(model)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(chunk, check) for chunk in text_chunks(texts, _BATCH_BYTES)])
+        return _encoded(model, batches, check)
 
-    # Marked as nondeterministic, the function is not run again for each use of its result.
-    ids = F.arrow_udf(encode_batches, "array<int>").asNondeterministic()
-    return docs.withColumn("ids", ids(F.make_valid_utf8(F.coalesce("text", F.lit("")))))
+    return docs.withColumn("ids", _of_text(encode_batches, "array<int>"))
 
 
 def decode(rows: DataFrame, model_path: str, *, check: bool = True) -> DataFrame:
@@ -60,12 +57,35 @@ def decode(rows: DataFrame, model_path: str, *, check: bool = True) -> DataFrame
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = Decoder(model)
         for ids in batches:
-            cuts = cuts_by_size(pc.list_value_length(ids), _BATCH_IDS)
-            yield pa.concat_arrays([decoder.decode(ids[cut], check) for cut in cuts])
+            for cut in cuts_by_size(pc.list_value_length(ids), _BATCH_IDS):
+                yield decoder.decode(ids[cut], check)
 
     return rows.withColumn("decoded", F.arrow_udf(decode_batches, "string")(F.col("ids").cast("array<int>")))
 
 
+def round_trip(docs: DataFrame, model_path: str, *, check: bool = True) -> DataFrame:
+    """``encode`` followed by ``decode``, in one Python worker for each task instead of two."""
+    model, both = Path(model_path).read_bytes(), private("round_trip")
+
+    def convert_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(model)
+        for ids in _encoded(model, batches, check):
+            yield pa.StructArray.from_arrays([ids, decoder.decode(ids, check)], ["ids", "decoded"])
+
+    converted = docs.withColumn(both, _of_text(convert_batches, "struct<ids: array<int>, decoded: string>"))
+    return converted.withColumns({name: F.col(both)[name] for name in ("ids", "decoded")}).drop(both)
+
+
+def _of_text(convert: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Column:
+    """``convert`` applied to the texts. Marked as nondeterministic, it is not run again for each use of its result."""
+    return F.arrow_udf(convert, result_type).asNondeterministic()(F.make_valid_utf8(F.coalesce("text", F.lit(""))))
+
+
+def _encoded(model: bytes, batches: Iterator[pa.Array], check: bool) -> Iterator[pa.ListArray]:
+    encoder = Encoder(model)
+    return (encoder.encode(chunk, check) for texts in batches for chunk in text_chunks(texts, _BATCH_BYTES))
+
+
 class Encoder:
     """Texts to ids, a batch at a time."""
 
@@ -113,7 +133,7 @@ class Encoder:
             expected = self._library.encode(texts, num_threads=1)
             expected_ids = np.fromiter(chain.from_iterable(expected), np.int32)
             if not encoded.equals(lists(offsets_of(np.array(list(map(len, expected)))), expected_ids)):
-                raise ValueError("the sentencepiece library encodes a text differently; is the model a plain BPE model?")
+                raise ValueError("the sentencepiece library encodes a text differently; is this a plain BPE model?")
         return encoded
 
     def _symbols(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -170,4 +190,4 @@ def _as_text(binary: pa.BinaryArray) -> pa.StringArray:
         return binary.cast(pa.string())
     except pa.ArrowInvalid:
         escaped = (value.decode("utf-8", "surrogateescape") for value in binary.to_pylist())
-        return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped], pa.string())
+        return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped], pa.string())

@@ -66,8 +66,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the text that they decode to."""
-    model = piece_model_path()
-    return pieces.decode(pieces.encode(_documents(spark, data_dir), model), model).select(
+    return pieces.round_trip(_documents(spark, data_dir), piece_model_path()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),

@@ -84,5 +84,5 @@ def test_odd_rows_very_long_texts_and_clashing_columns_make_the_round_trip(spark
 def test_broken_bytes_and_empty_tables(spark):
     model = piece_model_path()
     broken = spark.sql("SELECT string(X'61FF') AS text")
-    assert pieces.decode(pieces.encode(broken, model), model).select("decoded").first()[0] == "a�"
-    assert not pieces.decode(pieces.encode(texts(spark, []), model), model).collect()
+    assert pieces.round_trip(broken, model).select("decoded").first()[0] == "a�"
+    assert not pieces.round_trip(texts(spark, []), model).collect()
