@@ -55,8 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's SentencePiece ``ids``, and whether they decode to its text again. A null text is empty."""
-    model = piece_model_path()
-    return pieces.decode(pieces.encode(docs, model), model).select(
+    return pieces.round_trip(docs, piece_model_path()).select(
         "doc_id",
         "lang",
         "source",
