@@ -30,7 +30,7 @@ def repeated_word_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected severity of toxic language, and whether that rejects it."""
+    """Each document's expected severity of toxic language, from 0 to 3, and whether that rejects it."""
     scored = toxicity.score_toxicity(_documents(spark, data_dir), severity_model(spark, data_dir))
     return scored.select("doc_id", "severity", "toxic")
 
@@ -94,8 +94,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
-    """A model of the grades in the column ``toxic`` of the labels."""
-    return toxicity.fit_severity(_documents(spark, data_dir), read_input(spark, data_dir, "labels"), "toxic")
+    """A model of four grades: 0 for the documents labelled clean, and 1 to 3 for the thirds of the toxic ones."""
+    labels = read_input(spark, data_dir, "labels")
+    return toxicity.fit_severity(_documents(spark, data_dir), labels, "toxic", top_steps=3)
 
 
 def rotating_recipe(sources: DataFrame) -> DataFrame:

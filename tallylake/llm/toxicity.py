@@ -36,6 +36,7 @@ _PLAIN_TEXTS, _PLAIN_HARMLESS_SHARE, _PLAIN_STRENGTH = 10, 0.01, 0.5
 # A feature is a candidate if its texts' mean grade is so many standard errors above that of all texts.
 _MIN_EVIDENCE = 3.0
 _MIN_TEXTS = 2
+_TELLING_WEIGHT = 0.1
 _MAX_STEPS = 500
 _COUNTING_BYTES = 2 << 20
 
@@ -63,7 +64,8 @@ class SeverityModel:
         known, sums = pd.Index(self.features), []
         for chunk in text_chunks(texts):
             row, place, strength = _features(chunk, known)
-            sums.append(np.bincount(row, self.weights[place] * np.maximum(strength, self.floors[place]), len(chunk)))
+            inputs = Features(row, place, np.maximum(strength, self.floors[place]))
+            sums.append(_scores(inputs, self.weights, len(chunk)))
         scores = np.concatenate(sums)
         return pa.array(self.grades[0] + sigmoid(scores[:, None] - self.thresholds) @ np.diff(self.grades))
 
@@ -73,12 +75,17 @@ def fit_severity(
     labels: DataFrame,
     grade: str,
     *,
+    top_steps: int = 1,
     max_examples: int = 40_000,
     max_features: int = 4096,
     penalty: float = 0.05,
 ) -> SeverityModel:
     """Learn the numeric column ``grade`` of ``labels`` (doc_id, grade), which may have any number of values.
 
+    Labels that only say yes or no give no scale of severity. With ``top_steps`` above 1, the examples of
+    the highest grade are divided into that many equal steps, each one more than the last, by their
+    score under a first fit. The features which that fit uses are then fitted again to these grades.
+
     Training sees at most ``max_examples`` whole documents. Spark counts their features and picks the
     ``max_features`` that say most about the grade; only those come back for the fit. ``penalty`` is the
     cost of one unit of weight, and drives useless weights to zero. With a single grade the model always
@@ -95,6 +102,12 @@ def fit_severity(
         return SeverityModel(features, floors, np.zeros(0), grades if len(grades) else np.zeros(1), np.zeros(0))
     inputs = Features(np.searchsorted(examples["doc_id"], doc_id), place, np.maximum(strength, floors[place]))
     weights, thresholds = _fit(inputs, ranks, len(features), penalty)
+    if top_steps > 1:
+        inputs = Features(*(values[weights[place] >= _TELLING_WEIGHT] for values in inputs))
+        scores, is_top = _scores(inputs, weights, len(ranks)), ranks == len(grades) - 1
+        step = np.searchsorted(np.quantile(scores[is_top], np.arange(1, top_steps) / top_steps), scores)
+        grades, ranks = np.unique(grades[ranks] + step * is_top, return_inverse=True)
+        weights, thresholds = _fit(inputs, ranks, len(features), penalty)
     return SeverityModel(features, floors, weights, grades, thresholds)
 
 
@@ -128,6 +141,10 @@ def _features(texts: pa.Array, known: pd.Index | None = None) -> Features:
     return Features(row, feature, np.sqrt(np.minimum(1, np.diff(runs) / (_FULL_COUNT + _FULL_SHARE * n_terms[row]))))
 
 
+def _scores(inputs: Features, weights: np.ndarray, n_rows: int) -> np.ndarray:
+    return np.bincount(inputs.row, weights[inputs.feature] * inputs.strength, n_rows)
+
+
 def _known_features(features: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = pd.Index(features)
     for chunk in row_chunks(batches, "text"):
@@ -184,7 +201,7 @@ def _fit(inputs: Features, ranks: np.ndarray, n_features: int, penalty: float) -
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, steps = unpack(point)
-        scores = np.bincount(row, weights[place] * strength, len(ranks))
+        scores = _scores(inputs, weights, len(ranks))
         bounds = np.concatenate([[-np.inf], np.cumsum(steps), [np.inf]])
         lower, upper = bounds[ranks] - scores, bounds[ranks + 1] - scores
         # sigmoid(upper) - sigmoid(lower) = sigmoid(upper) * sigmoid(-lower) * (1 - exp(-gap))

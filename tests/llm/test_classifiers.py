@@ -58,9 +58,20 @@ def test_an_insult_is_found_inflected_and_at_the_end_of_a_very_long_text(spark,
     assert rejected == {1: False, 2: True, 3: True}
 
 
+def test_yes_or_no_labels_become_grades_that_rise_with_the_insults(spark):
+    random = Random(12)
+    insults = random.choices([0, 1, 3, 6], [4, 1, 1, 1], k=400)
+    docs = texts(spark, [(n, prose(random, 200) + " zyxpuk" * count) for n, count in enumerate(insults)])
+    known = labels(spark, [(n, int(count > 0)) for n, count in enumerate(insults)])
+    model = fit_severity(docs, known, "grade", top_steps=3)
+    unseen = texts(spark, [(count, prose(random, 200) + " zyxpuk" * count) for count in (0, 1, 3, 9)])
+    severities = [row.severity for row in score_toxicity(unseen, model).orderBy("doc_id").collect()]
+    assert severities == pytest.approx([0, 1, 2, 3], abs=0.4)
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark, full_dir):
     docs, known = read_input(spark, full_dir, "documents"), read_input(spark, full_dir, "labels")
-    model = fit_severity(docs, known.where("doc_id % 4 > 0"), "toxic")
+    model = fit_severity(docs, known.where("doc_id % 4 > 0"), "toxic", top_steps=3)
     tested = docs.join(known.where("doc_id % 4 = 0").withColumnRenamed("toxic", "truth"), "doc_id")
     rejected = dict(score_toxicity(tested, model).groupBy("truth").agg(F.avg(F.col("toxic").cast("int"))).collect())
     assert rejected[1] > 0.9 and rejected[0] < 0.005
