@@ -79,8 +79,9 @@ def _remaining_tiles(members: DataFrame, links: DataFrame, large: DataFrame, scr
 
 
 def _blocks() -> Column:
-    """How many blocks the rows of an aggregate need."""
-    return F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("value")) / BLOCK_BYTES))
+    """How many blocks the rows of an aggregate need. A value larger than a block needs just one."""
+    n_bytes = F.sum(F.least(F.octet_length("value"), F.lit(BLOCK_BYTES)))
+    return F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, n_bytes / BLOCK_BYTES))
 
 
 def _block_among(blocks: str) -> Column:
