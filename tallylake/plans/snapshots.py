@@ -4,12 +4,11 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from tallylake.functions.values import WHOLE, quoted, read_as
-from tallylake.operators.conform import as_text, conform
+from tallylake.operators.conform import conform
 from tallylake.operators.diff import diff
 from tallylake.operators.membership import not_in
 from tallylake.session import together
@@ -87,26 +86,19 @@ def full_load(
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each column of each named table: its rows, and exactly how many values and different values it has."""
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
-        # Adding zero turns a negative zero into the plain one, so that equal values have equal texts.
-        floats = [field.name for field in rows.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-        texts = as_text(rows.withColumns({column: F.col(quoted(column)) + 0.0 for column in floats}))
-        values = texts.unpivot([], None, "column_name", "value").withColumn("rows", F.expr("1L"))
-        # These list the columns of an empty table too.
-        blanks = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))
-        return values.union(blanks).withColumn("source_table", F.lit(name))
-
-    return (
-        reduce(DataFrame.union, [cells(*named) for named in tables.items()])
-        .groupBy("source_table", "column_name", "value")
-        .agg(F.sum("rows").alias("rows"))
-        .groupBy("source_table", "column_name")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.sum(F.expr("if(value IS NULL, 0, rows)")).alias("filled"),
-            F.count("value").alias("distinct_values"),
+    def of_column(name: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count(quoted(name)).alias("filled"),
+            F.count_distinct(quoted(name)).alias("distinct_values"),
         )
-    )
+
+    def of_table(name: str, rows: DataFrame) -> DataFrame:
+        counted = rows.agg(F.array([of_column(column) for column in rows.columns]).alias("columns"))
+        return counted.select(F.lit(name).alias("source_table"), F.inline("columns"))
+
+    return reduce(DataFrame.union, [of_table(*named) for named in tables.items()])
 
 
 def successive_diffs(archive: DataFrame, key: Sequence[str]) -> DataFrame:
