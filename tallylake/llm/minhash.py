@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from tallylake.llm import tiles
 from tallylake.llm.arrays import GOLDEN, Strings, distinct_per_piece, mix, offsets_of, ranges, row_chunks
 from tallylake.llm.components import star_components
-from tallylake.llm.staging import Staging, keyed_texts, private, text_key
+from tallylake.llm.staging import Staging, keyed_texts, per_document, private, text_key
 from tallylake.llm.symbols import Words
-from tallylake.operators.incremental import narrow
+from tallylake.operators.incremental import join_few, narrow
 
 _SIGNED = "doc_id long, text_key long, n_shingles long, set_digest binary, signature binary"
 
@@ -54,7 +54,7 @@ class MinHash:
             raise ValueError(f"unusable settings: {self}")
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The size, digest and signature of the set of each text that has words."""
+        """The size, digest and signature of each text's set."""
         # The functions are (a * x + b) >> 32 in 64 bits, which is universal for 32-bit x (Dietzfelbinger, 1996).
         factors = np.random.default_rng(self.seed).integers(1 << 64, size=(self.bands * self.band_size, 2), dtype="u8")
         for chunk in row_chunks(batches, "text"):
@@ -64,21 +64,22 @@ class MinHash:
                 hashes = hashes * GOLDEN + word_hashes.take(firsts + shift, mode="clip") * (shift < sizes)
             hashes, offsets = distinct_per_piece(mix(hashes), offsets)
             filled = np.flatnonzero(np.diff(offsets))
-            offsets = np.append(offsets[filled], len(hashes))
 
-            keys, values = hashes >> 32, np.empty_like(hashes)
+            keys, values, starts = hashes >> 32, np.empty_like(hashes), offsets[filled]
             minima = np.empty((len(factors), len(filled)), np.uint64)
             for (a, b), least in zip(factors, minima):
                 np.add(np.multiply(keys, a, out=values), b, out=values)
-                np.minimum.reduceat(values, offsets[:-1], out=least)
+                np.minimum.reduceat(values, starts, out=least)
+            signatures = np.zeros((len(chunk), len(factors)), np.uint8)
+            signatures[filled] = (minima.T >> 32).astype(np.uint8)
             digests = [xxhash.xxh3_128_digest(hashes[start:end]) for start, end in pairwise(offsets)]
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"].take(filled),
-                    "text_key": chunk["text_key"].take(filled),
+                    "doc_id": chunk["doc_id"],
+                    "text_key": chunk["text_key"],
                     "n_shingles": np.diff(offsets),
                     "set_digest": pa.array(digests, pa.binary()),
-                    "signature": pa.array([row.tobytes() for row in (minima.T >> 32).astype(np.uint8)], pa.binary()),
+                    "signature": pa.array(map(bytes, signatures), pa.binary()),
                 }
             )
 
@@ -123,13 +124,8 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     has a null component and is kept. Texts of any length are read whole, and an empty table gives an
     empty result.
     """
-    spark, texts = docs.sparkSession, keyed_texts(docs)
     doc_id, key, size, component = names = [private(name) for name in ("doc_id", "text_key", "size", "component")]
-    with Staging(spark) as staging:
-        signed = staging.keep(texts.mapInArrow(minhash.sign, _SIGNED))
-        components = star_components(_links(signed.dropna(subset="doc_id"), texts, minhash, staging), staging)
-        sizes = signed.select("doc_id", "text_key", "n_shingles").distinct()
-        found = Staging(spark).keep(sizes.join(components.toDF("doc_id", "component"), "doc_id", "left").toDF(*names))
+    found = _findings(docs, minhash).drop("rows").toDF(*names)
     # As a column, the key is computed before the shuffle, and a text that the caller does not select stays behind.
     own_key = private("own_key")
     return (
@@ -143,10 +139,30 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The one row of each component that has the smallest doc_id and then text, and all rows without doc_id."""
-    row, rank = private("row"), private("rank")
-    kept = group_near_duplicates(docs.select("doc_id", "text", F.struct("*").alias(row)), minhash).where("kept")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return kept.withColumn(rank, first).where(F.isnull("doc_id") | (F.col(rank) == 1)).select(f"{row}.*")
+    doc_id, rank = private("doc_id"), private("rank")
+    goes = F.bool_or(F.col("component") < F.col("doc_id")).eqNullSafe(True)
+    per_id = _findings(docs, minhash).dropna(subset="doc_id").groupBy(F.col("doc_id").alias(doc_id))
+    affected = per_id.agg(goes.alias("goes"), F.sum("rows").alias("rows")).where("goes OR rows > 1")
+    affected, n_repeated = Staging(docs.sparkSession).keep_and_count(affected, ~F.col("goes"))
+
+    keyed = docs.withColumn(doc_id, F.col("doc_id").cast("long"))
+    kept = join_few(keyed, per_document(affected.select(doc_id)), [doc_id], "left_anti")
+    if n_repeated:
+        repeated = keyed.join(affected.where("NOT goes").select(doc_id), doc_id, "left_semi")
+        numbered = repeated.withColumn(rank, F.row_number().over(Window.partitionBy(doc_id).orderBy("text")))
+        kept = kept.unionByName(numbered.where(F.col(rank) == 1).drop(rank))
+    return kept.drop(doc_id)
+
+
+def _findings(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each doc_id and text_key: n_shingles, the number of its ``rows``, and its ``component`` if it has links."""
+    texts = keyed_texts(docs)
+    with Staging(docs.sparkSession) as staging:
+        signed = staging.keep(texts.mapInArrow(minhash.sign, _SIGNED))
+        linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
+        components = star_components(_links(linkable, texts, minhash, staging), staging).toDF("doc_id", "component")
+        sizes = signed.groupBy("doc_id", "text_key", "n_shingles").agg(F.count("*").alias("rows"))
+        return Staging(docs.sparkSession).keep(sizes.join(components, "doc_id", "left"))
 
 
 def _links(signed: DataFrame, texts: DataFrame, minhash: MinHash, staging: Staging) -> DataFrame:

@@ -57,10 +57,10 @@ def test_crowds_stragglers_and_chains_larger_than_a_block_lose_no_link(large, mo
     assert_grouped(large, list(enumerate(found)), 2)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(either):
     text = prose(Random(3), 100)
     rows = [(2, text), (2, text), (3, text.upper().replace("É", "é")), (None, text), (None, text), (4, None), (5, None)]
-    kept = drop_near_duplicates(with_clashing_columns(texts(spark, rows)))
+    kept = drop_near_duplicates(with_clashing_columns(texts(either, rows)))
     assert_same_rows(kept.select("doc_id", "text"), [rows[0], *rows[3:]])
     assert_clashing_columns_survive(kept)
 
