@@ -18,7 +18,7 @@ from pyarrow.fs import FileSystem
 
 from tallylake.llm.arrays import Strings, offsets_of
 
-BLOCK_ROWS = 1 << 17
+BLOCK_ROWS = 1 << 18
 
 _ALPHABET = 256
 
@@ -124,7 +124,7 @@ def _extend(index: IndexFile, heads: np.ndarray, first_row: int) -> tuple[np.nda
     for block, inside in _with_rows_inside(index, heads):
         size = len(block.symbol)
         order = np.argsort(block.symbol, kind="stable")
-        firsts = offsets_of(np.bincount(block.symbol, minlength=_ALPHABET))
+        firsts = np.append(np.searchsorted(block.symbol, np.arange(_ALPHABET, dtype=np.uint8), sorter=order), size)
         present = np.flatnonzero(np.diff(firsts))
         is_head = np.zeros(size, bool)
         is_head[inside] = True
