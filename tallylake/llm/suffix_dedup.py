@@ -57,23 +57,28 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, *, shard_bytes:
 
 
 def _repeats(shard: pa.Table, min_bytes: int, folder: str) -> pa.Table:
-    """The runs of windows in a shard's passages that an earlier document has. Equal passages are indexed once."""
+    """The runs of windows in a shard's passages that an earlier document has.
+
+    Equal passages enter the index once, under their first document. One that is then alone under its
+    anchor has no other string to meet there, and stays out.
+    """
     encoded = shard["passage"].combine_chunks().dictionary_encode()
-    strings, string_of_row = Strings.of(encoded.dictionary), encoded.indices.to_numpy()
+    strings, string_of_row = encoded.dictionary, encoded.indices.to_numpy()
     doc_id = shard["doc_id"].to_numpy()
-    first_doc_of_string = np.full(len(encoded.dictionary), doc_id.max())
+    first_doc_of_string, anchor_of_string = np.full((2, len(strings)), doc_id.max())
     np.minimum.at(first_doc_of_string, string_of_row, doc_id)
-
-    with bwt.IndexFile(folder) as index:
-        suffixes = bwt.build(strings, index, shortest=min_bytes)
-
-    # Suffixes that start with the same window are neighbours, with at least a window in common.
-    opens_group = suffixes.common < min_bytes
-    first_doc_of_group = np.minimum.reduceat(first_doc_of_string[suffixes.string], np.flatnonzero(opens_group))
-    n_windows = strings.lengths - min_bytes + 1
-    first_window = offsets_of(n_windows)
-    first_doc = np.empty(first_window[-1], np.int64)
-    first_doc[first_window[suffixes.string] + suffixes.offset] = first_doc_of_group[np.cumsum(opens_group) - 1]
+    anchor_of_string[string_of_row] = shard["anchor"].to_numpy()
+    n_windows = Strings.of(strings).lengths - min_bytes + 1
+    first_window, first_doc = offsets_of(n_windows), np.repeat(first_doc_of_string, n_windows)
+
+    _, anchor, n_strings = np.unique(anchor_of_string, return_inverse=True, return_counts=True)
+    if len(indexed := np.flatnonzero(n_strings[anchor] > 1)):
+        with bwt.IndexFile(folder) as index:
+            suffixes = bwt.build(Strings.of(strings.take(indexed)), index, shortest=min_bytes)
+        # Suffixes that start with the same window are neighbours, with at least a window in common.
+        string, opens_group = indexed[suffixes.string], suffixes.common < min_bytes
+        first_doc_of_group = np.minimum.reduceat(first_doc_of_string[string], np.flatnonzero(opens_group))
+        first_doc[first_window[string] + suffixes.offset] = first_doc_of_group[np.cumsum(opens_group) - 1]
 
     row, offset = owners(n_windows[string_of_row]), ranges(0, n_windows[string_of_row])
     repeated = first_doc[first_window[string_of_row][row] + offset] < doc_id[row]
