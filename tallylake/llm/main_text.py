@@ -27,6 +27,7 @@ _CONTAINERS = frozenset(
     "ul ol dl table thead tbody tfoot tr td th".split()
 )
 _BLOCKS = _PARAGRAPHS | _FURNITURE | _CONTAINERS
+_TABLE_PARTS = frozenset("thead tfoot tr th td".split())
 
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -34,15 +35,26 @@ _ENDS["tr"] = {"td", "th", "tr"}
 
 # Words in a class, id or role that mark the furniture of a page, and those that mark its content.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation "
-    "newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert alert banner breadcrumb comment complementary consent contentinfo cookie dialog disqus "
+    "footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply search share sharing sidebar social sponsor subscribe toolbar widget".split()
 )
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# Classes such as "has-sidebar" and "tag-social" say what goes with an element, not what it is.
-_QUALIFIER = re.compile(r"\S*(?<![a-z])(?:has|with|no|tag|category)[-_]\S+")
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_CONTENT_WORDS = _ARTICLE_WORDS | frozenset("body content main text".split())
+# Furniture whose name is also given to wrappers of the whole layout, as in "content-sidebar-wrap".
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar widget".split())
+# Names of reader comments after an article. Within one, they may name a section of it.
+_THREAD_WORDS = frozenset("discussion feedback respond responses".split())
+# Furniture that is also recognised inside a longer word, as in "commentlist" and "topbanner".
+_STEM = re.compile("advert|banner|breadcrumb|comment(?!ar[iy])|cookie|footer|navbar|newsletter|sidebar|sponsor")
+# Classes such as "has-sidebar" and "comments-open" say what goes with an element, not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_].|comments[-_](?:open|closed)|[-_](?:en|dis)abled")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_THREAD_TITLE = re.compile(
+    r"(?:(?:readers?'? )?comments|\d+ (?:comments?|reply|replies|responses?)|leave a (?:comment|reply))[\W\d]*"
+)
+# The commas of Latin, Arabic, Chinese and Japanese writing.
+_COMMAS = ",،，、"
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # No character has such a number, and Python refuses to read the longest ones.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -55,6 +67,8 @@ _MIN_SIBLING_SCORE = 10
 _MAX_SIBLING_LINKS = 0.25
 _LONG_SIBLING_CHARS = 80
 _MENU_LINKS = 0.75
+_STRAY_CHARS = 140
+_MAX_TITLE_CHARS = 40
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -65,7 +79,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Each page is read whole and by itself, without a shuffle, so null and repeated ids do not matter.
     Broken markup and any depth of nesting are tolerated. Of equally good elements the first wins. A
-    null page or one without main text gives the empty text, and an empty table stays empty.
+    null page or one without main text gives the empty text, and an empty table stays empty. Reader
+    comments are known by their markup or an English title; without either, they are scored as prose.
     """
     return pages.withColumn("text", F.arrow_udf(_main_texts, "string")(F.make_valid_utf8(F.col("html").cast("string"))))
 
@@ -75,9 +90,7 @@ def main_text(html: str) -> str:
     page = _Page()
     page.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     page.close()
-    for element in page.elements[1:]:
-        element.dropped |= element.parent.dropped or (element.suspect and not element.wraps_article)
-    blocks = [block for block in page.blocks if not block.element.dropped or _is_headline(block.element)]
+    blocks = _without_furniture(page.elements, page.blocks)
     if not blocks:
         return ""
     _score(page.elements, blocks)
@@ -90,13 +103,21 @@ def main_text(html: str) -> str:
 
 @dataclass(eq=False)
 class _Element:
-    """An element. A ``suspect`` one is furniture unless it turns out to wrap the article."""
+    """An element. A ``suspect`` one is furniture unless it turns out to wrap the article, as ``layout`` often does.
+
+    Within an article's header, ``titled`` is the element that a headline there belongs to.
+    """
 
     tag: str
     parent: "_Element | None" = None
     article: "_Element | None" = None
+    titled: "_Element | None" = None
+    in_main: bool = False
+    in_link: bool = False
     dropped: bool = False
     suspect: bool = False
+    layout: bool = False
+    blocks_before: int = 0
     wraps_article: bool = False
     bonus: int = 0
     points: float = 0.0
@@ -112,6 +133,12 @@ class _Element:
     def score(self) -> float:
         return (self.points + self.bonus) * (1 - self.link_density) if self.points else 0.0
 
+    def mark_as_article(self) -> None:
+        """Clear this element and all around it of suspicion."""
+        wrapper = self
+        while wrapper and not wrapper.wraps_article:
+            wrapper.wraps_article, wrapper = True, wrapper.parent
+
 
 @dataclass(frozen=True)
 class _Block:
@@ -132,6 +159,7 @@ class _Page(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._words: list[str] = []
         self._link_chars = 0
+        self._had_article = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
@@ -144,13 +172,17 @@ class _Page(HTMLParser):
         elif tag == "a":
             self.handle_endtag("a")
         parent, block, silent = self._open[-1]
-        element = _new_element(tag, dict(attrs), parent)
+        element = _new_element(tag, dict(attrs), parent, after_article=self._had_article and not parent.article)
+        element.blocks_before = len(self.blocks)
         self.elements.append(element)
+        self._had_article |= tag == "article"
         silent = silent or tag in _NEVER_TEXT or (tag not in _BLOCKS and (element.dropped or element.suspect))
         self._open.append((element, element if tag in _BLOCKS else block, silent))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in ("p", "br"):
+            self._end_block()
         while self._open_tags[tag]:
             element = self._open[-1][0]
             if element.tag in _BLOCKS:
@@ -163,7 +195,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._open[-1][2]:
             self._words.append(data)
-            if self._open_tags["a"]:
+            if self._open[-1][0].in_link:
                 self._link_chars += len(" ".join(data.split())) + 1
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -180,37 +212,85 @@ class _Page(HTMLParser):
         _, block, silent = self._open[-1]
         if self._words and not silent:
             if text := " ".join("".join(self._words).split()):
+                opens_later_part = block.tag in _HEADINGS and 0 < len(self.blocks) == block.parent.blocks_before
+                if opens_later_part and len(text) <= _MAX_TITLE_CHARS and _THREAD_TITLE.fullmatch(text.lower()):
+                    block.parent.suspect, block.parent.layout = True, False
                 self.blocks.append(_Block(block, text, self._link_chars))
             self._words, self._link_chars = [], 0
 
 
-def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element) -> _Element:
-    element = _Element(tag, parent, parent.article, dropped=tag in _FURNITURE and tag != "form", suspect=tag == "form")
-    is_content = tag in ("article", "main")
-    if attributes and tag not in ("html", "body"):
-        names = _QUALIFIER.sub("", " ".join(attributes.get(name) or "" for name in ("class", "id", "role")))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-        element.dropped |= hidden or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
-        # Headings take their ids from their wording, and highlighted code has classes such as "comment".
-        if tag not in _HEADINGS and parent.tag not in ("pre", "code"):
-            element.suspect |= not words.isdisjoint(_FURNITURE_WORDS)
-        is_content |= not words.isdisjoint(_CONTENT_WORDS)
-    element.bonus = _CONTENT_BONUS * is_content
+def _new_element(tag: str, attributes: dict[str, str | None], parent: _Element, after_article: bool) -> _Element:
+    if tag == "h1" and parent.titled:
+        parent = parent.titled
+    element = _Element(tag, parent, parent.article, in_main=parent.in_main or tag == "main")
+    element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
+    words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
+    furniture = words & (_FURNITURE_WORDS | _THREAD_WORDS if after_article and words else _FURNITURE_WORDS)
+    # Headings take their ids from their wording, highlighted code has a class "comment", and tables one "header".
+    if tag in _HEADINGS or parent.tag in ("pre", "code"):
+        furniture.clear()
+    elif tag in _TABLE_PARTS and parent.article:
+        furniture -= {"header", "footer"}
+
+    hidden = bool(attributes) and _is_hidden(attributes)
+    element.dropped = hidden or (tag in _FURNITURE and tag != "form")
+    element.suspect = tag == "form" or bool(furniture)
+    element.layout = element.suspect and furniture <= _LAYOUT_WORDS
+    element.bonus = _CONTENT_BONUS * (tag in ("article", "main") or not words.isdisjoint(_CONTENT_WORDS))
+    if not hidden and (tag == "header" or "header" in furniture) and furniture <= {"header"}:
+        if parent.article or parent.in_main or not words.isdisjoint(_ARTICLE_WORDS):
+            element.titled = parent.titled or parent
+    elif not element.dropped and not element.suspect:
+        element.titled = parent.titled
     if tag == "article":
         # By the HTML standard, an article within an article is a comment on it or the like.
         element.suspect |= parent.article is not None and parent.article.wraps_article
         element.article = element
-    if tag == "main" or (tag == "h1" and element.article):
-        wrapper = element
-        while wrapper and not wrapper.wraps_article:
-            wrapper.wraps_article, wrapper = True, wrapper.parent
+    if tag == "main" or (tag == "h1" and element.article and not element.article.wraps_article):
+        element.mark_as_article()
     return element
 
 
-def _is_headline(element: _Element) -> bool:
-    """Whether the element is the title of an article, which is kept even inside the article's header."""
-    return element.tag == "h1" and element.article is not None and not element.article.dropped
+def _name_words(attributes: dict[str, str | None]) -> set[str]:
+    """The words in an element's classes, id and role, and in its label if that is no phrase."""
+    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
+    if len(label := (attributes.get("aria-label") or "").split()) == 1:
+        names += label
+    words = {word.lower() for name in names if not _QUALIFIER.search(name) for word in _NAME_WORD.findall(name)}
+    return words.union(*map(_STEM.findall, words))
+
+
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    by_style = _HIDING_STYLE.search(attributes.get("style") or "")
+    return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(by_style)
+
+
+def _without_furniture(elements: list[_Element], blocks: list[_Block]) -> list[_Block]:
+    """The blocks outside all furniture.
+
+    If that leaves only stray words, a form or a wrapper named after the layout may have swallowed the
+    page. The best element in those that is marked as content is then taken for the article.
+    """
+    free = _outside(elements, blocks, layout_counts=True)
+    if sum(len(block.text) - block.link_chars for block in free) >= _STRAY_CHARS:
+        return free
+    _score(elements, free)
+    if any(element.bonus and element.score and element.tag != "main" for element in elements):
+        return free
+    _score(elements, _outside(elements, blocks, layout_counts=False))
+    if content := [element for element in elements if element.bonus and element.score and not element.suspect]:
+        max(content, key=lambda element: element.score).mark_as_article()
+    return _outside(elements, blocks, layout_counts=True)
+
+
+def _outside(elements: list[_Element], blocks: list[_Block], layout_counts: bool) -> list[_Block]:
+    """The blocks that lie in no dropped or suspect element."""
+    furniture: set[_Element] = set()
+    for element in elements[1:]:
+        suspect = element.suspect and not element.wraps_article and (layout_counts or not element.layout)
+        if element.dropped or suspect or element.parent in furniture:
+            furniture.add(element)
+    return [block for block in blocks if block.element not in furniture]
 
 
 def _is_menu(element: _Element) -> bool:
@@ -219,12 +299,15 @@ def _is_menu(element: _Element) -> bool:
 
 
 def _score(elements: list[_Element], blocks: list[_Block]) -> None:
+    for element in elements:
+        element.points = element.chars = element.link_chars = 0
     for block in blocks:
         element, size = block.element, len(block.text)
         element.chars += size
         element.link_chars += block.link_chars
         element.ends_sentence = block.text.endswith((".", "!", "?"))
-        points = min(1, size / _FULL_PARAGRAPH_CHARS) * (1 + block.text.count(",") + min(3, size // 100))
+        commas = sum(map(block.text.count, _COMMAS))
+        points = min(1, size / _FULL_PARAGRAPH_CHARS) * (1 + commas + min(3, size // 100))
         ancestor = element.parent if element.tag in _PARAGRAPHS else element
         for share in _ANCESTOR_SHARES:
             if ancestor:
@@ -244,15 +327,19 @@ def _best_with_siblings(elements: list[_Element]) -> set[_Element]:
     while not winner.article and best.parent and best.parent.chars == best.chars:
         best = best.parent
 
-    def continues(sibling: _Element) -> bool:
-        if sibling.score >= max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * winner.score):
-            return sibling.points >= _SIBLING_SHARE * winner.points
-        if winner.article or sibling.link_density >= _MAX_SIBLING_LINKS:
-            return False
-        is_prose = sibling.tag == "p" and (sibling.ends_sentence or sibling.chars >= _LONG_SIBLING_CHARS)
-        return is_prose or sibling.tag in _HEADINGS
+    def scores_well(sibling: _Element) -> bool:
+        enough = sibling.score >= max(_MIN_SIBLING_SCORE, _SIBLING_SHARE * winner.score)
+        return sibling is best or (enough and sibling.points >= _SIBLING_SHARE * winner.points)
+
+    def is_prose(sibling: _Element) -> bool:
+        is_paragraph = sibling.tag == "p" and (sibling.ends_sentence or sibling.chars >= _LONG_SIBLING_CHARS)
+        return not winner.article and (is_paragraph or sibling.tag in _HEADINGS)
 
-    return {best, *(element for element in elements[1:] if element.parent is best.parent and continues(element))}
+    siblings = [element for element in elements if element.parent is best.parent]
+    parts = [at for at, sibling in enumerate(siblings) if scores_well(sibling)]
+    # Lists, quotations and code earn few points, but belong to the text that goes on around them.
+    others = [*siblings[parts[0] : parts[-1]], *filter(is_prose, siblings)]
+    return {siblings[at] for at in parts} | {other for other in others if other.link_density < _MAX_SIBLING_LINKS}
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:

@@ -14,6 +14,7 @@ SECOND = "Nobody was hurt, although two families, their dogs and a goat had to b
 OTHER = "Unrelated words, with commas, many commas, and of some length, so that they earn as many points as prose."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 SCRAPS = "<p> </p> <div> </div> <a> <li> <td> <svg> <h1> <nav> <![ <! </ &# x , <article>".split()
+SCRAPS += ["<header>", "<form>", "<main>", "<div class=sidebar>", "Comments"]
 LINKS = "".join(f'<li><a href="/{n}">{OTHER}</a></li>' for n in range(9))
 
 
@@ -22,6 +23,9 @@ LINKS = "".join(f'<li><a href="/{n}">{OTHER}</a></li>' for n in range(9))
     [
         *(f"<{tag}><p>{OTHER * 9}</p></{tag}>" for tag in ("nav", "header", "footer", "aside", "form", "noscript")),
         *(f'<div class="{name}"><p>{OTHER * 9}</p></div>' for name in ("ad", "cookie-notice", "leftSidebar")),
+        *(f'<div id="{name}"><p>{OTHER * 9}</p></div>' for name in ("commentlist", "cookiebanner", "disqus_thread")),
+        f'<ins class="adsbygoogle">{OTHER}</ins><div aria-label="Advertisement">{OTHER}</div><p role="search">Find</p>',
+        f"<aside><header><h1>{OTHER}</h1></header></aside>",
         f'<section id="comments"><article class="post"><p>{OTHER * 9}</p></article></section>',
         f'<div role="navigation">{OTHER}</div><p hidden>{OTHER}</p><p style="display: none">{OTHER}</p>',
         f'<script>var end = "</p>{OTHER}";</script><style>p {{margin: 0}}</style><!-- <p>{OTHER}</p> -->',
@@ -33,6 +37,53 @@ def test_furniture_is_left_out_around_and_inside_the_article(furniture, containe
     assert main_text(page) == f"{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id=page><nav>{LINKS}</nav><div class=content>{STORY}</div></form><div>All rights reserved</div>",
+        f"<div class=content-sidebar-wrap><div class=entry>{STORY}</div><div class=sidebar>{OTHER * 9}</div></div>",
+        f"<div class=sidebar-right><article>{STORY}</article><div id=comments><div class=text>{OTHER * 9}</div></div>",
+        f"<main><div class=sidebar-layout><article>{STORY}</article></div></main>",
+        f"<article class='post comments-open sharing-enabled'>{STORY}</article>",
+        f"<div class=commentary aria-label='How to share cookies'>{STORY}</div>",
+        f"<div><a name=top>{STORY}</div><div>All rights reserved</div>",
+        f"<div>{STORY}</div><div class=sidebar><div class=text>{OTHER * 9}</div></div>",
+    ],
+)
+def test_an_article_is_found_in_wrappers_that_look_like_furniture(page):
+    assert main_text(page) == f"{FIRST}\n{SECOND}"
+
+
+def test_furniture_never_stands_in_for_a_short_or_missing_article():
+    furniture = f"<div class=sidebar><p class=widget-text>{OTHER}</div><div class=ad><p class=text>{OTHER}</div>"
+    assert main_text(f"{furniture}<form><p>{OTHER}</p></form>") == ""
+    assert main_text(f"<article>Yes</article><div class=sidebar><div class=text>{OTHER}</div></div>") == "Yes"
+
+
+@pytest.mark.parametrize(
+    "opening", ["<div class=discussion>", "<div><h3>12 Comments</h3>", "<div><h2>Reader comments (12)</h2>"]
+)
+def test_a_long_thread_after_the_article_is_left_out(opening):
+    assert main_text(f"<article>{STORY}</article>{opening}{f'<p>{OTHER}</p>' * 12}</div>") == f"{FIRST}\n{SECOND}"
+
+
+def test_sections_and_table_rows_of_an_article_may_be_named_like_furniture():
+    page = f"<article><section id=discussion>{STORY}</section><table><tr class=header><th>a<tr><td>1</table></article>"
+    assert main_text(page).split("\n") == [FIRST, SECOND, "a", "1"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<main><header><div><h1>Flood</h1></div><p>Share this</p></header>{STORY}</main>",
+        f"<div class=post><div class=entry-header><h1>Flood</h1></div><div class=entry-content>{STORY}</div></div>",
+        f"<article><h1>Flood</h1>{STORY}<div class=related><h1>More floods</h1>{OTHER}</div></article>",
+    ],
+)
+def test_only_the_headline_of_the_article_is_kept(page):
+    assert main_text(f"<header><h1>Site</h1></header>{page}").split("\n") == ["Flood", FIRST, SECOND]
+
+
 def test_without_any_names_points_and_link_density_decide():
     page = f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>All rights reserved</div>"
     assert main_text(page) == f"{FIRST}\n{SECOND}"
@@ -44,10 +95,11 @@ def test_an_unnamed_menu_beside_loose_paragraphs_goes_but_links_in_an_article_st
     assert main_text(f"<article>{STORY}{menu}</article>") == f"{FIRST}\n{SECOND}\nHome | All the news"
 
 
-def test_commas_decide_between_texts_of_one_length():
-    plain = FIRST.replace(",", ";")
-    page = f"<div>x<div><p>{plain}</p></div></div><div>y<div><p>{FIRST}</p></div></div>"
-    assert main_text(page) == FIRST
+@pytest.mark.parametrize("comma", ",،，、")
+def test_commas_decide_between_texts_of_one_length(comma):
+    plain, prose = FIRST.replace(",", ";"), FIRST.replace(",", comma)
+    page = f"<div>x<div><p>{plain}</p></div></div><div>y<div><p>{prose}</p></div></div>"
+    assert main_text(page) == prose
 
 
 def test_siblings_that_continue_the_text_are_kept():
@@ -55,6 +107,16 @@ def test_siblings_that_continue_the_text_are_kept():
     assert main_text(page).split("\n") == ["Flood", "A short lead.", *[FIRST, SECOND] * 6]
 
 
+def test_lists_and_code_between_two_parts_of_the_text_are_kept():
+    part = f"<div class=text>{STORY * 3}</div>"
+    page = f"{part}<ul><li>one<li>two</ul><ul>{LINKS}</ul><pre>x = 1</pre>{part}<pre>after</pre>"
+    assert main_text(page).split("\n") == [*[FIRST, SECOND] * 3, "one", "two", "x = 1", *[FIRST, SECOND] * 3]
+
+
+def test_an_end_tag_without_its_paragraph_still_parts_two_blocks():
+    assert main_text(f"<article>{FIRST}</p>{SECOND}</article>") == f"{FIRST}\n{SECOND}"
+
+
 def test_all_parts_of_an_article_are_kept_in_order():
     page = (
         "<head><title>Site</title><body class='has-sidebar'><form><div class='page with-sidebar'><article>"
