@@ -6,7 +6,8 @@ mapped to a block by a pseudorandom permutation, a new one for each pass (*epoch
 and the blocks are then joined in by their index.
 
 Chance does not move the totals: a source stops at its target, where its last block is cut short, and
-one closing shard takes what the draws have left undone.
+later draws move up into its slots. What the draws have left undone follows at the end, so all shards
+but the last are full.
 """
 
 import math
@@ -186,12 +187,28 @@ def _shard_counts(sources: DataFrame, n_slots: int, shard_blocks: int, seed: int
     )
     closing = sources.select("pool", F.lit(math.ceil(n_slots / shard_blocks)), "draws")
     so_far = F.sum("count").over(Window.partitionBy("pool").orderBy("shard"))
-    return (
+    numbered = (
         counts.union(closing)
         .join(sources, "pool")
         .withColumns({"first_draw": so_far - F.col("count"), "end_draw": F.least(so_far, "draws")})
         .where("first_draw < end_draw")
     )
+    return _in_full_shards(numbered, shard_blocks)
+
+
+def _in_full_shards(counts: DataFrame, shard_blocks: int) -> DataFrame:
+    """Close the gaps that spent sources leave, and cut the closing draws to size. Only a sum per shard is ordered."""
+    sized = counts.withColumn("size", F.col("end_draw") - F.col("first_draw"))
+    shards = sized.groupBy("shard").agg(F.sum("size").alias("size"))
+    shards = shards.select("shard", _size_before(Window.orderBy("shard")).alias("before"))
+    before, room = F.col("before"), F.lit(shard_blocks)
+    start = F.col("first_draw") - before + F.col("shard") * room
+    return (
+        sized.join(shards, "shard")
+        .withColumn("before", before + _size_before(Window.partitionBy("shard").orderBy("pool")))
+        .withColumn("shard", F.explode(F.sequence(_div(before, room), _div(before + F.col("size") - 1, room))))
+        .withColumns({"first_draw": F.greatest("first_draw", start), "end_draw": F.least("end_draw", start + room)})
+    )
 
 
 def _drawn_blocks(counts: DataFrame, block_tokens: int, seed: int) -> DataFrame:

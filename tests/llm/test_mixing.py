@@ -66,6 +66,14 @@ def test_shards_are_full_and_draw_their_sources_by_chance(mix):
     assert len(set(counts)) > 1 and all(abs(count - share * SHARD) < 14 for count in counts)
 
 
+def test_all_shards_but_the_last_are_full_although_many_small_sources_miss_their_draws(spark):
+    rows = [(n, " ".join(f"{n}:{at}" for at in range(BLOCK + n % 20)), f"site {n % 150}") for n in range(200)]
+    mixed = mix_sources(frame(spark, SOURCED, rows), rotating_recipe, block_tokens=BLOCK, shard_blocks=10)
+    blocks = mixed.blocks().collect()
+    assert sorted((block.shard, block.slot) for block in blocks) == [divmod(at, 10) for at in range(len(blocks))]
+    assert_targets_met(mixed.usage().collect(), rows)
+
+
 def test_the_mix_does_not_depend_on_partitions_or_row_order(spark, mix):
     other = session_with(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     docs = frame(other, SOURCED, numbered_documents()[::-1]).repartition(5)
