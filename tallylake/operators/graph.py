@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallylake.operators.incremental import narrow
-from tallylake.operators.skew import lookup
+from tallylake.operators.skew import lookup, shuffled
 from tallylake.storage.keyed_table import KeyedTable
 from tallylake.storage.scratch import Scratch
 
@@ -57,7 +57,7 @@ def follow_chains(links: DataFrame, scratch: Scratch) -> DataFrame:
     while remaining:
         unfinished = latest.where(under_way)
         ahead = finished.union(unfinished).selectExpr("node AS next", "struct(next, value, hops) AS _ahead")
-        jumped = lookup(unfinished, ahead, ["next"]).withColumns(jump).drop("_ahead")
+        jumped = lookup(unfinished, shuffled(ahead), ["next"]).withColumns(jump).drop("_ahead")
         latest, remaining = scratch.keep_and_count(jumped, under_way)
         finished = finished.union(latest.where(~under_way))
     return finished.drop("next")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallylake.functions.values import quoted
-from tallylake.operators.sizes import is_small
+from tallylake.operators.sizes import dwarfs, is_small
 
 # The Bloom filter has at most this many rows of two longs, whatever the size of the batch. It lets
 # through about 1% of the other rows for a batch of five million keys, and 20% for twenty million.
@@ -66,13 +66,16 @@ def unseen(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataF
 
     Of several rows with one identity, the least by the other columns, in their order, is taken. One
     aggregate both drops the copies and compares, so there is a single shuffle and no hot group in it.
+    ``stored`` is narrowed first only if it dwarfs ``rows``; otherwise the filter costs more than it saves.
     """
     others = [name for name in rows.columns if name not in identity]
-    known = narrow(stored.select(*identity), rows.select(*identity)).withColumn("_known", F.lit(True))
+    known = stored.select(*identity)
+    if dwarfs(stored, rows):
+        known = narrow(known, rows.select(*identity))
     # Spark can hash-aggregate a single number or time, but has to sort for a struct.
     least = [(F.min(F.struct(others))[name] if len(others) > 1 else F.min(name)).alias(name) for name in others]
     return (
-        rows.unionByName(known, allowMissingColumns=True)
+        rows.unionByName(known.withColumn("_known", F.lit(True)), allowMissingColumns=True)
         .groupBy(*identity)
         .agg(F.bool_or("_known").alias("_known"), *least)
         .where("_known IS NULL")

@@ -13,6 +13,9 @@ TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 # Cautious guesses: how much larger rows are in memory than in Parquet, and the size of a wide row.
 _EXPANSION = 8
 _ROW_BYTES = 512
+# A table up to this many times as large as a batch costs about as much to shuffle as the batch's own work.
+_COMPARABLE = 4
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -23,8 +26,13 @@ def rows_per_task(spark: SparkSession) -> int:
 def is_small(rows: DataFrame) -> bool:
     """Whether each input of ``rows`` would fit one task. An input of unknown size counts as large."""
     limit = _bytes_setting(rows.sparkSession, TASK_SIZE_SETTING) // _EXPANSION
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(at).stats().sizeInBytes() <= limit for at in range(inputs.size()))
+    return all(size <= limit for size in _input_sizes(rows))
+
+
+def dwarfs(stored: DataFrame, batch: DataFrame) -> bool:
+    """Whether the inputs of ``stored`` may be far larger than the largest known input of ``batch``."""
+    largest = max((size for size in _input_sizes(batch) if size < _UNKNOWN_BYTES), default=0)
+    return sum(_input_sizes(stored)) > _COMPARABLE * largest
 
 
 def spread(rows: DataFrame, by: str) -> DataFrame:
@@ -32,6 +40,11 @@ def spread(rows: DataFrame, by: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, by) if is_small(rows) else rows
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size())]
+
+
 def _bytes_setting(spark: SparkSession, name: str) -> int:
     number, unit = re.fullmatch(r"(-?[0-9]+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -122,6 +122,14 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """``side`` for a join in which neither side may be broadcast.
+
+    Spark judges a side by its compressed files, and so would collect tables many times its broadcast limit.
+    """
+    return side.hint("merge")
+
+
 def _salted(rows: DataFrame, facts: DataFrame, hot: HotKeys) -> tuple[DataFrame, DataFrame]:
     """Give each hot row one part, and each hot fact all parts.
 

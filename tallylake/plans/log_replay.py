@@ -15,7 +15,7 @@ from tallylake.functions.values import quoted, read_as, write_as_text
 from tallylake.operators.conform import conform
 from tallylake.operators.graph import follow_chains
 from tallylake.operators.merge import DELETE, OPERATION, OPERATIONS
-from tallylake.operators.skew import lookup
+from tallylake.operators.skew import lookup, shuffled
 from tallylake.operators.timeline import Timeline, max_before
 from tallylake.sources.changelog import OLD_KEY, ROW, is_unchanged, value_of
 from tallylake.storage.keyed_table import DELETED
@@ -132,7 +132,7 @@ class LogReplay:
         )
         # A cell that was itself inherited points on to the line that inherited it.
         links = (
-            handovers.join(left_behind, ["old_key", "line_no"])
+            handovers.join(shuffled(left_behind), ["old_key", "line_no"])
             .select("key", "line_no", "row", F.posexplode("last").alias("place", "source"))
             .where("get(row, place).unchanged")
             .selectExpr(

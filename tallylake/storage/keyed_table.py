@@ -89,6 +89,10 @@ class KeyedTable:
         rows = self._scan([part]).drop(_REPLACES, _VERSION)
         return rows if self.key else rows.drop(DELETED)
 
+    def files(self) -> DataFrame:
+        """All that a read has to scan, replaced and deleted rows included."""
+        return self._scan(self._parts())
+
     def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
         """Replace everything in the table."""
         self._commit(self._flagged(rows, replaces=False), label or uuid4().hex, whole=True)

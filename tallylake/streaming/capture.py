@@ -59,9 +59,10 @@ def route_arriving_log(lake: Lake, database: str, max_batch_bytes: int | None =
 
     def apply(log: DataFrame, label: str) -> None:
         commits.create()
-        known = within_span(routed.read(without=label), log, "xid")
+        table_lines = log.where(changelog.is_table_line())
+        known = within_span(routed.read(without=label), table_lines, "xid")
         with Scratch(lake.spark) as scratch:
-            lines = scratch.keep_if_large(changelog.new_lines(log.where(changelog.is_table_line()), known))
+            lines = scratch.keep_if_large(changelog.new_lines(table_lines, known))
             together(
                 lake.spark,
                 lambda: route(lake, database, lines, label),

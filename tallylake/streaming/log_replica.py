@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from tallylake.functions.values import WHOLE, quoted
 from tallylake.operators.graph import connected_components
 from tallylake.operators.incremental import narrow, unseen, within_span
-from tallylake.operators.skew import join_on, lookup
+from tallylake.operators.sizes import dwarfs
+from tallylake.operators.skew import join_on, lookup, shuffled
 from tallylake.plans import routing
 from tallylake.plans.log_replay import LAST_LINE, LogReplay, inherits, touched_keys
 from tallylake.session import together
@@ -55,7 +56,8 @@ class JournaledReplica:
             lambda: self.commits.append(unseen(commits, committed, ["xid"]), label),
         )
         new_changes, new_commits = self.journal.written(label), self.commits.written(label)
-        held_back = _committed(narrow(journal, new_commits), new_commits)
+        earlier = narrow(journal, new_commits) if dwarfs(journal, new_changes) else journal
+        held_back = _committed(earlier, new_commits)
         due = _committed(new_changes, new_commits.union(committed)).union(held_back)
         with Scratch(self.lake.spark) as scratch:
             self.replica.upsert(self._rows_after(scratch.keep(due), label, scratch), label)
@@ -68,7 +70,8 @@ class JournaledReplica:
         """
         key, is_overtaken = self.table.key, F.col(LAST_LINE) > F.col("_first_line")
         touched = touched_keys(changes).groupBy(F.col("key").alias(key)).agg(F.min("line_no").alias("_first_line"))
-        stored = self.replica.read(near=touched.select(key), without=label, deleted=True).join(touched, key)
+        near = touched.select(key) if dwarfs(self.replica.files(), changes) else None
+        stored = self.replica.read(near=near, without=label, deleted=True).join(shuffled(touched), key)
         stored, overtaken, from_snapshot = scratch.keep_and_count(stored, is_overtaken, F.isnull(LAST_LINE))
         if from_snapshot:
             self.originals.append(stored.where(F.isnull(LAST_LINE)), label)
@@ -79,7 +82,7 @@ class JournaledReplica:
         originals = self.originals.read(near=replayed, deleted=True).join(replayed, key, "left_semi")
         starts = stored.drop("_first_line").join(replayed, key, "left_anti").unionByName(originals)
         rows = self.replay.final_rows(scratch.keep(self._history(replayed).union(changes).distinct()), starts, scratch)
-        return rows.join(touched.select(key).union(replayed), key, "left_semi")
+        return rows.join(shuffled(touched.select(key).union(replayed)), key, "left_semi")
 
     def _linked(self, keys: DataFrame, scratch: Scratch) -> DataFrame:
         """``keys``, and all that chains of inherited values connect them with."""
@@ -96,7 +99,7 @@ class JournaledReplica:
         wanted = keys.toDF("_touched")
         entries = self.journal.read().withColumn("_touched", F.explode(F.array_compact(F.array("key", "old_key"))))
         found = join_on(narrow(entries, wanted), wanted, ["_touched"], "left_semi").drop("_touched")
-        return join_on(found, self.commits.read(), ["xid"], "left_semi")
+        return join_on(found, shuffled(self.commits.read()), ["xid"], "left_semi")
 
 
 class LogReplica(JournaledReplica):
@@ -113,12 +116,15 @@ class LogReplica(JournaledReplica):
 
     def apply(self, log: DataFrame, label: str) -> None:
         """Take in one batch of log lines. Those that the journal already has were sent again."""
-        known = within_span(self.journal.read(without=label), log, "xid")
-        lines = changelog.new_lines(log.where(changelog.is_table_line(self.table.name)), known)
+        is_own = changelog.is_table_line(self.table.name)
+        # Messages outside any transaction have xid 0, which would stretch the span over the whole journal.
+        span = log.where(is_own | changelog.is_commit())
+        known = within_span(self.journal.read(without=label), span, "xid")
+        lines = changelog.new_lines(log.where(is_own), known)
         changes = self.replay.logged_changes(changelog.decode(lines))
         together(
             self.lake.spark,
-            lambda: self.absorb(changes, changelog.committed_transactions(log), label, span=log),
+            lambda: self.absorb(changes, changelog.committed_transactions(log), label, span),
             lambda: routing.quarantine_malformed(self.lake, self.table.lake_name, log, label),
         )
 
