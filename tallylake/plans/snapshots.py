@@ -84,21 +84,23 @@ def full_load(
 
 
 def column_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column of each named table: its rows, and exactly how many values and different values it has."""
+    """For each column of each named table: its rows, and exactly how many values and different values it has.
 
-    def of_column(name: str) -> Column:
-        return F.struct(
+    Each column is scanned and grouped on its own, which suits tables stored by column. Several distinct counts
+    in one aggregate would make Spark copy every row, at the table's full width, once for each of them.
+    """
+
+    def of_column(table: str, name: str) -> DataFrame:
+        values = tables[table].groupBy(F.col(quoted(name)).alias("value")).agg(F.count("*").alias("rows"))
+        return values.select(
+            F.lit(table).alias("source_table"),
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count(quoted(name)).alias("filled"),
-            F.count_distinct(quoted(name)).alias("distinct_values"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+            F.coalesce(F.sum(F.when(F.isnotnull("value"), F.col("rows"))), F.lit(0)).alias("filled"),
+            F.count("value").alias("distinct_values"),
         )
 
-    def of_table(name: str, rows: DataFrame) -> DataFrame:
-        counted = rows.agg(F.array([of_column(column) for column in rows.columns]).alias("columns"))
-        return counted.select(F.lit(name).alias("source_table"), F.inline("columns"))
-
-    return reduce(DataFrame.union, [of_table(*named) for named in tables.items()])
+    return reduce(DataFrame.union, [of_column(table, name) for table, rows in tables.items() for name in rows.columns])
 
 
 def successive_diffs(archive: DataFrame, key: Sequence[str]) -> DataFrame:

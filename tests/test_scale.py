@@ -15,10 +15,11 @@ from tallylake.operators.membership import not_in
 from tallylake.operators.sizes import TASK_SIZE_SETTING, is_small
 from tallylake.operators.skew import HotKeys, lookup
 from tallylake.operators.timeline import Timeline, sum_before
+from tallylake.plans.snapshots import column_counts
 from tallylake.queries.catalog import QUERIES
 from tallylake.storage.lake import Lake
 from tests.compare import assert_same_rows
-from tests.support import BROADCAST_SETTING, session_with
+from tests.support import BROADCAST_SETTING, frame, session_with
 
 ROWS = 60_000
 # An even share of eight tasks is an eighth. A task that got the hot key whole would have over a third.
@@ -141,6 +142,23 @@ def test_the_search_for_inserted_keys_is_pushed_into_every_scan_of_a_keyed_table
     assert len(scans) == 2 and all("GreaterThanOrEqual(id,110)" in scan for scan in scans)
 
 
+def test_columns_are_counted_exactly_without_copying_whole_rows(either):
+    schema, nan = "id bigint, value double, `a.b` string, rows int", float("nan")
+    rows = [(1, 0.0, "", None), (1, -0.0, "a", None), (2, nan, "A", None), (None, nan, "a", None), (None,) * 4]
+    counts = column_counts({"full": frame(either, schema, rows), "empty": frame(either, "id bigint", [])})
+    assert_same_rows(
+        counts,
+        [
+            ("full", "id", 5, 3, 2),
+            ("full", "value", 5, 4, 2),
+            ("full", "a.b", 5, 4, 3),
+            ("full", "rows", 5, 0, 0),
+            ("empty", "id", 0, 0, 0),
+        ],
+    )
+    assert not re.search("Expand|Generate", plan_of(counts))
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
     plan = plan_of(QUERIES["invoice_payment_matches"](spark, tiny_dir), "formatted")
     assert "EqualTo(descricao,Pagamento de fatura)" in plan
